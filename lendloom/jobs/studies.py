@@ -1,0 +1,196 @@
+"""Studies that fit models to answer a question. None of their models is saved for scoring."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendloom.config import LABEL
+from lendloom.functions.dates import month_number
+from lendloom.jobs.train import CANDIDATES, TRAINING, TrainingOptions, train
+from lendloom.models.bundle import Model
+from lendloom.models.calibration import CalibrationMap
+from lendloom.models.scorecard import Scorecard
+from lendloom.models.scorecard_fit import BinnedFeatures, fit_coefficients, training_rows
+from lendloom.operators import applications
+from lendloom.operators.contract import SENSITIVE, ColumnContract
+from lendloom.operators.evidence import BINNING, Binning, Evidence
+from lendloom.operators.features import feature_matrix, model_features, source_features
+from lendloom.operators.metrics import ScoreCurve, stack_models
+from lendloom.operators.reshape import union_all
+from lendloom.runtime import checkpoint, collect_bounded, concurrently, materialize, small_frame
+
+# Each segment or quarter is a distributed fit of its own, so their number must stay moderate.
+MAX_SEPARATE_FITS = 1_000
+
+
+def lender_grade_ablation(
+    loans: DataFrame, contract: ColumnContract, options: TrainingOptions = TRAINING
+) -> DataFrame:
+    """Both models' skill with and without the lender's own grade, sub-grade and interest rate."""
+    models = {name: CANDIDATES[name] for name in ("scorecard", "trees_calibrated")}
+
+    def scores(variant: str, use_lender_grade: bool) -> DataFrame:
+        training = train(loans, contract, replace(options, use_lender_grade=use_lender_grade))
+        n_features = len(training.model.inputs.features.names)
+        labels = {"variant": F.lit(variant), "n_features": F.lit(n_features)}
+        return stack_models(training.test_scores(), models).withColumns(labels)
+
+    variants = concurrently(
+        loans.sparkSession, partial(scores, "with_grade", True), partial(scores, "without_grade", False)
+    )
+    by = ["variant", "model", "n_features"]
+    graded_auc = "max(IF(variant = 'with_grade', auc, NULL)) OVER (PARTITION BY model)"
+    metrics = ScoreCurve.of(union_all(variants), by).metrics()
+    return metrics.selectExpr(*by, "n AS n_test", "auc", "brier", f"auc - {graded_auc} AS auc_change")
+
+
+def geography_exclusion_cost(
+    loans: DataFrame, contract: ColumnContract, binning: Binning = BINNING
+) -> DataFrame:
+    """The scorecard's skill with and without the residence columns that models may not use."""
+    spark, permitted = loans.sparkSession, model_features(contract)
+    barred = source_features(contract, contract.in_category(SENSITIVE))
+    variants = {"without_geography": permitted, "with_geography": permitted.plus(barred)}
+    matrix = feature_matrix(loans, contract, variants["with_geography"])
+    fit = matrix.where("split = 'fit'")
+    binned = BinnedFeatures.from_evidence(Evidence(fit, variants["with_geography"], binning))
+    fitted = concurrently(spark, *[partial(binned.fit, fit, chosen) for chosen in variants.values()])
+    cards = dict(zip(variants, fitted, strict=True))
+
+    def describe(variant: str) -> tuple:
+        ivs = [binned.iv[name] if name in variants[variant].names else None for name in barred.names]
+        return variant, len(cards[variant].characteristics), *ivs
+
+    schema = ", ".join(["variant string, n_selected int", *(f"{n}_iv double" for n in barred.names)])
+    described = small_frame(spark, map(describe, variants), schema)
+    return described.join(_test_skill(matrix, cards).select("variant", "auc", "brier"), "variant", "left")
+
+
+def _test_skill(matrix: DataFrame, cards: dict[str, Scorecard]) -> DataFrame:
+    probabilities = {variant: card.probability() for variant, card in cards.items()}
+    scores = stack_models(matrix.where("split = 'test'"), probabilities)
+    return ScoreCurve.of(scores, ["model"]).metrics().withColumnRenamed("model", "variant")
+
+
+def segmented_scorecards(
+    loans: DataFrame, contract: ColumnContract, segment: str, binning: Binning = BINNING
+) -> DataFrame:
+    """Each segment's own scorecard against the pooled one, on that segment's later loans."""
+    spark, features = loans.sparkSession, model_features(contract)
+    keyed = loans.withColumn("segment", F.col(segment))
+    matrix = feature_matrix(keyed, contract, features, keep=["segment", "split", LABEL])
+    matrix = materialize(matrix, "segment-matrix", partition_by=["split", "segment"])
+    fit, later = matrix.where("split = 'fit'"), matrix.where("split <> 'fit'")
+    sizes = fit.groupBy("segment").agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate"))
+    segments = collect_bounded(sizes.where("rate > 0 AND rate < 1"), MAX_SEPARATE_FITS, "segments")
+
+    def scorecard_of(rows: DataFrame) -> Scorecard:
+        card = BinnedFeatures.from_evidence(Evidence(rows, features, binning)).select(features)
+        return fit_coefficients(card, training_rows(card, rows))
+
+    members = [F.col("segment") == row.segment for row in segments]
+    training_sets = [fit, *map(fit.where, members)]
+    pooled, *cards = concurrently(spark, *[partial(scorecard_of, rows) for rows in training_sets])
+    own = [F.when(member, card.probability()) for member, card in zip(members, cards, strict=True)]
+    models = {"segment": F.coalesce(*own, F.lit(None)), "pooled": pooled.probability()}
+    metrics = ScoreCurve.of(stack_models(later, models, ["segment"]), ["segment", "model"]).metrics()
+    side_by_side = metrics.groupBy("segment").agg(
+        *[
+            F.expr(f"max(IF(model = '{model}', {measure}, NULL)) AS {measure}_{model}")
+            for measure in ("n", "auc", "brier")
+            for model in models
+        ]
+    )
+    described = small_frame(
+        spark,
+        [(row.segment, row.n, len(c.characteristics)) for row, c in zip(segments, cards, strict=True)],
+        f"segment {dict(loans.dtypes)[segment]}, n_fit bigint, n_selected int",
+    )
+    return described.join(side_by_side, "segment", "left").selectExpr(
+        f"segment AS {segment}",
+        "n_fit",
+        "n_selected",
+        "zeroifnull(n_pooled) AS n_later",
+        *("auc_segment", "auc_pooled", "brier_segment", "brier_pooled"),
+    )
+
+
+def rolling_recalibration(scored: DataFrame, score: str, window_months: int = 12) -> DataFrame:
+    """Each test quarter priced by the fixed calibration and by one learned just before it."""
+    keys = ["split", "vintage", month_number("issue_date").alias("month"), F.col(score).alias("p")]
+    counts = scored.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_bad"))
+    counts = materialize(counts, "score-counts", partition_by=["vintage"])
+    test = counts.where("split = 'test'")
+    starts = test.selectExpr("vintage", "month - month % 3 AS month").distinct()
+    quarters = collect_bounded(starts, MAX_SEPARATE_FITS, "test quarters")
+
+    def recalibrated(vintage: str, month: int) -> DataFrame:
+        window = counts.where(F.col("month").between(month - window_months, month - 1))
+        n_window = F.lit(window.agg(F.sum("n")).first()[0] or 0).cast("bigint")
+        quarter = test.where(F.col("vintage") == vintage).withColumn("n_window", n_window)
+        return CalibrationMap.fit_counts(window, "p").apply(quarter, "p", "rolling")
+
+    fixed, *priced = concurrently(
+        scored.sparkSession,
+        lambda: CalibrationMap.fit_counts(counts.where("split = 'calibrate'"), "p"),
+        *[partial(recalibrated, *quarter) for quarter in quarters],
+    )
+    no_quarter = test.limit(0).selectExpr("*", "0L AS n_window", "0D AS rolling")
+    maps = ("fixed", "rolling")
+    measures = [
+        "sum(n) AS n_loans",
+        "max(n_window) AS n_window",
+        "sum(n_bad) / sum(n) AS observed_rate",
+        *[f"sum(n * {p}) / sum(n) AS mean_{p}" for p in maps],
+        *[f"sum(n_bad * pow(1 - {p}, 2) + (n - n_bad) * {p} * {p}) / sum(n) AS brier_{p}" for p in maps],
+    ]
+    both = fixed.apply(union_all([no_quarter, *priced]), "p", "fixed")
+    return both.groupBy("vintage").agg(*map(F.expr, measures))
+
+
+def reject_inference(
+    loans: DataFrame,
+    contract: ColumnContract,
+    valid_requests: DataFrame,
+    model: Model,
+    odds_uplift: float = 2.0,
+    binning: Binning = BINNING,
+) -> DataFrame:
+    """A scorecard of granted loans against one that also learns from declined applicants.
+
+    An applicant whom ``model`` declines has no outcome, so counts as partly bad and partly good
+    (fuzzy augmentation). The bad part is the model's probability with its odds multiplied by
+    ``odds_uplift``, the assumed excess risk that a model of granted loans cannot see. Bins stay
+    frozen on the granted loans, and a feature that the applicant did not supply is neutral.
+    """
+    spark, features = loans.sparkSession, model.inputs.features
+    matrix = feature_matrix(loans, contract, features)
+    fit = matrix.where("split = 'fit'")
+    granted = BinnedFeatures.from_evidence(Evidence(fit, features, binning)).fit(fit, features)
+
+    declined = applications.declined_evidence(valid_requests, model, granted)
+    p = F.col("p_calibrated")
+    inferred = checkpoint(declined.select("x", (odds_uplift * p / (1 - p + odds_uplift * p)).alias("y")))
+    known = training_rows(granted, fit)
+    cards = {"granted_only": granted, "with_declined": fit_coefficients(granted, known.union(inferred))}
+
+    n_granted = fit.count()
+    means = [F.avg(card.probability_from_weights("x")) for card in cards.values()]
+    n_declined, inferred_rate, *predicted = inferred.agg(F.count("*"), F.avg("y"), *means).first()
+    described = small_frame(
+        spark,
+        [
+            (variant, n_granted, n_inferred, inferred_rate, mean)
+            for variant, n_inferred, mean in zip(cards, (0, n_declined), predicted, strict=True)
+        ],
+        "variant string, n_granted bigint, n_inferred bigint, inferred_default_rate double,"
+        " mean_predicted_declined double",
+    )
+    skill = _test_skill(matrix, cards).selectExpr(
+        "variant", "n AS n_test", "auc", "brier", "mean_predicted AS mean_predicted_test"
+    )
+    return described.join(skill, "variant", "left")
