@@ -1,6 +1,7 @@
 """What the queries return, stated independently in DuckDB SQL. The tests hold the two together.
 
-Each file is one SELECT. A first line ``-- uses: a, b`` names the other files that it reads from.
+Each file is one SELECT. A first line ``-- uses: a, b as c`` names the files that it reads from;
+``as`` supplies one of them under the name that a shared step expects for its input.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ def statement(name: str) -> str:
     """A complete statement over the source tables, with the steps it uses as CTEs."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
+    def include(use: str) -> None:
+        step, _, alias = use.strip().partition(" as ")
         text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
-        steps[step] = text
+                include(used)
+        steps[alias or step] = text
 
     include(name)
     ctes = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
