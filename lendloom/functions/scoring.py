@@ -45,11 +45,10 @@ def iv_strength(iv: Column) -> Column:
     )
 
 
-def psi_term(expected_share: Column, actual_share: Column) -> Column:
-    """One bin's contribution to the population stability index."""
-    expected = F.greatest(expected_share, F.lit(SHARE_FLOOR))
-    actual = F.greatest(actual_share, F.lit(SHARE_FLOOR))
-    return (actual - expected) * F.log(actual / expected)
+def psi_term(expected_share: str, actual_share: str) -> str:
+    """SQL for one bin's term of the population stability index. A null share counts as 0."""
+    expected, actual = (f"greatest({share}, {SHARE_FLOOR}D)" for share in (expected_share, actual_share))
+    return f"({actual} - {expected}) * ln({actual} / {expected})"
 
 
 def psi_verdict(psi: Column) -> Column:

@@ -45,6 +45,26 @@ def constant(value: Any, data_type: str) -> str:
     return f"from_json({literal(json.dumps(value))}, '{data_type}')"
 
 
+def long_sum(start: float, terms: Iterable[str]) -> str:
+    """A sum of many large terms, such as the trees of a model."""
+    return " + ".join([compiled_apart(literal(start)), *terms])
+
+
+def long_array(items: Iterable[str], item_type: str) -> str:
+    """An array of many large expressions."""
+    empty = compiled_apart(f"CAST(array() AS array<{item_type}>)")
+    return f"concat({empty}, CAST(array({', '.join(items)}) AS array<{item_type}>))"
+
+
+def compiled_apart(value: str) -> str:
+    """A constant that has the projection around it compiled as many short methods.
+
+    Whole-stage code generation makes one method of a projection, and the JVM only interprets a method
+    beyond 8,000 bytes. A projection that holds a lambda is generated expression by expression.
+    """
+    return f"aggregate(array(), {value}, (same, _) -> same)"
+
+
 def finite(number: str) -> str:
     """The number, or null for NaN and infinity. Spark orders NaN above infinity."""
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"

@@ -81,8 +81,7 @@ class Scorecard:
 
     def weights(self) -> Column:
         """A row's weights of evidence as an array."""
-        weights = ", ".join(item.weight() for item in self.characteristics)
-        return F.expr(f"CAST(array({weights}) AS array<double>)")
+        return F.expr(sql.long_array([item.weight() for item in self.characteristics], "double"))
 
     def probability(self) -> Column:
         """A row's probability of default."""
@@ -95,7 +94,7 @@ class Scorecard:
     def _probability(self, weights: Sequence[str]) -> Column:
         pairs = zip(self.characteristics, weights, strict=True)
         terms = [f"{sql.literal(item.coefficient)} * {weight}" for item, weight in pairs]
-        return logistic(F.expr(" + ".join([sql.literal(self.intercept), *terms])))
+        return logistic(F.expr(sql.long_sum(self.intercept, terms)))
 
     def encode(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and characteristic, with its ``bin_label`` and ``woe``."""

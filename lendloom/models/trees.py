@@ -42,8 +42,8 @@ class TreeEnsemble:
 
     def probability(self, max_compiled_nodes: int = MAX_COMPILED_NODES) -> Column:
         if sum(map(len, self.trees)) <= max_compiled_nodes:
-            terms = [sql.literal(self.base), *(_subtree_sql(nodes, 0) for nodes in self.trees)]
-            return logistic(F.expr(" + ".join(terms)))
+            terms = [_subtree_sql(nodes, 0) for nodes in self.trees]
+            return logistic(F.expr(sql.long_sum(self.base, terms)))
         return logistic(self._batched_log_odds())
 
     def _batched_log_odds(self) -> Column:

@@ -4,17 +4,22 @@ Quantiles, ROC curves, AUC and KS all need, for every distinct value, the weight
 A window over the group would put that work in one task. Here the distinct values are cut into
 balanced slices by range; each slice keeps its own running total and starts from the sum of the
 slices before it. Ties are counted beforehand, so no value or group can overload a slice.
+Values that prove few enough for one task stay a single slice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.runtime import checkpoint
+from lendloom.runtime import checkpoint, sized_checkpoint
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def equal_steps(parts: int) -> list[Fraction]:
@@ -32,9 +37,11 @@ class Distribution:
     def __init__(self, counts: DataFrame, by: Sequence[str], value: str = "value") -> None:
         self.by = list(by)
         self.value = value
-        ranges = counts.repartitionByRange(*self.by, value)
-        # Range bounds are sampled; the checkpoint pins them for every reader and every retry.
-        self._sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        self._sliced, self._is_one_slice = sized_checkpoint(counts.withColumn("_slice", F.lit(0)))
+        if not self._is_one_slice:
+            # Range bounds are sampled; the checkpoint pins them for every reader and every retry.
+            ranges = self._sliced.repartitionByRange(*self.by, value)
+            self._sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], value: str) -> Distribution:
@@ -47,26 +54,24 @@ class Distribution:
 
     def running_totals(self, *weights: str, descending: bool = False) -> DataFrame:
         """Add ``<weight>_through``, summed up to and including each value, and ``<weight>_total``."""
-        direction = F.desc if descending else F.asc
+        direction = "DESC" if descending else "ASC"
         piece = [*self.by, "_slice"]
-        slices = Window.partitionBy(*self.by).orderBy(direction("_slice"))
-        all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = (
-            self._sliced.groupBy(*piece)
-            .agg(*[F.sum(w).alias(w) for w in weights])
-            .select(
-                *piece,
-                *[(F.sum(w).over(slices) - F.col(w)).alias(f"{w}_through") for w in weights],
-                *[F.sum(w).over(all_slices).alias(f"{w}_total") for w in weights],
-            )
+        in_piece = _over(piece, f"{self.value} {direction}")
+        if self._is_one_slice:
+            return self._sliced.selectExpr("* EXCEPT (_slice)", *_totals(weights, in_piece))
+        slice_sums = self._sliced.groupBy(*piece).agg(*[F.sum(w).alias(w) for w in weights])
+        offsets = slice_sums.selectExpr(
+            "*", *_totals(weights, _over(self.by, f"_slice {direction}"))
+        ).selectExpr(
+            *piece,
+            *[f"{w}_through - {w} AS {w}_before" for w in weights],
+            *[f"{w}_total" for w in weights],
         )
-        so_far = (
-            Window.partitionBy(*piece)
-            .orderBy(direction(self.value))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._sliced.join(offsets, piece, "left").selectExpr(
+            *self.counts.columns,
+            *[f"{w}_before + sum({w}) OVER ({in_piece} {_SO_FAR}) AS {w}_through" for w in weights],
+            *[f"{w}_total" for w in weights],
         )
-        running = {f"{w}_through": F.col(f"{w}_through") + F.sum(w).over(so_far) for w in weights}
-        return self._sliced.join(offsets, piece, "left").withColumns(running).drop("_slice")
 
     def quantiles(self, levels: Sequence[Fraction], **aggregates: str) -> DataFrame:
         """Per group, its weight ``n``, the array ``quantiles`` and any further SQL aggregates.
@@ -74,12 +79,15 @@ class Distribution:
         A quantile interpolates linearly at rank ``level * (n - 1)``. Ranks are worked out in
         integers, so a whole rank gives exactly a value of the data.
         """
+        ranked = self.running_totals("n")
+        if not aggregates:
+            ranked = ranked.where(_is_beside_a_rank(math.lcm(*(level.denominator for level in levels))))
         columns = {
-            "n": "coalesce(sum(n), 0)",
+            "n": "coalesce(max(n_total), 0)",
             "quantiles": f"array({', '.join(map(self._quantile, levels))})",
             **aggregates,
         }
-        groups = self.running_totals("n").groupBy(*self.by)
+        groups = ranked.groupBy(*self.by)
         return groups.agg(*[F.expr(f"{text} AS {name}") for name, text in columns.items()])
 
     def _quantile(self, level: Fraction) -> str:
@@ -87,5 +95,21 @@ class Distribution:
         rank = f"({top} * (n_total - 1) div {bottom})"
         below = f"min(IF(n_through > {rank}, {self.value}, NULL))"
         above = f"min(IF(n_through > {rank} + 1, {self.value}, NULL))"
-        part = f"({top} * (sum(n) - 1) % {bottom})"
+        part = f"({top} * (max(n_total) - 1) % {bottom})"
         return f"IF({part} = 0, {below}, {below} + ({above} - {below}) * ({part} / {bottom}))"
+
+
+def _is_beside_a_rank(parts: int) -> str:
+    """SQL for whether a value lies at, just below or just above a multiple of ``1/parts``."""
+    last = "greatest(n_total - 1, 1)"
+    spans_a_step = f"{parts} * n_through div {last} > {parts} * (n_through - n - 1) div {last}"
+    return f"n_through - n <= 1 OR {spans_a_step}"
+
+
+def _over(partition: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {order}" if partition else f"ORDER BY {order}"
+
+
+def _totals(weights: Sequence[str], window: str) -> list[str]:
+    frames = {"through": _SO_FAR, "total": _ALL}
+    return [f"sum({w}) OVER ({window} {frames[name]}) AS {w}_{name}" for name in frames for w in weights]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendloom.config import CALENDAR, CHARGED_OFF_STATUSES, LABEL, REPAID_STATUSES, SEED, Calendar
 from lendloom.functions.dates import month_number, parse_month
 from lendloom.functions.text import first_integer
+from lendloom.operators.reshape import select_once
 
 
 def is_resolved() -> Column:
@@ -32,9 +33,8 @@ def is_matured(snapshot: date) -> Column:
 
 def with_schedule(raw: DataFrame) -> DataFrame:
     """Add ``issue_date`` and ``term_months``, each null where its text is unreadable."""
-    return raw.withColumns(
-        {"issue_date": parse_month("issue_d"), "term_months": first_integer("term")}
-    )
+    parsed = [parse_month("issue_d").alias("issue_date"), first_integer("term").alias("term_months")]
+    return select_once(raw, ["*"], parsed)
 
 
 def build_population(raw: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

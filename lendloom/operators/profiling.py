@@ -60,21 +60,18 @@ def column_profile(raw: DataFrame, contract: ColumnContract) -> DataFrame:
 
 def cardinality_by_year(raw: DataFrame) -> DataFrame:
     """Exact value counts and sketched distinct counts of every column per issue year."""
-    measures = ", ".join(
-        f"""struct(
-            count({name}) AS n_values,
-            hll_sketch_estimate(
-                hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})
-            ) AS approx_distinct
-        )"""
-        for name in map(sql.name, raw.columns)
+    names = list(map(sql.name, raw.columns))
+    # Hashing first gives every type, and the empty string, a value that the sketch accepts.
+    hashes = _nan_as_null(raw).withColumn("vintage_year", F.year(parse_month("issue_d"))).selectExpr(
+        "vintage_year", *[f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names]
     )
-    years = (
-        _nan_as_null(raw)
-        .groupBy(F.year(parse_month("issue_d")).alias("vintage_year"))
-        .agg(F.expr(f"array({measures}) AS columns"))
-        .where("vintage_year IS NOT NULL")
+    measures = ", ".join(
+        f"struct(count({name}) AS n_values,"
+        f" hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS approx_distinct)"
+        for name in names
     )
+    dated = hashes.where("vintage_year IS NOT NULL")
+    years = dated.groupBy("vintage_year").agg(F.expr(f"array({measures}) AS columns"))
     long = years.selectExpr("vintage_year", "posexplode(columns) AS (position, measure)")
     return name_positions(long, raw.columns).selectExpr(
         "vintage_year", "feature AS column_name", "measure.*"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions import sql
+from lendloom.functions import json_text, sql
 from lendloom.operators.contract import ColumnContract
 from lendloom.operators.features import FeatureSet
 from lendloom.operators.reshape import select_once
@@ -34,80 +34,71 @@ TEXT_FIELDS = ("emp_length", "home_ownership", "purpose", "grade", "sub_grade",
 DEFAULT_TERM_MONTHS = 36
 FICO_RANGE = "BETWEEN 300 AND 850"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# Numbers are read as text, since they may be sent as text. Variants keep the JSON type of the rest.
-_BODY_SCHEMA = ", ".join(
-    [f"{name} string" for name in NUMBER_FIELDS]
-    + [f"{name} variant" for name in TEXT_FIELDS]
-    + ["extra map<string, variant>"]
-)
+def _sent(name: str) -> str:
+    return f"members[{json_text.key(name)}]"
 
 
 def _field_rules() -> dict[str, str]:
-    """The SQL condition that each field must meet; ``sent`` holds the fields as they came."""
+    """The SQL condition that each field must meet, given what was sent and its typed column."""
 
-    def optional(name: str, condition: str = "IS NOT NULL") -> str:
-        return f"sent.{name} IS NULL OR {name} {condition}"
+    def optional(name: str, condition: str) -> str:
+        return f"{condition} OR {_sent(name)} IS NULL"
 
-    def absent(name: str) -> str:
-        return f"NOT array_contains(keys, '{name}')"
+    def omissible(name: str, condition: str) -> str:
+        return f"{condition} OR NOT map_contains_key(members, {json_text.key(name)})"
 
-    is_scalar = "schema_of_variant(value) RLIKE '^(BIGINT|DECIMAL|DOUBLE|STRING|VOID)'"
+    whole_term = "term_months > 0 AND term_months = try_cast(term_months AS BIGINT)"
+    is_plain = f"value IS NULL OR {json_text.is_string_or_number('value')}"
     return {
-        **{name: optional(name) for name in NUMBER_FIELDS},
-        **{
-            name: f"{absent(name)} OR schema_of_variant(sent.{name}) IN ('STRING', 'VOID')"
-            for name in TEXT_FIELDS
-        },
+        **{name: optional(name, f"{name} IS NOT NULL") for name in NUMBER_FIELDS},
+        **{name: optional(name, json_text.is_string(_sent(name))) for name in TEXT_FIELDS},
         "loan_amnt": "loan_amnt > 0",
         "annual_inc": "annual_inc > 0",
-        "term_months": (
-            f"{absent('term_months')}"
-            " OR term_months > 0 AND term_months = try_cast(term_months AS BIGINT)"
-        ),
-        "fico_range_low": optional("fico_range_low", FICO_RANGE),
-        "fico_range_high": optional("fico_range_high", FICO_RANGE),
-        "extra": f"{absent('extra')} OR forall(map_values(sent.extra), value -> {is_scalar})",
+        "term_months": omissible("term_months", whole_term),
+        "fico_range_low": optional("fico_range_low", f"fico_range_low {FICO_RANGE}"),
+        "fico_range_high": optional("fico_range_high", f"fico_range_high {FICO_RANGE}"),
+        "extra": omissible("extra", f"forall(map_values(extra), value -> {is_plain})"),
     }
 
 
 def intake(requests: DataFrame) -> DataFrame:
     """One row per ``request_id`` with ``is_valid``, ``errors``, the typed fields and ``extra``.
 
-    The fields are null for an invalid request. ``extra`` maps each key to its last value as text,
-    leaving out nulls.
+    The fields are null for an invalid request. ``extra`` maps each key to its value as text, leaving
+    out nulls.
     """
-    # Spark's JSON reader stops at the first complete value. The body is a single object, with
-    # nothing after it, only if a marker placed behind it turns up as the very next array element.
-    marker = "string(xxhash64(body))"
-    framed = f"""concat('[', body, ',{{"end":"', {marker}, '"}}]')"""
-    parsed = requests.dropDuplicates(["request_id"]).selectExpr(
-        "*",
-        f"from_json({framed}, 'array<map<string, string>>', {_STRICT_JSON}) AS framed",
-        f"from_json(body, '{_BODY_SCHEMA}', {_STRICT_JSON}) AS sent",
-    )
-    last_values = """filter(map_entries(sent.extra), (entry, at) ->
-        NOT is_variant_null(entry.value)
-        AND NOT array_contains(slice(map_keys(sent.extra), at + 2, size(sent.extra)), entry.key))"""
-    as_text = "(key, value) -> try_cast(value AS STRING)"
-    typed = parsed.selectExpr(
-        *requests.columns,
-        "sent",
-        f"IF(get(framed, 1)['end'] = {marker}, map_keys(framed[0]), NULL) AS keys",
-        *[f"{sql.decimal_number(f'sent.{name}')} AS {name}" for name in NUMBER_FIELDS],
-        *[f"try_cast(sent.{name} AS STRING) AS {name}" for name in TEXT_FIELDS],
-        f"coalesce(transform_values(map_from_entries({last_values}), {as_text}), map()) AS extra",
+    envelope = requests.columns
+    texts = {name: json_text.content(_sent(name)) for name in (*NUMBER_FIELDS, *TEXT_FIELDS)}
+    broken = ", ".join(f"IF({rule}, '', '{name}')" for name, rule in sorted(_field_rules().items()))
+    judged = (
+        requests.dropDuplicates(["request_id"])
+        .selectExpr(*envelope, f"{json_text.parse_document('body')} AS parsed")
+        .selectExpr(*envelope, f"{json_text.top_members('parsed', 'body')} AS members")
+        .selectExpr(*envelope, f"{json_text.last_of_each_key('members')} AS members")
+        .selectExpr(
+            "*",
+            *[f"{text} AS {name}" for name, text in texts.items()],
+            f"{json_text.nested_members(_sent('extra'))} AS extra",
+        )
+        .selectExpr(
+            *envelope,
+            "members",
+            *[f"{sql.decimal_number(name)} AS {name}" for name in NUMBER_FIELDS],
+            *TEXT_FIELDS,
+            f"{json_text.last_of_each_key('extra')} AS extra",
+        )
+        .selectExpr("*", f"nvl2(members, array_remove(array({broken}), ''), array('body')) AS errors")
     )
-    broken = ", ".join(f"IF({rule}, NULL, '{name}')" for name, rule in sorted(_field_rules().items()))
-    errors = F.expr(f"IF(keys IS NULL, array('body'), array_compact(array({broken})))")
-
-    is_valid = F.size("errors") == 0
-    accepted = {name: F.col(name) for name in (*NUMBER_FIELDS, *TEXT_FIELDS, "extra")}
-    accepted["term_months"] = F.expr(f"coalesce(try_cast(term_months AS BIGINT), {DEFAULT_TERM_MONTHS})")
-    fields = [F.when(is_valid, value).alias(name) for name, value in accepted.items()]
-    verdict = [is_valid.alias("is_valid"), F.col("errors")]
-    return select_once(typed.withColumn("errors", errors), requests.columns, [*verdict, *fields])
+    entry = f"struct({json_text.content('entry.key')}, {json_text.content('entry.value')})"
+    filled = "filter(map_entries(extra), entry -> entry.value IS NOT NULL)"
+    accepted = {name: name for name in texts} | {
+        "term_months": f"coalesce(bigint(term_months), {DEFAULT_TERM_MONTHS})",
+        "extra": f"coalesce(map_from_entries(transform({filled}, entry -> {entry})), map())",
+    }
+    fields = [f"IF(size(errors) = 0, {value}, NULL) AS {name}" for name, value in accepted.items()]
+    verdict = ["size(errors) = 0 AS is_valid", "errors"]
+    return select_once(judged, envelope, [F.expr(text) for text in verdict + fields])
 
 
 def audit_extra_fields(valid: DataFrame, contract: ColumnContract, features: FeatureSet) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
-from lendloom.runtime import checkpoint, small_frame
+from lendloom.runtime import sized_checkpoint, small_frame
 
 
 def stack(
@@ -42,11 +42,31 @@ def with_every_key(frame: DataFrame, key: str, names: Sequence[str]) -> DataFram
     return keys.join(frame, key, "left")
 
 
-def with_group_totals(counts: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
-    """Attach aggregates of each group to its rows without gathering the group in one task."""
-    counts = checkpoint(counts)
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return counts.join(counts.groupBy(*by).agg(*aggregates), list(by), "left")
+class Subtotals:
+    """Aggregated rows, held once, to which the totals of their groups can be attached.
+
+    Few rows are shuffled once, by ``key``, and totalled in windows. Beyond what fits one task, totals
+    are aggregated and joined back, so that no group is ever gathered.
+    """
+
+    def __init__(self, counts: DataFrame, key: str) -> None:
+        stored, self._are_few = sized_checkpoint(counts)
+        self.rows = stored.repartition(key) if self._are_few else stored
+
+    def attach(self, rows: DataFrame, by: Sequence[str], **totals: str) -> DataFrame:
+        """Add SQL aggregates per group to ``rows``, which derive from those held here."""
+        if self._are_few:
+            group = f"OVER (PARTITION BY {', '.join(by)})"
+            return rows.selectExpr("*", *[f"{text} {group} AS {name}" for name, text in totals.items()])
+        grouped = rows.withColumn("_group", F.struct(*by))
+        sums = grouped.groupBy("_group").agg(*[F.expr(text).alias(name) for name, text in totals.items()])
+        return grouped.join(sums, "_group", "left").drop("_group")
+
+
+def with_group_totals(counts: DataFrame, key: str, **totals: str) -> DataFrame:
+    """Add SQL aggregates over all rows with the same ``key``, however many those are."""
+    subtotals = Subtotals(counts, key)
+    return subtotals.attach(subtotals.rows, [key], **totals)
 
 
 def newest_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -10,22 +10,34 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
 from lendloom.functions import sql
 from lendloom.operators.distribution import Distribution, equal_steps
+from lendloom.operators.reshape import union_all
 from lendloom.runtime import collect_bounded
 
+# Columns are read in groups, each a scan of its own. In a columnar file that costs no extra reading,
+# and it keeps the generated code short enough for the JVM to compile to machine code.
+COLUMNS_PER_SCAN = 32
+
 
 def cells(
     frame: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cell: the ``keep`` columns, the column's ``position`` and the ``value``."""
-    values = f"CAST(array({', '.join(map(sql.name, columns))}) AS array<{data_type}>)"
-    rows = frame if columns else frame.limit(0)
-    return rows.selectExpr(*map(sql.name, keep), f"posexplode({values}) AS (position, value)")
+    kept = list(map(sql.name, keep))
+
+    def unpivot(start: int) -> DataFrame:
+        group = ", ".join(map(sql.name, columns[start : start + COLUMNS_PER_SCAN]))
+        long = frame.selectExpr(*kept, f"posexplode(CAST(array({group}) AS array<{data_type}>))")
+        return long.selectExpr(*kept, f"{start} + pos AS position", "col AS value")
+
+    if not columns:
+        return unpivot(0).limit(0)
+    return union_all(map(unpivot, range(0, len(columns), COLUMNS_PER_SCAN)))
 
 
 def name_positions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -90,20 +102,20 @@ class Cuts:
 
     def assign(self, counts: DataFrame) -> DataFrame:
         """Add ``bin_no``, from 1, to rows with a ``feature`` and a ``value``."""
-        by_name = sql.constant(dict(self.edges), "map<string,array<double>>")
-        return self._with_bin_no(counts, f"{by_name}[feature]")
+        names = sql.constant(list(self.edges), "array<string>")
+        located = counts.withColumn("position", F.expr(f"int(array_position({names}, feature)) - 1"))
+        return located.withColumn("bin_no", self._bin_no()).drop("position")
 
     def count_bins(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows ``n`` of a wide frame per ``by``, ``feature`` and ``bin_no``, null if unknown."""
         features = list(self.edges)
-        by_position = sql.constant(list(self.edges.values()), "array<array<double>>")
-        binned = self._with_bin_no(cells(frame, features, "double", by), f"{by_position}[position]")
-        counts = binned.groupBy(*by, "position", "bin_no").agg(F.count("*").alias("n"))
+        keys = [*by, "position", self._bin_no().alias("bin_no")]
+        counts = cells(frame, features, "double", by).groupBy(*keys).agg(F.count("*").alias("n"))
         return name_positions(counts, features)
 
-    def _with_bin_no(self, frame: DataFrame, edges: str) -> DataFrame:
+    def _bin_no(self) -> Column:
+        edges = sql.constant(list(self.edges.values()), "array<array<double>>")
         beyond = ">" if self.upper_inclusive else ">="
         most = max(map(len, self.edges.values()), default=0)
-        passed = [f"IF(value {beyond} get(_edges, {index}), 1, 0)" for index in range(most)]
-        bin_no = F.expr(f"IF(value IS NULL, NULL, {' + '.join(['1', *passed])})")
-        return frame.withColumn("_edges", F.expr(edges)).withColumn("bin_no", bin_no).drop("_edges")
+        passed = [f"IF(value {beyond} get(get({edges}, position), {at}), 1, 0)" for at in range(most)]
+        return F.expr(f"IF(value IS NULL, NULL, {' + '.join(['1', *passed])})")

@@ -80,6 +80,10 @@ class Book:
         """The scored test loans with their stakes at the measured loss given default."""
         return economics.price_loans(self.scored_test, self.lgd)
 
+    def delivery(self) -> tuple[DataFrame, DataFrame]:
+        """The delivered CSV lines, and what their sender declared."""
+        return self.tables.read("extract_lines"), self.tables.read("extract_manifest")
+
     @cached_property
     def valid_requests(self) -> DataFrame:
         return requests.intake(self.tables.read("score_requests")).where("is_valid")

@@ -13,7 +13,7 @@ from lendloom.sources.releases import Release
 def extract_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's length and digest, against what its sender declared."""
     book = Book(spark, data_dir)
-    release = ingest.verify_deliveries(*_delivery(book), book.output("verification"))
+    release = ingest.verify_deliveries(*book.delivery(), book.output("verification"))
     return release.read("verification").drop("checked_at")
 
 
@@ -54,9 +54,5 @@ def extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _delivery(book: Book) -> tuple[DataFrame, DataFrame]:
-    return book.tables.read("extract_lines"), book.tables.read("extract_manifest")
-
-
 def _load(book: Book) -> Release:
-    return ingest.load_deliveries(*_delivery(book), book.contract, book.output("deliveries"))
+    return ingest.load_deliveries(*book.delivery(), book.contract, book.output("deliveries"))

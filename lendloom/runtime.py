@@ -11,7 +11,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,10 @@ from lendloom.errors import LendloomError, SizeLimitError
 
 MAX_CONCURRENT_JOBS = 8
 
+# The session setting for how many aggregated rows one task may be given to sort, and its default.
+TASK_ROWS_SETTING = "spark.lendloom.maxRowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every executor shares this machine's disk."""
@@ -49,6 +54,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def sized_checkpoint(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """A checkpoint, and whether its rows, counted as they were written, would fit one task."""
+    size = Observation()
+    stored = checkpoint(frame.observe(size, F.count("*").alias("rows")))
+    limit = int(frame.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return stored, size.get["rows"] <= limit
+
+
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a wide frame once, as Parquet, so that later passes prune columns and rows."""
     path = work_folder(frame.sparkSession, purpose)

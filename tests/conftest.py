@@ -6,8 +6,10 @@ import time
 import pytest
 
 from lendloom.plans.book import Book
+from lendloom.runtime import TASK_ROWS_SETTING, session_settings
 from lendloom.session import build_session
 from lendloom.sources.releases import Releases
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,31 @@ def book(spark, data_dir):
 @pytest.fixture
 def out(spark, tmp_path):
     return Releases(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory):
+    return made_up.write_book(tmp_path_factory.mktemp("small-book"))
+
+
+@pytest.fixture(scope="session")
+def small_book(spark, small_dir):
+    return Book(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def small_matrix(small_book):
+    """The small book's features, with residence, as a pandas frame."""
+    return small_book.matrix.join(small_book.raw.select("id", "zip_code", "addr_state"), "id").toPandas()
+
+
+@pytest.fixture(params=["in one task", "spread over tasks"])
+def at_any_size(request, spark):
+    """Run a test twice, the second time on the paths that data too large for one task takes."""
+    spread = {
+        TASK_ROWS_SETTING: "0",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, spread if request.param == "spread over tasks" else {}):
+        yield
