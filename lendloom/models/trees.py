@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from lendloom.functions import sql
 from lendloom.functions.scoring import logistic
-from lendloom.kernels import CodedNode, tree_outputs
+from lendloom.kernels.trees import CodedNode, sum_of_leaves
 
 # Up to this many nodes, trees are compiled into the query. Beyond it, compiling would take longer
 # than scoring Arrow batches does.
 MAX_COMPILED_NODES = 1_500
 
+# The codes of a categorical value: null, a level that is not listed, and the first listed one.
+UNKNOWN_LEVEL, OTHER_LEVEL, FIRST_LEVEL = range(3)
+
 
 class Node(NamedTuple):
     """A split on a threshold or on levels, with a side for unknown values; or a leaf."""
@@ -69,12 +72,12 @@ class TreeEnsemble:
             return CodedNode(0.0, slot, node.threshold, tuple(codes), node.left_node, node.right_node)
 
         trees = [[coded(node) for node in nodes] for nodes in self.trees]
-        matrix = F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)")
-        return coded_log_odds(self.base, trees, matrix)
 
+        @F.arrow_udf("double")
+        def leaves(rows: pa.Array) -> pa.Array:
+            return pa.array(sum_of_leaves(trees, rows))
 
-# The codes of a categorical value: null, a level that is not listed, and the first listed one.
-UNKNOWN_LEVEL, OTHER_LEVEL, FIRST_LEVEL = range(3)
+        return self.base + leaves(F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)"))
 
 
 def level_code(feature: str, levels: Sequence[str]) -> str:
@@ -83,16 +86,6 @@ def level_code(feature: str, levels: Sequence[str]) -> str:
     return f"double(coalesce({OTHER_LEVEL} + {position}, {UNKNOWN_LEVEL}))"
 
 
-def coded_log_odds(base: float, trees: Sequence[Sequence[CodedNode]], matrix: Column) -> Column:
-    """The log-odds that coded trees give to an array column, evaluated batch by batch."""
-
-    @F.arrow_udf("double")
-    def log_odds(rows: pa.Array) -> pa.Array:
-        return pa.array(sum(tree_outputs(trees, rows), np.full(len(rows), base)))
-
-    return log_odds(matrix) if trees else F.lit(base)
-
-
 def _subtree_sql(nodes: Sequence[Node], at: int) -> str:
     node = nodes[at]
     if node.feature is None:

@@ -90,6 +90,12 @@ class Distribution:
         groups = ranked.groupBy(*self.by)
         return groups.agg(*[F.expr(f"{text} AS {name}") for name, text in columns.items()])
 
+    def dividing_values(self, parts: int) -> DataFrame:
+        """The values that end each of ``parts`` equal shares of a group, but for the last one."""
+        ends_a_share = f"{parts} * n_through div n_total > {parts} * (n_through - n) div n_total"
+        inner = self.running_totals("n").where(f"IF(n_through < n_total, {ends_a_share}, false)")
+        return inner.select(*self.by, self.value)
+
     def _quantile(self, level: Fraction) -> str:
         top, bottom = level.numerator, level.denominator
         rank = f"({top} * (n_total - 1) div {bottom})"

@@ -64,6 +64,12 @@ class Evidence:
             self.numbers, self.features.numeric, self.binning.bins, upper_inclusive=True
         )
 
+    def outcomes(self) -> tuple[int, int]:
+        """The numbers of loans and of defaults. Every feature has counted each of them once."""
+        counts = self.numbers.counts.select("n_loans", "n_bad").union(self.levels.select("n", "n_bad"))
+        n_loans, n_bad = counts.agg(*[F.zeroifnull(F.sum(name)) for name in counts.columns]).first()
+        return n_loans // len(self.features.names), n_bad // len(self.features.names)
+
     def bin_edges(self) -> DataFrame:
         """Every bin of the numeric features that could be cut, empty bins included."""
         schema = "feature string, bin_no int, bin_low double, bin_high double"

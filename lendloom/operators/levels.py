@@ -22,7 +22,8 @@ MAX_MODEL_LEVELS = 100_000
 
 def known_levels(counts: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
     """Each feature's levels, commonest first, from its counted values."""
-    known = counts.where("value IS NOT NULL").selectExpr("-n", "value", "feature")
+    wanted = counts.where(F.col("feature").isin(*features) & F.isnotnull("value"))
+    known = wanted.selectExpr("-n", "value", "feature")
     levels = {feature: [] for feature in features}
     for _, level, feature in sorted(collect_bounded(known, MAX_MODEL_LEVELS, "category levels")):
         levels[feature].append(level)

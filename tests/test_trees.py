@@ -13,6 +13,7 @@ from lendloom.errors import TrainingError
 from lendloom.models.boosting import Boosting, fit_trees
 from lendloom.models.calibration import CalibrationMap
 from lendloom.models.trees import Node, TreeEnsemble
+from lendloom.operators.evidence import Evidence
 from lendloom.operators.features import FeatureSet
 from lendloom.plans import training
 from lendloom.runtime import small_frame
@@ -20,7 +21,11 @@ from tests import brute_force
 from tests.support import by_key
 
 FEATURES = FeatureSet(("x", "blank"), ("c",))
-QUICK = Boosting(max_trees=12, learning_rate=0.2, min_leaf_loans=50, trees_per_stage=4, feature_share=1)
+QUICK = Boosting(max_trees=12, learning_rate=0.2, min_leaf_loans=50, trees_per_pass=2, feature_share=1)
+
+
+def boost(loans, settings, validation=None):
+    return fit_trees(loans, FEATURES, Evidence(loans, FEATURES), settings, validation)
 
 
 def walk(ensemble, row):
@@ -65,17 +70,17 @@ def risky_loans(spark, seed, signal=1.0):
 
 def test_trees_learn_from_missing_values_and_unordered_levels_in_any_row_order(spark):
     loans = risky_loans(spark, 1)
-    fitted = fit_trees(loans, FEATURES, QUICK)
+    fitted = boost(loans, QUICK)
     held_out = fitted.score(risky_loans(spark, 2), "p").toPandas()
     assert np.abs(held_out.p - held_out.risk).mean() < 0.04
-    assert fit_trees(loans.orderBy("x").repartition(3), FEATURES, QUICK) == fitted
+    assert boost(loans.orderBy("x").repartition(3), QUICK) == fitted
     unseen, unknown = fitted.score(small_frame(spark, [(0.0, "new"), (0.0, None)], "x double, c string"), "p").collect()
     assert unseen.p == unknown.p
 
 
 def test_levels_beyond_the_commonest_are_split_as_one(spark):
     settings = replace(QUICK, separate_levels=3)
-    scored = fit_trees(risky_loans(spark, 1), FEATURES, settings).score(risky_loans(spark, 2), "p")
+    scored = boost(risky_loans(spark, 1), settings).score(risky_loans(spark, 2), "p")
     pooled = scored.where("c = 'd'").toPandas()
     assert pooled.p.mean() == pytest.approx(pooled.risk.mean(), abs=0.06)
 
@@ -83,9 +88,9 @@ def test_levels_beyond_the_commonest_are_split_as_one(spark):
 def test_boosting_stops_early_on_noise_and_needs_both_outcomes(spark):
     noise = risky_loans(spark, 3, signal=0)
     settings = replace(QUICK, max_trees=600, patience=8)
-    assert len(fit_trees(noise, FEATURES, settings, risky_loans(spark, 4, signal=0)).ensemble.trees) < 8
+    assert len(boost(noise, settings, risky_loans(spark, 4, signal=0)).ensemble.trees) < 8
     with pytest.raises(TrainingError, match="both repaid and charged-off"):
-        fit_trees(noise.where(f"{LABEL} = 0"), FEATURES)
+        boost(noise.where(f"{LABEL} = 0"), QUICK)
 
 
 def test_boosted_trees_rank_later_loans(spark, small_dir, small_matrix):
