@@ -66,11 +66,6 @@ class Characteristic:
         """SQL for a row's weight of evidence. A value without a bin is neutral."""
         return self.lookup([bin_.weight for bin_ in self.bins], 0.0)
 
-    def label(self) -> str:
-        """SQL for the label of a row's bin, or of the bin it would have had."""
-        unbinned = RARE if self.kind == CATEGORICAL else MISSING
-        return self.lookup([bin_.label for bin_ in self.bins], unbinned)
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -98,12 +93,21 @@ class Scorecard:
 
     def encode(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and characteristic, with its ``bin_label`` and ``woe``."""
-        entries = ", ".join(
-            f"struct({sql.literal(c.feature)}, {c.label()}, {c.weight()})"
-            for c in self.characteristics
+        entries, positions = [], []
+        for item in self.characteristics:
+            # A value without a bin is neutral, and named for the bin it would have had.
+            bins = [*item.bins, Bin(RARE if item.kind == CATEGORICAL else MISSING, None, None, 0.0)]
+            *binned, unbinned = range(len(entries), len(entries) + len(bins))
+            positions.append(item.lookup(binned, unbinned))
+            entries += [{"feature": item.feature, "bin_label": b.label, "woe": b.weight} for b in bins]
+        table = sql.constant(entries, "array<struct<feature string, bin_label string, woe double>>")
+        return (
+            frame.selectExpr(*keep, f"{sql.long_array(positions, 'int')} AS positions")
+            .selectExpr(*keep, "explode_outer(positions) AS position")
+            .where("position IS NOT NULL")
+            .selectExpr(*keep, f"{table}[position] AS entry")
+            .select(*keep, "entry.*")
         )
-        entry_type = "struct<feature: string, bin_label: string, woe: double>"
-        return frame.selectExpr(*keep, f"inline(CAST(array({entries}) AS array<{entry_type}>))")
 
     def reasons(self, limit: int = MAX_REASONS) -> Column:
         """The features on which a row loses most points against their best bin, worst first.

@@ -13,7 +13,7 @@ from lendloom.operators.contract import ColumnContract
 from lendloom.operators.features import EMPLOYMENT_YEARS, FeatureSet
 from lendloom.operators.population import is_resolved
 from lendloom.operators.reshape import stack, union_all
-from lendloom.operators.tallies import count_values, name_positions
+from lendloom.operators.tallies import cells, count_values, name_positions
 from lendloom.runtime import small_frame
 
 MONTH_COLUMNS = ("issue_d", "earliest_cr_line", "sec_app_earliest_cr_line")
@@ -95,12 +95,14 @@ def unreadable_text(raw: DataFrame) -> DataFrame:
 
 def coverage_by_year(matrix: DataFrame, features: FeatureSet) -> DataFrame:
     """How many loans of each vintage year have each feature, and the first year any had it."""
-    known = ", ".join(f"count({sql.name(name)})" for name in features.names)
-    years = matrix.groupBy("vintage_year").agg(
-        F.count("*").alias("n_loans"), F.expr(f"array({known}) AS known")
+    flags = [f"{name} IS NOT NULL AS {name}" for name in map(sql.name, features.names)]
+    known = matrix.selectExpr("vintage_year", *flags)
+    counts = (
+        cells(known, features.names, "boolean", keep=["vintage_year"])
+        .groupBy("vintage_year", "position")
+        .agg(F.count("*").alias("n_loans"), F.count_if("value").alias("n_known"))
     )
-    long = years.selectExpr("vintage_year", "n_loans", "posexplode(known) AS (position, n_known)")
-    return name_positions(long, features.names).selectExpr(
+    return name_positions(counts, features.names).selectExpr(
         "feature",
         "vintage_year",
         "n_loans",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
+from lendloom.functions import sql
 from lendloom.runtime import sized_checkpoint, small_frame
 
 
@@ -16,11 +17,10 @@ def stack(
     frame: DataFrame, values: Mapping[str, Column | str], key: str, value: str, keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and entry of ``values``, so one pass serves several groupings."""
-    entries = [
-        F.named_struct(F.lit(key), F.lit(name), F.lit(value), column)
-        for name, column in values.items()
-    ]
-    return frame.select(*keep, F.inline(F.array(*entries)))
+    columns = [F.col(column) if isinstance(column, str) else column for column in values.values()]
+    computed = frame.select(*keep, *[column.alias(f"_{at}") for at, column in enumerate(columns)])
+    entries = [f"struct({sql.literal(name)} AS {key}, _{at} AS {value})" for at, name in enumerate(values)]
+    return computed.selectExpr(*keep, f"inline(array({', '.join(entries)}))")
 
 
 def stack_segments(
@@ -80,16 +80,21 @@ def newest_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    salt: Column,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join a lookup of any size to rows among which one key may be very common.
 
     ``salt`` divides each key's rows into pieces. A lookup row is repeated only for the pieces that
-    occur, so rare keys cost nothing extra.
+    occur, so rare keys cost nothing extra. ``keys_from`` is a cheaper frame with the same pieces.
     """
-    salted = rows.withColumn("_salt", salt)
-    pieces = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(pieces, [*key, "_salt"], how).drop("_salt")
+    keys = (rows if keys_from is None else keys_from).select(*key, salt.alias("_salt"))
+    pieces = keys.distinct().join(lookup, list(key))
+    return rows.withColumn("_salt", salt).join(pieces, [*key, "_salt"], how).drop("_salt")
 
 
 def select_once(frame: DataFrame, keep: Sequence[str], computed: Sequence[Column]) -> DataFrame:

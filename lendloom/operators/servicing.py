@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendloom.config import LABEL, Calendar
 from lendloom.operators import population
+from lendloom.runtime import broadcast_if_few
 
 SERVICING_FIELDS = (
     "loan_status",
@@ -37,12 +38,16 @@ def latest_updates(updates: DataFrame, *aggregates: Column) -> DataFrame:
     return loans.select("loan_id", *fields, *loans.columns[2:])
 
 
-def apply_updates(raw: DataFrame, updates: DataFrame, as_of: date) -> DataFrame:
-    """The raw table as it stood when ``as_of`` began, with the ``update_id`` applied, if any."""
+def restatements(updates: DataFrame, as_of: date) -> DataFrame:
+    """Per loan ``id``, the update that was in force when ``as_of`` began."""
     effective = updates.where(F.col("updated_at") < F.lit(datetime.combine(as_of, time(), UTC)))
-    latest = latest_updates(effective).select(
-        F.col("loan_id").alias("id"), "update_id", F.struct(*SERVICING_FIELDS).alias("restated")
-    )
+    restated = F.struct(*SERVICING_FIELDS).alias("restated")
+    latest = latest_updates(effective).select(F.col("loan_id").alias("id"), "update_id", restated)
+    return broadcast_if_few(latest)
+
+
+def restate(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """The raw table with its ``restatements`` applied, and the ``update_id`` of each, if any."""
     fields = {
         name: F.expr(f"IF(update_id IS NULL, {name}, restated.{name})") for name in SERVICING_FIELDS
     }
@@ -58,11 +63,11 @@ def refresh_population(
     the population rules. The merged loans are not yet split by time.
     """
     stored_labels = loans.select("id", F.col(LABEL).alias("old_label"))
-    current = apply_updates(raw, updates, calendar.snapshot).join(stored_labels, "id", "left")
+    latest = restatements(updates, calendar.snapshot)
+    current = restate(raw, latest).join(stored_labels, "id", "left")
 
     reassessed = current.where("update_id IS NOT NULL OR old_label IS NULL").select(raw.columns)
-    restated = current.where("update_id IS NOT NULL").select("id")
-    carried_over = loans.drop("split").join(restated, "id", "left_anti")
+    carried_over = loans.drop("split").join(latest, "id", "left_anti")
     merged = population.build_population(reassessed, calendar).unionByName(carried_over)
 
     belongs = population.is_resolved() & population.is_matured(calendar.snapshot)

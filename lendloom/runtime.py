@@ -20,9 +20,14 @@ from lendloom.errors import LendloomError, SizeLimitError
 
 MAX_CONCURRENT_JOBS = 8
 
-# The session setting for how many aggregated rows one task may be given to sort, and its default.
+# Session settings: how many aggregated rows one task may be given to sort, and how many narrow rows
+# may be sent to every executor. Beyond either limit, operators take a fully distributed path.
 TASK_ROWS_SETTING = "spark.lendloom.maxRowsPerTask"
-DEFAULT_TASK_ROWS = 250_000
+BROADCAST_ROWS_SETTING = "spark.lendloom.maxBroadcastRows"
+_DEFAULT_LIMITS = {TASK_ROWS_SETTING: "250000", BROADCAST_ROWS_SETTING: "2000000"}
+
+# With less input than this per core, Spark leaves cores idle.
+_BYTES_PER_CORE = 32 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,12 +59,30 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sized_checkpoint(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """A checkpoint, and whether its rows, counted as they were written, would fit one task."""
+def sized_checkpoint(frame: DataFrame, limit: str = TASK_ROWS_SETTING) -> tuple[DataFrame, bool]:
+    """A checkpoint, and whether its rows, counted as they were written, are within a limit."""
     size = Observation()
     stored = checkpoint(frame.observe(size, F.count("*").alias("rows")))
-    limit = int(frame.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return stored, size.get["rows"] <= limit
+    most = int(frame.sparkSession.conf.get(limit, _DEFAULT_LIMITS[limit]))
+    return stored, size.get["rows"] <= most
+
+
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Compute the narrow side of a join first. If it proves small, the other is never shuffled."""
+    stored, are_few = sized_checkpoint(frame, BROADCAST_ROWS_SETTING)
+    return F.broadcast(stored) if are_few else stored
+
+
+def spread(frame: DataFrame, source: DataFrame) -> DataFrame:
+    """Give every core a part of the costly rows of a small ``source``. Others stay as they are.
+
+    Spark sizes tasks by bytes, and would parse a few megabytes of compressed text in a single one.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores) if size < cores * _BYTES_PER_CORE else frame
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

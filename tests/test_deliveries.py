@@ -93,7 +93,7 @@ def test_a_file_spread_over_many_pieces_reads_the_same(lines, monkeypatch):
     assert inferred == {"id": ("double", "bigint"), "note": ("string", "string"), "Note": ("string", None), "amount": ("string", "double")}
 
 
-def test_merging_in_any_order_and_again_gives_the_same_table(spark, loaded):
+def test_merging_in_any_order_and_again_gives_the_same_table(spark, loaded, at_any_size):
     raw = small_frame(spark, [(2, "old", 0.0), (5, "old", 0.0)], "id bigint, note string, amount double")
     records = loaded.read("records")
     at_once = deliveries.merge_records(raw, records)

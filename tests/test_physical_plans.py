@@ -29,10 +29,11 @@ def test_the_stored_model_scores_without_shuffle_or_python(spark, data_dir, caps
     assert count("Exchange", plan) == 0 and "Python" not in plan
 
 
-def test_deciding_shuffles_only_to_drop_repeats_and_parses_no_body_again(book, capsys):
+def test_deciding_needs_no_join_and_a_filter_parses_no_body_again(book, capsys):
     declined = decide(book.valid_requests, book.model).where("recommendation = 'decline'")
     plan = plan_of(declined, capsys)
-    assert count("Exchange", plan) == 1 and plan.count("from_json(") == 2
+    assert plan.count("hashpartitioning(") == 1 and "Join" not in plan
+    assert plan.count("from_json(") == 2
 
 
 @pytest.mark.parametrize("name", ["profit_sweep", "cutoff_backtest", "cutoff_what_if"])

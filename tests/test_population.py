@@ -85,7 +85,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, out):
         first.read("changes").select("id", "change_kind", "update_id").collect(),
         [(1, "relabelled", 12), (2, "removed", 13), (4, "added", None), (5, "added", 15)],
     )
-    updated = servicing.apply_updates(raw, updates, later.snapshot).drop("update_id")
+    updated = servicing.restate(raw, servicing.restatements(updates, later.snapshot)).drop("update_id")
     rebuilt = population.with_time_split(population.build_population(updated, later))
     second = refresh_loans(raw, first.read("loans"), updates, later, out)
     assert second.read("changes").isEmpty()
