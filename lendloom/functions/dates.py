@@ -14,9 +14,11 @@ _MICROS_PER_HOUR = 3_600_000_000
 def parse_month(column: str) -> Column:
     """The first day of a month written like ``Dec-2015``, in any case; null if unreadable."""
     text = f"trim({sql.name(column)})"
-    month = f"find_in_set(translate(left({text}, 3), '{_MONTHS.upper()}', '{_MONTHS}'), '{_MONTHS}')"
-    pattern = rf"r'^(?i:{_MONTHS.replace(',', '|')})-[0-9]{{4}}\z'"
-    return F.expr(f"IF({text} RLIKE {pattern}, make_date(int(substr({text}, 5)), {month}, 1), NULL)")
+    is_readable = rf"{text} RLIKE r'^(?i:{_MONTHS.replace(',', '|')})-[0-9]{{4}}\z'"
+    # The letters are known to be ASCII, so they need not go through Unicode case mapping.
+    name = f"translate(left({text}, 3), '{_MONTHS.upper()}', '{_MONTHS}')"
+    year, month = f"int(substr({text}, 5))", f"find_in_set({name}, '{_MONTHS}')"
+    return F.expr(f"IF({is_readable}, make_date({year}, {month}, 1), NULL)")
 
 
 def month_number(day: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """SQL for reading JSON objects whose values may be of any type.
 
-Read as a map of strings, ``5`` and ``"5"`` look alike. So every JSON string, keys included, is given
-a leading mark before parsing, and the first character of a value tells its type.
+Read as a map of strings, ``5`` and ``"5"`` look alike. So every JSON string, keys included, is
+given a leading mark before parsing, and the first character of a value tells its type.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 def parse_document(text: str) -> str:
     """The first step of reading a document. Give the result, as a column, to ``top_members``.
 
-    Spark's parser stops at the first complete value and ignores the rest. So the text is parsed as an
-    array element, followed by one that no text can forge.
+    Spark's parser stops at the first complete value and ignores the rest. So the text is parsed as
+    an array element, followed by one that no text can forge.
     """
     marked = f"""regexp_replace({text}, r'{_STRING}', '"{_MARK}$1')"""
     framed = f"""concat('[', {marked}, ',{{"end":"', xxhash64({text}), '"}}]')"""

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Points scale: repayment odds of 10 to 1 score 600, and every 20 points double the odds.
-BASE_POINTS = 600.0
-BASE_ODDS = 10.0
-POINTS_TO_DOUBLE_ODDS = 20.0
-POINTS_PER_LOG_ODDS = POINTS_TO_DOUBLE_ODDS / math.log(2)
-
 # Population stability index: the least share a bin counts with, and where the verdicts change.
 SHARE_FLOOR = 1e-6
 PSI_INVESTIGATE = 0.10
@@ -29,10 +24,25 @@ def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def points(p_default: Column) -> Column:
-    """A default probability on the points scale; safer is higher."""
-    p = clip(p_default, 0.000001, 0.999999)
-    return BASE_POINTS + POINTS_TO_DOUBLE_ODDS * F.log2((1 - p) / (BASE_ODDS * p))
+@dataclass(frozen=True)
+class PointsScale:
+    """The points for repayment odds of ``base_odds``, and how many more double the odds."""
+
+    base_points: float = 600.0
+    base_odds: float = 10.0
+    points_to_double: float = 20.0
+
+    def points(self, p_default: Column) -> Column:
+        """A default probability on this scale; safer is higher."""
+        p = clip(p_default, 0.000001, 0.999999)
+        return self.base_points + self.points_to_double * F.log2((1 - p) / (self.base_odds * p))
+
+    def worth(self, log_odds_of_default: float) -> float:
+        """The points that a change in the log-odds of default adds."""
+        return -self.points_to_double / math.log(2) * log_odds_of_default
+
+
+POINTS_SCALE = PointsScale()
 
 
 def iv_strength(iv: Column) -> Column:
@@ -47,7 +57,9 @@ def iv_strength(iv: Column) -> Column:
 
 def psi_term(expected_share: str, actual_share: str) -> str:
     """SQL for one bin's term of the population stability index. A null share counts as 0."""
-    expected, actual = (f"greatest({share}, {SHARE_FLOOR}D)" for share in (expected_share, actual_share))
+    expected, actual = (
+        f"greatest({share}, {SHARE_FLOOR}D)" for share in (expected_share, actual_share)
+    )
     return f"({actual} - {expected}) * ln({actual} / {expected})"
 
 

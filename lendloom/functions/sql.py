@@ -29,7 +29,9 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+        return (
+            f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+        )
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)
@@ -59,8 +61,9 @@ def long_array(items: Iterable[str], item_type: str) -> str:
 def compiled_apart(value: str) -> str:
     """A constant that has the projection around it compiled as many short methods.
 
-    Whole-stage code generation makes one method of a projection, and the JVM only interprets a method
-    beyond 8,000 bytes. A projection that holds a lambda is generated expression by expression.
+    Whole-stage code generation makes one method of a projection, and the JVM only interprets a
+    method beyond 8,000 bytes. A projection that holds a lambda is generated expression by
+    expression.
     """
     return f"aggregate(array(), {value}, (same, _) -> same)"
 

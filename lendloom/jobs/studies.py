@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
+from lendloom.functions import sql
 from lendloom.functions.dates import month_number
 from lendloom.jobs.train import CANDIDATES, TRAINING, TrainingOptions, train
 from lendloom.models.bundle import Model
@@ -19,7 +20,8 @@ from lendloom.operators import applications
 from lendloom.operators.contract import SENSITIVE, ColumnContract
 from lendloom.operators.evidence import BINNING, Binning, Evidence
 from lendloom.operators.features import feature_matrix, model_features, source_features
-from lendloom.operators.metrics import ScoreCurve, stack_models
+from lendloom.operators.metrics import ScoreCurve, performance, stack_models
+from lendloom.operators.requests import NUMBER_FIELDS, TEXT_FIELDS
 from lendloom.operators.reshape import union_all
 from lendloom.runtime import checkpoint, collect_bounded, concurrently, materialize, small_frame
 
@@ -40,12 +42,16 @@ def lender_grade_ablation(
         return stack_models(training.test_scores(), models).withColumns(labels)
 
     variants = concurrently(
-        loans.sparkSession, partial(scores, "with_grade", True), partial(scores, "without_grade", False)
+        loans.sparkSession,
+        partial(scores, "with_grade", True),
+        partial(scores, "without_grade", False),
     )
     by = ["variant", "model", "n_features"]
     graded_auc = "max(IF(variant = 'with_grade', auc, NULL)) OVER (PARTITION BY model)"
     metrics = ScoreCurve.of(union_all(variants), by).metrics()
-    return metrics.selectExpr(*by, "n AS n_test", "auc", "brier", f"auc - {graded_auc} AS auc_change")
+    return metrics.selectExpr(
+        *by, "n AS n_test", "auc", "brier", f"auc - {graded_auc} AS auc_change"
+    )
 
 
 def geography_exclusion_cost(
@@ -58,16 +64,24 @@ def geography_exclusion_cost(
     matrix = feature_matrix(loans, contract, variants["with_geography"])
     fit = matrix.where("split = 'fit'")
     binned = BinnedFeatures.from_evidence(Evidence(fit, variants["with_geography"], binning))
-    fitted = concurrently(spark, *[partial(binned.fit, fit, chosen) for chosen in variants.values()])
+    fitted = concurrently(
+        spark, *[partial(binned.fit, fit, chosen) for chosen in variants.values()]
+    )
     cards = dict(zip(variants, fitted, strict=True))
 
     def describe(variant: str) -> tuple:
-        ivs = [binned.iv[name] if name in variants[variant].names else None for name in barred.names]
+        ivs = [
+            binned.iv[name] if name in variants[variant].names else None for name in barred.names
+        ]
         return variant, len(cards[variant].characteristics), *ivs
 
-    schema = ", ".join(["variant string, n_selected int", *(f"{n}_iv double" for n in barred.names)])
+    schema = ", ".join(
+        ["variant string, n_selected int", *(f"{n}_iv double" for n in barred.names)]
+    )
     described = small_frame(spark, map(describe, variants), schema)
-    return described.join(_test_skill(matrix, cards).select("variant", "auc", "brier"), "variant", "left")
+    return described.join(
+        _test_skill(matrix, cards).select("variant", "auc", "brier"), "variant", "left"
+    )
 
 
 def _test_skill(matrix: DataFrame, cards: dict[str, Scorecard]) -> DataFrame:
@@ -97,7 +111,9 @@ def segmented_scorecards(
     pooled, *cards = concurrently(spark, *[partial(scorecard_of, rows) for rows in training_sets])
     own = [F.when(member, card.probability()) for member, card in zip(members, cards, strict=True)]
     models = {"segment": F.coalesce(*own, F.lit(None)), "pooled": pooled.probability()}
-    metrics = ScoreCurve.of(stack_models(later, models, ["segment"]), ["segment", "model"]).metrics()
+    metrics = ScoreCurve.of(
+        stack_models(later, models, ["segment"]), ["segment", "model"]
+    ).metrics()
     side_by_side = metrics.groupBy("segment").agg(
         *[
             F.expr(f"max(IF(model = '{model}', {measure}, NULL)) AS {measure}_{model}")
@@ -107,7 +123,10 @@ def segmented_scorecards(
     )
     described = small_frame(
         spark,
-        [(row.segment, row.n, len(c.characteristics)) for row, c in zip(segments, cards, strict=True)],
+        [
+            (row.segment, row.n, len(c.characteristics))
+            for row, c in zip(segments, cards, strict=True)
+        ],
         f"segment {dict(loans.dtypes)[segment]}, n_fit bigint, n_selected int",
     )
     return described.join(side_by_side, "segment", "left").selectExpr(
@@ -119,6 +138,29 @@ def segmented_scorecards(
     )
 
 
+def omitted_input_cost(test: DataFrame, contract: ColumnContract, model: Model) -> DataFrame:
+    """A model's skill on ``test`` loans with all its inputs, and with those of thinner requests."""
+    features = model.inputs.features
+    implied = ("loan_to_income", "fico", "emp_length_years", "is_thin_file", "has_derogatory")
+    sent = {
+        "all_features": features.names,
+        "named_fields": (*NUMBER_FIELDS, *TEXT_FIELDS, *implied),
+        "required_fields": ("loan_amnt", "annual_inc", "term_months", "loan_to_income"),
+    }
+
+    def own_or_default(name: str) -> str:
+        senders = sql.literals(variant for variant in sent if name in sent[variant])
+        default = sql.literal(model.inputs.defaults[name])
+        return f"IF(inputs IN ({senders}), {sql.name(name)}, {default}) AS {sql.name(name)}"
+
+    requests = (
+        feature_matrix(test, contract, features, keep=[LABEL])
+        .selectExpr("*", f"explode(array({sql.literals(sent)})) AS inputs")
+        .selectExpr("inputs", LABEL, *map(own_or_default, features.names))
+    )
+    return performance(model.score(requests), ["inputs"], "p_calibrated")
+
+
 def rolling_recalibration(scored: DataFrame, score: str, window_months: int = 12) -> DataFrame:
     """Each test quarter priced by the fixed calibration and by one learned just before it."""
     keys = ["split", "vintage", month_number("issue_date").alias("month"), F.col(score).alias("p")]
@@ -146,7 +188,10 @@ def rolling_recalibration(scored: DataFrame, score: str, window_months: int = 12
         "max(n_window) AS n_window",
         "sum(n_bad) / sum(n) AS observed_rate",
         *[f"sum(n * {p}) / sum(n) AS mean_{p}" for p in maps],
-        *[f"sum(n_bad * pow(1 - {p}, 2) + (n - n_bad) * {p} * {p}) / sum(n) AS brier_{p}" for p in maps],
+        *[
+            f"sum(n_bad * pow(1 - {p}, 2) + (n - n_bad) * {p} * {p}) / sum(n) AS brier_{p}"
+            for p in maps
+        ],
     ]
     both = fixed.apply(union_all([no_quarter, *priced]), "p", "fixed")
     return both.groupBy("vintage").agg(*map(F.expr, measures))
@@ -174,9 +219,14 @@ def reject_inference(
 
     declined = applications.declined_evidence(valid_requests, model, granted)
     p = F.col("p_calibrated")
-    inferred = checkpoint(declined.select("x", (odds_uplift * p / (1 - p + odds_uplift * p)).alias("y")))
+    inferred = checkpoint(
+        declined.select("x", (odds_uplift * p / (1 - p + odds_uplift * p)).alias("y"))
+    )
     known = training_rows(granted, fit)
-    cards = {"granted_only": granted, "with_declined": fit_coefficients(granted, known.union(inferred))}
+    cards = {
+        "granted_only": granted,
+        "with_declined": fit_coefficients(granted, known.union(inferred)),
+    }
 
     n_granted = fit.count()
     means = [F.avg(card.probability_from_weights("x")) for card in cards.values()]

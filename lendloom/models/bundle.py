@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions import scoring
 from lendloom.models.calibration import CalibrationMap
 from lendloom.models.scorecard import Scorecard
 from lendloom.models.trees import TreeEnsemble
@@ -65,7 +64,7 @@ class Model:
             {"p_trees": self.trees.probability(), "p_scorecard": self.scorecard.probability()}
         )
         calibrated = self.calibration.apply(scored, "p_trees", "p_calibrated")
-        return calibrated.withColumn("points", scoring.points(F.col("p_scorecard")))
+        return calibrated.withColumn("points", self.scorecard.scale.points(F.col("p_scorecard")))
 
     def describe(self) -> dict[str, Any]:
         """The facts by which an operator recognises the model."""

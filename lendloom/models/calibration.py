@@ -32,10 +32,14 @@ class CalibrationMap:
 
         Spark ML pools each range of scores in its own task and merges only the pools.
         """
-        rates = counts.selectExpr(f"{score} AS features", "n_bad / n AS label", "double(n) AS weight")
+        rates = counts.selectExpr(
+            f"{score} AS features", "n_bad / n AS label", "double(n) AS weight"
+        )
         with persisted(rates):
             model = IsotonicRegression(weightCol="weight").fit(rates)
-        return cls(*(tuple(knots.toArray().tolist()) for knots in (model.boundaries, model.predictions)))
+        return cls(
+            *(tuple(knots.toArray().tolist()) for knots in (model.boundaries, model.predictions))
+        )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         knots = zip(self.x, self.y, strict=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendloom.config import MISSING, RARE
 from lendloom.functions import sql
-from lendloom.functions.scoring import POINTS_PER_LOG_ODDS, logistic
+from lendloom.functions.scoring import POINTS_SCALE, PointsScale, logistic
 from lendloom.operators.features import CATEGORICAL
 
 MAX_REASONS = 4
@@ -41,9 +41,6 @@ class Characteristic:
     bins: tuple[Bin, ...]
     coefficient: float = 0.0
 
-    def points(self, bin_: Bin) -> float:
-        return -POINTS_PER_LOG_ODDS * self.coefficient * bin_.weight
-
     def lookup(self, per_bin: Sequence[Any], otherwise: Any = None) -> str:
         """SQL for the entry of ``per_bin`` that belongs to a row's bin."""
         value = sql.name(self.feature)
@@ -52,13 +49,16 @@ class Characteristic:
         if self.kind == CATEGORICAL:
             labels = sql.constant(list(by_label), "array<string>")
             choices = sql.literals([by_label.get(RARE, otherwise), *by_label.values()])
-            return f"array({choices})[int(array_position({labels}, coalesce({value}, '{MISSING}')))]"
+            position = f"array_position({labels}, coalesce({value}, '{MISSING}'))"
+            return f"array({choices})[int({position})]"
         ranges = sorted(
             (float("inf") if bin_.high is None else bin_.high, sql.literal(entry))
             for bin_, entry in entries
             if bin_.is_range
         )
-        cases = " ".join(f"WHEN {value} <= {sql.literal(high)} THEN {then}" for high, then in ranges)
+        cases = " ".join(
+            f"WHEN {value} <= {sql.literal(high)} THEN {then}" for high, then in ranges
+        )
         unknown = sql.literal(by_label.get(MISSING, otherwise))
         return f"CASE WHEN {value} IS NULL THEN {unknown} {cases} ELSE {sql.literal(otherwise)} END"
 
@@ -73,6 +73,11 @@ class Scorecard:
 
     characteristics: tuple[Characteristic, ...]
     intercept: float = 0.0
+    scale: PointsScale = POINTS_SCALE
+
+    def bin_points(self, item: Characteristic) -> dict[Bin, float]:
+        """What each bin of a characteristic adds to the score."""
+        return {bin_: self.scale.worth(item.coefficient * bin_.weight) for bin_ in item.bins}
 
     def weights(self) -> Column:
         """A row's weights of evidence as an array."""
@@ -99,7 +104,9 @@ class Scorecard:
             bins = [*item.bins, Bin(RARE if item.kind == CATEGORICAL else MISSING, None, None, 0.0)]
             *binned, unbinned = range(len(entries), len(entries) + len(bins))
             positions.append(item.lookup(binned, unbinned))
-            entries += [{"feature": item.feature, "bin_label": b.label, "woe": b.weight} for b in bins]
+            entries += [
+                {"feature": item.feature, "bin_label": b.label, "woe": b.weight} for b in bins
+            ]
         table = sql.constant(entries, "array<struct<feature string, bin_label string, woe double>>")
         return (
             frame.selectExpr(*keep, f"{sql.long_array(positions, 'int')} AS positions")
@@ -115,11 +122,11 @@ class Scorecard:
         What a bin costs is known in advance, so all bins are ranked once and a row only sorts the
         ranks of its own bins.
         """
-        costs = [
-            (round(max(map(item.points, item.bins)) - item.points(bin_), 2), item, bin_)
-            for item in self.characteristics
-            for bin_ in item.bins
-        ]
+        costs = []
+        for item in self.characteristics:
+            points = self.bin_points(item)
+            best = max(points.values(), default=0.0)
+            costs += [(round(best - own, 2), item, bin_) for bin_, own in points.items()]
         worst_first = sorted((cost for cost in costs if cost[0] > 0), key=lambda cost: -cost[0])
         rank = {(item.feature, bin_): at for at, (_, item, bin_) in enumerate(worst_first)}
         reasons = [

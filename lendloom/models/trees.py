@@ -55,7 +55,9 @@ class TreeEnsemble:
         for node in (node for nodes in self.trees for node in nodes):
             named[node.feature].update(node.left_levels or ())
         levels = {feature: sorted(found) for feature, found in named.items()}
-        level_codes = {feature: level_code(feature, levels[feature]) for feature in filter(None, levels)}
+        level_codes = {
+            feature: level_code(feature, levels[feature]) for feature in filter(None, levels)
+        }
         slots: dict[str, int] = {}
 
         def coded(node: Node) -> CodedNode:
@@ -63,13 +65,17 @@ class TreeEnsemble:
                 return CodedNode(node.leaf_value)
             if node.threshold is None:
                 column = level_codes[node.feature]
-                codes = [FIRST_LEVEL + levels[node.feature].index(name) for name in node.left_levels]
+                codes = [
+                    FIRST_LEVEL + levels[node.feature].index(name) for name in node.left_levels
+                ]
                 codes += [UNKNOWN_LEVEL] if node.missing_left else []
             else:
                 unknown = sql.literal(-np.inf if node.missing_left else np.inf)
                 column, codes = f"coalesce({sql.name(node.feature)}, {unknown})", []
             slot = slots.setdefault(column, len(slots))
-            return CodedNode(0.0, slot, node.threshold, tuple(codes), node.left_node, node.right_node)
+            return CodedNode(
+                0.0, slot, node.threshold, tuple(codes), node.left_node, node.right_node
+            )
 
         trees = [[coded(node) for node in nodes] for nodes in self.trees]
 

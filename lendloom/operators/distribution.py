@@ -53,7 +53,7 @@ class Distribution:
         return self._sliced.drop("_slice")
 
     def running_totals(self, *weights: str, descending: bool = False) -> DataFrame:
-        """Add ``<weight>_through``, summed up to and including each value, and ``<weight>_total``."""
+        """Add ``<weight>_through``, up to and including each value, and ``<weight>_total``."""
         direction = "DESC" if descending else "ASC"
         piece = [*self.by, "_slice"]
         in_piece = _over(piece, f"{self.value} {direction}")
@@ -81,7 +81,9 @@ class Distribution:
         """
         ranked = self.running_totals("n")
         if not aggregates:
-            ranked = ranked.where(_is_beside_a_rank(math.lcm(*(level.denominator for level in levels))))
+            ranked = ranked.where(
+                _is_beside_a_rank(math.lcm(*(level.denominator for level in levels)))
+            )
         columns = {
             "n": "coalesce(max(n_total), 0)",
             "quantiles": f"array({', '.join(map(self._quantile, levels))})",
@@ -113,9 +115,15 @@ def _is_beside_a_rank(parts: int) -> str:
 
 
 def _over(partition: Sequence[str], order: str) -> str:
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {order}" if partition else f"ORDER BY {order}"
+    return (
+        f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        if partition
+        else f"ORDER BY {order}"
+    )
 
 
 def _totals(weights: Sequence[str], window: str) -> list[str]:
     frames = {"through": _SO_FAR, "total": _ALL}
-    return [f"sum({w}) OVER ({window} {frames[name]}) AS {w}_{name}" for name in frames for w in weights]
+    return [
+        f"sum({w}) OVER ({window} {frames[name]}) AS {w}_{name}" for name in frames for w in weights
+    ]

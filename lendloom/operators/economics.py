@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
 from lendloom.functions import money, sql
+from lendloom.functions.dates import quarter_label
 from lendloom.functions.scoring import clip
 from lendloom.operators.distribution import Distribution
 from lendloom.operators.reshape import stack_segments
@@ -68,6 +69,24 @@ def lgd_by_segment(loans: DataFrame, segments: Sequence[str]) -> DataFrame:
     return summary.selectExpr(*by, *_LOSS_SUMMARY)
 
 
+def lgd_known_over_time(loans: DataFrame) -> DataFrame:
+    """The mean loss of the loans that had matured by the end of each quarter, against today's.
+
+    The windows see one row per quarter.
+    """
+    quarters = (
+        default_losses(loans)
+        .groupBy(quarter_label("scheduled_end_date").alias("matured_by"))
+        .agg(F.count("*").alias("n"), F.sum("loss").alias("lost"))
+    )
+    known = quarters.selectExpr(
+        "matured_by",
+        "sum(n) OVER (ORDER BY matured_by) AS n_charged_off",
+        "sum(lost) OVER (ORDER BY matured_by) / sum(n) OVER (ORDER BY matured_by) AS lgd_known",
+    )
+    return known.selectExpr("*", "lgd_known - max_by(lgd_known, matured_by) OVER () AS error")
+
+
 def price_loans(loans: DataFrame, lgd: float | None) -> DataFrame:
     """Add each loan's stakes, its break-even probability and the profit it makes if granted.
 
@@ -114,3 +133,26 @@ def breakeven_summary(priced: DataFrame) -> DataFrame:
         "n_zero_interest",
         "try_divide(n_zero_interest, n) AS share_zero_interest",
     )
+
+
+def cash_against_model(priced: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Per segment, the profit that policies are judged by against the cash that really came in.
+
+    The modelled profit assumes that nobody repays early and that all defaults lose the same share.
+    """
+    receipts = "total_rec_prncp + total_rec_int + total_rec_late_fee + recoveries"
+    cash = F.expr(sql.finite(f"{receipts} - collection_recovery_fee - exposure"))
+    settled = priced.withColumn("cash", cash).where("cash IS NOT NULL")
+    interest = ["total_rec_int", "interest_if_paid"]
+    earned, due = (F.sum(F.when(F.col(LABEL) == 0, F.col(name))) for name in interest)
+    keep = [LABEL, "profit", "cash", *interest]
+    return (
+        stack_segments(settled, segments, "segment_by", "segment", keep)
+        .groupBy("segment_by", "segment")
+        .agg(
+            F.count("*").alias("n_loans"),
+            F.sum("profit").alias("modelled_profit"),
+            F.sum("cash").alias("cash_profit"),
+            F.try_divide(earned, due).alias("interest_collected_share"),
+        )
+    )

@@ -66,7 +66,9 @@ class Evidence:
 
     def outcomes(self) -> tuple[int, int]:
         """The numbers of loans and of defaults. Every feature has counted each of them once."""
-        counts = self.numbers.counts.select("n_loans", "n_bad").union(self.levels.select("n", "n_bad"))
+        counts = self.numbers.counts.select("n_loans", "n_bad").union(
+            self.levels.select("n", "n_bad")
+        )
         n_loans, n_bad = counts.agg(*[F.zeroifnull(F.sum(name)) for name in counts.columns]).first()
         return n_loans // len(self.features.names), n_bad // len(self.features.names)
 
@@ -146,7 +148,7 @@ def information_value(woe_table: DataFrame, binning: Binning = BINNING) -> DataF
 
 
 def information_value_by(encoded: DataFrame, period: str) -> DataFrame:
-    """The information value of frozen bins within each period, from one row per loan and feature."""
+    """The information value of frozen bins in each period, from a row per loan and feature."""
     bins = encoded.groupBy("feature", period, "bin_label").agg(
         F.count("*").alias("n_loans"), F.sum(LABEL).alias("n_bad")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendloom.functions import sql
@@ -32,13 +32,12 @@ def known_levels(counts: DataFrame, features: Sequence[str]) -> dict[str, list[s
 
 def align_levels(frame: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Turn every value that is not a known level into null."""
-    aligned = {
-        feature: F.expr(
-            f"IF({sql.name(feature)} IN ({sql.literals(known or [None])}), {sql.name(feature)}, NULL)"
-        )
-        for feature, known in levels.items()
-    }
-    return frame.withColumns(aligned)
+
+    def aligned(feature: str) -> Column:
+        value, known = sql.name(feature), sql.literals(levels[feature] or [None])
+        return F.expr(f"IF({value} IN ({known}), {value}, NULL)")
+
+    return frame.withColumns({feature: aligned(feature) for feature in levels})
 
 
 def freeze_levels(fit: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -74,7 +73,9 @@ def _encode_inline(
         value, code = sql.name(feature), f"{feature}_code"
         codes[code] = F.expr(f"{sql.constant(table, 'map<string,int>')}[{value}]")
         unseen.append(f"int({value} IS NOT NULL AND {sql.name(code)} IS NULL)")
-    return frame.withColumns(codes).select(*key, *codes, F.expr(" + ".join(unseen)).alias("n_unseen"))
+    return frame.withColumns(codes).select(
+        *key, *codes, F.expr(" + ".join(unseen)).alias("n_unseen")
+    )
 
 
 def _encode_by_join(

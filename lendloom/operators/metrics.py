@@ -20,6 +20,7 @@ _BAD = "nullif(sum(n_bad), 0)"
 _GOOD = "nullif(sum(n - n_bad), 0)"
 _TPR = "try_divide(n_bad_through, n_bad_total)"
 _FPR = "try_divide(n_through - n_bad_through, n_total - n_bad_total)"
+_PRECISION = "(n_bad_through / n_through)"
 _AUC = f"sum((n - n_bad) * (n_bad_through - n_bad / 2)) / (double({_BAD}) * {_GOOD})"
 _KS = f"max({_TPR} - {_FPR})"
 _RANKING = (
@@ -28,7 +29,7 @@ _RANKING = (
     f"{_AUC} AS auc",
     f"2 * {_AUC} - 1 AS gini",
     f"{_KS} AS ks",
-    f"IF({_GOOD} > 0, sum(n_bad * (n_bad_through / n_through)) / {_BAD}, NULL) AS average_precision",
+    f"IF({_GOOD} > 0, sum(n_bad * {_PRECISION}) / {_BAD}, NULL) AS average_precision",
 )
 
 
@@ -79,7 +80,7 @@ class ScoreCurve:
             "n_through - n_bad_through AS n_good",
             f"{_TPR} AS tpr",
             f"{_FPR} AS fpr",
-            "n_bad_through / n_through AS flagged_bad_rate",
+            f"{_PRECISION} AS flagged_bad_rate",
         )
 
     def youden(self) -> DataFrame:
@@ -123,7 +124,9 @@ class ScoreCurve:
             )
         )
         number = F.row_number().over(Window.partitionBy(*self.by).orderBy("bucket"))
-        return filled.select(*self.by, number.alias("bucket_no"), "n_loans", "predicted", "observed")
+        return filled.select(
+            *self.by, number.alias("bucket_no"), "n_loans", "predicted", "observed"
+        )
 
     def _descending(self) -> DataFrame:
         return self._scores.running_totals("n", "n_bad", descending=True)
@@ -175,7 +178,9 @@ def pricing_gap(scored: DataFrame, raw: str, calibrated: str) -> DataFrame:
         F.avg(calibrated).alias("mean_calibrated"),
     )
     gaps = means.fillna({"vintage": "all"}).selectExpr(
-        "*", "observed_rate - mean_raw AS gap_before", "observed_rate - mean_calibrated AS gap_after"
+        "*",
+        "observed_rate - mean_raw AS gap_before",
+        "observed_rate - mean_calibrated AS gap_after",
     )
     closed = "coalesce(try_divide(gap_before - gap_after, gap_before), 0D) AS share_closed"
     return gaps.selectExpr("*", closed)

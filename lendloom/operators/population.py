@@ -33,7 +33,10 @@ def is_matured(snapshot: date) -> Column:
 
 def with_schedule(raw: DataFrame) -> DataFrame:
     """Add ``issue_date`` and ``term_months``, each null where its text is unreadable."""
-    parsed = [parse_month("issue_d").alias("issue_date"), first_integer("term").alias("term_months")]
+    parsed = [
+        parse_month("issue_d").alias("issue_date"),
+        first_integer("term").alias("term_months"),
+    ]
     return select_once(raw, ["*"], parsed)
 
 

@@ -20,17 +20,21 @@ MONTH_COLUMNS = ("issue_d", "earliest_cr_line", "sec_app_earliest_cr_line")
 
 # 2^14 registers give a distinct count with a standard error of about 0.8%.
 SKETCH_BITS = 14
+MERGE_GROUPS = 1_024
 
 
 def _nan_as_null(frame: DataFrame) -> DataFrame:
     quoted = {sql.name(name): kind in ("float", "double") for name, kind in frame.dtypes}
     return frame.selectExpr(
-        *[f"nanvl({name}, NULL) AS {name}" if floating else name for name, floating in quoted.items()]
+        *[
+            f"nanvl({name}, NULL) AS {name}" if floating else name
+            for name, floating in quoted.items()
+        ]
     )
 
 
 def column_profile(raw: DataFrame, contract: ColumnContract) -> DataFrame:
-    """Missing, distinct and commonest counts of every column, exact and in the column's own type."""
+    """Exact missing, distinct and commonest counts of every column, each in its own type."""
     columns_by_type = defaultdict(list)
     for name, data_type in raw.dtypes:
         columns_by_type[data_type].append(name)
@@ -59,22 +63,34 @@ def column_profile(raw: DataFrame, contract: ColumnContract) -> DataFrame:
 
 
 def cardinality_by_year(raw: DataFrame) -> DataFrame:
-    """Exact value counts and sketched distinct counts of every column per issue year."""
+    """Exact value counts and sketched distinct counts of every column per issue year.
+
+    The tasks' sketches are merged in two steps, so that a large year is not left to one task.
+    """
     names = list(map(sql.name, raw.columns))
+    dated = _nan_as_null(raw).withColumn("vintage_year", F.year(parse_month("issue_d")))
     # Hashing first gives every type, and the empty string, a value that the sketch accepts.
-    hashes = _nan_as_null(raw).withColumn("vintage_year", F.year(parse_month("issue_d"))).selectExpr(
-        "vintage_year", *[f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names]
+    hashes = dated.where("vintage_year IS NOT NULL").selectExpr(
+        "vintage_year",
+        f"spark_partition_id() % {MERGE_GROUPS} AS merge_group",
+        *[f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names],
     )
     measures = ", ".join(
-        f"struct(count({name}) AS n_values,"
-        f" hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS approx_distinct)"
+        f"struct(count({name}) AS n, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)"
         for name in names
     )
-    dated = hashes.where("vintage_year IS NOT NULL")
-    years = dated.groupBy("vintage_year").agg(F.expr(f"array({measures}) AS columns"))
-    long = years.selectExpr("vintage_year", "posexplode(columns) AS (position, measure)")
-    return name_positions(long, raw.columns).selectExpr(
-        "vintage_year", "feature AS column_name", "measure.*"
+    merged = (
+        hashes.groupBy("vintage_year", "merge_group")
+        .agg(F.expr(f"array({measures}) AS columns"))
+        .selectExpr("vintage_year", "posexplode(columns) AS (position, measure)")
+        .groupBy("vintage_year", "position")
+        .agg(
+            F.sum("measure.n").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("measure.sketch")).alias("approx_distinct"),
+        )
+    )
+    return name_positions(merged, raw.columns).selectExpr(
+        "vintage_year", "feature AS column_name", "n_values", "approx_distinct"
     )
 
 

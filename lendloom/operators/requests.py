@@ -29,7 +29,14 @@ NUMBER_FIELDS = (
     "inq_last_6mths",
     "credit_history_months",
 )
-TEXT_FIELDS = ("emp_length", "home_ownership", "purpose", "grade", "sub_grade", "verification_status")
+TEXT_FIELDS = (
+    "emp_length",
+    "home_ownership",
+    "purpose",
+    "grade",
+    "sub_grade",
+    "verification_status",
+)
 
 DEFAULT_TERM_MONTHS = 36
 FICO_RANGE = "BETWEEN 300 AND 850"
@@ -65,8 +72,8 @@ def _field_rules() -> dict[str, str]:
 def intake(requests: DataFrame) -> DataFrame:
     """One row per ``request_id`` with ``is_valid``, ``errors``, the typed fields and ``extra``.
 
-    The fields are null for an invalid request. ``extra`` maps each key to its value as text, leaving
-    out nulls.
+    The fields are null for an invalid request. ``extra`` maps each key to its value as text,
+    leaving out nulls.
     """
     envelope = requests.columns
     texts = {name: json_text.content(_sent(name)) for name in (*NUMBER_FIELDS, *TEXT_FIELDS)}
@@ -88,7 +95,9 @@ def intake(requests: DataFrame) -> DataFrame:
             *TEXT_FIELDS,
             f"{json_text.last_of_each_key('extra')} AS extra",
         )
-        .selectExpr("*", f"nvl2(members, array_remove(array({broken}), ''), array('body')) AS errors")
+        .selectExpr(
+            "*", f"nvl2(members, array_remove(array({broken}), ''), array('body')) AS errors"
+        )
     )
     entry = f"struct({json_text.content('entry.key')}, {json_text.content('entry.value')})"
     filled = "filter(map_entries(extra), entry -> entry.value IS NOT NULL)"
@@ -101,7 +110,9 @@ def intake(requests: DataFrame) -> DataFrame:
     return select_once(judged, envelope, [F.expr(text) for text in verdict + fields])
 
 
-def audit_extra_fields(valid: DataFrame, contract: ColumnContract, features: FeatureSet) -> DataFrame:
+def audit_extra_fields(
+    valid: DataFrame, contract: ColumnContract, features: FeatureSet
+) -> DataFrame:
     """Who sends which keys in ``extra``, and whether a model may see them."""
     sent = valid.select("caller_id", F.explode(F.map_keys("extra")).alias("field_name"))
     usage = sent.groupBy("field_name").agg(

@@ -19,7 +19,9 @@ def stack(
     """One row per input row and entry of ``values``, so one pass serves several groupings."""
     columns = [F.col(column) if isinstance(column, str) else column for column in values.values()]
     computed = frame.select(*keep, *[column.alias(f"_{at}") for at, column in enumerate(columns)])
-    entries = [f"struct({sql.literal(name)} AS {key}, _{at} AS {value})" for at, name in enumerate(values)]
+    entries = [
+        f"struct({sql.literal(name)} AS {key}, _{at} AS {value})" for at, name in enumerate(values)
+    ]
     return computed.selectExpr(*keep, f"inline(array({', '.join(entries)}))")
 
 
@@ -45,8 +47,8 @@ def with_every_key(frame: DataFrame, key: str, names: Sequence[str]) -> DataFram
 class Subtotals:
     """Aggregated rows, held once, to which the totals of their groups can be attached.
 
-    Few rows are shuffled once, by ``key``, and totalled in windows. Beyond what fits one task, totals
-    are aggregated and joined back, so that no group is ever gathered.
+    Few rows are shuffled once, by ``key``, and totalled in windows. Beyond what fits one task,
+    totals are aggregated and joined back, so that no group is ever gathered.
     """
 
     def __init__(self, counts: DataFrame, key: str) -> None:
@@ -57,9 +59,13 @@ class Subtotals:
         """Add SQL aggregates per group to ``rows``, which derive from those held here."""
         if self._are_few:
             group = f"OVER (PARTITION BY {', '.join(by)})"
-            return rows.selectExpr("*", *[f"{text} {group} AS {name}" for name, text in totals.items()])
+            return rows.selectExpr(
+                "*", *[f"{text} {group} AS {name}" for name, text in totals.items()]
+            )
         grouped = rows.withColumn("_group", F.struct(*by))
-        sums = grouped.groupBy("_group").agg(*[F.expr(text).alias(name) for name, text in totals.items()])
+        sums = grouped.groupBy("_group").agg(
+            *[F.expr(text).alias(name) for name, text in totals.items()]
+        )
         return grouped.join(sums, "_group", "left").drop("_group")
 
 

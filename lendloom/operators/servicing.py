@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.config import LABEL, Calendar
+from lendloom.config import LABEL, MISSING, Calendar
+from lendloom.functions.dates import utc_date
 from lendloom.operators import population
+from lendloom.operators.reshape import Subtotals
 from lendloom.runtime import broadcast_if_few
 
 SERVICING_FIELDS = (
@@ -59,8 +61,8 @@ def refresh_population(
 ) -> Refresh:
     """Move a stored population forward to a later snapshot.
 
-    Stored loans without an update are carried over; the others, and loans not yet stored, go through
-    the population rules. The merged loans are not yet split by time.
+    Stored loans without an update are carried over; the others, and loans not yet stored, go
+    through the population rules. The merged loans are not yet split by time.
     """
     stored_labels = loans.select("id", F.col(LABEL).alias("old_label"))
     latest = restatements(updates, calendar.snapshot)
@@ -83,3 +85,25 @@ def refresh_population(
         "id", change.alias("change_kind"), "old_label", "new_label", "loan_status", "update_id"
     )
     return Refresh(merged, changes)
+
+
+def roll_rates(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per month, where the updated loans of each status had moved to by its end.
+
+    Updates are first reduced to one per loan and month, so no loan's history is ever long.
+    """
+    month = F.trunc(utc_date("updated_at"), "month").alias("month")
+    month_ends = updates.groupBy("loan_id", month).agg(
+        F.max_by("loan_status", F.struct("updated_at", "update_id")).alias("to_status")
+    )
+    opening = raw.selectExpr("id AS loan_id", "loan_status AS opening")
+    known = month_ends.join(opening, "loan_id").fillna(MISSING, ["opening", "to_status"])
+    previous = F.lag("to_status").over(Window.partitionBy("loan_id").orderBy("month"))
+    moves = (
+        known.withColumn("from_status", F.coalesce(previous, "opening"))
+        .groupBy("month", "from_status", "to_status")
+        .agg(F.count("*").alias("n_loans"))
+    )
+    totals = Subtotals(moves, "month")
+    sized = totals.attach(totals.rows, ["month", "from_status"], n_from="sum(n_loans)")
+    return sized.selectExpr(*moves.columns, "n_loans / n_from AS roll_rate")

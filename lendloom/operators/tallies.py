@@ -19,8 +19,8 @@ from lendloom.operators.distribution import Distribution, equal_steps
 from lendloom.operators.reshape import union_all
 from lendloom.runtime import collect_bounded
 
-# Columns are read in groups, each a scan of its own. In a columnar file that costs no extra reading,
-# and it keeps the generated code short enough for the JVM to compile to machine code.
+# Columns are read in groups, each a scan of its own. In a columnar file that costs no extra
+# reading, and it keeps the generated code short enough for the JVM to compile to machine code.
 COLUMNS_PER_SCAN = 32
 
 
@@ -103,7 +103,9 @@ class Cuts:
     def assign(self, counts: DataFrame) -> DataFrame:
         """Add ``bin_no``, from 1, to rows with a ``feature`` and a ``value``."""
         names = sql.constant(list(self.edges), "array<string>")
-        located = counts.withColumn("position", F.expr(f"int(array_position({names}, feature)) - 1"))
+        located = counts.withColumn(
+            "position", F.expr(f"int(array_position({names}, feature)) - 1")
+        )
         return located.withColumn("bin_no", self._bin_no()).drop("position")
 
     def count_bins(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -117,5 +119,7 @@ class Cuts:
         edges = sql.constant(list(self.edges.values()), "array<array<double>>")
         beyond = ">" if self.upper_inclusive else ">="
         most = max(map(len, self.edges.values()), default=0)
-        passed = [f"IF(value {beyond} get(get({edges}, position), {at}), 1, 0)" for at in range(most)]
+        passed = [
+            f"IF(value {beyond} get(get({edges}, position), {at}), 1, 0)" for at in range(most)
+        ]
         return F.expr(f"IF(value IS NULL, NULL, {' + '.join(['1', *passed])})")

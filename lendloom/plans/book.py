@@ -56,7 +56,9 @@ class Book:
 
     def training_and_test_features(self) -> tuple[DataFrame, DataFrame]:
         """The features of the whole training window, and of the loans after it."""
-        matrix = feature_matrix(self.population, self.contract, self.features, ["issue_date"])
+        matrix = feature_matrix(
+            self.population, self.contract, self.features, ["issue_date", LABEL]
+        )
         return matrix.where(~population.is_test()), matrix.where(population.is_test())
 
     def with_scores(self, loans: DataFrame) -> DataFrame:

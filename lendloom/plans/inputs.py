@@ -17,7 +17,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coverage_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which vintages each feature was recorded."""
     book = Book(spark, data_dir)
-    matrix = features.feature_matrix(book.population, book.contract, book.features, ["vintage_year"])
+    matrix = features.feature_matrix(
+        book.population, book.contract, book.features, ["vintage_year"]
+    )
     return profiling.coverage_by_year(matrix, book.features)
 
 

@@ -25,6 +25,18 @@ def lgd_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.lgd_by_segment(Book(spark, data_dir).population, LGD_SEGMENTS)
 
 
+def lgd_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much hindsight lies in today's loss given default: what was known in each quarter."""
+    return economics.lgd_known_over_time(Book(spark, data_dir).population)
+
+
+def cash_profit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far scheduled interest and a pooled loss overstate what loans really earned."""
+    book = Book(spark, data_dir)
+    priced = economics.price_loans(book.population, book.lgd)
+    return economics.cash_against_model(priced, LGD_SEGMENTS)
+
+
 def loan_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test loan's stakes, break-even, expected value, decision and profit."""
     return economics.with_decision(Book(spark, data_dir).priced_test, CHAMPION).select(

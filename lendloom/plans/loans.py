@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.config import CALENDAR, LABEL
 from lendloom.jobs import warehouse
-from lendloom.operators import population, vintages
+from lendloom.operators import population, servicing, vintages
 from lendloom.plans.book import Book
 
 SAMPLE_SIZE = 1_000
@@ -19,7 +19,13 @@ def loan_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved and matured loans, with label, dates and split."""
     return Book(spark, data_dir).loans.select(
         *("id", "issue_date", "term_months", "first_credit_date", LABEL, "vintage_month"),
-        *("vintage_year", "vintage_quarter", "credit_history_months", "scheduled_end_date", "split"),
+        *(
+            "vintage_year",
+            "vintage_quarter",
+            "credit_history_months",
+            "scheduled_end_date",
+            "split",
+        ),
     )
 
 
@@ -74,3 +80,9 @@ def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = warehouse.store_loans(release, book.population)
     updates = book.tables.read("loan_updates")
     return warehouse.refresh_loans(book.raw, stored, updates, A_YEAR_ON, out).read("changes")
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between statuses each month, an early warning of defaults."""
+    book = Book(spark, data_dir)
+    return servicing.roll_rates(book.raw, book.tables.read("loan_updates"))

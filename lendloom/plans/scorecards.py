@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.config import LABEL
-from lendloom.functions.scoring import points
 from lendloom.jobs import studies
 from lendloom.models.scorecard import Scorecard
 from lendloom.models.scorecard_fit import BinnedFeatures
@@ -88,7 +87,7 @@ def scorecard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     _, card = _fitted(book)
     scored = book.matrix.select("id", "split", LABEL, card.probability().alias("p_default"))
-    return scored.withColumn("points", points(scored.p_default))
+    return scored.withColumn("points", card.scale.points(scored.p_default))
 
 
 def geography_exclusion_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ WITH judged AS (
         misfits, [if(amount > 0, NULL, 'loan_amnt'), if(income > 0, NULL, 'annual_inc')]
     ))), ['body']) AS errors
     FROM (
-        SELECT DISTINCT request_id, json_type(if(json_valid(body), body, 'null')) = 'OBJECT' AS is_object
+        SELECT DISTINCT
+            request_id, json_type(if(json_valid(body), body, 'null')) = 'OBJECT' AS is_object
         FROM score_requests
     ) LEFT JOIN fields USING (request_id)
 )

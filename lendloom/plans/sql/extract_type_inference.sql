@@ -5,7 +5,10 @@ SELECT
     count(*) FILTER (form = 'whole') AS n_whole,
     count(*) FILTER (form = 'decimal') AS n_decimal,
     count(*) FILTER (form = 'text') AS n_text,
-    CASE WHEN n_text > 0 OR n_values = 0 THEN 'string' WHEN n_decimal > 0 THEN 'double' ELSE 'bigint'
+    CASE
+        WHEN n_text > 0 OR n_values = 0 THEN 'string'
+        WHEN n_decimal > 0 THEN 'double'
+        ELSE 'bigint'
     END AS inferred_type,
     any_value(value_type) AS contract_type
 FROM (SELECT DISTINCT unnest(fields) AS column_name FROM split_lines WHERE line_no = 1)

@@ -1,4 +1,4 @@
--- The four checks on the two rows of model_comparison and the quarters of score_psi_by_quarter.
+-- The four checks on the two rows of model_comparison and the quarters of quarter_drift.
 WITH measures AS (
     SELECT
         check_name,
@@ -8,7 +8,7 @@ WITH measures AS (
         UNPIVOT INCLUDE NULLS (measure FOR check_name IN (discrimination, calibration, profit))
     GROUP BY check_name
     UNION ALL
-    SELECT 'population stability', NULL, count(*) FROM score_psi_by_quarter WHERE verdict = 'shifted'
+    SELECT 'population stability', NULL, count(*) FROM quarter_drift WHERE verdict = 'shifted'
 ), checks AS (
     SELECT *, coalesce(CASE check_name
         WHEN 'discrimination' THEN challenger_value >= champion_value - 0.002

@@ -4,7 +4,7 @@ SELECT
     20 / ln(2) * (coefficient * weight - lowest) AS points_lost
 FROM model_inputs JOIN (
     SELECT *, min(coefficient * weight) OVER (PARTITION BY feature) AS lowest
-    FROM (SELECT feature, card_rank, coefficient, unnest(bins, recursive := true) FROM model_scorecard)
+    FROM (SELECT * EXCLUDE (bins), unnest(bins, recursive := true) FROM model_scorecard)
 ) USING (feature)
 WHERE CASE
     WHEN kind = 'categorical' THEN label IN (coalesce(level, '__missing__'), '__rare__')

@@ -1,7 +1,7 @@
 -- uses: model_metrics, priced_loans
 WITH earnings AS (
     SELECT model, count(*) AS n_approved, sum(profit) AS profit
-    FROM (SELECT breakeven_p, profit, p_champion AS champion, p_challenger AS challenger FROM priced_loans)
+    FROM (SELECT *, p_champion AS champion, p_challenger AS challenger FROM priced_loans)
         UNPIVOT (p FOR model IN (champion, challenger))
     WHERE p < breakeven_p
     GROUP BY model

@@ -1,5 +1,5 @@
--- uses: monitored_models as model_comparison, monitored_quarters as score_psi_by_quarter, gate_checks
-SELECT 'score_psi' AS section, vintage AS item, psi AS measure, verdict FROM score_psi_by_quarter
+-- uses: monitored_models as model_comparison, monitored_quarters as quarter_drift, gate_checks
+SELECT 'score_psi' AS section, vintage AS item, psi AS measure, verdict FROM quarter_drift
 UNION ALL SELECT 'characteristic', feature, psi, verdict FROM stability_index WHERE period = 'test'
 UNION ALL SELECT 'performance', grp, auc, NULL FROM score_quality WHERE grp LIKE '%Q_'
 UNION ALL SELECT 'gate', check_name, challenger_value, if(passed, 'pass', 'fail') FROM gate_checks

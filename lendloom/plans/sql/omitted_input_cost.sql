@@ -1,0 +1,3 @@
+-- uses: thinned_scores as score_rows, score_quality
+SELECT grp AS inputs, n AS n_loans, observed_rate AS default_rate, mean_predicted, brier, auc
+FROM score_quality

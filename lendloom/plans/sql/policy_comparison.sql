@@ -1,7 +1,8 @@
 -- uses: profit_sweep, youden_threshold
 WITH offered AS (
     SELECT
-        unnest(['approve_all', 'expected_value', 'cut_050', 'youden', 'best_in_hindsight']) AS policy,
+        unnest(['approve_all', 'expected_value', 'cut_050', 'youden', 'best_in_hindsight'])
+            AS policy,
         unnest([
             NULL, NULL, 0.5::DOUBLE,
             (SELECT threshold FROM youden_threshold WHERE model = 'champion'),
@@ -20,7 +21,8 @@ WITH offered AS (
         total_profit / count(*) AS profit_per_application,
         sum(if(lent, exposure, 0)) AS capital_deployed
     FROM (
-        SELECT *, if(policy = 'expected_value', approved, p_champion <= coalesce(threshold, 1)) AS lent
+        SELECT
+            *, if(policy = 'expected_value', approved, p_champion <= coalesce(threshold, 1)) AS lent
         FROM offered
     )
     GROUP BY policy, threshold

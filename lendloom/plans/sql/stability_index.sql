@@ -4,7 +4,8 @@ SELECT
     kind,
     period,
     n_values,
-    sum(psi_contribution) FILTER (least(n_baseline, n_values) >= if(kind = 'numeric', 100, 1)) AS psi,
+    sum(psi_contribution) FILTER (least(n_baseline, n_values) >= if(kind = 'numeric', 100, 1))
+        AS psi,
     CASE
         WHEN psi IS NULL THEN 'insufficient data'
         WHEN psi < 0.10 THEN 'stable'

@@ -1,7 +1,9 @@
 -- uses: matched_bins
 WITH RECURSIVE tree_nodes AS (
     SELECT tree_no, node_no, node.*
-    FROM (SELECT tree_no, unnest(range(len(nodes))) AS node_no, unnest(nodes) AS node FROM model_trees)
+    FROM (
+        SELECT tree_no, unnest(range(len(nodes))) AS node_no, unnest(nodes) AS node FROM model_trees
+    )
 ), walk AS (
     SELECT id, unnest((SELECT list(tree_no) FROM model_trees)) AS tree_no, 0 AS node_no
     FROM (SELECT DISTINCT id FROM model_inputs)
@@ -15,10 +17,12 @@ WITH RECURSIVE tree_nodes AS (
 ), sums AS (
     SELECT id, (SELECT model_card FROM model_card) AS card, leaves, coalesce(weights, 0) AS weights
     FROM (
-        SELECT id, sum(leaf_value) AS leaves
+        SELECT id, sum(leaf_value ORDER BY tree_no) AS leaves
         FROM walk JOIN tree_nodes USING (tree_no, node_no)
         GROUP BY id
-    ) LEFT JOIN (SELECT id, sum(log_odds) AS weights FROM matched_bins GROUP BY id) USING (id)
+    ) LEFT JOIN (
+        SELECT id, sum(log_odds ORDER BY card_rank) AS weights FROM matched_bins GROUP BY id
+    ) USING (id)
 ), raw AS (
     SELECT
         id,

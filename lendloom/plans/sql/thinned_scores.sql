@@ -1,0 +1,2 @@
+-- uses: thinned_values as model_inputs, stored_model_scores
+SELECT id.inputs AS grp, p_calibrated AS p, id.y AS y FROM stored_model_scores

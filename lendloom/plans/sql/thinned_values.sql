@@ -1,0 +1,24 @@
+-- uses: aligned_values
+SELECT
+    {'loan': id, 'inputs': inputs, 'y': is_charged_off} AS id,
+    feature,
+    kind,
+    if(sent, number, default_number) AS number,
+    if(sent, level, default_level) AS level
+FROM (
+    SELECT
+        *,
+        unnest(['all_features', 'required_fields', 'named_fields']) AS inputs,
+        unnest([true, required, required OR feature IN (
+            'int_rate', 'dti', 'fico', 'revol_util', 'revol_bal', 'open_acc', 'total_acc',
+            'delinq_2yrs', 'pub_rec', 'has_derogatory', 'inq_last_6mths', 'credit_history_months',
+            'is_thin_file', 'emp_length_years', 'home_ownership', 'purpose', 'grade', 'sub_grade',
+            'verification_status'
+        )]) AS sent
+    FROM (
+        SELECT
+            *, feature IN ('loan_amnt', 'annual_inc', 'term_months', 'loan_to_income') AS required
+        FROM aligned_values JOIN model_features USING (feature, kind)
+        WHERE split = 'test'
+    )
+)

@@ -47,7 +47,9 @@ def top_shifted_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     training, test = book.training_and_test_features()
     baseline = Baseline.freeze(training, book.features)
-    counts = baseline.count_bins(test.withColumn("vintage", quarter_label("issue_date")), ["vintage"])
+    counts = baseline.count_bins(
+        test.withColumn("vintage", quarter_label("issue_date")), ["vintage"]
+    )
     return drift.most_shifted(baseline.stability(counts, ["vintage"]), "vintage", TOP_SHIFTED)
 
 

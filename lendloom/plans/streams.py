@@ -28,7 +28,9 @@ def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability of logged scores in each quarter since the training window."""
-    tables, job = Tables(spark, data_dir), ScoreDriftStream(spark, work_folder(spark, "score-drift"))
+    tables, job = Tables(spark, data_dir), ScoreDriftStream(
+        spark, work_folder(spark, "score-drift")
+    )
     job.start(tables.stream("loan_scores"), tables.read("loan_scores")).awaitTermination()
     return job.drift()
 

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,11 +60,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def sized_checkpoint(frame: DataFrame, limit: str = TASK_ROWS_SETTING) -> tuple[DataFrame, bool]:
-    """A checkpoint, and whether its rows, counted as they were written, are within a limit."""
-    size = Observation()
-    stored = checkpoint(frame.observe(size, F.count("*").alias("rows")))
+    """A checkpoint, and whether it has no more rows than the setting ``limit`` allows."""
+    stored = checkpoint(frame)
     most = int(frame.sparkSession.conf.get(limit, _DEFAULT_LIMITS[limit]))
-    return stored, size.get["rows"] <= most
+    return stored, stored.offset(most).isEmpty()
 
 
 def broadcast_if_few(frame: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,10 +14,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order of name."""
+def last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, in descending order."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    for status in reversed(system.globStatus(location) or ()):
+        yield status.getPath().getName()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

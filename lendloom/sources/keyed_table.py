@@ -34,7 +34,7 @@ class KeyedTable:
 
     @contextmanager
     def upserting(self, rows: DataFrame) -> Iterator[tuple[Release, DataFrame]]:
-        """Yield the unfinished release and its stored rows, for tables that must change with them."""
+        """Yield the unfinished release and its stored rows, for tables that change with them."""
         snapshot, changes = self._parts()
         with self.releases.publish() as release:
             stored = release.write("changes", rows)
@@ -46,7 +46,7 @@ class KeyedTable:
     def _parts(self) -> tuple[str | None, list[str]]:
         """The latest snapshot, and the changes published since."""
         changes = []
-        for release in reversed(self.releases.complete()):
+        for release in self.releases.complete():
             if release.has("snapshot"):
                 return release.location("snapshot"), changes
             changes.append(release.location("changes"))
@@ -61,6 +61,8 @@ class KeyedTable:
         if not changes:
             return base
         # Release folders are numbered, so a later change has a later path.
-        changed = spark.read.schema(self.schema).parquet(*changes).select("*", "_metadata.file_path")
+        changed = (
+            spark.read.schema(self.schema).parquet(*changes).select("*", "_metadata.file_path")
+        )
         newest = newest_per_key(changed, [self.key], ["file_path"]).drop("file_path")
         return base.join(newest, self.key, "left_anti").unionByName(newest)

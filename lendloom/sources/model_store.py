@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.errors import MissingInputError
+from lendloom.functions.scoring import PointsScale
 from lendloom.models.bundle import Model, ModelInputs, default_of
 from lendloom.models.calibration import CalibrationMap
 from lendloom.models.scorecard import Bin, Characteristic, Scorecard
@@ -56,6 +58,7 @@ def save_model(model: Model, tables: Tables) -> None:
         model.trees.base,
         model.calibration.x,
         model.calibration.y,
+        asdict(model.scorecard.scale),
     )
     tables.write_all(
         {
@@ -98,13 +101,16 @@ def load_model(tables: Tables) -> Model:
         lambda: sorted(_rows(tables, "model_trees"), key=lambda row: row.tree_no),
     )
     trees = tuple(tuple(Node(*node) for node in row.nodes) for row in tree_rows)
+    scale = PointsScale(*card.points_scale or ())
     return Model(
         name=card.model_name,
         trained_at=datetime.fromtimestamp(0, UTC) + timedelta(microseconds=card.trained_at),
         lgd=card.lgd,
         train_default_rate=card.train_default_rate,
         inputs=inputs,
-        scorecard=Scorecard(load_characteristics(tables, inputs.features), card.card_intercept),
+        scorecard=Scorecard(
+            load_characteristics(tables, inputs.features), card.card_intercept, scale
+        ),
         trees=TreeEnsemble(card.tree_base, trees),
         calibration=CalibrationMap(tuple(card.calibration_x), tuple(card.calibration_y)),
     )

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,23 +62,28 @@ class Releases:
         """An empty series in the cluster's shared folder, for output nobody gave a home."""
         return cls(spark, work_folder(spark, purpose))
 
-    def complete(self) -> list[Release]:
-        """The finished releases, oldest first."""
-        markers = files.matching(self.spark, f"{self.path}/release-*/{_COMPLETE}")
-        return [Release(self.spark, f"{self.path}/{basename(dirname(mark))}") for mark in markers]
+    def complete(self) -> Iterator[Release]:
+        """The finished releases, newest first."""
+        folders = (f"{self.path}/{name}" for name in self._begun())
+        finished = (path for path in folders if files.exists(self.spark, f"{path}/{_COMPLETE}"))
+        return (Release(self.spark, path) for path in finished)
+
+    def find_latest(self) -> Release | None:
+        return next(self.complete(), None)
 
     def latest(self) -> Release:
-        finished = self.complete()
-        if not finished:
-            raise MissingInputError(f"no complete release in {self.path}")
-        return finished[-1]
+        if release := self.find_latest():
+            return release
+        raise MissingInputError(f"no complete release in {self.path}")
 
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Yield a new release, which readers see only if the block ends without an error."""
-        begun = files.matching(self.spark, f"{self.path}/release-*")
-        number = int(basename(begun[-1]).split("-")[1]) + 1 if begun else 1
+        number = int(next(self._begun(), "release-0").split("-")[1]) + 1
         # The suffix keeps two writers that picked the same number out of each other's folder.
         release = Release(self.spark, f"{self.path}/release-{number:09d}-{uuid.uuid4().hex[:8]}")
         yield release
         files.write_text(self.spark, f"{release.path}/{_COMPLETE}", "")
+
+    def _begun(self) -> Iterator[str]:
+        return files.last_first(self.spark, f"{self.path}/release-*")

@@ -36,7 +36,8 @@ SCHEMAS = {
     "model_card": """
         model_name string, trained_at timestamp, lgd double, train_default_rate double,
         card_intercept double, tree_base double, calibration_x array<double>,
-        calibration_y array<double>
+        calibration_y array<double>,
+        points_scale struct<base_points double, base_odds double, points_to_double double>
     """,
     "model_features": """
         feature string, kind string, default_number double, default_level string,

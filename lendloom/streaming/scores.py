@@ -44,12 +44,12 @@ class ScoreDriftStream(StreamJob):
         return self._start(writer.foreachBatch(publish))
 
     def drift(self) -> DataFrame:
-        published = self._series("drift").complete()
-        return published[-1].read("drift") if published else small_frame(self.spark, [], _DRIFT)
+        published = self._series("drift").find_latest()
+        return published.read("drift") if published else small_frame(self.spark, [], _DRIFT)
 
     def _baseline(self, history: DataFrame) -> Baseline:
         features, frozen = FeatureSet(numeric=(SCORE,)), self._series("baseline")
-        if not frozen.complete():
+        if not frozen.find_latest():
             baseline = Baseline.freeze(history, features)
             with frozen.publish() as release:
                 release.write("counts", baseline.counts)

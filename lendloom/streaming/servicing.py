@@ -36,7 +36,9 @@ class LoanStatusStream(StreamJob):
     """Keeps each loan's latest servicing state. An older update never replaces a newer one."""
 
     def start(self, updates: DataFrame) -> StreamingQuery:
-        loans = latest_updates(updates.dropDuplicates(["update_id"]), F.count("*").alias("n_updates"))
+        loans = latest_updates(
+            updates.dropDuplicates(["update_id"]), F.count("*").alias("n_updates")
+        )
         writer = loans.writeStream.outputMode("update")
         return self._start(writer.foreachBatch(lambda changed, _: self._table.upsert(changed)))
 
@@ -66,7 +68,9 @@ class OutcomeCalibrationStream(StreamJob):
             before, totals = self._table.read(), self._totals()
             with self._table.upserting(outcomes) as (release, stored):
                 replaced = before.join(stored, "loan_id", "left_semi")
-                entries = union_all([totals, _contributions(stored, 1), _contributions(replaced, -1)])
+                entries = union_all(
+                    [totals, _contributions(stored, 1), _contributions(replaced, -1)]
+                )
                 sums = [F.sum(name).alias(name) for name in _CONTRIBUTION]
                 release.write("totals", entries.groupBy("score_quarter").agg(*sums))
 
@@ -88,11 +92,13 @@ class OutcomeCalibrationStream(StreamJob):
         return KeyedTable(self._series("outcomes"), "loan_id", _OUTCOMES)
 
     def _totals(self) -> DataFrame:
-        if published := self._table.releases.complete():
-            return published[-1].read("totals")
+        if published := self._table.releases.find_latest():
+            return published.read("totals")
         return _contributions(small_frame(self.spark, [], _OUTCOMES), 1)
 
 
 def _contributions(outcomes: DataFrame, sign: int) -> DataFrame:
-    terms = [f"CAST({sign} * {term} AS {kind}) AS {name}" for name, (term, kind) in _CONTRIBUTION.items()]
+    terms = [
+        f"CAST({sign} * {term} AS {kind}) AS {name}" for name, (term, kind) in _CONTRIBUTION.items()
+    ]
     return outcomes.where("outcome IS NOT NULL").selectExpr("score_quarter", *terms)

@@ -47,7 +47,9 @@ def ridge_logistic(inputs, outcomes):
     for _ in range(40):
         p = 1 / (1 + np.exp(-design @ solution))
         curvature = design.T @ (design * (p * (1 - p))[:, None]) + penalty
-        solution += np.linalg.solve(curvature, design.T @ (np.asarray(outcomes) - p) - penalty @ solution)
+        solution += np.linalg.solve(
+            curvature, design.T @ (np.asarray(outcomes) - p) - penalty @ solution
+        )
     return solution
 
 
@@ -66,7 +68,9 @@ class Scorecard:
         self.solution = ridge_logistic(self.weights(fit), fit[LABEL])
 
     def weights(self, loans):
-        columns = [self.woe[name].reindex(self._bins(loans, name)).fillna(0) for name in self.selected]
+        columns = [
+            self.woe[name].reindex(self._bins(loans, name)).fillna(0) for name in self.selected
+        ]
         return np.column_stack(columns)
 
     def probability(self, loans):
@@ -79,6 +83,8 @@ class Scorecard:
             return np.where(levels.isin(sizes.index[sizes >= 500]), levels, "__rare__")
         known = np.sort(self.fit[name].dropna())
         ranks = np.arange(11) * (len(known) - 1) / 10
-        edges = np.unique(np.interp(ranks, np.arange(len(known)), known))[1:-1] if len(known) else []
+        edges = (
+            np.unique(np.interp(ranks, np.arange(len(known)), known))[1:-1] if len(known) else []
+        )
         values = loans[name].to_numpy(float)
         return np.where(np.isnan(values) | (len(edges) == 0), -1, np.searchsorted(edges, values))

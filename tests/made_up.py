@@ -1,4 +1,4 @@
-"""A small loan book with known sources of risk and plenty of dirt. All of it is made up for the tests."""
+"""A small loan book, made up for the tests, with known sources of risk and plenty of dirt."""
 
 import json
 import math
@@ -13,7 +13,9 @@ from lendloom.operators.features import DEROGATORY_COUNTS
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_TEXT = ("term", "emp_length", "earliest_cr_line", "grade", "sub_grade", "purpose", "application_type")
+_TEXT = (
+    "term", "emp_length", "earliest_cr_line", "grade", "sub_grade", "purpose", "application_type"
+)
 _AMOUNTS = ("loan_amnt", "funded_amnt", "int_rate", "installment", "annual_inc", "dti", "dti_joint")
 COLUMNS = {
     "id": ("bigint", "DROP"),
@@ -59,7 +61,9 @@ DIRT = (
 
 def loans_frame(spark, *changes):
     """One plain loan per dict of changes, with ids counted from 1."""
-    rows = [{"id": number, **PLAIN_LOAN, **change} for number, change in enumerate(changes, start=1)]
+    rows = [
+        {"id": number, **PLAIN_LOAN, **change} for number, change in enumerate(changes, start=1)
+    ]
     return spark.createDataFrame(_table(rows))
 
 
@@ -70,7 +74,13 @@ def write_book(folder: Path, n_loans: int = 9_000) -> str:
     for number in range(0, n_loans, 20):
         loans[number] |= DIRT[number // 20 % len(DIRT)]
     contract = [
-        {"column_name": name, "column_no": number, "value_type": kind, "category": role, "reason": role}
+        {
+            "column_name": name,
+            "column_no": number,
+            "value_type": kind,
+            "category": role,
+            "reason": role,
+        }
         for number, (name, (kind, role)) in enumerate(COLUMNS.items(), start=1)
     ]
     pq.write_table(_table(loans), folder / "raw_loans.parquet")

@@ -18,7 +18,9 @@ def duck(data_dir):
 def by_key(frame, *key):
     """The rows of a frame by their key, which must be unique."""
     rows = frame.collect()
-    keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
+    keyed = {
+        row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows
+    }
     assert len(keyed) == len(rows)
     return keyed
 

@@ -14,7 +14,9 @@ from lendloom.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, by_key
 
 TYPES = {"id": "bigint", "note": "string", "amount": "double"}
-CONTRACT = ColumnContract(tuple(ReviewedColumn(name, kind, "DROP", "") for name, kind in TYPES.items()))
+CONTRACT = ColumnContract(
+    tuple(ReviewedColumn(name, kind, "DROP", "") for name, kind in TYPES.items())
+)
 HEADER = "id,note,amount"
 FILES = {
     1: [HEADER, '1,"a, ""b""\nc\\", 1.5e1 ', '2,"",', "2,é,2", ",no id,3"],
@@ -34,7 +36,9 @@ def content(lines):
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    rows = [(file, number, text) for file in FILES for number, text in enumerate(FILES[file], start=1)]
+    rows = [
+        (file, number, text) for file in FILES for number, text in enumerate(FILES[file], start=1)
+    ]
     headless = (10, 2, "10,no header,1")
     return small_frame(spark, [*reversed(rows), *rows[:3], headless], SCHEMAS["extract_lines"])
 
@@ -44,7 +48,14 @@ def loaded(spark, lines):
     sent = {file: content(text) for file, text in FILES.items() if file != 8}
     sent |= {6: sent[6] + b"more\n", 7: sent[7].swapcase(), 9: b"never came\n"}
     manifest = [
-        (file, "", len(data), hashlib.sha256(data).hexdigest().upper(), None, datetime(2019, 5, file, tzinfo=UTC))
+        (
+            file,
+            "",
+            len(data),
+            hashlib.sha256(data).hexdigest().upper(),
+            None,
+            datetime(2019, 5, file, tzinfo=UTC),
+        )
         for file, data in sent.items()
     ]
     declared = small_frame(spark, manifest, SCHEMAS["extract_manifest"])
@@ -55,7 +66,11 @@ def test_digests_do_not_depend_on_where_batches_end(spark, lines):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         measured = by_key(deliveries.measure_files(lines), "file_id")
     for file, text in FILES.items():
-        assert measured[file][1:] == (len(text), len(content(text)), hashlib.sha256(content(text)).hexdigest())
+        assert measured[file][1:] == (
+            len(text),
+            len(content(text)),
+            hashlib.sha256(content(text)).hexdigest(),
+        )
 
 
 def test_each_refused_file_has_all_its_reasons(loaded):
@@ -73,15 +88,29 @@ def test_each_refused_file_has_all_its_reasons(loaded):
 
 
 def test_bad_records_are_quarantined_with_their_first_problem(loaded):
-    problems = [("open_quote", None, None), ("field_count", 4, None), ("bad_number", 3, "id"), ("bad_number", 3, "amount")]
-    expected = [(3, line, *problem, FILES[3][line - 1]) for line, problem in enumerate(problems, start=3)]
+    problems = [
+        ("open_quote", None, None),
+        ("field_count", 4, None),
+        ("bad_number", 3, "id"),
+        ("bad_number", 3, "amount"),
+    ]
+    expected = [
+        (3, line, *problem, FILES[3][line - 1]) for line, problem in enumerate(problems, start=3)
+    ]
     assert_same_rows(loaded.read("bad_records").collect(), expected)
 
 
 def test_sound_files_are_typed_by_header_name(loaded):
     assert_same_rows(
         loaded.read("records").select(*TYPES).collect(),
-        [(1, 'a, "b"\nc\\', 15.0), (2, None, None), (2, "é", 2.0), (None, "no id", 3.0), (2, " newer ", 4.0), (9, "new", 5.0)],
+        [
+            (1, 'a, "b"\nc\\', 15.0),
+            (2, None, None),
+            (2, "é", 2.0),
+            (None, "no id", 3.0),
+            (2, " newer ", 4.0),
+            (9, "new", 5.0),
+        ],
     )
 
 
@@ -90,11 +119,18 @@ def test_a_file_spread_over_many_pieces_reads_the_same(lines, monkeypatch):
     monkeypatch.setattr(deliveries, "LINES_PER_PIECE", 2)
     assert by_key(deliveries.infer_types(lines, CONTRACT), "column_name") == whole
     inferred = {name: (row.inferred_type, row.contract_type) for name, row in whole.items()}
-    assert inferred == {"id": ("double", "bigint"), "note": ("string", "string"), "Note": ("string", None), "amount": ("string", "double")}
+    assert inferred == {
+        "id": ("double", "bigint"),
+        "note": ("string", "string"),
+        "Note": ("string", None),
+        "amount": ("string", "double"),
+    }
 
 
 def test_merging_in_any_order_and_again_gives_the_same_table(spark, loaded, at_any_size):
-    raw = small_frame(spark, [(2, "old", 0.0), (5, "old", 0.0)], "id bigint, note string, amount double")
+    raw = small_frame(
+        spark, [(2, "old", 0.0), (5, "old", 0.0)], "id bigint, note string, amount double"
+    )
     records = loaded.read("records")
     at_once = deliveries.merge_records(raw, records)
     assert_same_rows(
@@ -103,5 +139,7 @@ def test_merging_in_any_order_and_again_gives_the_same_table(spark, loaded, at_a
     )
     stepwise = raw
     for file in (2, 1, 2):
-        stepwise = deliveries.merge_records(stepwise, records.where(f"file_id = {file}")).checkpoint()
+        stepwise = deliveries.merge_records(
+            stepwise, records.where(f"file_id = {file}")
+        ).checkpoint()
     assert_same_rows(stepwise.collect(), at_once.collect())

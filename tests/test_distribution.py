@@ -53,5 +53,7 @@ def test_no_values_give_a_count_of_zero_and_no_quantiles(spark, at_any_size):
 @pytest.mark.parametrize(("upper_inclusive", "on_edges"), [(True, [1, 2]), (False, [2, 3])])
 def test_a_value_on_an_edge_goes_to_the_chosen_side(spark, upper_inclusive, on_edges):
     rows = [("x", value) for value in (-1e9, 1.0, 2.0, 1e9, None)]
-    binned = Cuts({"x": [1.0, 2.0]}, upper_inclusive).assign(small_frame(spark, rows, "feature string, value double"))
+    binned = Cuts({"x": [1.0, 2.0]}, upper_inclusive).assign(
+        small_frame(spark, rows, "feature string, value double")
+    )
     assert [row.bin_no for row in binned.collect()] == [1, *on_edges, 3, None]

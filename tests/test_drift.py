@@ -21,18 +21,31 @@ def stability_by_period(spark, kind, baseline, **periods):
 
     features = FeatureSet(categorical=("x",)) if kind == "string" else FeatureSet(("x",))
     frozen = drift.Baseline.freeze(frame({"baseline": baseline}), features)
-    return by_key(frozen.stability(frozen.count_bins(frame(periods), ["period"]), ["period"]), "period")
+    return by_key(
+        frozen.stability(frozen.count_bins(frame(periods), ["period"]), ["period"]), "period"
+    )
 
 
 def test_the_index_grows_with_the_shift_over_frozen_edges(spark, at_any_size):
-    periods = {name: [x + shift for x in NORMAL] for name, shift in {"same": 0, "near": 0.1, "far": 9}.items()}
-    found = stability_by_period(spark, "double", NORMAL + [None], **periods, few=NORMAL[:99], blank=[None])
+    periods = {
+        name: [x + shift for x in NORMAL]
+        for name, shift in {"same": 0, "near": 0.1, "far": 9}.items()
+    }
+    found = stability_by_period(
+        spark, "double", NORMAL + [None], **periods, few=NORMAL[:99], blank=[None]
+    )
     edges = [-np.inf, *np.sort(NORMAL)[200:-1:200], np.inf]
     for name, values in periods.items():
         expected = brute_force.psi(np.histogram(NORMAL, edges)[0], np.histogram(values, edges)[0])
         assert found[name].psi == pytest.approx(expected)
-    assert (found["same"].psi, found["near"].verdict, found["far"].verdict) == (0.0, "stable", "shifted")
-    assert [found[name][2:] for name in ("few", "blank")] == [(n, None, "insufficient data") for n in (99, 0)]
+    assert (found["same"].psi, found["near"].verdict, found["far"].verdict) == (
+        0.0,
+        "stable",
+        "shifted",
+    )
+    assert [found[name][2:] for name in ("few", "blank")] == [
+        (n, None, "insufficient data") for n in (99, 0)
+    ]
 
 
 def test_a_baseline_that_cannot_be_cut_never_drifts(spark):
@@ -42,7 +55,9 @@ def test_a_baseline_that_cannot_be_cut_never_drifts(spark):
 
 def test_levels_that_appear_or_vanish_count(spark, at_any_size):
     baseline = ["a", "a", "b", None]
-    found = stability_by_period(spark, "string", baseline, same=baseline, moved=["a", "A", "__missing__"])
+    found = stability_by_period(
+        spark, "string", baseline, same=baseline, moved=["a", "A", "__missing__"]
+    )
     assert found["same"].psi == 0
     assert found["moved"].psi == pytest.approx(brute_force.psi([2, 1, 1, 0], [1, 0, 1, 1]))
 
@@ -54,7 +69,9 @@ def assert_near_deciles(edges, values):
         assert (values < edge).sum() <= target + slack and (values <= edge).sum() >= target - slack
 
 
-def test_sketched_deciles_are_within_a_thousandth_in_rank(spark, small_dir, small_book, small_matrix):
+def test_sketched_deciles_are_within_a_thousandth_in_rank(
+    spark, small_dir, small_book, small_matrix
+):
     found = by_key(scorecards.approx_bin_edges(spark, small_dir), "feature", "decile")
     for feature in small_book.features.numeric:
         values = small_matrix[small_matrix.split == "fit"][feature].dropna()
@@ -66,19 +83,25 @@ def test_sketched_deciles_are_within_a_thousandth_in_rank(spark, small_dir, smal
 def test_the_index_is_exact_over_sketched_deciles(spark, small_dir, small_book, small_matrix):
     sides = [small_matrix[small_matrix.split != "test"], small_matrix[small_matrix.split == "test"]]
     found = by_key(stability.approx_feature_drift(spark, small_dir), "feature")
-    assert set(found) == {f for f in small_book.features.numeric if min(s[f].count() for s in sides) >= 100}
+    assert set(found) == {
+        f for f in small_book.features.numeric if min(s[f].count() for s in sides) >= 100
+    }
     for feature, row in found.items():
         baseline, later = (side[feature].dropna() for side in sides)
         assert_near_deciles(row.edges, baseline)
         bins = [-np.inf, *sorted(set(row.edges)), np.inf]
         assert (row.n_baseline, row.n_later) == (len(baseline), len(later))
-        assert row.psi == pytest.approx(brute_force.psi(*(np.histogram(v, bins)[0] for v in (baseline, later))))
+        assert row.psi == pytest.approx(
+            brute_force.psi(*(np.histogram(v, bins)[0] for v in (baseline, later)))
+        )
 
 
 def test_sketched_distinct_counts_are_within_five_percent(spark, small_dir, small_book):
     raw = small_book.raw.toPandas()
     years = raw.groupby(raw.issue_d.str.extract(r"^ *[A-Za-z]{3}-(\d{4}) *$")[0])
-    found = by_key(columns.approx_column_cardinality(spark, small_dir), "vintage_year", "column_name")
+    found = by_key(
+        columns.approx_column_cardinality(spark, small_dir), "vintage_year", "column_name"
+    )
     assert len(found) == len(years) * len(raw.columns)
     for (year, column), row in found.items():
         values = years.get_group(str(year))[column]

@@ -20,13 +20,17 @@ def assert_maps(spark, expression, cases, kind="string"):
 
 
 def test_months_are_read_in_any_case_and_nothing_else_is(spark):
-    unreadable = ["Sept-2013", "Dec-15", "Dec-2015\n", "\tDec-2015", "Dec-+015", "Dex-2015", "", None]
+    unreadable = [
+        "Sept-2013", "Dec-15", "Dec-2015\n", "\tDec-2015", "Dec-+015", "Dex-2015", "", None
+    ]
     cases = {"Dec-2015": date(2015, 12, 1), " mAY-1999  ": date(1999, 5, 1)}
     assert_maps(spark, dates.parse_month("x"), cases | dict.fromkeys(unreadable))
 
 
 def test_month_numbers_count_boundaries_not_elapsed_months(spark):
-    january, february = evaluate(spark, dates.month_number("x"), [date(2015, 1, 31), date(2015, 2, 1)], "date")
+    january, february = evaluate(
+        spark, dates.month_number("x"), [date(2015, 1, 31), date(2015, 2, 1)], "date"
+    )
     assert february - january == 1
 
 
@@ -56,7 +60,9 @@ def test_csv_fields_honour_quotes_and_ignore_backslashes(spark):
     assert_maps(spark, text.has_open_quote(F.col("x")), {'a,"b': True, 'a,"b"': False})
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${env:HOME}", "é\n借", "", 0.1, -5e-324, 7])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "${env:HOME}", "é\n借", "", 0.1, -5e-324, 7]
+)
 def test_any_value_survives_being_written_as_sql(spark, value):
     kind = {str: "string", float: "double", int: "int"}[type(value)]
     written = [sql.literal(value), sql.constant([value], f"array<{kind}>")]
@@ -64,7 +70,9 @@ def test_any_value_survives_being_written_as_sql(spark, value):
 
 
 def test_ten_to_one_scores_600_and_doubled_odds_add_20(spark):
-    points = evaluate(spark, scoring.points(F.col("x")), [1 / 11, 1 / 21, 0.0, 1.0, None], "double")
+    points = evaluate(
+        spark, scoring.POINTS_SCALE.points(F.col("x")), [1 / 11, 1 / 21, 0.0, 1.0, None], "double"
+    )
     assert points[:2] == pytest.approx([600, 620])
     assert all(map(math.isfinite, points[2:4])) and points[4] is None
 

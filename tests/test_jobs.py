@@ -30,7 +30,14 @@ def stages(spark, small_book, tmp_path_factory):
     csv_extract.write_extract(small_book.raw.repartition(3), extract)
     assert cli.main(["declare", "--extract", extract, "--manifest", manifest]) == 0
     home = Workspace(spark, str(folder / "home"))
-    return EndToEnd(home, extract, spark.read.parquet(manifest), small_book.contract, experiment=FEW_TREES, training=QUICK)
+    return EndToEnd(
+        home,
+        extract,
+        spark.read.parquet(manifest),
+        small_book.contract,
+        experiment=FEW_TREES,
+        training=QUICK,
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +48,13 @@ def finished(stages):
 
 def test_a_restart_carries_on_after_the_finished_stages(stages, finished, small_book, small_matrix):
     sizes = small_matrix.split.value_counts()
-    counts = [small_book.raw.count(), len(small_matrix), len(small_matrix), sizes["fit"], sizes["test"]]
+    counts = [
+        small_book.raw.count(),
+        len(small_matrix),
+        len(small_matrix),
+        sizes["fit"],
+        sizes["test"],
+    ]
     assert [row.reused for row in finished.values()] == [True, True, False, False, False]
     assert [row.n_loans for row in finished.values()] == counts
     assert finished["train"].auc == finished["monitor"].auc
@@ -77,31 +90,49 @@ def test_outcome_columns_overstate_far_more_than_a_random_split(stages, finished
 
 def test_the_training_reports_agree_with_the_scores(stages, finished, small_matrix):
     release = stages.output("train")
-    scores, metrics = release.read("test_scores").toPandas(), by_key(release.read("metrics"), "model")
+    scores, metrics = release.read("test_scores").toPandas(), by_key(
+        release.read("metrics"), "model"
+    )
     for model, column in train.CANDIDATES.items():
         assert metrics[model].auc == pytest.approx(brute_force.auc(scores[LABEL], scores[column]))
-        assert metrics[model].brier == pytest.approx(brute_force.brier(scores[LABEL], scores[column]))
+        assert metrics[model].brier == pytest.approx(
+            brute_force.brier(scores[LABEL], scores[column])
+        )
     baseline = metrics.pop("baseline")
-    assert baseline.mean_predicted == pytest.approx(small_matrix[small_matrix.split == "fit"][LABEL].mean())
+    assert baseline.mean_predicted == pytest.approx(
+        small_matrix[small_matrix.split == "fit"][LABEL].mean()
+    )
     assert all(row.auc > 0.66 and row.brier < baseline.brier for row in metrics.values())
     assert (len(release.report()["policies"]), release.read("profit_sweep").count()) == (5, 201)
     logged = by_key(stages.home.run_log.read(), "entry_name")
     assert logged["scorecard__auc"].entry_value == metrics["scorecard"].auc
 
 
-def test_test_labels_have_no_influence_and_a_broken_log_does_no_harm(spark, stages, finished, out, tmp_path):
+def test_test_labels_have_no_influence_and_a_broken_log_does_no_harm(
+    spark, stages, finished, out, tmp_path
+):
     loans = stages.home.warehouse.loans()
-    flipped = loans.selectExpr(f"* EXCEPT ({LABEL})", f"IF(split = 'test', 1 - {LABEL}, {LABEL}) AS {LABEL}")
+    flipped = loans.selectExpr(
+        f"* EXCEPT ({LABEL})", f"IF(split = 'test', 1 - {LABEL}, {LABEL}) AS {LABEL}"
+    )
     (tmp_path / "a-file").touch()
     unwritable = RunLog(Releases(spark, str(tmp_path / "a-file")))
     release = train.run_training(flipped, stages.contract, out, QUICK, unwritable)
-    found, original = (by_key(r.read("test_scores"), "id") for r in (release, stages.output("train")))
+    found, original = (
+        by_key(r.read("test_scores"), "id") for r in (release, stages.output("train"))
+    )
     for column in train.CANDIDATES.values():
-        assert [found[key][column] for key in original] == pytest.approx([row[column] for row in original.values()])
+        assert [found[key][column] for key in original] == pytest.approx(
+            [row[column] for row in original.values()]
+        )
 
 
 def test_dropping_the_lenders_grade_costs_skill(small_book):
-    found = by_key(studies.lender_grade_ablation(small_book.loans, small_book.contract, QUICK), "variant", "model")
+    found = by_key(
+        studies.lender_grade_ablation(small_book.loans, small_book.contract, QUICK),
+        "variant",
+        "model",
+    )
     for model in ("scorecard", "trees_calibrated"):
         graded, ungraded = found["with_grade", model], found["without_grade", model]
         assert (graded.n_features - ungraded.n_features, graded.auc_change) == (3, 0)
@@ -120,7 +151,9 @@ def test_inferred_outcomes_make_the_scorecard_warier_of_the_declined(stages, fin
     found = by_key(studies.reject_inference(*inputs), "variant")
     before, after = found["granted_only"], found["with_declined"]
     assert before.n_inferred == 0 < after.n_inferred < small_book.valid_requests.count()
-    assert before.mean_predicted_declined < after.mean_predicted_declined < after.inferred_default_rate
+    assert (
+        before.mean_predicted_declined < after.mean_predicted_declined < after.inferred_default_rate
+    )
     assert after.auc == pytest.approx(before.auc, abs=0.01) and after.auc > 0.66
 
 
@@ -141,5 +174,10 @@ def test_the_command_line_says_plainly_what_is_missing(spark, small_dir, tmp_pat
 
 def test_the_command_line_exports_a_query(spark, small_dir, tmp_path):
     target = str(tmp_path / "funnel")
-    assert cli.main(["query", "population_funnel", "--data", small_dir, "--out", target, "--format", "csv"]) == 0
+    assert (
+        cli.main(
+            ["query", "population_funnel", "--data", small_dir, "--out", target, "--format", "csv"]
+        )
+        == 0
+    )
     assert spark.read.csv(target, header=True).first().n_loans == "9000"

@@ -19,7 +19,11 @@ def priced(spark, rows, lgd=0.5):
 
 def test_a_loss_lies_between_nothing_and_everything(spark):
     def charged_off(principal, recovered, **more):
-        receipts = {"total_rec_prncp": principal, "recoveries": recovered, "collection_recovery_fee": 100.0}
+        receipts = {
+            "total_rec_prncp": principal,
+            "recoveries": recovered,
+            "collection_recovery_fee": 100.0,
+        }
         return {"loan_status": "Charged Off", **receipts, **more}
 
     raw = loans_frame(
@@ -39,7 +43,12 @@ def test_a_loss_lies_between_nothing_and_everything(spark):
 
 
 def test_a_loan_breaks_even_where_its_expected_value_is_zero(spark):
-    rows = [(1, 1e3, 50.0, 30, 0, 0.5), (2, 1e3, 50.0, 60, 1, 0.5), (3, 1e3, 1.0, 36, 0, 0.0), (4, 1e3, None, 36, 0, 0.1)]
+    rows = [
+        (1, 1e3, 50.0, 30, 0, 0.5),
+        (2, 1e3, 50.0, 60, 1, 0.5),
+        (3, 1e3, 1.0, 36, 0, 0.0),
+        (4, 1e3, None, 36, 0, 0.1),
+    ]
     loans = by_key(economics.with_decision(priced(spark, rows), "p"), "id")
     assert (loans[1].breakeven_p, loans[1].expected_value, loans[1].approved) == (0.5, 0.0, False)
     assert (loans[2].breakeven_p, loans[2].approved, loans[2].profit) == (0.8, True, -500.0)
@@ -52,20 +61,27 @@ def test_a_loan_breaks_even_where_its_expected_value_is_zero(spark):
 def test_the_sweep_equals_trying_every_cutoff(spark):
     on_grid = [p for step in range(201) for p in (step * 0.005, step / 200)]
     scores = on_grid + [math.nextafter(p, 0.5) for p in on_grid]
-    book = priced(spark, [(n, 1e3, 40.0, 36, int(p > 0.3 and n % 3 > 0), p) for n, p in enumerate(scores)])
+    book = priced(
+        spark, [(n, 1e3, 40.0, 36, int(p > 0.3 and n % 3 > 0), p) for n, p in enumerate(scores)]
+    )
     loans, steps = book.collect(), sorted(policy.sweep(book, "p").collect())
     assert [step.step_no for step in steps] == list(range(201))
     for step in steps:
         profits = [loan.profit for loan in loans if loan.p <= step.threshold]
         assert (step.n_approved, step.total_profit) == (len(profits), sum(profits))
-    assert [step for step in steps if step.is_best] == [max(steps, key=lambda step: step.total_profit)]
+    assert [step for step in steps if step.is_best] == [
+        max(steps, key=lambda step: step.total_profit)
+    ]
 
 
 def test_a_book_that_only_loses_is_best_not_lent_at_all(spark):
     book = priced(spark, [(1, 1e3, 40.0, 36, 1, 0.9), (2, 1e3, 40.0, 36, 1, 0.4)])
     assert policy.best_cutoff(policy.sweep(book, "p")) == 0.0
     policies = by_key(policy.compare_policies(book, "p", None, 0.0), "policy")
-    assert (policies["cut_050"].n_approved, policies["cut_050"].profit_per_application) == (1, -250.0)
+    assert (policies["cut_050"].n_approved, policies["cut_050"].profit_per_application) == (
+        1,
+        -250.0,
+    )
     assert policies["youden"].n_approved == 2
     assert policies["best_in_hindsight"][2:8] == (0, 0.0, 0.0, 0.0, 0.0, 0.0)
     assert policy.sweep(book.limit(0), "p").count() == 201

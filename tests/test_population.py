@@ -32,8 +32,15 @@ def test_only_resolved_and_matured_loans_enter(spark):
 
 
 def test_the_calibration_year_ends_with_the_last_training_loan(spark):
-    months = {"Jun-2012": "fit", "Jul-2012": "calibrate", "Jun-2013": "calibrate", "Jan-2015": "test"}
-    loans = population.build_population(loans_frame(spark, *[{"issue_d": month} for month in months]))
+    months = {
+        "Jun-2012": "fit",
+        "Jul-2012": "calibrate",
+        "Jun-2013": "calibrate",
+        "Jan-2015": "test",
+    }
+    loans = population.build_population(
+        loans_frame(spark, *[{"issue_d": month} for month in months])
+    )
     assert dict(population.with_time_split(loans).select("issue_d", "split").collect()) == months
     assert population.with_time_split(loans.where("id = 4")).first().split == "test"
 
@@ -46,7 +53,9 @@ def test_the_random_split_is_fair_and_depends_only_on_the_loan(spark, small_dir,
             groups[group].append(row.side == "test")
     assert all(abs(mean(sides) - 0.25) < 2 / len(sides) ** 0.5 for sides in groups.values())
     fewer = small_book.population.where("grade = 'A'").repartition(5)
-    assert set(fewer.select("id", population.random_side()).collect()) < {(r.id, r.side) for r in rows}
+    assert set(fewer.select("id", population.random_side()).collect()) < {
+        (r.id, r.side) for r in rows
+    }
 
 
 def test_the_sample_is_exact_in_size_uniform_and_repeatable(spark, small_dir, small_book):
@@ -55,7 +64,9 @@ def test_the_sample_is_exact_in_size_uniform_and_repeatable(spark, small_dir, sm
     middle = median(row.id for row in everyone)
     assert len(drawn) == 1_000
     for trait in (lambda r: r[LABEL], lambda r: r.split == "fit", lambda r: r.id < middle):
-        assert mean(map(trait, drawn.values())) == pytest.approx(mean(map(trait, everyone)), abs=0.05)
+        assert mean(map(trait, drawn.values())) == pytest.approx(
+            mean(map(trait, everyone)), abs=0.05
+        )
     reshuffled = population.sample(small_book.loans.select("id").repartition(7), 1_000)
     assert {row.id for row in reshuffled.collect()} == set(drawn)
     assert population.sample(small_book.loans, 10**6).count() == len(everyone)
@@ -85,7 +96,9 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, out):
         first.read("changes").select("id", "change_kind", "update_id").collect(),
         [(1, "relabelled", 12), (2, "removed", 13), (4, "added", None), (5, "added", 15)],
     )
-    updated = servicing.restate(raw, servicing.restatements(updates, later.snapshot)).drop("update_id")
+    updated = servicing.restate(raw, servicing.restatements(updates, later.snapshot)).drop(
+        "update_id"
+    )
     rebuilt = population.with_time_split(population.build_population(updated, later))
     second = refresh_loans(raw, first.read("loans"), updates, later, out)
     assert second.read("changes").isEmpty()

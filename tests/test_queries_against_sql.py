@@ -14,11 +14,16 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     ("name", "key", "cells"),
-    [("feature_matrix", "id", "feature_values"), ("application_features", "request_id", "request_values")],
+    [
+        ("feature_matrix", "id", "feature_values"),
+        ("application_features", "request_id", "request_values"),
+    ],
 )
 def test_wide_result_matches_its_cells(spark, book, data_root, name, key, cells):
     folder = f"{data_root}/sf0.001"
     stated = duck(folder).sql(f"SELECT id, feature, number, level FROM ({sql.statement(cells)})")
-    expected = [(*cell, level if number is None else number) for *cell, number, level in stated.fetchall()]
+    expected = [
+        (*cell, level if number is None else number) for *cell, number, level in stated.fetchall()
+    ]
     rows = [row.asDict() for row in QUERIES[name](spark, folder).collect()]
     assert_same_rows([(row[key], f, row[f]) for row in rows for f in book.features.names], expected)

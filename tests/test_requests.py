@@ -11,7 +11,21 @@ from tests.support import by_key
 
 LEAST = '"loan_amnt": 9000, "annual_inc": 45000'
 
-MALFORMED = [None, "", "null", "7", '"text"', f"[{{{LEAST}}}]", f"{{{LEAST}", f"{{{LEAST},}}", f"{{{LEAST}}} tail", f"{{{LEAST}}},{{}}", f"{{{LEAST}}}]", f'{{{LEAST}, "dti": NaN}}', "{'loan_amnt': 1, 'annual_inc': 1}"]
+MALFORMED = [
+    None,
+    "",
+    "null",
+    "7",
+    '"text"',
+    f"[{{{LEAST}}}]",
+    f"{{{LEAST}",
+    f"{{{LEAST},}}",
+    f"{{{LEAST}}} tail",
+    f"{{{LEAST}}},{{}}",
+    f"{{{LEAST}}}]",
+    f'{{{LEAST}, "dti": NaN}}',
+    "{'loan_amnt': 1, 'annual_inc': 1}",
+]
 
 # What is added to the two required fields, and the errors that this causes.
 ADDITIONS = {
@@ -21,8 +35,18 @@ ADDITIONS = {
     '"dti": "high", "dti": 3, "extra": {"a": [], "a": 1}': [],
     '"loan_amnt": 0, "annual_inc": null': ["annual_inc", "loan_amnt"],
     '"fico_range_low": 299, "fico_range_high": 850.5': ["fico_range_high", "fico_range_low"],
-    '"dti": true, "int_rate": 1e999, "pub_rec": "NaN", "open_acc": [1]': ["dti", "int_rate", "open_acc", "pub_rec"],
-    '"grade": 5, "purpose": ["car"], "sub_grade": false, "emp_length": 1e99': ["emp_length", "grade", "purpose", "sub_grade"],
+    '"dti": true, "int_rate": 1e999, "pub_rec": "NaN", "open_acc": [1]': [
+        "dti",
+        "int_rate",
+        "open_acc",
+        "pub_rec",
+    ],
+    '"grade": 5, "purpose": ["car"], "sub_grade": false, "emp_length": 1e99': [
+        "emp_length",
+        "grade",
+        "purpose",
+        "sub_grade",
+    ],
     '"term_months": null': ["term_months"],
     '"term_months": 36.5': ["term_months"],
     '"term_months": 0': ["term_months"],
@@ -46,7 +70,9 @@ def requests_with(spark, **variants):
 
 def test_only_a_single_well_formed_object_is_a_body(spark):
     rows = taken_in(spark, {repr(body): body for body in MALFORMED}).collect()
-    assert {row.request_id: row.errors for row in rows} == {repr(body): ["body"] for body in MALFORMED}
+    assert {row.request_id: row.errors for row in rows} == {
+        repr(body): ["body"] for body in MALFORMED
+    }
 
 
 def test_each_broken_rule_names_its_field(spark):
@@ -61,15 +87,26 @@ def test_inputs_are_overridden_derived_or_defaulted(spark, book):
         spark,
         least={},
         derived={"fico_range_low": 700, "pub_rec": 1, "extra": {"fico": 1, "annual_inc": "90000"}},
-        direct={"fico_range_high": 700, "dti": 5, "extra": {"fico": 650, "dti": None, "annual_inc": 0}},
+        direct={
+            "fico_range_high": 700,
+            "dti": 5,
+            "extra": {"fico": 650, "dti": None, "annual_inc": 0},
+        },
         garbled={"emp_length": "n/a", "grade": "b", "extra": {"mort_acc": "several"}},
     )
     rows = by_key(applications.application_features(valid, inputs, ["request_id"]), "request_id")
     least, derived, direct, garbled = map(rows.get, ("least", "derived", "direct", "garbled"))
     assert (least.fields_supplied, least.fields_defaulted, least.term_months) == (4, 101, 36)
-    assert all(least[name] == inputs.defaults[name] for name in ("fico", "grade", "has_derogatory", "dti_joint"))
+    assert all(
+        least[name] == inputs.defaults[name]
+        for name in ("fico", "grade", "has_derogatory", "dti_joint")
+    )
     assert (derived.fico, derived.loan_to_income, derived.has_derogatory) == (702, 0.1, 1)
-    assert (direct.fico, direct.dti, direct.loan_to_income) == (650, 5, inputs.defaults["loan_to_income"])
+    assert (direct.fico, direct.dti, direct.loan_to_income) == (
+        650,
+        5,
+        inputs.defaults["loan_to_income"],
+    )
     assert (garbled.emp_length_years, garbled.grade, garbled.mort_acc) == (None, None, None)
     assert garbled.fields_supplied == 7
 
@@ -79,7 +116,11 @@ def decisions(spark, book):
     valid = requests_with(
         spark,
         plain={"int_rate": 12},
-        smuggling={"int_rate": 12, "recoveries": 9e3, "extra": {"recoveries": 9e3, "zip_code": "100xx"}},
+        smuggling={
+            "int_rate": 12,
+            "recoveries": 9e3,
+            "extra": {"recoveries": 9e3, "zip_code": "100xx"},
+        },
         strong={"int_rate": 12, "fico_range_low": 800, "dti": 3, "grade": "A", "sub_grade": "A1"},
         weak={"int_rate": 12, "fico_range_low": 620, "dti": 38, "grade": "F", "sub_grade": "F1"},
         dear={"int_rate": 26, "term_months": 60},
@@ -101,7 +142,9 @@ def test_a_stronger_applicant_scores_better(decisions):
 
 def test_the_break_even_follows_the_named_terms(decisions, book):
     breakeven = {name: row.breakeven_probability for name, row in decisions.items()}
-    assert 0 == breakeven["free"] < breakeven["plain"] == breakeven["overriding"] < breakeven["dear"]
+    assert (
+        0 == breakeven["free"] < breakeven["plain"] == breakeven["overriding"] < breakeven["dear"]
+    )
     assert breakeven["quoted"] == round(1 / (1 + book.model.lgd), 6)
 
 

@@ -20,7 +20,9 @@ from tests.support import by_key
 
 @pytest.fixture(scope="module")
 def expected(small_book, small_matrix):
-    return brute_force.Scorecard(small_matrix[small_matrix.split == "fit"], small_book.features.names)
+    return brute_force.Scorecard(
+        small_matrix[small_matrix.split == "fit"], small_book.features.names
+    )
 
 
 def evidence_of(spark, **levels):
@@ -50,11 +52,17 @@ def test_a_scorecard_without_an_informative_feature_is_refused(spark):
 def test_the_regression_finds_the_optimum_with_copied_and_constant_inputs(spark):
     random = np.random.default_rng(5)
     signal = random.normal(size=600)
-    inputs = np.column_stack([signal, signal, np.full(600, 0.3), np.zeros(600), random.normal(size=600)])
+    inputs = np.column_stack(
+        [signal, signal, np.full(600, 0.3), np.zeros(600), random.normal(size=600)]
+    )
     outcomes = (random.random(600) < 1 / (1 + np.exp(1 - 2 * signal))).astype(float)
-    rows = small_frame(spark, zip(inputs.tolist(), outcomes, strict=True), "x array<double>, y double")
+    rows = small_frame(
+        spark, zip(inputs.tolist(), outcomes, strict=True), "x array<double>, y double"
+    )
     intercept, coefficients = fit_logistic(rows, 5)
-    assert [intercept, *coefficients] == pytest.approx(brute_force.ridge_logistic(inputs, outcomes), abs=1e-6)
+    assert [intercept, *coefficients] == pytest.approx(
+        brute_force.ridge_logistic(inputs, outcomes), abs=1e-6
+    )
     alone, _ = fit_logistic(rows.selectExpr("slice(x, 1, 0) AS x", "y"), 0)
     assert 1 / (1 + math.exp(-alone)) == pytest.approx(outcomes.mean())
 
@@ -64,7 +72,9 @@ def test_fitted_coefficients(spark, small_dir, expected):
     names = ["(intercept)", *expected.selected]
     assert set(found) == set(names)
     assert [found[name].coefficient for name in names] == pytest.approx(expected.solution, abs=1e-6)
-    assert [found[name].iv for name in names[1:]] == pytest.approx([expected.iv[n] for n in names[1:]])
+    assert [found[name].iv for name in names[1:]] == pytest.approx(
+        [expected.iv[n] for n in names[1:]]
+    )
 
 
 def test_points_table(spark, small_dir, expected):
@@ -73,11 +83,18 @@ def test_points_table(spark, small_dir, expected):
     assert set(table.feature) == set(expected.selected)
     for name, coefficient in zip(expected.selected, expected.solution[1:], strict=True):
         points = -20 / math.log(2) * coefficient * expected.woe[name]
-        assert sorted(table[table.feature == name].points) == pytest.approx(sorted(points), abs=1e-4)
+        assert sorted(table[table.feature == name].points) == pytest.approx(
+            sorted(points), abs=1e-4
+        )
 
 
 def test_scores_of_every_loan(spark, small_dir, small_matrix, expected):
-    found = scorecards.scorecard_scores(spark, small_dir).toPandas().set_index("id").loc[small_matrix.id]
+    found = (
+        scorecards.scorecard_scores(spark, small_dir)
+        .toPandas()
+        .set_index("id")
+        .loc[small_matrix.id]
+    )
     p = expected.probability(small_matrix)
     assert found.p_default.to_numpy() == pytest.approx(p)
     assert found.points.to_numpy() == pytest.approx(600 + 20 * np.log2((1 - p) / (10 * p)))
@@ -85,12 +102,18 @@ def test_scores_of_every_loan(spark, small_dir, small_matrix, expected):
 
 def skill(card, loans):
     p = card.probability(loans)
-    return pytest.approx((brute_force.auc(loans[LABEL], p), brute_force.brier(loans[LABEL], p)), rel=1e-4)
+    return pytest.approx(
+        (brute_force.auc(loans[LABEL], p), brute_force.brier(loans[LABEL], p)), rel=1e-4
+    )
 
 
-def test_geography_is_measured_by_what_it_adds(spark, small_dir, small_book, small_matrix, expected):
+def test_geography_is_measured_by_what_it_adds(
+    spark, small_dir, small_book, small_matrix, expected
+):
     names = [*small_book.features.names, "zip_code", "addr_state"]
-    located, test = brute_force.Scorecard(expected.fit, names), small_matrix[small_matrix.split == "test"]
+    located, test = brute_force.Scorecard(expected.fit, names), small_matrix[
+        small_matrix.split == "test"
+    ]
     found = by_key(scorecards.geography_exclusion_cost(spark, small_dir), "variant")
     blind, seeing = found["without_geography"], found["with_geography"]
     assert blind[1:4] == (len(expected.selected), None, None)
@@ -117,8 +140,16 @@ def test_reasons_name_the_costliest_bins_and_skip_values_without_one(spark):
         return Characteristic(feature, "numeric", bins, -math.log(2) / 20)
 
     levels = (Bin("good", None, None, 0.0), Bin("__rare__", None, None, -9.0))
-    card = Scorecard((ranges("b", 5), ranges("a", 5), Characteristic("c", "categorical", levels, -math.log(2) / 20)))
-    rows = small_frame(spark, [(2.0, 2.0, None), (1.0, None, "good")], "a double, b double, c string")
+    card = Scorecard(
+        (
+            ranges("b", 5),
+            ranges("a", 5),
+            Characteristic("c", "categorical", levels, -math.log(2) / 20),
+        )
+    )
+    rows = small_frame(
+        spark, [(2.0, 2.0, None), (1.0, None, "good")], "a double, b double, c string"
+    )
     poor, flawless = (row[0] for row in rows.select(card.reasons(limit=2)).collect())
     assert [tuple(reason) for reason in poor] == [("c", "__rare__", 9.0), ("b", "high", 5.0)]
     assert flawless == []

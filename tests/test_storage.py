@@ -2,10 +2,12 @@
 
 import hashlib
 import math
+from dataclasses import replace
 
 import pytest
 
 from lendloom.errors import ContractError, IntegrityError, MissingInputError, SizeLimitError
+from lendloom.functions.scoring import PointsScale
 from lendloom.jobs.warehouse import Warehouse
 from lendloom.runtime import collect_bounded, small_frame, work_folder
 from lendloom.sources import csv_extract
@@ -31,7 +33,7 @@ def test_a_release_that_fails_half_way_is_never_seen(spark, out):
     assert out.latest().read("numbers").count() == 3
     with out.publish() as third:
         third.write_report({"n": 1})
-    assert out.complete() == [first, third] and out.latest().report() == {"n": 1}
+    assert list(out.complete()) == [third, first] and out.latest().report() == {"n": 1}
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
@@ -55,7 +57,9 @@ def test_a_keyed_table_holds_the_last_row_of_each_key(spark, out, snapshot_every
 
 
 def test_a_retried_run_is_logged_once(spark, out):
-    entries = small_frame(spark, [("auc", "metric", 0.7)], "entry_name string, kind string, entry_value double")
+    entries = small_frame(
+        spark, [("auc", "metric", 0.7)], "entry_name string, kind string, entry_value double"
+    )
     log = RunLog(out)
     assert [log.append(run, entries) for run in ("a", "b", "b", "a")] == [True, True, False, False]
     assert_same_rows(log.read().collect(), [(run, "auc", "metric", 0.7) for run in "ab"])
@@ -65,14 +69,31 @@ def test_a_model_survives_saving_unchanged(spark, book, tmp_path):
     folder = Tables(spark, str(tmp_path))
     with pytest.raises(MissingInputError, match="no model in"):
         load_model(folder)
-    save_model(book.model, folder)
-    assert load_model(folder) == book.model
+    rescaled = replace(book.model.scorecard, scale=PointsScale(500.0, 20.0, 40.0))
+    model = replace(book.model, scorecard=rescaled)
+    save_model(model, folder)
+    assert load_model(folder) == model
 
 
 def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
     # Made-up descriptions with every character that CSV treats specially.
-    texts = ['a,"b"\nc', "ends with \\", '\\"', "  padded ", "#hash", "one\rtwo\r\nthree", '"', "x" * 30_000]
-    raw = loans_frame(spark, *[{"loan_desc": text} for text in texts], {"dti": math.nan}, {"dti": -math.inf}, {"loan_status": None})
+    texts = [
+        'a,"b"\nc',
+        "ends with \\",
+        '\\"',
+        "  padded ",
+        "#hash",
+        "one\rtwo\r\nthree",
+        '"',
+        "x" * 30_000,
+    ]
+    raw = loans_frame(
+        spark,
+        *[{"loan_desc": text} for text in texts],
+        {"dti": math.nan},
+        {"dti": -math.inf},
+        {"loan_status": None},
+    )
     csv_extract.write_extract(raw, str(tmp_path / "extract"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     built = warehouse.build(str(tmp_path / "extract"), small_book.contract)
@@ -80,7 +101,7 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
     assert [row.n_loans for row in built.read("funnel").collect()] == [11, 10, 10, 0]
     rebuilt = warehouse.build(None, small_book.contract)
     assert rebuilt.read("funnel").collect() == built.read("funnel").collect()
-    assert len(warehouse.raw.complete()) == 1
+    assert len(list(warehouse.raw.complete())) == 1
 
 
 # Extracts that were damaged on purpose.
@@ -91,16 +112,22 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
         ([f"{HEADER},surprise\n"], ContractError, "unreviewed columns: surprise"),
         ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, "does not fit"),
         ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "does not fit"),
-        ([f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"], ContractError, "same header"),
+        (
+            [f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"],
+            ContractError,
+            "same header",
+        ),
     ],
 )
-def test_a_bad_extract_stops_the_build_and_publishes_nothing(spark, small_book, tmp_path, files, error, message):
+def test_a_bad_extract_stops_the_build_and_publishes_nothing(
+    spark, small_book, tmp_path, files, error, message
+):
     for number, text in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(text)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(error, match=message):
         warehouse.build(str(tmp_path / "*.csv"), small_book.contract)
-    assert not warehouse.raw.complete()
+    assert warehouse.raw.find_latest() is None
 
 
 def test_small_and_large_files_are_hashed_alike(spark, tmp_path):
@@ -108,5 +135,7 @@ def test_small_and_large_files_are_hashed_alike(spark, tmp_path):
     for name, data in contents.items():
         (tmp_path / name).write_bytes(data)
     measured = csv_extract.measure_extract(spark, str(tmp_path), max_whole_bytes=10)
-    expected = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()]
+    expected = [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()
+    ]
     assert_same_rows(measured.collect(), expected)

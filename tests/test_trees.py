@@ -21,7 +21,9 @@ from tests import brute_force
 from tests.support import by_key
 
 FEATURES = FeatureSet(("x", "blank"), ("c",))
-QUICK = Boosting(max_trees=12, learning_rate=0.2, min_leaf_loans=50, trees_per_pass=2, feature_share=1)
+QUICK = Boosting(
+    max_trees=12, learning_rate=0.2, min_leaf_loans=50, trees_per_pass=2, feature_share=1
+)
 
 
 def boost(loans, settings, validation=None):
@@ -37,7 +39,9 @@ def walk(ensemble, row):
             if value is None:
                 left = node.missing_left
             else:
-                left = value in node.left_levels if node.threshold is None else value <= node.threshold
+                left = (
+                    value in node.left_levels if node.threshold is None else value <= node.threshold
+                )
             node = nodes[node.left_node if left else node.right_node]
         total += node.leaf_value
     return 1 / (1 + math.exp(-total))
@@ -47,17 +51,28 @@ def walk(ensemble, row):
 def test_compiled_and_batched_trees_equal_walking_them(spark, max_compiled_nodes):
     def tree(missing_left, levels, scale):
         leaves = [Node(leaf_value=scale * value) for value in (1.0, -2.0, 4.0)]
-        return (Node("x", 1.0, None, missing_left, 4, 1), Node("c", None, levels, missing_left, 3, 2), *leaves)
-
-    trees = (tree(True, ["a"], 0.1), tree(False, ["b", "it's"], 0.01), tree(True, [], 0.001), (Node(leaf_value=0.3),))
+        return (
+            Node("x", 1.0, None, missing_left, 4, 1),
+            Node("c", None, levels, missing_left, 3, 2),
+            *leaves,
+        )
+
+    trees = (
+        tree(True, ["a"], 0.1),
+        tree(False, ["b", "it's"], 0.01),
+        tree(True, [], 0.001),
+        (Node(leaf_value=0.3),),
+    )
     ensemble = TreeEnsemble(-1.0, trees)
-    rows = small_frame(spark, product([None, 0.0, 1.0, 1.5], [None, "a", "it's", "z"]), "x double, c string")
+    rows = small_frame(
+        spark, product([None, 0.0, 1.0, 1.5], [None, "a", "it's", "z"]), "x double, c string"
+    )
     for row in rows.withColumn("p", ensemble.probability(max_compiled_nodes)).collect():
         assert row.p == pytest.approx(walk(ensemble, row), abs=1e-15)
 
 
 def risky_loans(spark, seed, signal=1.0):
-    """Risk is high where ``x`` is unknown and on two levels that are not neighbours in any order."""
+    """Risk is high where ``x`` is unknown and on two levels that are not neighbours."""
     random = np.random.default_rng(seed)
     rows = []
     for number in range(3_000):
@@ -65,7 +80,9 @@ def risky_loans(spark, seed, signal=1.0):
         level = random.choice(list("aaaabbbccd"))
         risk = 0.1 + signal * (0.4 * (x is None) + 0.35 * (level in "bd"))
         rows.append((number, x, None, level, risk, int(random.random() < risk)))
-    return small_frame(spark, rows, f"id bigint, x double, blank double, c string, risk double, {LABEL} int")
+    return small_frame(
+        spark, rows, f"id bigint, x double, blank double, c string, risk double, {LABEL} int"
+    )
 
 
 def test_trees_learn_from_missing_values_and_unordered_levels_in_any_row_order(spark):
@@ -74,7 +91,9 @@ def test_trees_learn_from_missing_values_and_unordered_levels_in_any_row_order(s
     held_out = fitted.score(risky_loans(spark, 2), "p").toPandas()
     assert np.abs(held_out.p - held_out.risk).mean() < 0.04
     assert boost(loans.orderBy("x").repartition(3), QUICK) == fitted
-    unseen, unknown = fitted.score(small_frame(spark, [(0.0, "new"), (0.0, None)], "x double, c string"), "p").collect()
+    unseen, unknown = fitted.score(
+        small_frame(spark, [(0.0, "new"), (0.0, None)], "x double, c string"), "p"
+    ).collect()
     assert unseen.p == unknown.p
 
 
@@ -108,8 +127,12 @@ def test_calibration_is_the_unique_isotonic_fit(spark, at_any_size, n_loans):
     outcomes = (random.random(n_loans) < scores).astype(int)
     loans = small_frame(spark, zip(scores, outcomes, strict=True), f"p double, {LABEL} int")
     probes = np.r_[scores, np.linspace(0, 1, 777)]
-    mapped = CalibrationMap.fit(loans, "p").apply(small_frame(spark, zip(probes), "p double"), "p", "q")
-    assert [row.q for row in mapped.collect()] == pytest.approx(brute_force.isotonic(scores, outcomes, probes), abs=1e-12)
+    mapped = CalibrationMap.fit(loans, "p").apply(
+        small_frame(spark, zip(probes), "p double"), "p", "q"
+    )
+    assert [row.q for row in mapped.collect()] == pytest.approx(
+        brute_force.isotonic(scores, outcomes, probes), abs=1e-12
+    )
 
 
 def test_calibration_without_loans_gives_null(spark):
@@ -119,7 +142,9 @@ def test_calibration_without_loans_gives_null(spark):
 
 @pytest.fixture(scope="module")
 def logged(book):
-    scored = book.with_scores(book.loans).select("id", "split", "vintage", "issue_date", "p_raw", LABEL)
+    scored = book.with_scores(book.loans).select(
+        "id", "split", "vintage", "issue_date", "p_raw", LABEL
+    )
     return scored.toPandas().astype({"issue_date": "datetime64[ns]"})
 
 
@@ -127,7 +152,9 @@ def test_logged_scores_are_calibrated_on_the_held_out_year(spark, data_dir, logg
     found = training.isotonic_calibration(spark, data_dir).toPandas()
     year = logged[logged.split == "calibrate"]
     assert sorted(found.id) == sorted(logged[logged.split != "fit"].id)
-    assert found.p_calibrated.to_numpy() == pytest.approx(brute_force.isotonic(year.p_raw, year[LABEL], found.p_raw))
+    assert found.p_calibrated.to_numpy() == pytest.approx(
+        brute_force.isotonic(year.p_raw, year[LABEL], found.p_raw)
+    )
 
 
 def test_each_quarter_is_recalibrated_on_the_year_before_it(spark, data_dir, logged):
