@@ -50,9 +50,8 @@ class Context:
 
 def declare(context: Context) -> None:
     """Write the manifest of a CSV extract: each file's size and SHA-256."""
-    csv_extract.declare_extract(context.spark, context.args.extract).write.parquet(
-        context.args.manifest
-    )
+    manifest = csv_extract.declare_extract(context.spark, context.args.extract)
+    manifest.write.parquet(context.args.manifest)
 
 
 def build_warehouse(context: Context) -> None:
@@ -121,9 +120,8 @@ def monitor_model(context: Context) -> None:
 
 def score_requests(context: Context) -> None:
     """Decide all scoring requests and quarantine the invalid ones."""
-    model, requests = context.home.model(context.args.model), context.book.tables.read(
-        "score_requests"
-    )
+    model = context.home.model(context.args.model)
+    requests = context.book.tables.read("score_requests")
     _announce(score.run_scoring(requests, model, context.home.series("decisions")))
 
 

@@ -22,9 +22,8 @@ def has_open_quote(record: Column) -> Column:
 def csv_fields(record: Column) -> Column:
     """A record's fields without their enclosing quotes. Backslash is an ordinary character."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,10 +1,10 @@
 """Exact order statistics that never sort a whole group in one task.
 
 Quantiles, ROC curves, AUC and KS all need, for every distinct value, the weight lying before it.
-A window over the group would put that work in one task. Here the distinct values are cut into
-balanced slices by range; each slice keeps its own running total and starts from the sum of the
-slices before it. Ties are counted beforehand, so no value or group can overload a slice.
-Values that prove few enough for one task stay a single slice.
+A window over the group would put that work in one task. Here the distinct values are sorted across
+the cluster and cut into slices of a fixed size; each slice keeps its own running total and starts
+from the sum of the slices before it. Ties are counted beforehand, so no value or group can overload
+a slice. Values that prove few enough for one task stay a single slice.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lendloom.runtime import checkpoint, sized_checkpoint
 
+SLICE_ROWS = 1 << 16
+
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -40,8 +42,10 @@ class Distribution:
         self._sliced, self._is_one_slice = sized_checkpoint(counts.withColumn("_slice", F.lit(0)))
         if not self._is_one_slice:
             # Range bounds are sampled; the checkpoint pins them for every reader and every retry.
-            ranges = self._sliced.repartitionByRange(*self.by, value)
-            self._sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+            key = [*self.by, value]
+            in_order = self._sliced.repartitionByRange(*key).sortWithinPartitions(*key)
+            rising = F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}")
+            self._sliced = checkpoint(in_order.withColumn("_slice", rising))
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], value: str) -> Distribution:
@@ -59,13 +63,16 @@ class Distribution:
         in_piece = _over(piece, f"{self.value} {direction}")
         if self._is_one_slice:
             return self._sliced.selectExpr("* EXCEPT (_slice)", *_totals(weights, in_piece))
-        slice_sums = self._sliced.groupBy(*piece).agg(*[F.sum(w).alias(w) for w in weights])
-        offsets = slice_sums.selectExpr(
-            "*", *_totals(weights, _over(self.by, f"_slice {direction}"))
-        ).selectExpr(
-            *piece,
-            *[f"{w}_through - {w} AS {w}_before" for w in weights],
-            *[f"{w}_total" for w in weights],
+        in_group = _over(self.by, f"_slice {direction}")
+        offsets = (
+            self._sliced.groupBy(*piece)
+            .agg(*[F.sum(w).alias(w) for w in weights])
+            .selectExpr("*", *_totals(weights, in_group))
+            .selectExpr(
+                *piece,
+                *[f"{w}_through - {w} AS {w}_before" for w in weights],
+                *[f"{w}_total" for w in weights],
+            )
         )
         return self._sliced.join(offsets, piece, "left").selectExpr(
             *self.counts.columns,
@@ -81,9 +88,8 @@ class Distribution:
         """
         ranked = self.running_totals("n")
         if not aggregates:
-            ranked = ranked.where(
-                _is_beside_a_rank(math.lcm(*(level.denominator for level in levels)))
-            )
+            parts = math.lcm(*(level.denominator for level in levels))
+            ranked = ranked.where(_is_beside_a_rank(parts))
         columns = {
             "n": "coalesce(max(n_total), 0)",
             "quantiles": f"array({', '.join(map(self._quantile, levels))})",
@@ -115,11 +121,8 @@ def _is_beside_a_rank(parts: int) -> str:
 
 
 def _over(partition: Sequence[str], order: str) -> str:
-    return (
-        f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
-        if partition
-        else f"ORDER BY {order}"
-    )
+    grouping = f"PARTITION BY {', '.join(partition)} " if partition else ""
+    return f"{grouping}ORDER BY {order}"
 
 
 def _totals(weights: Sequence[str], window: str) -> list[str]:

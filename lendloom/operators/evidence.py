@@ -66,9 +66,8 @@ class Evidence:
 
     def outcomes(self) -> tuple[int, int]:
         """The numbers of loans and of defaults. Every feature has counted each of them once."""
-        counts = self.numbers.counts.select("n_loans", "n_bad").union(
-            self.levels.select("n", "n_bad")
-        )
+        numbers = self.numbers.counts.select("n_loans", "n_bad")
+        counts = numbers.union(self.levels.select("n", "n_bad"))
         n_loans, n_bad = counts.agg(*[F.zeroifnull(F.sum(name)) for name in counts.columns]).first()
         return n_loans // len(self.features.names), n_bad // len(self.features.names)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
 from lendloom.functions import sql
-from lendloom.runtime import sized_checkpoint, small_frame
+from lendloom.runtime import broadcast_if_few, sized_checkpoint, small_frame
 
 
 def stack(
@@ -59,13 +59,11 @@ class Subtotals:
         """Add SQL aggregates per group to ``rows``, which derive from those held here."""
         if self._are_few:
             group = f"OVER (PARTITION BY {', '.join(by)})"
-            return rows.selectExpr(
-                "*", *[f"{text} {group} AS {name}" for name, text in totals.items()]
-            )
+            windows = [f"{text} {group} AS {name}" for name, text in totals.items()]
+            return rows.selectExpr("*", *windows)
         grouped = rows.withColumn("_group", F.struct(*by))
-        sums = grouped.groupBy("_group").agg(
-            *[F.expr(text).alias(name) for name, text in totals.items()]
-        )
+        aggregates = [F.expr(f"{text} AS {name}") for name, text in totals.items()]
+        sums = broadcast_if_few(grouped.groupBy("_group").agg(*aggregates))
         return grouped.join(sums, "_group", "left").drop("_group")
 
 

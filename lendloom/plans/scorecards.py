@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.config import LABEL
-from lendloom.jobs import studies
+from lendloom.jobs.studies import ablation, rejects, segments
 from lendloom.models.scorecard import Scorecard
 from lendloom.models.scorecard_fit import BinnedFeatures
 from lendloom.operators import drift, evidence
@@ -93,19 +93,19 @@ def scorecard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_exclusion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the scorecard loses by not knowing where borrowers live."""
     book = Book(spark, data_dir)
-    return studies.geography_exclusion_cost(book.loans, book.contract)
+    return ablation.geography(book.loans, book.contract)
 
 
 def segmented_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a scorecard per loan term beats the pooled one."""
     book = Book(spark, data_dir)
-    return studies.segmented_scorecards(book.loans, book.contract, "term_months")
+    return segments.segmented_scorecards(book.loans, book.contract, "term_months")
 
 
 def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the scorecard changes when it also learns from the applicants who were declined."""
     book = Book(spark, data_dir)
-    return studies.reject_inference(book.loans, book.contract, book.valid_requests, book.model)
+    return rejects.reject_inference(book.loans, book.contract, book.valid_requests, book.model)
 
 
 def _binned(book: Book) -> BinnedFeatures:

@@ -14,30 +14,32 @@ from lendloom.streaming.servicing import LoanStatusStream, OutcomeCalibrationStr
 
 def decision_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision for every valid request in the feed."""
-    tables, job = Tables(spark, data_dir), DecisionStream(spark, work_folder(spark, "decisions"))
+    tables = Tables(spark, data_dir)
+    job = DecisionStream(spark, work_folder(spark, "decisions"))
     job.start(tables.stream("score_requests"), load_model(tables)).awaitTermination()
     return job.decisions().drop("reason_details")
 
 
 def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's traffic and quality, hour by hour."""
-    tables, job = Tables(spark, data_dir), RequestHealthStream(spark, work_folder(spark, "health"))
+    tables = Tables(spark, data_dir)
+    job = RequestHealthStream(spark, work_folder(spark, "health"))
     job.start(tables.stream("score_requests"), load_model(tables)).awaitTermination()
     return job.hours()
 
 
 def score_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability of logged scores in each quarter since the training window."""
-    tables, job = Tables(spark, data_dir), ScoreDriftStream(
-        spark, work_folder(spark, "score-drift")
-    )
+    tables = Tables(spark, data_dir)
+    job = ScoreDriftStream(spark, work_folder(spark, "score-drift"))
     job.start(tables.stream("loan_scores"), tables.read("loan_scores")).awaitTermination()
     return job.drift()
 
 
 def loan_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's current servicing state."""
-    tables, job = Tables(spark, data_dir), LoanStatusStream(spark, work_folder(spark, "statuses"))
+    tables = Tables(spark, data_dir)
+    job = LoanStatusStream(spark, work_folder(spark, "statuses"))
     job.start(tables.stream("loan_updates")).awaitTermination()
     return job.statuses()
 

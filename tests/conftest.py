@@ -65,9 +65,8 @@ def small_book(spark, small_dir):
 @pytest.fixture(scope="session")
 def small_matrix(small_book):
     """The small book's features, with residence, as a pandas frame."""
-    return small_book.matrix.join(
-        small_book.raw.select("id", "zip_code", "addr_state"), "id"
-    ).toPandas()
+    residence = small_book.raw.select("id", "zip_code", "addr_state")
+    return small_book.matrix.join(residence, "id").toPandas()
 
 
 @pytest.fixture(params=["in one task", "spread over tasks"])

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from lendloom.operators import distribution
 from lendloom.operators.distribution import Distribution, equal_steps
 from lendloom.operators.tallies import Cuts
 from lendloom.runtime import small_frame
@@ -21,7 +22,8 @@ GROUPS = {
 
 
 @pytest.fixture
-def values(spark, at_any_size):
+def values(spark, at_any_size, monkeypatch):
+    monkeypatch.setattr(distribution, "SLICE_ROWS", 16)
     rows = [(group, float(value)) for group, members in GROUPS.items() for value in members]
     return Distribution.of(small_frame(spark, rows, "grp string, value double"), ["grp"], "value")
 

@@ -8,8 +8,9 @@ import pytest
 from lendloom import cli
 from lendloom.config import LABEL
 from lendloom.errors import IntegrityError, MissingInputError
-from lendloom.jobs import studies, train
+from lendloom.jobs import train
 from lendloom.jobs.end_to_end import EndToEnd
+from lendloom.jobs.studies import ablation, rejects
 from lendloom.jobs.workspace import Workspace
 from lendloom.models.boosting import Boosting
 from lendloom.plans import decisions
@@ -90,9 +91,8 @@ def test_outcome_columns_overstate_far_more_than_a_random_split(stages, finished
 
 def test_the_training_reports_agree_with_the_scores(stages, finished, small_matrix):
     release = stages.output("train")
-    scores, metrics = release.read("test_scores").toPandas(), by_key(
-        release.read("metrics"), "model"
-    )
+    scores = release.read("test_scores").toPandas()
+    metrics = by_key(release.read("metrics"), "model")
     for model, column in train.CANDIDATES.items():
         assert metrics[model].auc == pytest.approx(brute_force.auc(scores[LABEL], scores[column]))
         assert metrics[model].brier == pytest.approx(
@@ -129,7 +129,7 @@ def test_test_labels_have_no_influence_and_a_broken_log_does_no_harm(
 
 def test_dropping_the_lenders_grade_costs_skill(small_book):
     found = by_key(
-        studies.lender_grade_ablation(small_book.loans, small_book.contract, QUICK),
+        ablation.lender_grade(small_book.loans, small_book.contract, QUICK),
         "variant",
         "model",
     )
@@ -148,7 +148,7 @@ def test_a_reloaded_model_decides_like_the_one_just_trained(spark, small_dir, sm
 
 def test_inferred_outcomes_make_the_scorecard_warier_of_the_declined(stages, finished, small_book):
     inputs = small_book.loans, small_book.contract, small_book.valid_requests, stages.home.model()
-    found = by_key(studies.reject_inference(*inputs), "variant")
+    found = by_key(rejects.reject_inference(*inputs), "variant")
     before, after = found["granted_only"], found["with_declined"]
     assert before.n_inferred == 0 < after.n_inferred < small_book.valid_requests.count()
     assert (

@@ -64,9 +64,7 @@ def test_the_sample_is_exact_in_size_uniform_and_repeatable(spark, small_dir, sm
     middle = median(row.id for row in everyone)
     assert len(drawn) == 1_000
     for trait in (lambda r: r[LABEL], lambda r: r.split == "fit", lambda r: r.id < middle):
-        assert mean(map(trait, drawn.values())) == pytest.approx(
-            mean(map(trait, everyone)), abs=0.05
-        )
+        assert abs(mean(map(trait, drawn.values())) - mean(map(trait, everyone))) <= 0.05
     reshuffled = population.sample(small_book.loans.select("id").repartition(7), 1_000)
     assert {row.id for row in reshuffled.collect()} == set(drawn)
     assert population.sample(small_book.loans, 10**6).count() == len(everyone)
@@ -96,9 +94,8 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, out):
         first.read("changes").select("id", "change_kind", "update_id").collect(),
         [(1, "relabelled", 12), (2, "removed", 13), (4, "added", None), (5, "added", 15)],
     )
-    updated = servicing.restate(raw, servicing.restatements(updates, later.snapshot)).drop(
-        "update_id"
-    )
+    latest = servicing.restatements(updates, later.snapshot)
+    updated = servicing.restate(raw, latest).drop("update_id")
     rebuilt = population.with_time_split(population.build_population(updated, later))
     second = refresh_loans(raw, first.read("loans"), updates, later, out)
     assert second.read("changes").isEmpty()

@@ -2,14 +2,16 @@
 
 import math
 from dataclasses import replace
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
 from lendloom.errors import TrainingError
+from lendloom.models import boosting
 from lendloom.models.boosting import Boosting, fit_trees
 from lendloom.models.calibration import CalibrationMap
 from lendloom.models.trees import Node, TreeEnsemble
@@ -91,12 +93,48 @@ def test_trees_learn_from_missing_values_and_unordered_levels_in_any_row_order(s
     held_out = fitted.score(risky_loans(spark, 2), "p").toPandas()
     assert np.abs(held_out.p - held_out.risk).mean() < 0.04
     assert boost(loans.orderBy("x").repartition(3), QUICK) == fitted
-    unseen, unknown = fitted.score(
-        small_frame(spark, [(0.0, "new"), (0.0, None)], "x double, c string"), "p"
-    ).collect()
+    strangers = small_frame(spark, [(0.0, "new"), (0.0, None)], "x double, c string")
+    unseen, unknown = fitted.score(strangers, "p").collect()
     assert unseen.p == unknown.p
 
 
+def test_the_model_is_the_same_for_any_number_of_tasks(spark, monkeypatch):
+    settings = replace(QUICK, max_trees=4)
+    in_one_task = boost(risky_loans(spark, 1), settings)
+    monkeypatch.setattr(boosting, "MAX_LOANS_PER_TASK", 600)
+    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 2)
+    assert boost(risky_loans(spark, 1), settings) == in_one_task
+
+
+def greedy_steps(loans, p, depth, settings):
+    """Each loan's Newton step in the tree that tries every split of every node."""
+
+    def step(part):
+        return (part[LABEL] - p).sum() / (len(part) * p * (1 - p) + settings.leaf_penalty)
+
+    def worth(*parts):
+        return sum(step(part) * (part[LABEL] - p).sum() for part in parts)
+
+    cuts = [loans.x <= value for value in loans.x.dropna().unique()]
+    cuts += [cut | loans.x.isna() for cut in cuts]
+    cuts += [loans.c.isin(levels) for size in (1, 2) for levels in combinations("abcd", size)]
+    splits = [(loans[cut], loans[~cut]) for cut in cuts if depth]
+    allowed = [parts for parts in splits if min(map(len, parts)) >= settings.min_leaf_loans]
+    best = max([(loans,), *allowed], key=lambda parts: worth(*parts))
+    if len(best) == 1:
+        return pd.Series(step(loans), loans.index)
+    return pd.concat([greedy_steps(part, p, depth - 1, settings) for part in best]).sort_index()
+
+
+def test_a_tree_equals_the_one_found_by_trying_every_split(spark):
+    loans = risky_loans(spark, 5).withColumn("x", F.rint("x"))
+    settings = replace(QUICK, max_trees=1, max_depth=3, row_share=1.0, learning_rate=1.0)
+    scored = boost(loans, settings).score(loans, "p").toPandas()
+    rate = scored[LABEL].mean()
+    log_odds = math.log(rate / (1 - rate)) + greedy_steps(scored, rate, 3, settings)
+    assert scored.p.tolist() == pytest.approx((1 / (1 + np.exp(-log_odds))).tolist(), abs=1e-5)
+
+
 def test_levels_beyond_the_commonest_are_split_as_one(spark):
     settings = replace(QUICK, separate_levels=3)
     scored = boost(risky_loans(spark, 1), settings).score(risky_loans(spark, 2), "p")
