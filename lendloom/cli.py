@@ -64,7 +64,7 @@ def build_warehouse(context: Context) -> None:
 
 def verify_deliveries(context: Context) -> None:
     """Check later deliveries against their declared size and digest."""
-    out = context.home.series("verification")
+    out = context.home.series("delivery_checks")
     _announce(ingest.verify_deliveries(*context.book.delivery(), out), "verification")
 
 
@@ -228,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     add("verify-deliveries", verify_deliveries, "data", "home")
     add("load-deliveries", load_deliveries, "data", "home")
     add("merge-deliveries", merge_deliveries, "home")
-    add("refresh", refresh, "data", "home", *_CALENDAR)
+    later = add("refresh", refresh, "data", "home", "test-start")
+    later.add_argument("--snapshot", **_DATE, required=True, help="the day to move forward to")
     add("leakage", measure_leakage, "data", "home", "sample")
     add("train", train_model, "data", "home", *_TRAINING, "run-log")
     add("monitor", monitor_model, "data", "home", "model", "sample")

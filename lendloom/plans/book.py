@@ -11,6 +11,7 @@ from lendloom.models.bundle import Model
 from lendloom.operators import economics, population, requests, scores
 from lendloom.operators.contract import ColumnContract
 from lendloom.operators.features import FeatureSet, feature_matrix, model_features
+from lendloom.runtime import checkpoint
 from lendloom.sources.model_store import load_model
 from lendloom.sources.releases import Releases
 from lendloom.sources.tables import Tables
@@ -65,13 +66,22 @@ class Book:
         """Those of ``loans`` that have usable logged scores."""
         return scores.scored_book(loans, self.tables.read("loan_scores"))
 
+    def hold_scores(self, loans: DataFrame) -> DataFrame:
+        """The scores, outcomes and terms of ``loans``, joined once for several passes."""
+        terms = ["issue_date", "vintage", LABEL, "funded_amnt", "installment", "term_months"]
+        return checkpoint(self.with_scores(loans).select(*terms, *scores.LOGGED_MODELS.values()))
+
+    @cached_property
+    def test_loans(self) -> DataFrame:
+        return self.population.where(population.is_test())
+
     @cached_property
     def scored_training(self) -> DataFrame:
         return self.with_scores(self.population.where(~population.is_test()))
 
     @cached_property
     def scored_test(self) -> DataFrame:
-        return self.with_scores(self.population.where(population.is_test()))
+        return self.with_scores(self.test_loans)
 
     @cached_property
     def lgd(self) -> float | None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.operators import drift, economics, gate, policy
 from lendloom.operators.metrics import ScoreCurve
+from lendloom.operators.population import is_test
 from lendloom.plans.book import Book
 from lendloom.runtime import concurrently
 
@@ -63,13 +64,14 @@ def cutoff_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five lending policies on the same test loans."""
     book = Book(spark, data_dir)
-    scored = book.scored_test
+    scored, lgd = _scores_and_lgd(book, book.test_loans)
+    priced = economics.price_loans(scored, lgd)
     youden, hindsight = concurrently(
         spark,
         lambda: ScoreCurve.of(scored, [], CHAMPION).youden().first().threshold,
-        lambda: policy.best_cutoff(policy.sweep(book.priced_test, CHAMPION)),
+        lambda: policy.best_cutoff(policy.sweep(priced, CHAMPION)),
     )
-    return policy.compare_policies(book.priced_test, CHAMPION, youden, hindsight)
+    return policy.compare_policies(priced, CHAMPION, youden, hindsight)
 
 
 def cutoff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +93,23 @@ def geography_approval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the challenger gives up against the champion, in AUC and in profit."""
     book = Book(spark, data_dir)
-    return gate.compare_models(book.scored_test, book.priced_test, CHAMPION, CHALLENGER)
+    return gate.compare_models(*_scores_and_lgd(book, book.test_loans), CHAMPION, CHALLENGER)
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide and record whether the challenger may replace the champion."""
     book = Book(spark, data_dir)
-    training, test = book.scored_training, book.scored_test
+    scored, lgd = _scores_and_lgd(book, book.population)
+    training, test = scored.where(~is_test()), scored.where(is_test())
     comparison, score_drift = concurrently(
         spark,
-        lambda: gate.compare_models(test, book.priced_test, CHAMPION, CHALLENGER),
+        lambda: gate.compare_models(test, lgd, CHAMPION, CHALLENGER),
         lambda: drift.score_stability(training, test, CHAMPION, "vintage"),
     )
     result = gate.promotion_gate(comparison, score_drift)
     return book.publish("gate", result.to_frame(spark)).drop("tolerance")
+
+
+def _scores_and_lgd(book: Book, loans: DataFrame) -> tuple[DataFrame, float | None]:
+    scored, lgd = concurrently(book.spark, lambda: book.hold_scores(loans), lambda: book.lgd)
+    return scored, lgd

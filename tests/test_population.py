@@ -4,8 +4,6 @@ from collections import defaultdict
 from datetime import UTC, date, datetime
 from statistics import mean, median
 
-import pytest
-
 from lendloom.config import LABEL, Calendar
 from lendloom.jobs.warehouse import refresh_loans
 from lendloom.operators import population, servicing

@@ -67,6 +67,13 @@ def test_the_regression_finds_the_optimum_with_copied_and_constant_inputs(spark)
     assert 1 / (1 + math.exp(-alone)) == pytest.approx(outcomes.mean())
 
 
+@pytest.mark.parametrize("outcome", [0.0, 1.0])
+def test_the_regression_refuses_a_single_outcome(spark, outcome):
+    rows = [([number / 10], outcome) for number in range(30)]
+    with pytest.raises(TrainingError, match="no optimum"):
+        fit_logistic(small_frame(spark, rows, "x array<double>, y double"), 1)
+
+
 def test_fitted_coefficients(spark, small_dir, expected):
     found = by_key(scorecards.scorecard_fit(spark, small_dir), "feature")
     names = ["(intercept)", *expected.selected]

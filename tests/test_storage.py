@@ -110,8 +110,8 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
     [
         ([], MissingInputError, "no extract"),
         ([f"{HEADER},surprise\n"], ContractError, "unreviewed columns: surprise"),
-        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, "does not fit"),
-        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "does not fit"),
+        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '0.csv does not fit.*"one"'),
+        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "0.csv does not fit.*number of fields"),
         (
             [f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"],
             ContractError,
