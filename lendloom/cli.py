@@ -17,6 +17,7 @@ from lendloom.jobs import ingest, leakage, monitor, score, train, warehouse
 from lendloom.jobs.end_to_end import STAGES, EndToEnd
 from lendloom.jobs.workspace import Workspace
 from lendloom.models.boosting import BOOSTING
+from lendloom.operators.evidence import BINNING
 from lendloom.plans.book import Book
 from lendloom.plans.catalog import QUERIES
 from lendloom.session import build_session
@@ -44,8 +45,10 @@ class Context:
 
     @property
     def training(self) -> train.TrainingOptions:
-        boosting = replace(BOOSTING, max_trees=self.args.max_trees)
-        return train.TrainingOptions(self.args.sample, self.args.lender_grade, boosting=boosting)
+        args = self.args
+        binning = replace(BINNING, precision_bits=args.precision_bits)
+        boosting = replace(BOOSTING, max_trees=args.max_trees)
+        return train.TrainingOptions(args.sample, args.lender_grade, binning, boosting)
 
 
 def declare(context: Context) -> None:
@@ -199,13 +202,14 @@ _OPTIONS = {
     "snapshot": {**_DATE, "default": CALENDAR.snapshot, "help": "terms must have ended by then"},
     "test-start": {**_DATE, "default": CALENDAR.test_start, "help": "first test vintage"},
     "max-trees": {"type": int, "default": BOOSTING.max_trees, "help": "most trees to boost"},
+    "precision-bits": {"type": int, "help": "bin on this many binary digits; exact by default"},
     "lender-grade": {**_SWITCH, "help": "use the lender's grade, sub-grade and interest rate"},
     "run-log": {**_SWITCH, "help": "record the run in the run log"},
     "interval": {"help": "keep running with this trigger, like '1 minute'; else catch up and end"},
     "files-per-batch": {"type": int, "help": "most new files to take per batch"},
 }
 _CALENDAR = ("snapshot", "test-start")
-_TRAINING = ("sample", "max-trees", "lender-grade")
+_TRAINING = ("sample", "max-trees", "precision-bits", "lender-grade")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -73,6 +73,12 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
+def ceil_to_bits(number: str, bits: int) -> str:
+    """The least number of ``bits`` significant binary digits that is not below this one."""
+    unit = f"pow(2D, greatest(floor(log2(abs({number}))) + 1 - {bits}, -1000))"
+    return f"ceil({number} / {unit}) * {unit}"
+
+
 def safe_ratio(numerator: str, denominator: str) -> str:
     """A ratio that is unknown, not zero or infinite, when the denominator is not positive."""
     return f"IF({denominator} > 0, ({numerator}) / ({denominator}), NULL)"

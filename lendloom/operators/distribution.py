@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.runtime import checkpoint, sized_checkpoint
+from lendloom.runtime import broadcast_if_few, checkpoint, sized_checkpoint
 
 SLICE_ROWS = 1 << 16
 
@@ -56,29 +56,37 @@ class Distribution:
     def counts(self) -> DataFrame:
         return self._sliced.drop("_slice")
 
-    def running_totals(self, *weights: str, descending: bool = False) -> DataFrame:
-        """Add ``<weight>_through``, up to and including each value, and ``<weight>_total``."""
+    def running_totals(
+        self, *weights: str, descending: bool = False, spanning: str = "true"
+    ) -> DataFrame:
+        """Add ``<weight>_through``, up to and including each value, and ``<weight>_total``.
+
+        ``spanning`` keeps only the values whose span of ranks meets an SQL condition on these
+        columns. It is put to whole slices first, so only the few that matter are ever sorted.
+        """
         direction = "DESC" if descending else "ASC"
         piece = [*self.by, "_slice"]
         in_piece = _over(piece, f"{self.value} {direction}")
         if self._is_one_slice:
-            return self._sliced.selectExpr("* EXCEPT (_slice)", *_totals(weights, in_piece))
-        in_group = _over(self.by, f"_slice {direction}")
+            ranked = self._sliced.selectExpr("* EXCEPT (_slice)", *_totals(weights, in_piece))
+            return ranked.where(spanning)
         offsets = (
             self._sliced.groupBy(*piece)
             .agg(*[F.sum(w).alias(w) for w in weights])
-            .selectExpr("*", *_totals(weights, in_group))
+            .selectExpr("*", *_totals(weights, _over(self.by, f"_slice {direction}")))
+            .where(spanning)
             .selectExpr(
                 *piece,
                 *[f"{w}_through - {w} AS {w}_before" for w in weights],
                 *[f"{w}_total" for w in weights],
             )
         )
-        return self._sliced.join(offsets, piece, "left").selectExpr(
+        ranked = self._sliced.join(broadcast_if_few(offsets), piece).selectExpr(
             *self.counts.columns,
             *[f"{w}_before + sum({w}) OVER ({in_piece} {_SO_FAR}) AS {w}_through" for w in weights],
             *[f"{w}_total" for w in weights],
         )
+        return ranked.where(spanning)
 
     def quantiles(self, levels: Sequence[Fraction], **aggregates: str) -> DataFrame:
         """Per group, its weight ``n``, the array ``quantiles`` and any further SQL aggregates.
@@ -86,23 +94,21 @@ class Distribution:
         A quantile interpolates linearly at rank ``level * (n - 1)``. Ranks are worked out in
         integers, so a whole rank gives exactly a value of the data.
         """
-        ranked = self.running_totals("n")
-        if not aggregates:
-            parts = math.lcm(*(level.denominator for level in levels))
-            ranked = ranked.where(_is_beside_a_rank(parts))
+        parts = math.lcm(*(level.denominator for level in levels))
+        needed = "true" if aggregates else _is_beside_a_rank(parts)
         columns = {
             "n": "coalesce(max(n_total), 0)",
             "quantiles": f"array({', '.join(map(self._quantile, levels))})",
             **aggregates,
         }
-        groups = ranked.groupBy(*self.by)
+        groups = self.running_totals("n", spanning=needed).groupBy(*self.by)
         return groups.agg(*[F.expr(f"{text} AS {name}") for name, text in columns.items()])
 
     def dividing_values(self, parts: int) -> DataFrame:
         """The values that end each of ``parts`` equal shares of a group, but for the last one."""
         ends_a_share = f"{parts} * n_through div n_total > {parts} * (n_through - n) div n_total"
-        inner = self.running_totals("n").where(f"IF(n_through < n_total, {ends_a_share}, false)")
-        return inner.select(*self.by, self.value)
+        ends = self.running_totals("n", spanning=f"IF(n_total > 0, {ends_a_share}, false)")
+        return ends.where("n_through < n_total").select(*self.by, self.value)
 
     def _quantile(self, level: Fraction) -> str:
         top, bottom = level.numerator, level.denominator

@@ -24,12 +24,17 @@ SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class Binning:
-    """How features are binned, and how informative one must be to enter a scorecard."""
+    """How features are binned, and how informative one must be to enter a scorecard.
+
+    Edges and medians are exact unless ``precision_bits`` is set. With 12, say, they are within
+    0.05% of their value, and the shuffle no longer grows with the number of loans.
+    """
 
     max_bins: int = 10
     min_bin_share: float = 0.05
     min_level_loans: int = 500
     min_iv: float = 0.02
+    precision_bits: int | None = None
 
     @property
     def bins(self) -> int:
@@ -50,7 +55,9 @@ class Evidence:
         self.features = features
         self.binning = binning
         self._spark = loans.sparkSession
-        numbers = count_values(loans, features.numeric, "double", label=LABEL).selectExpr(
+        bits = binning.precision_bits
+        counted = count_values(loans, features.numeric, "double", label=LABEL, bits=bits)
+        numbers = counted.selectExpr(
             "feature", "value", "n AS n_loans", "n_bad", "IF(value IS NULL, 0, n) AS n"
         )
         levels = count_values(loans, features.categorical, "string", label=LABEL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendloom.functions import json_text, sql
 from lendloom.operators.contract import ColumnContract
 from lendloom.operators.features import FeatureSet
-from lendloom.operators.reshape import select_once
+from lendloom.operators.reshape import drop_repeats, select_once
 from lendloom.runtime import small_frame, spread
 
 # The named fields of a request body. Any other input is sent in the object ``extra``.
@@ -79,7 +79,7 @@ def intake(requests: DataFrame) -> DataFrame:
     texts = {name: json_text.content(_sent(name)) for name in (*NUMBER_FIELDS, *TEXT_FIELDS)}
     broken = ", ".join(f"IF({rule}, '', '{name}')" for name, rule in sorted(_field_rules().items()))
     judged = (
-        spread(requests.dropDuplicates(["request_id"]), requests)
+        spread(drop_repeats(requests, "request_id"), requests)
         .selectExpr(*envelope, f"{json_text.parse_document('body')} AS parsed")
         .selectExpr(*envelope, f"{json_text.top_members('parsed', 'body')} AS members")
         .selectExpr(*envelope, f"{json_text.last_of_each_key('members')} AS members")

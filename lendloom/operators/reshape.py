@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
 from lendloom.functions import sql
+from lendloom.kernels.repeats import first_per_batch
 from lendloom.runtime import broadcast_if_few, sized_checkpoint, small_frame
 
 
@@ -73,6 +74,17 @@ def with_group_totals(counts: DataFrame, key: str, **totals: str) -> DataFrame:
     return subtotals.attach(subtotals.rows, [key], **totals)
 
 
+def drop_repeats(frame: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, of a table or a stream in which rows with the same key are copies.
+
+    In a stream Spark would send every copy to the task that holds the key's state, so most are
+    dropped where they are read.
+    """
+    if frame.isStreaming:
+        frame = frame.mapInArrow(partial(first_per_batch, key), frame.schema)
+    return frame.dropDuplicates([key])
+
+
 def newest_per_key(frame: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the highest version of each key.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import quarter_label
+from lendloom.operators.reshape import drop_repeats
 
 # Model names and the columns that hold their logged probabilities.
 LOGGED_MODELS = {"raw": "p_raw", "champion": "p_champion", "challenger": "p_challenger"}
@@ -17,7 +18,7 @@ def usable_scores(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per loan whose ``columns`` are all probabilities. Works on a stream as well."""
     for column in columns:
         scores = scores.where(F.col(column).between(0.0, 1.0))
-    return scores.dropDuplicates(["loan_id"])
+    return drop_repeats(scores, "loan_id")
 
 
 def scored_book(loans: DataFrame, scores: DataFrame) -> DataFrame:

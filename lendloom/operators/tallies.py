@@ -52,11 +52,16 @@ def count_values(
     data_type: str,
     by: Sequence[str] = (),
     label: str | None = None,
+    bits: int | None = None,
 ) -> DataFrame:
-    """Rows ``n`` per ``by``, ``feature`` and ``value``, null included; with a label, ``n_bad``."""
+    """Rows ``n`` per ``by``, ``feature`` and ``value``, null included; with a label, ``n_bad``.
+
+    With ``bits``, numbers are counted at that precision, which bounds how many there can be.
+    """
+    value = F.expr(sql.ceil_to_bits("value", bits)).alias("value") if bits else "value"
     totals = [F.count("*").alias("n"), *([F.sum(label).alias("n_bad")] if label else [])]
     long = cells(frame, columns, data_type, keep=[*by, label] if label else by)
-    return name_positions(long.groupBy(*by, "position", "value").agg(*totals), columns)
+    return name_positions(long.groupBy(*by, "position", value).agg(*totals), columns)
 
 
 def count_levels(

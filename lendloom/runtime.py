@@ -63,7 +63,7 @@ def sized_checkpoint(frame: DataFrame, limit: str = TASK_ROWS_SETTING) -> tuple[
     """A checkpoint, and whether it has no more rows than the setting ``limit`` allows."""
     stored = checkpoint(frame)
     most = int(frame.sparkSession.conf.get(limit, _DEFAULT_LIMITS[limit]))
-    return stored, stored.offset(most).isEmpty()
+    return stored, stored.count() <= most
 
 
 def broadcast_if_few(frame: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ class ScoreDriftStream(StreamJob):
         """The first start freezes the rows of ``history`` before ``watch_from`` as the baseline."""
         is_watched = F.col("scored_at") >= F.lit(datetime.combine(watch_from, time(), UTC))
         baseline = self._baseline(usable_scores(history.where(~is_watched), [SCORE]))
-        watched = usable_scores(scores.where(is_watched), [SCORE])
+        watched = usable_scores(
+            scores.where(is_watched).select("loan_id", "scored_at", SCORE), [SCORE]
+        )
         quarters = watched.withColumn("score_quarter", quarter_label(utc_date("scored_at")))
 
         def publish(counts: DataFrame, _: int) -> None:

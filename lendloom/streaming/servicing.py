@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendloom.functions.dates import quarter_label, utc_date
 from lendloom.operators.population import charged_off_label, is_resolved
-from lendloom.operators.reshape import union_all
+from lendloom.operators.reshape import drop_repeats, union_all
 from lendloom.operators.scores import usable_scores
 from lendloom.operators.servicing import latest_updates
 from lendloom.runtime import small_frame
@@ -37,7 +37,7 @@ class LoanStatusStream(StreamJob):
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         loans = latest_updates(
-            updates.dropDuplicates(["update_id"]), F.count("*").alias("n_updates")
+            drop_repeats(updates, "update_id"), F.count("*").alias("n_updates")
         )
         writer = loans.writeStream.outputMode("update")
         return self._start(writer.foreachBatch(lambda changed, _: self._table.upsert(changed)))

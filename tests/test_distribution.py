@@ -47,6 +47,13 @@ def test_running_totals_count_everything_up_to_a_value(values, descending):
         assert (row.n_through, row.n_total) == (reached.sum(), len(members))
 
 
+def test_dividing_values_end_equal_shares(values):
+    found = values.dividing_values(8).collect()
+    for group, members in GROUPS.items():
+        ends = np.quantile(members, np.arange(1, 8) / 8, method="inverted_cdf")
+        assert {row.value for row in found if row.grp == group} == set(ends) - {members.max()}
+
+
 def test_no_values_give_a_count_of_zero_and_no_quantiles(spark, at_any_size):
     nothing = Distribution.of(small_frame(spark, [], "value double"), [], "value")
     assert tuple(nothing.quantiles(equal_steps(2)).first()) == (0, [None] * 3)

@@ -43,6 +43,16 @@ def test_safer_bins_weigh_more_and_thin_levels_are_pooled(spark):
     assert evidence.defaults().first().default_level == "risky"
 
 
+def test_limited_precision_bounds_the_counts_and_barely_moves_the_edges(spark):
+    values = np.r_[np.random.default_rng(8).normal(3, 2, 5_000), 0.0, 5e-324]
+    rows = [(value, 0) for value in [*values.tolist(), None]]
+    loans = small_frame(spark, rows, f"x double, {LABEL} int")
+    evidence = Evidence(loans, FeatureSet(("x",)), Binning(precision_bits=7))
+    assert evidence.numbers.counts.count() < 1_000 and evidence.outcomes() == (len(rows), 0)
+    deciles = np.quantile(values, np.arange(1, 10) / 10)
+    assert evidence.cuts.edges["x"] == pytest.approx(deciles, rel=2**-6)
+
+
 def test_a_scorecard_without_an_informative_feature_is_refused(spark):
     loans, evidence = evidence_of(spark, a=(60, 20), b=(60, 20))
     with pytest.raises(TrainingError, match="information value of 0.02"):
