@@ -37,9 +37,8 @@ class CalibrationMap:
         )
         with persisted(rates):
             model = IsotonicRegression(weightCol="weight").fit(rates)
-        return cls(
-            *(tuple(knots.toArray().tolist()) for knots in (model.boundaries, model.predictions))
-        )
+        x, y = model.boundaries.toArray(), model.predictions.toArray()
+        return cls(tuple(x.tolist()), tuple(y.tolist()))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         knots = zip(self.x, self.y, strict=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,7 @@ class TreeEnsemble:
     trees: tuple[tuple[Node, ...], ...]
 
     def probability(self, max_compiled_nodes: int = MAX_COMPILED_NODES) -> Column:
+        """A row's probability of default."""
         if sum(map(len, self.trees)) <= max_compiled_nodes:
             terms = [_subtree_sql(nodes, 0) for nodes in self.trees]
             return logistic(F.expr(sql.long_sum(self.base, terms)))
@@ -52,30 +54,27 @@ class TreeEnsemble:
     def _batched_log_odds(self) -> Column:
         """Score from a matrix of doubles that is coded so as to need no case for unknown values."""
         named = defaultdict(set)
-        for node in (node for nodes in self.trees for node in nodes):
-            named[node.feature].update(node.left_levels or ())
+        for node in chain.from_iterable(self.trees):
+            if node.left_levels is not None:
+                named[node.feature].update(node.left_levels)
         levels = {feature: sorted(found) for feature, found in named.items()}
-        level_codes = {
-            feature: level_code(feature, levels[feature]) for feature in filter(None, levels)
-        }
+        code_columns = {feature: level_code(feature, known) for feature, known in levels.items()}
         slots: dict[str, int] = {}
 
+        def slot_of(column: str) -> int:
+            return slots.setdefault(column, len(slots))
+
         def coded(node: Node) -> CodedNode:
             if node.feature is None:
                 return CodedNode(node.leaf_value)
-            if node.threshold is None:
-                column = level_codes[node.feature]
-                codes = [
-                    FIRST_LEVEL + levels[node.feature].index(name) for name in node.left_levels
-                ]
-                codes += [UNKNOWN_LEVEL] if node.missing_left else []
-            else:
+            split = CodedNode(left=node.left_node, right=node.right_node)
+            if node.threshold is not None:
                 unknown = sql.literal(-np.inf if node.missing_left else np.inf)
-                column, codes = f"coalesce({sql.name(node.feature)}, {unknown})", []
-            slot = slots.setdefault(column, len(slots))
-            return CodedNode(
-                0.0, slot, node.threshold, tuple(codes), node.left_node, node.right_node
-            )
+                slot = slot_of(f"coalesce({sql.name(node.feature)}, {unknown})")
+                return split._replace(slot=slot, threshold=node.threshold)
+            codes = [FIRST_LEVEL + levels[node.feature].index(name) for name in node.left_levels]
+            codes += [UNKNOWN_LEVEL] if node.missing_left else []
+            return split._replace(slot=slot_of(code_columns[node.feature]), left_codes=tuple(codes))
 
         trees = [[coded(node) for node in nodes] for nodes in self.trees]
 

@@ -38,8 +38,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = dict(STATE_STORE)
         if is_local(self.spark):
-            # Each partition opens a database, and one machine gains nothing from more than it has
-            # cores.
+            # Each partition opens a store, and one machine has no use for more than one per core.
             configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(min(configured, cores))

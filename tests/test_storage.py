@@ -9,8 +9,8 @@ import pytest
 from lendloom.errors import ContractError, IntegrityError, MissingInputError, SizeLimitError
 from lendloom.functions.scoring import PointsScale
 from lendloom.jobs.warehouse import Warehouse
-from lendloom.runtime import collect_bounded, small_frame, work_folder
-from lendloom.sources import csv_extract
+from lendloom.runtime import collect_bounded, session_settings, small_frame, work_folder
+from lendloom.sources import csv_extract, csv_records
 from lendloom.sources.keyed_table import KeyedTable
 from lendloom.sources.model_store import load_model, save_model
 from lendloom.sources.run_log import RunLog
@@ -75,7 +75,29 @@ def test_a_model_survives_saving_unchanged(spark, book, tmp_path):
     assert load_model(folder) == model
 
 
-def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
+@pytest.fixture(params=["a task per file", "many tasks per file"])
+def any_file_size(request, spark, monkeypatch):
+    in_blocks = request.param == "many tasks per file"
+    monkeypatch.setattr(csv_extract, "MAX_ONE_TASK_BYTES", 0 if in_blocks else 10**9)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        yield
+
+
+def test_records_are_found_wherever_the_blocks_of_a_file_end(spark, tmp_path, monkeypatch):
+    # Made-up records with line breaks in quotes, some longer than a block.
+    records = (
+        ["a,b", '1,"x\ny"', '"p\n\n""q""\n","r\ns"', "", "2,z", '3,"' + "line\n" * 12 + '"'] * 2
+    )
+    (tmp_path / "big.csv").write_text("\n".join(records) + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "17"}):
+        found = csv_records.read_records(spark, str(tmp_path)).select("is_first", "record")
+        assert_same_rows(found.collect(), [(at == 0, text) for at, text in enumerate(records)])
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 10)
+    with pytest.raises(IntegrityError, match="never closed"), csv_extract.explaining_bad_input(""):
+        csv_records.read_records(spark, str(tmp_path)).collect()
+
+
+def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path, any_file_size):
     # Made-up descriptions with every character that CSV treats specially.
     texts = [
         'a,"b"\nc',
@@ -110,8 +132,8 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
     [
         ([], MissingInputError, "no extract"),
         ([f"{HEADER},surprise\n"], ContractError, "unreviewed columns: surprise"),
-        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '0.csv does not fit.*"one"'),
-        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "0.csv does not fit.*number of fields"),
+        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '[0*].csv does not fit.*"one"'),
+        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "[0*].csv does not fit.*number of fields"),
         (
             [f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"],
             ContractError,
@@ -120,7 +142,7 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path):
     ],
 )
 def test_a_bad_extract_stops_the_build_and_publishes_nothing(
-    spark, small_book, tmp_path, files, error, message
+    spark, small_book, tmp_path, any_file_size, files, error, message
 ):
     for number, text in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(text)
