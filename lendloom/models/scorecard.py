@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,12 @@ class Bin(NamedTuple):
     def is_range(self) -> bool:
         return self.low is not None or self.high is not None
 
+    def in_words(self) -> Bin:
+        """The bin with a label that an applicant can read: a range is named by its bounds."""
+        low = -math.inf if self.low is None else self.low
+        high = math.inf if self.high is None else self.high
+        return self._replace(label=f"({low:.10g}, {high:.10g}]") if self.is_range else self
+
 
 @dataclass(frozen=True)
 class Characteristic:
@@ -52,7 +59,7 @@ class Characteristic:
             position = f"array_position({labels}, coalesce({value}, '{MISSING}'))"
             return f"array({choices})[int({position})]"
         ranges = sorted(
-            (float("inf") if bin_.high is None else bin_.high, sql.literal(entry))
+            (math.inf if bin_.high is None else bin_.high, sql.literal(entry))
             for bin_, entry in entries
             if bin_.is_range
         )
@@ -75,6 +82,11 @@ class Scorecard:
     intercept: float = 0.0
     scale: PointsScale = POINTS_SCALE
 
+    def in_words(self) -> Scorecard:
+        """The same scorecard with bin labels fit for a decline letter."""
+        items = (replace(c, bins=tuple(map(Bin.in_words, c.bins))) for c in self.characteristics)
+        return replace(self, characteristics=tuple(items))
+
     def bin_points(self, item: Characteristic) -> dict[Bin, float]:
         """What each bin of a characteristic adds to the score."""
         return {bin_: self.scale.worth(item.coefficient * bin_.weight) for bin_ in item.bins}

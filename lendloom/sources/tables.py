@@ -89,8 +89,12 @@ class Tables:
         """Write a new table and return it as stored."""
         # Rows that are already in memory go to one file, which keeps their order.
         writer = (frame.coalesce(1) if frame.isLocal() else frame).write
-        writer.parquet(self.location(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(frame.schema).parquet(self.location(name))
+        path, reader = self.location(name), self.spark.read.schema(frame.schema)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+        if partition_by and not any(files.last_first(self.spark, f"{path}/*=*")):
+            # No rows make no partitions, and so no file from which a reader could take the schema.
+            frame.limit(0).write.parquet(path, mode="append")
+        return reader.parquet(path)
 
     def write_all(
         self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]

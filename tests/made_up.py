@@ -2,6 +2,8 @@
 
 import json
 import math
+from datetime import UTC, datetime
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -68,7 +70,7 @@ def loans_frame(spark, *changes):
 
 
 def write_book(folder: Path, n_loans: int = 9_000) -> str:
-    """Write loans, their contract and a few requests. Risk follows grade, debt and postcode."""
+    """Write loans, contract, scores and requests. Risk follows grade, debt and postcode."""
     random = np.random.default_rng(7)
     loans = [_loan(number, random) for number in range(n_loans)]
     for number in range(0, n_loans, 20):
@@ -85,6 +87,7 @@ def write_book(folder: Path, n_loans: int = 9_000) -> str:
     ]
     pq.write_table(_table(loans), folder / "raw_loans.parquet")
     pq.write_table(pa.Table.from_pylist(contract), folder / "column_contract.parquet")
+    pq.write_table(_scores(loans, random), folder / "loan_scores.parquet")
     pq.write_table(_requests(loans[:300]), folder / "score_requests.parquet")
     return str(folder)
 
@@ -134,6 +137,21 @@ def _loan(number, random):
     }
 
 
+def _scores(loans, random):
+    """A third of the scores tie. Some are no probability, some repeat and some have no loan."""
+    rows = []
+    for loan in loans[50:]:
+        hint = 0.15 * (loan["loan_status"] == "Charged Off")
+        raw = 0.2 if random.random() < 0.33 else round(random.uniform(0, 0.6) + hint, 3)
+        scores = {"p_raw": raw, "p_champion": round(raw, 1), "p_challenger": random.random() * raw}
+        rows.append(
+            {"loan_id": loan["id"], "scored_at": datetime(2015, 1, 1, tzinfo=UTC), **scores}
+        )
+    for row, odd in zip(rows[::30], cycle([None, math.nan, -0.1, 1.5, 0.0, 1.0]), strict=False):
+        row["p_raw"] = odd
+    return pa.Table.from_pylist([*rows, *rows[:400], rows[1] | {"loan_id": -1}])
+
+
 def _requests(loans):
     fields = ("loan_amnt", "annual_inc", "int_rate", "dti", "grade", "sub_grade", "purpose")
     bodies = [json.dumps({name: loan[name] for name in fields}) for loan in loans]

@@ -1,6 +1,7 @@
 """The jobs from extract to decision, on the small made-up book."""
 
 import json
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -10,13 +11,15 @@ from lendloom.config import LABEL
 from lendloom.errors import IntegrityError, MissingInputError
 from lendloom.jobs import train
 from lendloom.jobs.end_to_end import EndToEnd
-from lendloom.jobs.studies import ablation, rejects
+from lendloom.jobs.studies import ablation
 from lendloom.jobs.workspace import Workspace
 from lendloom.models.boosting import Boosting
-from lendloom.plans import decisions
+from lendloom.plans import decisions, scorecards
 from lendloom.sources import csv_extract
+from lendloom.sources.model_store import save_model
 from lendloom.sources.releases import Releases
 from lendloom.sources.run_log import RunLog
+from lendloom.sources.tables import Tables
 from tests import brute_force
 from tests.support import by_key
 
@@ -146,9 +149,12 @@ def test_a_reloaded_model_decides_like_the_one_just_trained(spark, small_dir, sm
     assert {row.recommendation for row in rows} == {"approve", "decline"}
 
 
-def test_inferred_outcomes_make_the_scorecard_warier_of_the_declined(stages, finished, small_book):
-    inputs = small_book.loans, small_book.contract, small_book.valid_requests, stages.home.model()
-    found = by_key(rejects.reject_inference(*inputs), "variant")
+def test_inferred_outcomes_make_the_scorecard_warier_of_the_declined(
+    spark, stages, finished, small_dir, small_book, tmp_path
+):
+    folder = str(shutil.copytree(small_dir, tmp_path / "with-model"))
+    save_model(stages.home.model(), Tables(spark, folder))
+    found = by_key(scorecards.reject_inference(spark, folder), "variant")
     before, after = found["granted_only"], found["with_declined"]
     assert before.n_inferred == 0 < after.n_inferred < small_book.valid_requests.count()
     assert (
@@ -165,6 +171,8 @@ def test_the_command_line_scores_with_the_newest_model(stages, finished, small_d
     release = stages.home.series("decisions").latest()
     assert release.report()["model"] == card
     assert release.read("decisions").count() + release.read("quarantine").count() == 300
+    reasons = release.read("decisions").selectExpr("inline(reason_details)")
+    assert reasons.where("feature = 'dti' AND bin_label LIKE '(%, inf]'").count() > 0
 
 
 def test_the_command_line_says_plainly_what_is_missing(spark, small_dir, tmp_path, capsys):

@@ -36,6 +36,12 @@ def test_a_release_that_fails_half_way_is_never_seen(spark, out):
     assert list(out.complete()) == [third, first] and out.latest().report() == {"n": 1}
 
 
+def test_a_partitioned_table_without_rows_keeps_its_columns(spark, out):
+    with out.publish() as release:
+        release.write("none", spark.range(0).selectExpr("id", "1 AS part"), partition_by=["part"])
+    assert release.read("none").columns == ["id", "part"]
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

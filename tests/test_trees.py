@@ -179,15 +179,15 @@ def test_calibration_without_loans_gives_null(spark):
 
 
 @pytest.fixture(scope="module")
-def logged(book):
-    scored = book.with_scores(book.loans).select(
+def logged(small_book):
+    scored = small_book.with_scores(small_book.loans).select(
         "id", "split", "vintage", "issue_date", "p_raw", LABEL
     )
     return scored.toPandas().astype({"issue_date": "datetime64[ns]"})
 
 
-def test_logged_scores_are_calibrated_on_the_held_out_year(spark, data_dir, logged):
-    found = training.isotonic_calibration(spark, data_dir).toPandas()
+def test_logged_scores_are_calibrated_on_the_held_out_year(spark, small_dir, logged):
+    found = training.isotonic_calibration(spark, small_dir).toPandas()
     year = logged[logged.split == "calibrate"]
     assert sorted(found.id) == sorted(logged[logged.split != "fit"].id)
     assert found.p_calibrated.to_numpy() == pytest.approx(
@@ -195,8 +195,8 @@ def test_logged_scores_are_calibrated_on_the_held_out_year(spark, data_dir, logg
     )
 
 
-def test_each_quarter_is_recalibrated_on_the_year_before_it(spark, data_dir, logged):
-    found = by_key(training.rolling_recalibration(spark, data_dir), "vintage")
+def test_each_quarter_is_recalibrated_on_the_year_before_it(spark, small_dir, logged):
+    found = by_key(training.rolling_recalibration(spark, small_dir), "vintage")
     assert set(found) == set(logged[logged.split == "test"].vintage)
     for vintage, row in found.items():
         start, loans = pd.Period(vintage).start_time, logged[logged.vintage == vintage]
