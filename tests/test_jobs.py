@@ -75,6 +75,17 @@ def test_a_failed_check_stops_the_later_stages(spark, stages, tmp_path):
         doubted.run_stage("warehouse")
 
 
+def test_a_check_that_once_passed_does_not_outlive_its_failure(spark, stages, tmp_path):
+    extract = shutil.copytree(stages.extract, tmp_path / "extract")
+    fresh = replace(stages, home=Workspace(spark, str(tmp_path / "home")), extract=str(extract))
+    fresh.run(until="verify")
+    (extract / "stray.csv").write_text("made up for the test\n")
+    with pytest.raises(IntegrityError, match="stray.csv: unlisted"):
+        fresh.run_stage("verify")
+    with pytest.raises(IntegrityError, match="stray.csv: unlisted"):
+        fresh.run()
+
+
 def test_redoing_a_stage_outdates_those_after_it(spark, stages, tmp_path):
     fresh = replace(stages, home=Workspace(spark, str(tmp_path)))
     fresh.run(until="warehouse")
