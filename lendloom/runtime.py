@@ -14,17 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from lendloom.errors import LendloomError, SizeLimitError
+from lendloom.functions import sql
 
 MAX_CONCURRENT_JOBS = 8
 
-# Session settings: how many aggregated rows one task may be given to sort, and how many narrow rows
-# may be sent to every executor. Beyond either limit, operators take a fully distributed path.
+# Session settings: how many aggregated rows one task may be given to sort, and how many bytes of
+# rows may be sent to every executor. Beyond either limit, operators take a fully distributed path.
 TASK_ROWS_SETTING = "spark.lendloom.maxRowsPerTask"
-BROADCAST_ROWS_SETTING = "spark.lendloom.maxBroadcastRows"
-_DEFAULT_LIMITS = {TASK_ROWS_SETTING: "250000", BROADCAST_ROWS_SETTING: "2000000"}
+BROADCAST_BYTES_SETTING = "spark.lendloom.maxBroadcastBytes"
+_DEFAULT_LIMITS = {TASK_ROWS_SETTING: 250_000, BROADCAST_BYTES_SETTING: 32 << 20}
+
+# A key that is looked up by shuffle has its rows dealt out to this many tasks.
+LOOKUP_SALTS = 1024
 
 # With less input than this per core, Spark leaves cores idle.
 _BYTES_PER_CORE = 32 << 20
@@ -32,7 +36,7 @@ _BYTES_PER_CORE = 32 << 20
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every executor shares this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,17 +63,49 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sized_checkpoint(frame: DataFrame, limit: str = TASK_ROWS_SETTING) -> tuple[DataFrame, bool]:
-    """A checkpoint, and whether it has no more rows than the setting ``limit`` allows."""
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The value of one of the two size settings."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+def sized_checkpoint(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """A checkpoint, and whether one task may be given all its rows."""
     stored = checkpoint(frame)
-    most = int(frame.sparkSession.conf.get(limit, _DEFAULT_LIMITS[limit]))
-    return stored, stored.count() <= most
+    return stored, stored.count() <= size_limit(frame.sparkSession, TASK_ROWS_SETTING)
 
 
 def broadcast_if_few(frame: DataFrame) -> DataFrame:
     """Compute the narrow side of a join first. If it proves small, the other is never shuffled."""
-    stored, are_few = sized_checkpoint(frame, BROADCAST_ROWS_SETTING)
-    return F.broadcast(stored) if are_few else stored
+    stored = checkpoint(frame)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame's rows, text and nested values included, against the broadcast limit."""
+    sizes = [str(8 + 8 * len(frame.columns))]
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({sql.name(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            sizes.append(f"coalesce(4L * octet_length(to_json({sql.name(field.name)})), 0)")
+    [(size,)] = frame.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return size <= size_limit(frame.sparkSession, BROADCAST_BYTES_SETTING)
+
+
+def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """Left-join a table that has one row per key, however many ``rows`` share a key.
+
+    A table that proves small is broadcast. Otherwise the rows are salted by their integer columns,
+    and each entry of the table is copied only to the salts that ask for it. That reads the rows
+    twice, so they should be stored.
+    """
+    stored = checkpoint(table)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(key), "left")
+    integers = [sql.name(f.name) for f in rows.schema if isinstance(f.dataType, IntegralType)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit(0), *integers), F.lit(LOOKUP_SALTS)))
+    copies = salted.select(*key, "_salt").distinct().join(stored, list(key))
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
 def spread(frame: DataFrame, source: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import time
 import pytest
 
 from lendloom.plans.book import Book
-from lendloom.runtime import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, session_settings
+from lendloom.runtime import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, session_settings
 from lendloom.session import build_session
 from lendloom.sources.releases import Releases
 from tests import made_up
@@ -74,7 +74,7 @@ def at_any_size(request, spark):
     """Run a test twice, the second time on the paths that data too large for one task takes."""
     spread = {
         TASK_ROWS_SETTING: "0",
-        BROADCAST_ROWS_SETTING: "0",
+        BROADCAST_BYTES_SETTING: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
