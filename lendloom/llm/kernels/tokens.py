@@ -48,7 +48,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
         if not self._works_by_fragment:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            whole = texts.fill_null("").to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
             ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
             return ids, offsets_of([len(each) for each in encoded])
         if self._known.nbytes > _REMEMBERED_BYTES:
@@ -85,6 +86,8 @@ def _fragment_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The places where cutting changes no token on either side, the texts' own bounds included."""
     # Every white space character beyond ASCII starts with one of the four bytes left out here.
     is_visible = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+    # A text's first character does not follow the last one of the text before it.
+    is_visible[bounds[bounds < len(data)]] = False
     is_line_feed = data == ord("\n")
     ends_word = is_line_feed | (data == ord(".")) | (data == ord(","))
     is_cut = np.zeros(len(data) + 1, bool)
