@@ -110,6 +110,10 @@ class Distribution:
         ends = self.running_totals("n", spanning=f"IF(n_total > 0, {ends_a_share}, false)")
         return ends.where("n_through < n_total").select(*self.by, self.value)
 
+    def around_ranks(self, divisions: Sequence[int]) -> DataFrame:
+        """The values that decide the quantiles, for each number of equal parts in ``divisions``."""
+        return self.running_totals("n", spanning=" OR ".join(map(_is_beside_a_rank, divisions)))
+
     def _quantile(self, level: Fraction) -> str:
         top, bottom = level.numerator, level.denominator
         rank = f"({top} * (n_total - 1) div {bottom})"

@@ -15,7 +15,7 @@ from lendloom.functions.scoring import iv_strength
 from lendloom.operators.distribution import Distribution
 from lendloom.operators.features import CATEGORICAL, NUMERIC, FeatureSet
 from lendloom.operators.reshape import with_every_key
-from lendloom.operators.tallies import Cuts, count_levels, count_values
+from lendloom.operators.tallies import Cuts, count_levels, count_near_quantiles, count_values
 from lendloom.runtime import checkpoint, concurrently, small_frame
 
 # Added to both outcome counts of every bin, so that a bin with one outcome has a finite weight.
@@ -27,10 +27,11 @@ class Binning:
     """How features are binned, and how informative one must be to enter a scorecard.
 
     Edges and medians are exact unless ``precision_bits`` is set. With 12, say, they are within
-    0.05% of their value, and the shuffle no longer grows with the number of loans.
+    0.05% of their value, and a large book is read once rather than twice.
     """
 
     max_bins: int = 10
+    tree_bins: int = 64
     min_bin_share: float = 0.05
     min_level_loans: int = 500
     min_iv: float = 0.02
@@ -45,18 +46,21 @@ BINNING = Binning()
 
 
 class Evidence:
-    """Loans and defaults per distinct value of every feature.
+    """Loans and defaults per value of every feature, as finely as its quantiles need.
 
-    Each feature's column is read once. Edges, bin counts, weights, medians and levels all come from
-    these counts, never from another pass over the loans.
+    Edges, bin counts, weights, medians and levels all come from these counts, never from another
+    pass over the loans.
     """
 
     def __init__(self, loans: DataFrame, features: FeatureSet, binning: Binning = BINNING) -> None:
         self.features = features
         self.binning = binning
         self._spark = loans.sparkSession
-        bits = binning.precision_bits
-        counted = count_values(loans, features.numeric, "double", label=LABEL, bits=bits)
+        if bits := binning.precision_bits:
+            counted = count_values(loans, features.numeric, "double", label=LABEL, bits=bits)
+        else:
+            divisions = (2, binning.bins, binning.tree_bins)
+            counted = count_near_quantiles(loans, features.numeric, divisions, LABEL)
         numbers = counted.selectExpr(
             "feature", "value", "n AS n_loans", "n_bad", "IF(value IS NULL, 0, n) AS n"
         )

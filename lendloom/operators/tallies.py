@@ -17,12 +17,15 @@ from lendloom.config import MISSING
 from lendloom.functions import sql
 from lendloom.operators.distribution import Distribution, equal_steps
 from lendloom.operators.reshape import union_all
-from lendloom.runtime import collect_bounded
+from lendloom.runtime import TASK_ROWS_SETTING, checkpoint, collect_bounded, size_limit
 
 # Columns are read in groups, each a scan of its own. In a columnar file that costs no extra
 # reading, and it keeps the generated code short enough for the JVM to compile to machine code.
 COLUMNS_PER_SCAN = 32
 
+# Numbers that agree in this many binary digits share a bracket, which is then 0.1% wide at most.
+BRACKET_BITS = 11
+
 
 def cells(
     frame: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
@@ -64,6 +67,32 @@ def count_values(
     return name_positions(long.groupBy(*by, "position", value).agg(*totals), columns)
 
 
+def count_near_quantiles(
+    frame: DataFrame, columns: Sequence[str], divisions: Sequence[int], label: str | None = None
+) -> DataFrame:
+    """``count_values`` for numbers, exact wherever a quantile that divides them equally can lie.
+
+    Amounts can have as many distinct values as there are rows. So beyond what one task may sort,
+    numbers are first counted in narrow brackets, and only the few brackets around the wanted ranks
+    are counted by value. Any other bracket appears as its largest value. Quantiles for each number
+    of parts in ``divisions``, and the counts between them, come out as from all values.
+    """
+    if not columns or frame.count() <= size_limit(frame.sparkSession, TASK_ROWS_SETTING):
+        return count_values(frame, columns, "double", label=label)
+    totals = [F.count("*").alias("n"), *([F.sum(label).alias("n_bad")] if label else [])]
+    key = ["position", "bracket"]
+    long = cells(frame, columns, "double", keep=[label] if label else [])
+    long = long.withColumn("bracket", F.expr(sql.ceil_to_bits("value", BRACKET_BITS)))
+    ends = [F.min("value").alias("low"), F.max("value").alias("value")]
+    brackets = checkpoint(long.groupBy(*key).agg(*ends, *totals))
+    ranked = Distribution(brackets.where("value IS NOT NULL"), ["position"])
+    # At most three brackets per column and quantile, however many rows there are.
+    opened = F.broadcast(checkpoint(ranked.around_ranks(divisions).where("low < value").select(*key)))
+    exact = long.join(opened, key, "left_semi").groupBy("position", "value").agg(*totals)
+    closed = brackets.join(opened, key, "left_anti").select(exact.columns)
+    return name_positions(exact.union(closed), columns)
+
+
 def count_levels(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
