@@ -7,15 +7,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# The codes of a categorical value: null, a level that is not listed, and the first listed one.
+UNKNOWN_LEVEL, OTHER_LEVEL, FIRST_LEVEL = range(3)
 
 
 class CodedNode(NamedTuple):
-    """A tree node over a numeric matrix. A leaf has only ``value``."""
+    """A split on a number's threshold or on the side of each level code; or a leaf's ``value``."""
 
     value: float = 0.0
     slot: int | None = None
     threshold: float | None = None
-    left_codes: tuple[int, ...] = ()
+    code_goes_left: np.ndarray | None = None
     left: int = 0
     right: int = 0
 
@@ -26,21 +30,35 @@ def as_columns(rows: pa.ListArray) -> np.ndarray:
     return np.ascontiguousarray(cells.reshape(len(rows), -1).T)
 
 
-def sum_of_leaves(trees: Iterable[Sequence[CodedNode]], rows: pa.ListArray) -> np.ndarray:
-    """For each row, the sum of the leaf values that it reaches."""
-    columns, total = as_columns(rows), np.zeros(len(rows))
-    for nodes in trees:
-        total += np.array([node.value for node in nodes])[_leaves(nodes, 0, columns)]
-    return total
+def level_codes(rows: pa.ListArray, levels: Sequence[pa.Array]) -> list[np.ndarray]:
+    """For each slot of equally long lists of text, the codes of its values among its ``levels``."""
+    cells, codes = rows.flatten(), []
+    for slot, known in enumerate(levels):
+        values = cells.take(np.arange(slot, len(cells), len(levels)))
+        listed = pc.add(pc.index_in(values, known), FIRST_LEVEL).fill_null(OTHER_LEVEL)
+        codes.append(pc.if_else(values.is_null(), UNKNOWN_LEVEL, listed).to_numpy())
+    return codes
 
 
-def _leaves(nodes: Sequence[CodedNode], at: int, columns: np.ndarray) -> np.ndarray:
-    node = nodes[at]
-    if node.slot is None:
-        return np.int32(at)
-    if node.threshold is None:
-        goes_left = np.isin(columns[node.slot].astype(np.intp), node.left_codes)
-    else:
-        goes_left = columns[node.slot] <= node.threshold
-    right = _leaves(nodes, node.right, columns)
-    return right + goes_left * (_leaves(nodes, node.left, columns) - right)
+def sum_of_leaves(
+    trees: Iterable[Sequence[CodedNode]],
+    levels: Sequence[pa.Array],
+    numbers: pa.ListArray,
+    texts: pa.ListArray,
+) -> np.ndarray:
+    """For each row, the sum of the leaf values that it reaches. A node tests only its own rows."""
+    columns, codes, total = as_columns(numbers), level_codes(texts, levels), np.zeros(len(numbers))
+    for nodes in trees:
+        pending = [(nodes[0], np.arange(len(total)))]
+        while pending:
+            node, rows = pending.pop()
+            if node.slot is None:
+                total[rows] += node.value
+                continue
+            if node.threshold is None:
+                goes_left = node.code_goes_left[codes[node.slot][rows]]
+            else:
+                goes_left = columns[node.slot][rows] <= node.threshold
+            pending.append((nodes[node.left], rows.compress(goes_left)))
+            pending.append((nodes[node.right], rows.compress(~goes_left)))
+    return total

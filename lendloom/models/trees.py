@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from lendloom.functions import sql
 from lendloom.functions.scoring import logistic
-from lendloom.kernels.trees import CodedNode, sum_of_leaves
+from lendloom.kernels.trees import FIRST_LEVEL, UNKNOWN_LEVEL, CodedNode, sum_of_leaves
 
-# Up to this many nodes, trees are compiled into the query. Beyond it, compiling would take longer
-# than scoring Arrow batches does.
+# Up to this many nodes and levels named in them, trees are compiled into the query. Beyond either,
+# compiling would take longer than scoring Arrow batches does.
 MAX_COMPILED_NODES = 1_500
-
-# The codes of a categorical value: null, a level that is not listed, and the first listed one.
-UNKNOWN_LEVEL, OTHER_LEVEL, FIRST_LEVEL = range(3)
+MAX_COMPILED_LEVELS = 10_000
 
 
 class Node(NamedTuple):
@@ -46,23 +44,21 @@ class TreeEnsemble:
 
     def probability(self, max_compiled_nodes: int = MAX_COMPILED_NODES) -> Column:
         """A row's probability of default."""
-        if sum(map(len, self.trees)) <= max_compiled_nodes:
+        n_levels = [len(node.left_levels or ()) for node in chain.from_iterable(self.trees)]
+        if len(n_levels) <= max_compiled_nodes and sum(n_levels) <= MAX_COMPILED_LEVELS:
             terms = [_subtree_sql(nodes, 0) for nodes in self.trees]
             return logistic(F.expr(sql.long_sum(self.base, terms)))
         return logistic(self._batched_log_odds())
 
     def _batched_log_odds(self) -> Column:
-        """Score from a matrix of doubles that is coded so as to need no case for unknown values."""
-        named = defaultdict(set)
+        """Score from numbers and level codes that are laid out to need no case for unknown values."""
+        codes: dict[str, dict[str, int]] = defaultdict(dict)
         for node in chain.from_iterable(self.trees):
             if node.left_levels is not None:
-                named[node.feature].update(node.left_levels)
-        levels = {feature: sorted(found) for feature, found in named.items()}
-        code_columns = {feature: level_code(feature, known) for feature, known in levels.items()}
-        slots: dict[str, int] = {}
-
-        def slot_of(column: str) -> int:
-            return slots.setdefault(column, len(slots))
+                known = codes[node.feature]
+                for level in node.left_levels:
+                    known.setdefault(level, FIRST_LEVEL + len(known))
+        numbers: dict[str, int] = {}
 
         def coded(node: Node) -> CodedNode:
             if node.feature is None:
@@ -70,25 +66,24 @@ class TreeEnsemble:
             split = CodedNode(left=node.left_node, right=node.right_node)
             if node.threshold is not None:
                 unknown = sql.literal(-np.inf if node.missing_left else np.inf)
-                slot = slot_of(f"coalesce({sql.name(node.feature)}, {unknown})")
+                number = f"coalesce({sql.name(node.feature)}, {unknown})"
+                slot = numbers.setdefault(number, len(numbers))
                 return split._replace(slot=slot, threshold=node.threshold)
-            codes = [FIRST_LEVEL + levels[node.feature].index(name) for name in node.left_levels]
-            codes += [UNKNOWN_LEVEL] if node.missing_left else []
-            return split._replace(slot=slot_of(code_columns[node.feature]), left_codes=tuple(codes))
+            known = codes[node.feature]
+            goes_left = np.zeros(FIRST_LEVEL + len(known), bool)
+            goes_left[[known[level] for level in node.left_levels]] = True
+            goes_left[UNKNOWN_LEVEL] = node.missing_left
+            return split._replace(slot=list(codes).index(node.feature), code_goes_left=goes_left)
 
         trees = [[coded(node) for node in nodes] for nodes in self.trees]
+        levels = [pa.array(list(known), pa.string()) for known in codes.values()]
 
         @F.arrow_udf("double")
-        def leaves(rows: pa.Array) -> pa.Array:
-            return pa.array(sum_of_leaves(trees, rows))
-
-        return self.base + leaves(F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)"))
-
+        def leaves(values: pa.Array, texts: pa.Array) -> pa.Array:
+            return pa.array(sum_of_leaves(trees, levels, values, texts))
 
-def level_code(feature: str, levels: Sequence[str]) -> str:
-    """SQL for the code of a categorical value."""
-    position = f"array_position({sql.constant(list(levels), 'array<string>')}, {sql.name(feature)})"
-    return f"double(coalesce({OTHER_LEVEL} + {position}, {UNKNOWN_LEVEL}))"
+        inputs = sql.long_array(numbers, "double"), sql.long_array(map(sql.name, codes), "string")
+        return self.base + leaves(*map(F.expr, inputs))
 
 
 def _subtree_sql(nodes: Sequence[Node], at: int) -> str:
