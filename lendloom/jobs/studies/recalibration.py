@@ -11,9 +11,7 @@ from lendloom.config import LABEL
 from lendloom.functions.dates import month_number
 from lendloom.models.calibration import CalibrationMap
 from lendloom.operators.reshape import union_all
-from lendloom.runtime import collect_bounded, concurrently, materialize
-
-MAX_QUARTERS = 400
+from lendloom.runtime import concurrently, materialize
 
 
 def rolling_recalibration(scored: DataFrame, score: str, window_months: int = 12) -> DataFrame:
@@ -25,15 +23,17 @@ def rolling_recalibration(scored: DataFrame, score: str, window_months: int = 12
     counts = scored.groupBy("split", "vintage", month, F.col(score).alias("p")).agg(
         F.count("*").alias("n"), F.sum(LABEL).alias("n_bad")
     )
-    counts = materialize(counts, "score-counts", partition_by=["vintage"])
+    # With a folder per quarter, each map reads only its own window.
+    counts = counts.withColumn("first_month", F.expr("month - month % 3"))
+    counts = materialize(counts, "score-counts", partition_by=["first_month"])
     test = counts.where("split = 'test'")
-    starts = test.selectExpr("vintage", "month - month % 3 AS first_month").distinct()
-    quarters = collect_bounded(starts, MAX_QUARTERS, "test quarters")
+    quarters = test.select("first_month").distinct().collect()
 
-    def recalibrated(vintage: str, first_month: int) -> DataFrame:
-        window = counts.where(F.col("month").between(first_month - window_months, first_month - 1))
+    def recalibrated(first_month: int) -> DataFrame:
+        start, end = first_month - window_months, first_month - 1
+        window = counts.where(f"first_month BETWEEN {start - 2} AND {end} AND month >= {start}")
         n_window = F.lit(window.agg(F.sum("n")).first()[0] or 0).cast("bigint")
-        quarter = test.where(F.col("vintage") == vintage).withColumn("n_window", n_window)
+        quarter = test.where(F.col("first_month") == first_month).withColumn("n_window", n_window)
         return CalibrationMap.fit_counts(window, "p").apply(quarter, "p", "rolling")
 
     fixed, *priced = concurrently(

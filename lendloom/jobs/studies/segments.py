@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
-from lendloom.models.scorecard import Scorecard
-from lendloom.models.scorecard_fit import BinnedFeatures, fit_coefficients, training_rows
+from lendloom.models.scorecard import Scorecard, probability_by
+from lendloom.models.scorecard_fit import own_scorecard
 from lendloom.operators.contract import ColumnContract
-from lendloom.operators.evidence import BINNING, Binning, Evidence
+from lendloom.operators.evidence import BINNING, Binning
 from lendloom.operators.features import feature_matrix, model_features
 from lendloom.operators.metrics import performance, stack_models
-from lendloom.runtime import collect_bounded, concurrently, materialize, small_frame
-
-# Each segment is a distributed fit of its own, so their number must stay moderate.
-MAX_SEGMENTS = 1_000
+from lendloom.runtime import concurrently, materialize, small_frame
 
 
 def segmented_scorecards(
@@ -27,7 +24,8 @@ def segmented_scorecards(
 ) -> DataFrame:
     """Each segment's own scorecard against the pooled one, on that segment's later loans.
 
-    A segment needs both outcomes among its fit loans to get a scorecard.
+    A segment needs both outcomes among its fit loans to get a scorecard. Each is a distributed fit
+    of its own, which suits a few large segments.
     """
     spark, features = loans.sparkSession, model_features(contract)
     keyed = loans.withColumn("segment", F.col(segment))
@@ -36,12 +34,9 @@ def segmented_scorecards(
     fit = materialize(matrix.where("split = 'fit'"), "segment-matrix", partition_by=["segment"])
     outcomes = fit.groupBy("segment").agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate"))
     mixed = outcomes.where("rate > 0 AND rate < 1").drop("rate")
-    sizes = dict(collect_bounded(mixed, MAX_SEGMENTS, "segments"))
-
-    def scorecard_of(rows: DataFrame) -> Scorecard:
-        card = BinnedFeatures.from_evidence(Evidence(rows, features, binning)).select(features)
-        return fit_coefficients(card, training_rows(card, rows))
+    sizes = dict(mixed.collect())
 
+    scorecard_of = partial(own_scorecard, features=features, binning=binning)
     training_sets = [fit, *(fit.where(F.col("segment").eqNullSafe(value)) for value in sizes)]
     pooled, *own = concurrently(spark, *[partial(scorecard_of, rows) for rows in training_sets])
     cards = dict(zip(sizes, own, strict=True))
@@ -54,9 +49,7 @@ def segmented_scorecards(
 
 
 def _side_by_side(later: DataFrame, cards: Mapping[Any, Scorecard], pooled: Scorecard) -> DataFrame:
-    segment = F.col("segment")
-    own = [F.when(segment.eqNullSafe(value), card.probability()) for value, card in cards.items()]
-    models = {"segment": F.coalesce(*own, F.lit(None)), "pooled": pooled.probability()}
+    models = {"segment": probability_by("segment", cards), "pooled": pooled.probability()}
     skill = performance(stack_models(later, models, ["segment"]), ["segment", "model"])
     measures = [
         F.expr(f"max(IF(model = '{model}', {measure}, NULL)) AS {measure}_{model}")

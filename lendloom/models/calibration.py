@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
 from lendloom.functions import sql
-from lendloom.runtime import persisted, small_frame
+from lendloom.runtime import TASK_ROWS_SETTING, checkpoint, size_limit, small_frame
+
+MIN_ROWS_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,16 @@ class CalibrationMap:
     def fit_counts(cls, counts: DataFrame, score: str) -> CalibrationMap:
         """The same map from rows that each stand for ``n`` loans with ``n_bad`` defaults.
 
-        Spark ML pools each range of scores in its own task and merges only the pools.
+        Spark ML pools each range of scores in its own task and merges only the pools. It makes as
+        many ranges as it is given partitions, so those follow the number of rows.
         """
         rates = counts.selectExpr(
             f"{score} AS features", "n_bad / n AS label", "double(n) AS weight"
         )
-        with persisted(rates):
-            model = IsotonicRegression(weightCol="weight").fit(rates)
+        rates = checkpoint(rates)
+        per_task = max(size_limit(counts.sparkSession, TASK_ROWS_SETTING), MIN_ROWS_PER_RANGE)
+        ranges = rates.count() // per_task + 1
+        model = IsotonicRegression(weightCol="weight").fit(rates.repartition(ranges))
         x, y = model.boundaries.toArray(), model.predictions.toArray()
         return cls(tuple(x.tolist()), tuple(y.tolist()))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -152,3 +152,9 @@ class Scorecard:
         cited = f"sort_array(array_remove(CAST(array({own_ranks}) AS array<int>), -1))"
         table = sql.constant(reasons, f"array<{_REASON}>")
         return F.expr(f"transform(slice({cited}, 1, {limit}), at -> {table}[at])")
+
+
+def probability_by(key: str, cards: Mapping[Any, Scorecard]) -> Column:
+    """Each row's probability on the scorecard for its ``key``; null if there is none."""
+    own = [F.when(F.col(key).eqNullSafe(value), card.probability()) for value, card in cards.items()]
+    return F.coalesce(*own, F.lit(None).cast("double"))

@@ -11,21 +11,17 @@ from lendloom.functions import sql
 from lendloom.operators.distribution import Distribution
 from lendloom.operators.reshape import salted_join
 from lendloom.operators.tallies import cells, count_values, name_positions
-from lendloom.runtime import collect_bounded
 
 MAX_INLINE_LEVELS = 1_000
 SALTS = 1_024
 
-# A model carries its levels. More than this many mean that a category has turned into free text.
-MAX_MODEL_LEVELS = 100_000
-
 
 def known_levels(counts: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    """Each feature's levels, commonest first, from its counted values."""
+    """Each feature's levels, commonest first. They are part of a model, and as large as it is."""
     wanted = counts.where(F.col("feature").isin(*features) & F.isnotnull("value"))
     known = wanted.selectExpr("-n", "value", "feature")
     levels = {feature: [] for feature in features}
-    for _, level, feature in sorted(collect_bounded(known, MAX_MODEL_LEVELS, "category levels")):
+    for _, level, feature in sorted(known.collect()):
         levels[feature].append(level)
     return levels
 

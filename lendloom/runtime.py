@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -116,8 +118,12 @@ def spread(frame: DataFrame, source: DataFrame) -> DataFrame:
     if frame.isStreaming:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if size < cores * _BYTES_PER_CORE else frame
+    paths = [unquote(path) for path in source.inputFiles()]
+    if not 0 < len(paths) < cores:
+        return frame
+    lengths = frame.sparkSession.read.format("binaryFile").load(paths).select("length").collect()
+    is_small = sum(row.length for row in lengths) < cores * _BYTES_PER_CORE
+    return frame.repartition(cores) if is_small else frame
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -169,6 +175,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(table, struct)
 
 
+def timed(call: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
+    """A call's result, and the seconds that it took to one decimal."""
+    started = time.monotonic()
+    return call(*arguments), round(time.monotonic() - started, 1)
+
+
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
