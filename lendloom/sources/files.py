@@ -21,6 +21,12 @@ def last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, and with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
     system, location = _locate(spark, path)
@@ -48,11 +54,16 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2, default=str) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    return json.loads(read_text(spark, path))

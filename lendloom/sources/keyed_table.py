@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,20 +14,29 @@ from lendloom.runtime import small_frame
 from lendloom.sources.releases import Release, Releases
 
 
+class _Run(NamedTuple):
+    """Rows with distinct keys, by their path within the series."""
+
+    path: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each upsert publishes only the changed rows, and now and then a snapshot for readers.
+    """Each upsert publishes only the changed rows, as a run that overrides all earlier ones.
 
-    An upsert therefore costs what changed, not what is stored, and repeating one is harmless.
+    Once ``merge_at`` runs of like size have gathered they are merged, and a run is rewritten only
+    when the newer ones have grown as large as it. An upsert therefore costs what changed, not what
+    is stored, and repeating one is harmless. The newest release's report lists the runs in use.
     """
 
     releases: Releases
     key: str
     schema: str
-    snapshot_every: int = 20
+    merge_at: int = 10
 
     def read(self) -> DataFrame:
-        return self._merge(*self._parts())
+        return self._merge(self._runs())
 
     def upsert(self, rows: DataFrame) -> None:
         with self.upserting(rows):
@@ -35,34 +45,34 @@ class KeyedTable:
     @contextmanager
     def upserting(self, rows: DataFrame) -> Iterator[tuple[Release, DataFrame]]:
         """Yield the unfinished release and its stored rows, for tables that change with them."""
-        snapshot, changes = self._parts()
+        runs = self._runs()
         with self.releases.publish() as release:
             stored = release.write("changes", rows)
-            if len(changes) + 1 >= self.snapshot_every:
-                merged = self._merge(snapshot, [*changes, release.location("changes")])
-                release.write("snapshot", merged)
+            runs.append(_Run(f"{release.name}/changes.parquet", stored.count()))
+            if due := self._due(runs):
+                merged = release.write("merged", self._merge(due))
+                runs[-len(due) :] = [_Run(f"{release.name}/merged.parquet", merged.count())]
+            release.write_report({"runs": runs})
             yield release, stored
 
-    def _parts(self) -> tuple[str | None, list[str]]:
-        """The latest snapshot, and the changes published since."""
-        changes = []
-        for release in self.releases.complete():
-            if release.has("snapshot"):
-                return release.location("snapshot"), changes
-            changes.append(release.location("changes"))
-        # The very first changes were the whole table.
-        return (changes.pop() if changes else None), changes
-
-    def _merge(self, snapshot: str | None, changes: list[str]) -> DataFrame:
+    def _runs(self) -> list[_Run]:
+        latest = self.releases.find_latest()
+        return [_Run(*run) for run in latest.report()["runs"]] if latest else []
+
+    def _due(self, runs: list[_Run]) -> list[_Run]:
+        """The runs from the oldest that the newer ones have caught up with, if they are enough."""
+        tails = (runs[start:] for start in range(len(runs) - self.merge_at + 1))
+        return next((tail for tail in tails if 2 * tail[0].rows <= sum(r.rows for r in tail)), [])
+
+    def _merge(self, runs: list[_Run]) -> DataFrame:
         spark = self.releases.spark
-        if snapshot is None and not changes:
+        if not runs:
             return small_frame(spark, [], self.schema)
-        base = spark.read.schema(self.schema).parquet(snapshot or changes.pop())
-        if not changes:
+        oldest, *newer = (f"{self.releases.path}/{run.path}" for run in runs)
+        base = spark.read.schema(self.schema).parquet(oldest)
+        if not newer:
             return base
-        # Release folders are numbered, so a later change has a later path.
-        changed = (
-            spark.read.schema(self.schema).parquet(*changes).select("*", "_metadata.file_path")
-        )
+        # Release folders are numbered, so a later run has a later path.
+        changed = spark.read.schema(self.schema).parquet(*newer).select("*", "_metadata.file_path")
         newest = newest_per_key(changed, [self.key], ["file_path"]).drop("file_path")
         return base.join(newest, self.key, "left_anti").unionByName(newest)

@@ -4,11 +4,15 @@ A job writes its tables into a fresh folder and marks it complete as its last ac
 newest complete folder. So several tables are replaced together or not at all, a job can read the
 release it is about to replace, and a crash leaves nothing to repair. Superseded releases are left
 to the storage's retention rules.
+
+The folder ``_index`` has a tiny file per number that names its release, and must be kept. The newest
+is found there by a binary search, so no folder is listed, however many releases there have been.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -64,7 +68,8 @@ class Releases:
 
     def complete(self) -> Iterator[Release]:
         """The finished releases, newest first."""
-        folders = (f"{self.path}/{name}" for name in self._begun())
+        entries = map(self._entry, range(self._last_number(), 0, -1))
+        folders = (f"{self.path}/{files.read_text(self.spark, entry)}" for entry in entries)
         finished = (path for path in folders if files.exists(self.spark, f"{path}/{_COMPLETE}"))
         return (Release(self.spark, path) for path in finished)
 
@@ -79,11 +84,22 @@ class Releases:
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Yield a new release, which readers see only if the block ends without an error."""
-        number = int(next(self._begun(), "release-0").split("-")[1]) + 1
-        # The suffix keeps two writers that picked the same number out of each other's folder.
+        number = self._last_number() + 1
+        # Of two writers that pick the same number, the second fails to enter it. Where the storage
+        # cannot tell, the suffix still keeps them out of each other's folder.
         release = Release(self.spark, f"{self.path}/release-{number:09d}-{uuid.uuid4().hex[:8]}")
+        files.write_text(self.spark, self._entry(number), release.name)
         yield release
         files.write_text(self.spark, f"{release.path}/{_COMPLETE}", "")
 
-    def _begun(self) -> Iterator[str]:
-        return files.last_first(self.spark, f"{self.path}/release-*")
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/_index/{number}"
+
+    def _last_number(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._entry(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
