@@ -30,17 +30,18 @@ def load_deliveries(
     A file is loaded whole or not at all. Beside the records lie ``verification``,
     ``header_checks``, the quarantined ``bad_records`` and ``refused_files``.
     """
+    delivery = deliveries.Delivery.of(lines)
     with out.publish() as release:
         findings = release.write_all(
             {
-                "verification": _verification(lines, manifest),
-                "header_checks": deliveries.check_headers(lines, contract),
-                "bad_records": deliveries.bad_records(lines, contract),
+                "verification": _verification(delivery.lines, manifest),
+                "header_checks": deliveries.check_headers(delivery.headers, contract),
+                "bad_records": lambda: deliveries.bad_records(delivery, contract),
             }
         )
         refused = release.write("refused_files", deliveries.refusals(*findings.values()))
         accepted = manifest.select("file_id", "fetched_at").join(refused, "file_id", "left_anti")
-        release.write("records", deliveries.typed_records(lines, accepted, contract))
+        release.write("records", deliveries.typed_records(delivery, accepted, contract))
     return release
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.jobs import ingest
 from lendloom.operators import deliveries
+from lendloom.operators.deliveries import Delivery
 from lendloom.plans.book import Book
 from lendloom.sources.releases import Release
 
@@ -20,20 +21,21 @@ def extract_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each file has added or lost since the contract was reviewed."""
     book = Book(spark, data_dir)
-    return deliveries.check_headers(book.tables.read("extract_lines"), book.contract)
+    headers = deliveries.headers(book.tables.read("extract_lines"))
+    return deliveries.check_headers(headers, book.contract)
 
 
 def extract_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that would stop a load; they are quarantined with their text."""
     book = Book(spark, data_dir)
-    bad = deliveries.bad_records(book.tables.read("extract_lines"), book.contract)
+    bad = deliveries.bad_records(Delivery.of(book.tables.read("extract_lines")), book.contract)
     return book.publish("bad_records", bad).drop("csv_text")
 
 
 def extract_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as all its values show it, beside the contracted type."""
     book = Book(spark, data_dir)
-    return deliveries.infer_types(book.tables.read("extract_lines"), book.contract)
+    return deliveries.infer_types(Delivery.of(book.tables.read("extract_lines")), book.contract)
 
 
 def extract_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,10 +115,8 @@ def test_sound_files_are_typed_by_header_name(loaded):
     )
 
 
-def test_a_file_spread_over_many_pieces_reads_the_same(lines, monkeypatch):
-    whole = by_key(deliveries.infer_types(lines, CONTRACT), "column_name")
-    monkeypatch.setattr(deliveries, "LINES_PER_PIECE", 2)
-    assert by_key(deliveries.infer_types(lines, CONTRACT), "column_name") == whole
+def test_one_odd_value_decides_a_columns_type(lines, at_any_size):
+    whole = by_key(deliveries.infer_types(deliveries.Delivery.of(lines), CONTRACT), "column_name")
     inferred = {name: (row.inferred_type, row.contract_type) for name, row in whole.items()}
     assert inferred == {
         "id": ("double", "bigint"),

@@ -1,5 +1,6 @@
 """Releases, keyed tables, the run log, stored models and CSV extracts."""
 
+import gzip
 import hashlib
 import math
 from dataclasses import replace
@@ -8,8 +9,18 @@ import pytest
 
 from lendloom.errors import ContractError, IntegrityError, MissingInputError, SizeLimitError
 from lendloom.functions.scoring import PointsScale
+from lendloom.jobs import infer
 from lendloom.jobs.warehouse import Warehouse
-from lendloom.runtime import collect_bounded, session_settings, small_frame, work_folder
+from lendloom.operators import deliveries
+from lendloom.runtime import (
+    BROADCAST_BYTES_SETTING,
+    collect_bounded,
+    fits_broadcast,
+    look_up,
+    session_settings,
+    small_frame,
+    work_folder,
+)
 from lendloom.sources import csv_extract, csv_records
 from lendloom.sources.keyed_table import KeyedTable
 from lendloom.sources.model_store import load_model, save_model
@@ -52,9 +63,9 @@ def test_a_result_that_should_be_small_is_refused_rather_than_cut(spark):
         collect_bounded(spark.range(4), 3, "numbers")
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 3])
-def test_a_keyed_table_holds_the_last_row_of_each_key(spark, out, snapshot_every):
-    table, expected = KeyedTable(out, "k", "k int, v string", snapshot_every), {}
+@pytest.mark.parametrize("merge_at", [2, 3])
+def test_a_keyed_table_holds_the_last_row_of_each_key(spark, out, merge_at):
+    table, expected = KeyedTable(out, "k", "k int, v string", merge_at), {}
     assert table.read().isEmpty()
     for batch in ({1: "a", 2: "b"}, {2: "c"}, {2: None, 3: "d"}, {}, {1: "e"}):
         table.upsert(small_frame(spark, batch.items(), table.schema))
@@ -62,6 +73,33 @@ def test_a_keyed_table_holds_the_last_row_of_each_key(spark, out, snapshot_every
         assert_same_rows(table.read().collect(), expected.items())
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, out):
+    table = KeyedTable(out, "k", "k bigint, v bigint", merge_at=3)
+    for version, size in enumerate([1_000, 1, 1, 1, 1, 1]):
+        table.upsert(spark.range(0, size, 1, 1).selectExpr("id AS k", f"{version}L AS v"))
+    assert [r.read("merged").count() for r in out.complete() if r.has("merged")] == [1, 1]
+    assert tuple(table.read().selectExpr("count(*)", "sum(v)").first()) == (1_000, 5)
+
+
+def test_the_newest_release_is_found_among_many(out):
+    for number in range(1, 35):
+        with out.publish() as release:
+            assert release.name.startswith(f"release-{number:09d}")
+        assert out.latest() == release
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        values = ("'x'", "repeat('x', 999)", "array(repeat('x', 999))")
+        assert [fits_broadcast(spark.range(2).selectExpr(v)) for v in values] == [True, False, False]
+
+
+def test_a_lookup_keeps_every_row_of_a_hot_key(spark, at_any_size):
+    rows = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id, 299)) AS k")
+    found = look_up(rows, spark.range(250).selectExpr("id AS k", "-id AS v"), "k").select("id", "v")
+    assert sorted(found.collect()) == [(n, 0 if n < 200 else -n if n < 250 else None) for n in range(300)]
+
+
 def test_a_retried_run_is_logged_once(spark, out):
     entries = small_frame(
         spark, [("auc", "metric", 0.7)], "entry_name string, kind string, entry_value double"
@@ -82,25 +120,20 @@ def test_a_model_survives_saving_unchanged(spark, book, tmp_path):
 
 
 @pytest.fixture(params=["a task per file", "many tasks per file"])
-def any_file_size(request, spark, monkeypatch):
-    in_blocks = request.param == "many tasks per file"
-    monkeypatch.setattr(csv_extract, "MAX_ONE_TASK_BYTES", 0 if in_blocks else 10**9)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+def any_file_size(request, spark):
+    block = "9000" if request.param == "many tasks per file" else "1g"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block}):
         yield
 
 
-def test_records_are_found_wherever_the_blocks_of_a_file_end(spark, tmp_path, monkeypatch):
+def test_records_are_found_wherever_the_blocks_of_a_file_end(spark, tmp_path):
     # Made-up records with line breaks in quotes, some longer than a block.
-    records = (
-        ["a,b", '1,"x\ny"', '"p\n\n""q""\n","r\ns"', "", "2,z", '3,"' + "line\n" * 12 + '"'] * 2
-    )
+    short = ["a,b", '1,"x\ny"', '"p\n\n""q""\n","r\ns"', "", "2,z"]
+    records = [*short * 120, '3,"' + "line\n" * 500 + '"', *short * 120]
     (tmp_path / "big.csv").write_text("\n".join(records) + "\n")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "17"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
         found = csv_records.read_records(spark, str(tmp_path)).select("is_first", "record")
         assert_same_rows(found.collect(), [(at == 0, text) for at, text in enumerate(records)])
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 10)
-    with pytest.raises(IntegrityError, match="never closed"), csv_extract.explaining_bad_input(""):
-        csv_records.read_records(spark, str(tmp_path)).collect()
 
 
 def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path, any_file_size):
@@ -114,6 +147,7 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
         "one\rtwo\r\nthree",
         '"',
         "x" * 30_000,
+        "\n" * 10_001,
     ]
     raw = loans_frame(
         spark,
@@ -126,7 +160,7 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     built = warehouse.build(str(tmp_path / "extract"), small_book.contract)
     assert_same_rows(warehouse.raw_loans().collect(), raw.collect())
-    assert [row.n_loans for row in built.read("funnel").collect()] == [11, 10, 10, 0]
+    assert [row.n_loans for row in built.read("funnel").collect()] == [12, 11, 11, 0]
     rebuilt = warehouse.build(None, small_book.contract)
     assert rebuilt.read("funnel").collect() == built.read("funnel").collect()
     assert len(list(warehouse.raw.complete())) == 1
@@ -138,8 +172,10 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
     [
         ([], MissingInputError, "no extract"),
         ([f"{HEADER},surprise\n"], ContractError, "unreviewed columns: surprise"),
-        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '[0*].csv does not fit.*"one"'),
-        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "[0*].csv does not fit.*number of fields"),
+        ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '0.csv does not fit.*"one"'),
+        ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "0.csv does not fit.*number of fields"),
+        ([f'{HEADER}\n1,"open{BLANKS[1:]}\n2{BLANKS}\n'], IntegrityError, "0.csv .* never closed"),
+        ([f'{HEADER}\n1,5" pipe{BLANKS[1:]}\n2,6" pipe{BLANKS[1:]}'], IntegrityError, "never closed"),
         (
             [f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"],
             ContractError,
@@ -158,12 +194,46 @@ def test_a_bad_extract_stops_the_build_and_publishes_nothing(
     assert warehouse.raw.find_latest() is None
 
 
-def test_small_and_large_files_are_hashed_alike(spark, tmp_path):
-    contents = {"small.csv": b"a\n", "large file.csv": b"b\n" * 100}
+def test_files_are_hashed_byte_for_byte_under_their_relative_paths(spark, tmp_path, any_file_size):
+    contents = {
+        "m1/loans.csv": b"a\r\n\n",
+        "m2/loans.csv": b"b\n" * 30_000,
+        "m2/no end.csv": b"\n\xff\x00",
+        "m2/marked.csv": b"\xef\xbb\xbfa\n",
+        "m2/marked, no end.csv": b"\xef\xbb\xbfa",
+        "m2/packed.csv.gz": gzip.compress(b"a\n"),
+    }
     for name, data in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(data)
-    measured = csv_extract.measure_extract(spark, str(tmp_path), max_whole_bytes=10)
-    expected = [
-        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()
-    ]
-    assert_same_rows(measured.collect(), expected)
+    declared = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()]
+    manifest = small_frame(spark, declared, "file_name string, size_bytes bigint, sha256 string")
+    checked = deliveries.verify(csv_extract.measure_extract(spark, f"{tmp_path}/m*"), manifest, "file_name")
+    assert_same_rows(checked.collect(), [(*row, "ok") for row in declared])
+
+
+def test_types_are_inferred_from_every_value_of_every_file(out, tmp_path):
+    (tmp_path / "1.csv").write_text('n,x,a.b,none\r\n 1 ,2,3,\r\n-4,5," é,""\n",""\r\n')
+    (tmp_path / "2.csv").write_text("n,x,a.b,none\n,1e3,,\n\n")
+    table = infer.load_inferred(f"{tmp_path}/*.csv", out).read("records")
+    rows = [(1, 2.0, "3", None), (-4, 5.0, ' é,"\n', None), (None, 1000.0, None, None)]
+    assert_same_rows(table.collect(), rows)
+    assert_same_rows(
+        infer.describe_columns(table).collect(),
+        [
+            ("n", "bigint", 3, 2, -4.0, 1.0, None),
+            ("x", "double", 3, 3, 2.0, 1000.0, None),
+            ("a.b", "string", 3, 2, None, None, 6),
+            ("none", "string", 3, 0, None, None, 0),
+        ],
+    )
+
+
+def test_an_inferred_load_lists_all_bad_records_and_publishes_nothing(spark, out, tmp_path):
+    # A file that was damaged on purpose.
+    (tmp_path / "1.csv").write_text('a,b\n1,2\n1,2,3\n4\n5,"never closed\n6,7\n')
+    with pytest.raises(IntegrityError, match="3 bad records") as stop:
+        infer.load_inferred(f"{tmp_path}/1.csv", out)
+    listed = spark.read.parquet(str(stop.value).split("see ")[1]).select("record", "reason")
+    expected = [("1,2,3", "field_count"), ("4", "field_count"), ('5,"never closed', "open_quote")]
+    assert sorted(listed.collect()) == expected and out.find_latest() is None
