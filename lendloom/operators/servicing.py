@@ -61,16 +61,13 @@ def refresh_population(
 ) -> Refresh:
     """Move a stored population forward to a later snapshot.
 
-    Stored loans without an update are carried over; the others, and loans not yet stored, go
-    through the population rules. The merged loans are not yet split by time.
+    Every loan goes through the population rules again, because a delivery may have restated its raw
+    row since it was stored. The merged loans are not yet split by time.
     """
     stored_labels = loans.select("id", F.col(LABEL).alias("old_label"))
-    latest = restatements(updates, calendar.snapshot)
-    current = restate(raw, latest).join(stored_labels, "id", "left")
-
-    reassessed = current.where("update_id IS NOT NULL OR old_label IS NULL").select(raw.columns)
-    carried_over = loans.drop("split").join(latest, "id", "left_anti")
-    merged = population.build_population(reassessed, calendar).unionByName(carried_over)
+    updated = restate(raw, restatements(updates, calendar.snapshot))
+    merged = population.build_population(updated.select(raw.columns), calendar)
+    current = updated.join(stored_labels, "id", "left")
 
     belongs = population.is_resolved() & population.is_matured(calendar.snapshot)
     labelled = population.with_schedule(current).withColumn(

@@ -11,6 +11,7 @@ from lendloom.models.bundle import Model
 from lendloom.operators.applications import DECISION_COLUMNS, decide
 from lendloom.operators.requests import intake
 from lendloom.sources.keyed_table import KeyedTable
+from lendloom.sources.model_store import load_model, save_model
 from lendloom.streaming.base import StreamJob
 
 _ENVELOPE = ("request_id", "caller_id", "received_at")
@@ -30,21 +31,29 @@ _HOURS = """
 """
 
 
-def _answered(requests: DataFrame, model: Model) -> DataFrame:
-    """Every request once, with its decision if it is valid and nulls if it is not."""
-    keep = [*requests.columns, "is_valid", "errors"]
-    decided = decide(intake(requests), model, keep)
-    return decided.selectExpr(*keep, *[f"IF(is_valid, {name}, NULL) AS {name}" for name in _ANSWER])
+class _DecidingStream(StreamJob):
+    """A stream that keeps the model of its first start, whichever it is restarted with."""
 
+    def _answered(self, requests: DataFrame, model: Model) -> DataFrame:
+        """Every request once, with its decision if it is valid and nulls if it is not."""
+        if pinned := self._series("model").find_latest():
+            model = load_model(pinned)
+        else:
+            with self._series("model").publish() as release:
+                save_model(model, release)
+        keep = [*requests.columns, "is_valid", "errors"]
+        answers = [f"IF(is_valid, {name}, NULL) AS {name}" for name in _ANSWER]
+        return decide(intake(requests), model, keep).selectExpr(*keep, *answers)
 
-class DecisionStream(StreamJob):
+
+class DecisionStream(_DecidingStream):
     """Decides each request exactly once, however often and however late it is delivered.
 
     Decisions and the quarantine are two partitions of one file sink, so they commit together.
     """
 
     def start(self, requests: DataFrame, model: Model) -> StreamingQuery:
-        answers = _answered(requests, model).selectExpr(
+        answers = self._answered(requests, model).selectExpr(
             *_ENVELOPE,
             *_ANSWER,
             "IF(is_valid, NULL, body) AS body",
@@ -65,12 +74,12 @@ class DecisionStream(StreamJob):
         return stored.where(F.col("outcome") == outcome)
 
 
-class RequestHealthStream(StreamJob):
+class RequestHealthStream(_DecidingStream):
     """Keeps a table of traffic, invalid and late requests, approvals and defaults per hour."""
 
     def start(self, requests: DataFrame, model: Model) -> StreamingQuery:
         hour = utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start")
-        hours = _answered(requests, model).groupBy(hour).agg(
+        hours = self._answered(requests, model).groupBy(hour).agg(
             F.count("*").alias("n_requests"),
             F.expr("count_if(NOT is_valid) AS n_invalid"),
             F.expr("count_if(received_at > sent_at + INTERVAL 1 HOUR) AS n_late"),

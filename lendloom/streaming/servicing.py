@@ -11,7 +11,7 @@ from lendloom.operators.population import charged_off_label, is_resolved
 from lendloom.operators.reshape import drop_repeats, union_all
 from lendloom.operators.scores import usable_scores
 from lendloom.operators.servicing import latest_updates
-from lendloom.runtime import small_frame
+from lendloom.runtime import broadcast_if_few, materialize, small_frame
 from lendloom.sources.keyed_table import KeyedTable
 from lendloom.streaming.base import StreamJob
 
@@ -58,8 +58,13 @@ class OutcomeCalibrationStream(StreamJob):
     """
 
     def start(self, updates: DataFrame, scores: DataFrame) -> StreamingQuery:
+        # Copies are dropped once, before any batch joins them.
+        usable = usable_scores(scores.select("loan_id", "scored_at", "p_champion"), ["p_champion"])
+        usable = materialize(usable, "usable-scores")
+
         def apply_batch(changed: DataFrame, _: int) -> None:
-            outcomes = usable_scores(scores.join(changed, "loan_id"), ["p_champion"]).select(
+            statuses = broadcast_if_few(changed.select("loan_id", "loan_status"))
+            outcomes = usable.join(statuses, "loan_id").select(
                 "loan_id",
                 quarter_label(utc_date("scored_at")).alias("score_quarter"),
                 F.col("p_champion").alias("p"),

@@ -99,3 +99,11 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, out):
     assert second.read("changes").isEmpty()
     for release in (first, second):
         assert_same_rows(release.read("loans").select(rebuilt.columns).collect(), rebuilt.collect())
+
+
+def test_a_refresh_sees_raw_rows_that_were_restated_meanwhile(spark, out):
+    stored = population.with_time_split(population.build_population(loans_frame(spark, {}, {})))
+    restated = loans_frame(spark, {"loan_status": "Charged Off"}, {"loan_status": "Current"})
+    no_updates = small_frame(spark, [], SCHEMAS["loan_updates"])
+    release = refresh_loans(restated, stored, no_updates, Calendar(), out)
+    assert release.read("loans").select("id", "is_charged_off").collect() == [(1, 1)]

@@ -1,5 +1,6 @@
 """Streams fed out of order, in pieces, with repeats, a restart and a replayed batch."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture
 def run_roughly(spark, data_dir, tmp_path):
-    def run(job_type, feed, *inputs):
+    def run(job_type, feed, *inputs, restart_with=None):
         rows = pq.read_table(f"{data_dir}/{feed}.parquet")
         shuffled = rows.take(np.random.default_rng(6).permutation(len(rows)))
         overlapping_pieces = shuffled[: len(rows) * 6 // 10], shuffled[len(rows) * 4 // 10 :]
@@ -30,13 +31,18 @@ def run_roughly(spark, data_dir, tmp_path):
                 # As after a crash between writing a batch and committing it.
                 for commit in Path(job.path, "checkpoint", "commits").iterdir():
                     commit.unlink()
+                inputs = [restart_with] if restart_with else inputs
         return job
 
     return run
 
 
-def test_every_request_is_decided_or_quarantined_exactly_once(run_roughly, book, data_dir):
-    job = run_roughly(DecisionStream, "score_requests", book.model)
+def retrained(model):
+    return replace(model, trees=replace(model.trees, base=model.trees.base + 1))
+
+
+def test_every_request_is_answered_exactly_once_by_the_first_model(run_roughly, book, data_dir):
+    job = run_roughly(DecisionStream, "score_requests", book.model, restart_with=retrained(book.model))
     assert_matches_sql(
         job.decisions().drop("reason_details"), sql.statement("decision_stream"), data_dir
     )
@@ -46,7 +52,7 @@ def test_every_request_is_decided_or_quarantined_exactly_once(run_roughly, book,
 
 
 def test_late_requests_count_in_their_own_hour(run_roughly, book, data_dir):
-    job = run_roughly(RequestHealthStream, "score_requests", book.model)
+    job = run_roughly(RequestHealthStream, "score_requests", book.model, restart_with=retrained(book.model))
     assert_matches_sql(job.hours(), sql.statement("request_health_stream"), data_dir)
 
 
