@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.config import CALENDAR, Calendar
 from lendloom.errors import LendloomError
-from lendloom.jobs import ingest, leakage, monitor, score, train, warehouse
+from lendloom.jobs import infer, ingest, leakage, monitor, recalibrate, score, train, warehouse
 from lendloom.jobs.end_to_end import STAGES, EndToEnd
 from lendloom.jobs.workspace import Workspace
-from lendloom.models.boosting import BOOSTING
+from lendloom.models.boosting import BOOSTING, STOPPING_MEASURES
 from lendloom.operators.evidence import BINNING
 from lendloom.plans.book import Book
 from lendloom.plans.catalog import QUERIES
 from lendloom.session import build_session
 from lendloom.sources import csv_extract
-from lendloom.sources.releases import Release
+from lendloom.sources.releases import Release, Releases
 from lendloom.streaming.requests import DecisionStream, RequestHealthStream
 from lendloom.streaming.scores import ScoreDriftStream
 from lendloom.streaming.servicing import LoanStatusStream, OutcomeCalibrationStream
@@ -47,7 +47,7 @@ class Context:
     def training(self) -> train.TrainingOptions:
         args = self.args
         binning = replace(BINNING, precision_bits=args.precision_bits)
-        boosting = replace(BOOSTING, max_trees=args.max_trees)
+        boosting = replace(BOOSTING, max_trees=args.max_trees, stop_on=args.stop_on)
         return train.TrainingOptions(args.sample, args.lender_grade, binning, boosting)
 
 
@@ -65,6 +65,13 @@ def build_warehouse(context: Context) -> None:
     _announce(release, "funnel", "attrition", "splits")
 
 
+def load_csv(context: Context) -> None:
+    """Load a CSV extract that has no schema, inferring each type from all values."""
+    release = infer.load_inferred(context.args.extract, context.home.series("inferred"))
+    print(json.dumps(release.report()["types"], indent=2))
+    _announce(release)
+
+
 def verify_deliveries(context: Context) -> None:
     """Check later deliveries against their declared size and digest."""
     out = context.home.series("delivery_checks")
@@ -94,23 +101,34 @@ def refresh(context: Context) -> None:
 
 def measure_leakage(context: Context) -> None:
     """Measure how much outcome columns and a random split overstate AUC."""
-    home = context.home
+    stored, out = context.home.warehouse, context.home.series("leakage")
     release = leakage.run_leakage_experiment(
-        home.warehouse.loans(), context.book.contract, home.series("leakage"), context.args.sample
+        stored.loans(), context.book.contract, out, context.args.sample, calendar=stored.calendar()
     )
     _announce(release, "cells", "single_columns")
 
 
 def train_model(context: Context) -> None:
     """Train, judge and publish a model."""
-    home = context.home
+    home, stored = context.home, context.home.warehouse
     run_log = home.run_log if context.args.run_log else None
     release = train.run_training(
-        home.warehouse.loans(), context.book.contract, home.models, context.training, run_log
+        stored.loans(), context.book.contract, home.models, context.training, run_log, stored.calendar()
     )
     _announce(release, "metrics", "policies")
 
 
+def recalibrate_model(context: Context) -> None:
+    """Recalibrate a model on the latest vintages, and show the decisions that change."""
+    home, book, args = context.home, context.book, context.args
+    model, out = home.model(args.model), Releases(context.spark, args.out or home.models.path)
+    release = recalibrate.run_recalibration(
+        home.warehouse.loans(), book.contract, book.valid_requests, model, out
+    )
+    _show(release.read("decisions").where("changed"))
+    _announce(release)
+
+
 def monitor_model(context: Context) -> None:
     """Measure a model's drift and performance, and run the promotion gate."""
     home, args = context.home, context.args
@@ -125,7 +143,8 @@ def score_requests(context: Context) -> None:
     """Decide all scoring requests and quarantine the invalid ones."""
     model = context.home.model(context.args.model)
     requests = context.book.tables.read("score_requests")
-    _announce(score.run_scoring(requests, model, context.home.series("decisions")))
+    out = context.home.series("decisions")
+    _announce(score.run_scoring(requests, model, out, context.args.derive_payment_ratio))
 
 
 def model_card(context: Context) -> None:
@@ -202,6 +221,8 @@ _OPTIONS = {
     "snapshot": {**_DATE, "default": CALENDAR.snapshot, "help": "terms must have ended by then"},
     "test-start": {**_DATE, "default": CALENDAR.test_start, "help": "first test vintage"},
     "max-trees": {"type": int, "default": BOOSTING.max_trees, "help": "most trees to boost"},
+    "stop-on": {"choices": STOPPING_MEASURES, "default": BOOSTING.stop_on, "help": "early stopping"},
+    "derive-payment-ratio": {"action": "store_true", "help": "relate a quoted payment to income"},
     "precision-bits": {"type": int, "help": "bin on this many binary digits; exact by default"},
     "lender-grade": {**_SWITCH, "help": "use the lender's grade, sub-grade and interest rate"},
     "run-log": {**_SWITCH, "help": "record the run in the run log"},
@@ -209,7 +230,7 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "help": "most new files to take per batch"},
 }
 _CALENDAR = ("snapshot", "test-start")
-_TRAINING = ("sample", "max-trees", "precision-bits", "lender-grade")
+_TRAINING = ("sample", "max-trees", "stop-on", "precision-bits", "lender-grade")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -229,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     source = build.add_mutually_exclusive_group(required=True)
     source.add_argument("--extract", help=_OPTIONS["extract"]["help"])
     source.add_argument("--reuse-raw", action="store_true", help="start from the stored raw table")
+    add("load-csv", load_csv, "home", "extract")
     add("verify-deliveries", verify_deliveries, "data", "home")
     add("load-deliveries", load_deliveries, "data", "home")
     add("merge-deliveries", merge_deliveries, "home")
@@ -236,8 +258,10 @@ def _parser() -> argparse.ArgumentParser:
     later.add_argument("--snapshot", **_DATE, required=True, help="the day to move forward to")
     add("leakage", measure_leakage, "data", "home", "sample")
     add("train", train_model, "data", "home", *_TRAINING, "run-log")
+    renewal = add("recalibrate", recalibrate_model, "data", "home", "model")
+    renewal.add_argument("--out", help="folder for the new model; by default with the trained ones")
     add("monitor", monitor_model, "data", "home", "model", "sample")
-    add("score", score_requests, "data", "home", "model")
+    add("score", score_requests, "data", "home", "model", "derive-payment-ratio")
     add("model-card", model_card, "home", "model")
     add("runs", list_runs, "home")
     run = add("run", run_stages, "data", "home", "extract", "manifest", *_CALENDAR, *_TRAINING)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 SEED = 20260919
 
@@ -26,5 +26,9 @@ class Calendar:
     test_start: date = date(2015, 1, 1)
     calibration_months: int = 12
 
+    @property
+    def train_window_end(self) -> date:
+        return self.test_start - timedelta(days=1)
+
 
 CALENDAR = Calendar()

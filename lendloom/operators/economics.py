@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendloom.config import LABEL
 from lendloom.functions import money, sql
-from lendloom.functions.dates import quarter_label
+from lendloom.functions.dates import parse_month, quarter_label
 from lendloom.functions.scoring import clip
 from lendloom.operators.distribution import Distribution
 from lendloom.operators.reshape import stack_segments
@@ -70,13 +70,16 @@ def lgd_by_segment(loans: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 
 def lgd_known_over_time(loans: DataFrame) -> DataFrame:
-    """The mean loss of the loans that had matured by the end of each quarter, against today's.
+    """The mean loss of the loans that had closed by the end of each quarter, against today's.
 
-    The windows see one row per quarter.
+    A loan counts from the end of its term, or from its last payment or settlement if that is later.
+    Recoveries have no date, so all of them are taken as known by then. The windows see one row per
+    quarter.
     """
+    closed = F.greatest("scheduled_end_date", *map(parse_month, ("last_pymnt_d", "settlement_date")))
     quarters = (
         default_losses(loans)
-        .groupBy(quarter_label("scheduled_end_date").alias("matured_by"))
+        .groupBy(quarter_label(closed).alias("matured_by"))
         .agg(F.count("*").alias("n"), F.sum("loss").alias("lost"))
     )
     known = quarters.selectExpr(

@@ -150,7 +150,7 @@ def permissions(raw: DataFrame, contract: ColumnContract) -> DataFrame:
 
 
 def derivations(number: Callable[[str], str], emp_length: str) -> dict[str, str]:
-    """SQL for the computed features, shared by training and scoring so that they cannot diverge.
+    """SQL for the computed features, which training and scoring share.
 
     ``number`` gives the SQL of a numeric input by name; ``emp_length`` is the SQL of that text.
     """

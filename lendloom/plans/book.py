@@ -104,11 +104,11 @@ class Book:
     def model(self) -> Model:
         return load_model(self.tables)
 
-    def output(self, purpose: str) -> Releases:
-        """Where a query's job publishes: a new folder, since the source folder is never written."""
-        return Releases.scratch(self.spark, purpose)
+    def output(self, purpose: str, out: str | None = None) -> Releases:
+        """Where a query's job publishes: in ``out`` or a new folder, but never beside the source."""
+        return Releases(self.spark, out) if out else Releases.scratch(self.spark, purpose)
 
-    def publish(self, name: str, frame: DataFrame) -> DataFrame:
+    def publish(self, name: str, frame: DataFrame, out: str | None = None) -> DataFrame:
         """Write one report table and return it as stored."""
-        with self.output(name).publish() as release:
+        with self.output(name, out).publish() as release:
             return release.write(name, frame)

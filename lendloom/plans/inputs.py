@@ -23,11 +23,11 @@ def feature_coverage_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.coverage_by_year(matrix, book.features)
 
 
-def category_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freeze and store the fit loans' levels, and code every loan with them."""
+def category_alignment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Freeze the fit loans' levels, store them as ``levels`` in ``out``, and code every loan."""
     book = Book(spark, data_dir)
     categorical = book.features.categorical
-    frozen = book.publish("levels", levels.freeze_levels(book.fit_matrix, categorical))
+    frozen = book.publish("levels", levels.freeze_levels(book.fit_matrix, categorical), out)
     return levels.encode_levels(book.matrix, frozen, categorical, key=["id", "split"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.config import LABEL
-from lendloom.jobs.studies import ablation, rejects, segments
+from lendloom.jobs.studies import ablation, rejects, retraining, segments
 from lendloom.models.scorecard import Scorecard
 from lendloom.models.scorecard_fit import BinnedFeatures
 from lendloom.operators import drift, evidence
@@ -13,7 +13,7 @@ from lendloom.operators.evidence import Evidence
 from lendloom.operators.features import FeatureSet
 from lendloom.plans.book import Book
 from lendloom.runtime import small_frame
-from lendloom.sources.model_store import scorecard_table
+from lendloom.sources.model_store import save_scorecard
 
 
 def scorecard_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +63,13 @@ def information_value_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.information_value_by(encoded, "vintage_year").join(fit_iv, "feature")
 
 
-def scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store the scorecard, and show its coefficients."""
+def scorecard_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fit the scorecard, store it in ``out`` for ``load_scorecard``, and show its coefficients."""
     book = Book(spark, data_dir)
     binned, card = _fitted(book)
-    coefficients = binned.coefficient_table(spark, card)
-    with book.output("scorecard").publish() as release:
-        release.write_all(
-            {"model_scorecard": scorecard_table(spark, card), "coefficients": coefficients}
-        )
-    return coefficients
+    with book.output("scorecard", out).publish() as release:
+        save_scorecard(card, release)
+        return release.write("coefficients", binned.coefficient_table(spark, card))
 
 
 def scorecard_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +99,12 @@ def segmented_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segmented_scorecards(book.loans, book.contract, "term_months")
 
 
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining each year, on the loans that had matured by then, beats never doing so."""
+    book = Book(spark, data_dir)
+    return retraining.walk_forward(book.population, book.contract)
+
+
 def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the scorecard changes when it also learns from the applicants who were declined."""
     book = Book(spark, data_dir)

@@ -1,8 +1,12 @@
 -- uses: default_losses
-WITH matured AS (
-    SELECT year(scheduled_end_date) || 'Q' || quarter(scheduled_end_date) AS matured_in, loss
+WITH dated AS (
+    SELECT loss, greatest(scheduled_end_date, list_max([
+        try_strptime(nullif(regexp_extract(written, '^ *([A-Za-z]{3}-[0-9]{4}) *$', 1), ''), '%b-%Y')
+        FOR written IN [last_pymnt_d, settlement_date]
+    ])) AS closed
     FROM default_losses
-)
+),
+matured AS (SELECT year(closed) || 'Q' || quarter(closed) AS matured_in, loss FROM dated)
 SELECT
     matured_by, count(*) AS n_charged_off, avg(loss) AS lgd_known,
     lgd_known - (SELECT avg(loss) FROM matured) AS error

@@ -1,4 +1,4 @@
-"""A model at rest: four Parquet tables that can be audited with SQL and hold no code."""
+"""Models and their parts at rest: Parquet tables that can be audited with SQL and hold no code."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from lendloom.errors import MissingInputError
 from lendloom.functions.scoring import PointsScale
+from lendloom.models.boosting import FittedTrees
 from lendloom.models.bundle import Model, ModelInputs, default_of
 from lendloom.models.calibration import CalibrationMap
 from lendloom.models.scorecard import Bin, Characteristic, Scorecard
 from lendloom.models.trees import Node, TreeEnsemble
 from lendloom.operators.features import CATEGORICAL, NUMERIC, FeatureSet
 from lendloom.runtime import collect_bounded, concurrently, small_frame
+from lendloom.sources.releases import Release
 from lendloom.sources.tables import SCHEMAS, Tables
 
 MODEL_TABLES = ("model_card", "model_features", "model_scorecard", "model_trees")
@@ -94,13 +96,12 @@ def load_model(tables: Tables) -> Model:
         raise MissingInputError(f"no model in {tables.path}: {', '.join(absent)} not found")
     # As microseconds, the training time does not pass through this machine's time zone.
     cards = tables.read("model_card").withColumn("trained_at", F.unix_micros("trained_at"))
-    (card,), inputs, tree_rows = concurrently(
+    (card,), inputs, trees = concurrently(
         tables.spark,
         lambda: collect_bounded(cards, 1, "model_card"),
         lambda: load_inputs(tables),
-        lambda: sorted(_rows(tables, "model_trees"), key=lambda row: row.tree_no),
+        lambda: _trees(tables),
     )
-    trees = tuple(tuple(Node(*node) for node in row.nodes) for row in tree_rows)
     scale = PointsScale(*card.points_scale or ())
     return Model(
         name=card.model_name,
@@ -116,5 +117,50 @@ def load_model(tables: Tables) -> Model:
     )
 
 
+def save_trees(trees: FittedTrees, release: Release) -> None:
+    """Store trees by themselves, with the levels that they know."""
+    levels = "feature string, known_levels array<string>"
+    release.write("model_trees", trees_table(release.spark, trees.ensemble))
+    release.write("levels", small_frame(release.spark, trees.levels.items(), levels))
+    fitted_on = {"n_loans": trees.n_loans, "default_rate": trees.default_rate}
+    release.write_report({"tree_base": trees.ensemble.base, **fitted_on})
+
+
+def load_trees(release: Release) -> FittedTrees:
+    report, levels = release.report(), dict(_rows(release, "levels"))
+    ensemble = TreeEnsemble(report["tree_base"], _trees(release))
+    return FittedTrees(ensemble, levels, report["n_loans"], report["default_rate"])
+
+
+def save_scorecard(card: Scorecard, release: Release) -> None:
+    """Store a scorecard by itself."""
+    release.write("model_scorecard", scorecard_table(release.spark, card))
+    categorical = [item.feature for item in card.characteristics if item.kind == CATEGORICAL]
+    release.write_report(
+        {"intercept": card.intercept, "scale": asdict(card.scale), "categorical": categorical}
+    )
+
+
+def load_scorecard(release: Release) -> Scorecard:
+    report = release.report()
+    items = load_characteristics(release, FeatureSet(categorical=tuple(report["categorical"])))
+    return Scorecard(items, report["intercept"], PointsScale(**report["scale"]))
+
+
+def save_calibration(calibration: CalibrationMap, release: Release) -> None:
+    """Store a calibration by itself."""
+    release.write("calibration_map", calibration.to_frame(release.spark))
+
+
+def load_calibration(release: Release) -> CalibrationMap:
+    knots = sorted(release.read("calibration_map").collect())
+    return CalibrationMap(tuple(x for x, _ in knots), tuple(y for _, y in knots))
+
+
+def _trees(tables: Tables) -> tuple[tuple[Node, ...], ...]:
+    rows = sorted(_rows(tables, "model_trees"), key=lambda row: row.tree_no)
+    return tuple(tuple(Node(*node) for node in row.nodes) for row in rows)
+
+
 def _rows(tables: Tables, name: str) -> list[Row]:
     return collect_bounded(tables.read(name), MAX_MODEL_ROWS, name)

@@ -25,6 +25,7 @@ SCHEMAS = {
     "score_requests": """
         request_id bigint, caller_id bigint, sent_at timestamp, received_at timestamp, body string
     """,
+    "request_outcomes": "request_id bigint, reported_at timestamp, loan_status string",
     "extract_lines": "file_id bigint, line_no bigint, csv_text string",
     "extract_manifest": """
         file_id bigint, url string, size_bytes bigint, sha256 string, rows_requested bigint,

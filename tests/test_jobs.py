@@ -3,6 +3,7 @@
 import json
 import shutil
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -16,7 +17,7 @@ from lendloom.jobs.workspace import Workspace
 from lendloom.models.boosting import Boosting
 from lendloom.plans import decisions, scorecards
 from lendloom.sources import csv_extract
-from lendloom.sources.model_store import save_model
+from lendloom.sources.model_store import load_model, save_model
 from lendloom.sources.releases import Releases
 from lendloom.sources.run_log import RunLog
 from lendloom.sources.tables import Tables
@@ -122,6 +123,38 @@ def test_the_training_reports_agree_with_the_scores(stages, finished, small_matr
     assert logged["scorecard__auc"].entry_value == metrics["scorecard"].auc
 
 
+def test_every_model_says_what_it_was_fitted_on(stages, finished, small_matrix):
+    fits = by_key(stages.output("train").read("fits").union(stages.output("leakage").read("fits")), "model")
+    sizes, model, end = small_matrix.split.value_counts(), stages.home.model(), date(2014, 12, 31)
+    n_features, n_selected = len(model.inputs.features.names), len(model.scorecard.characteristics)
+    loans, training = (sizes["fit"], sizes["test"]), sizes["fit"] + sizes["calibrate"]
+    assert fits["scorecard"][1:-1] == (*loans, n_selected, end, None, None)
+    assert fits["trees_raw"][1:-1] == (*loans, n_features, end, 0.07, len(model.trees.trees))
+    assert fits["B_oot_leaky"][1:-1] == (training, sizes["test"], n_features + 9, end, 0.07, 20)
+    assert fits["C_random_honest"].train_window_end is None
+    assert len(fits) == 6 and all(row.fit_seconds > 0 for row in fits.values())
+    logged = by_key(stages.home.run_log.read(), "entry_name")
+    assert logged["train_window_end"].entry_value == 20141231
+    assert stages.home.warehouse.calendar() == stages.calendar
+
+
+def test_recalibrating_mends_the_prices_and_nothing_else(stages, finished, small_book, out, tmp_path):
+    model = stages.home.model()
+    halved = replace(model.calibration, y=tuple(y / 2 for y in model.calibration.y))
+    save_model(replace(model, calibration=halved), Tables(out.spark, f"{tmp_path}/old"))
+    places = ["--data", small_book.tables.path, "--home", stages.home.path, "--out", out.path]
+    assert cli.main(["recalibrate", *places, "--model", f"{tmp_path}/old"]) == 0
+    new = load_model(out.latest())
+    assert replace(new, name=model.name, calibration=model.calibration) == model
+    window = new.score(small_book.matrix.where("vintage_year = 2015")).toPandas()
+    assert out.latest().report()["n_window"] == len(window)
+    assert window.p_calibrated.mean() == pytest.approx(window[LABEL].mean())
+    both = out.latest().read("decisions").orderBy("old_probability", "new_probability").toPandas()
+    assert len(both) == small_book.valid_requests.count()
+    assert both.new_probability.is_monotonic_increasing
+    assert set(both[both.changed].new_recommendation) == {"decline"}
+
+
 def test_test_labels_have_no_influence_and_a_broken_log_does_no_harm(
     spark, stages, finished, out, tmp_path
 ):

@@ -1,12 +1,16 @@
 """Validating and deciding requests. Every request body here is made up, the broken ones too."""
 
 import json
+import math
 
 import pytest
 
+from lendloom.config import LABEL
+from lendloom.jobs.studies import ablation
 from lendloom.operators import applications
-from lendloom.operators.requests import intake
+from lendloom.operators.requests import NUMBER_FIELDS, TEXT_FIELDS, intake
 from lendloom.runtime import small_frame
+from tests import brute_force
 from tests.support import by_key
 
 LEAST = '"loan_amnt": 9000, "annual_inc": 45000'
@@ -153,3 +157,39 @@ def test_a_decision_agrees_with_its_value_and_orders_its_reasons(decisions):
         assert (row.recommendation == "approve") == (row.expected_value > 0)
         lost = [reason.points_lost for reason in row.reason_details]
         assert lost == sorted(lost, reverse=True) and len(lost) == 4 and min(lost) > 0
+
+
+def test_a_quoted_payment_is_related_to_income_only_on_request(spark, book):
+    valid = requests_with(spark, quoted={"extra": {"installment": 750}})
+    ratios = [
+        applications.supplied_values(valid, book.features, [], derive).first().installment_to_income
+        for derive in (False, True)
+    ]
+    assert ratios == [None, 0.2]
+    stated = requests_with(spark, quoted={"extra": {"installment": 750, "installment_to_income": 0.2}})
+    derived = applications.decide(valid, book.model, derive_payment_ratio=True)
+    assert derived.collect() == applications.decide(stated, book.model).collect()
+
+
+def test_thinned_loans_score_as_the_matching_requests_are_decided(spark, book):
+    def filled(row, names):
+        values = {name: row[name] for name in names if row[name] is not None}
+        return {name: v for name, v in values.items() if isinstance(v, str) or math.isfinite(v)}
+
+    named, bodies = (*NUMBER_FIELDS, *TEXT_FIELDS), {}
+    features, loans = by_key(book.matrix, "id"), by_key(book.test_loans, "id")
+    for number, loan in loans.items():
+        extra = filled(features[number], set(book.features.names) - set(named))
+        bodies[f"all_features {number}"] = json.dumps(filled(loan, named) | {"extra": extra})
+        bodies[f"named_fields {number}"] = json.dumps(filled(loan, named))
+        bodies[f"required_fields {number}"] = json.dumps(filled(loan, named[:3]))
+    decided = applications.decide(taken_in(spark, bodies).where("is_valid"), book.model)
+    p = dict(decided.select("request_id", "p_calibrated").collect())
+    valid = [number for number in loans if f"named_fields {number}" in p]
+    outcomes = [loans[number][LABEL] for number in valid]
+    found = ablation.omitted_inputs(book.test_loans, book.contract, book.model).collect()
+    assert len(found) == 3 and len(valid) > 0.9 * len(loans)
+    for row in found:
+        scores = [p[f"{row.inputs} {number}"] for number in valid]
+        expected = len(valid), brute_force.auc(outcomes, scores), brute_force.brier(outcomes, scores)
+        assert (row.n_loans, row.auc, row.brier) == pytest.approx(expected)

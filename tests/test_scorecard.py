@@ -12,10 +12,12 @@ from lendloom.models.scorecard import Bin, Characteristic, Scorecard
 from lendloom.models.scorecard_fit import BinnedFeatures
 from lendloom.operators.evidence import Binning, Evidence
 from lendloom.operators.features import FeatureSet
-from lendloom.plans import scorecards
-from lendloom.runtime import small_frame
+from lendloom.operators.levels import encode_levels
+from lendloom.plans import inputs, scorecards
+from lendloom.runtime import TASK_ROWS_SETTING, session_settings, small_frame
+from lendloom.sources.model_store import load_scorecard
 from tests import brute_force
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,29 @@ def test_limited_precision_bounds_the_counts_and_barely_moves_the_edges(spark):
     assert evidence.cuts.edges["x"] == pytest.approx(deciles, rel=2**-6)
 
 
+def test_a_large_book_gets_the_same_evidence_from_far_fewer_values(spark):
+    loans = spark.range(60_000).selectExpr(
+        "IF(id % 9 = 0, NULL, IF(id % 3 = 0, 1500D, 1000 + id * id % 60013 / 29)) AS amount",
+        "double(id % 5 - 2) AS few",
+        f"int(id % 7 = 0) AS {LABEL}",
+    )
+    features = FeatureSet(("amount", "few"))
+    whole = Evidence(loans, features)
+    with session_settings(spark, {TASK_ROWS_SETTING: "20000"}):
+        bracketed = Evidence(loans, features)
+    assert bracketed.numbers.counts.count() < whole.numbers.counts.count() / 4
+    assert bracketed.cuts == whole.cuts and bracketed.outcomes() == whole.outcomes()
+    for table in (Evidence.woe_table, Evidence.defaults, lambda e: e.numbers.dividing_values(64)):
+        assert_same_rows(table(bracketed).collect(), table(whole).collect())
+
+
+def test_frozen_levels_code_loans_alike_after_loading(spark, small_book, out):
+    coded = inputs.category_alignment(spark, small_book.tables.path, out.path)
+    stored, categorical = out.latest().read("levels"), small_book.features.categorical
+    again = encode_levels(small_book.matrix, stored, categorical, key=["id", "split"])
+    assert_same_rows(again.collect(), coded.collect())
+
+
 def test_a_scorecard_without_an_informative_feature_is_refused(spark):
     loans, evidence = evidence_of(spark, a=(60, 20), b=(60, 20))
     with pytest.raises(TrainingError, match="information value of 0.02"):
@@ -84,8 +109,10 @@ def test_the_regression_refuses_a_single_outcome(spark, outcome):
         fit_logistic(small_frame(spark, rows, "x array<double>, y double"), 1)
 
 
-def test_fitted_coefficients(spark, small_dir, expected):
-    found = by_key(scorecards.scorecard_fit(spark, small_dir), "feature")
+def test_fitted_coefficients(spark, small_book, expected, out):
+    found = by_key(scorecards.scorecard_fit(spark, small_book.tables.path, out.path), "feature")
+    scored = small_book.matrix.withColumn("p", load_scorecard(out.latest()).probability()).toPandas()
+    assert scored.p.to_numpy() == pytest.approx(expected.probability(scored))
     names = ["(intercept)", *expected.selected]
     assert set(found) == set(names)
     assert [found[name].coefficient for name in names] == pytest.approx(expected.solution, abs=1e-6)
@@ -147,6 +174,20 @@ def test_each_term_gets_its_own_scorecard(spark, small_dir, small_book, small_ma
         assert (row.auc_pooled, row.brier_pooled) == skill(expected, later)
 
 
+def test_each_year_is_judged_by_what_had_matured_before_it(spark, small_book, small_matrix):
+    found = by_key(scorecards.walk_forward_retraining(spark, small_book.tables.path), "vintage_year")
+    ended = small_matrix.vintage_year + small_matrix.term_months // 12
+    names = small_book.features.names
+    cards = {year: brute_force.Scorecard(small_matrix[ended < year], names) for year in found}
+    assert set(found) == {2013, 2014, 2015}
+    for year, row in found.items():
+        card, loans = cards[year], small_matrix[small_matrix.vintage_year == year]
+        assert row[1:4] == (len(card.fit), len(card.selected), len(loans))
+        assert row[4:6] == pytest.approx((loans[LABEL].mean(), card.probability(loans).mean()))
+        assert (row.auc, row.brier) == skill(card, loans)
+        assert (row.auc_first, row.brier_first) == skill(cards[2013], loans)
+
+
 def test_reasons_name_the_costliest_bins_and_skip_values_without_one(spark):
     def ranges(feature, cost):
         bins = (Bin("low", None, 1.0, 0.0), Bin("high", 1.0, None, -cost))
