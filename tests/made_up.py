@@ -30,7 +30,10 @@ COLUMNS = {
     **dict.fromkeys(DEROGATORY_COUNTS, ("bigint", "ORIGINATION")),
     **dict.fromkeys(("zip_code", "addr_state"), ("string", "SENSITIVE")),
     **dict.fromkeys(WORST_LEAKS, ("double", "OUTCOME")),
+    **dict.fromkeys(("total_rec_int", "total_rec_late_fee"), ("double", "OUTCOME")),
     **dict.fromkeys(("debt_settlement_flag", "last_pymnt_d"), ("string", "OUTCOME")),
+    "settlement_date": ("string", "OUTCOME"),
+    "sec_app_earliest_cr_line": ("string", "ORIGINATION"),
 }
 
 PLAIN_LOAN = {
