@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendloom.llm.columns import beside_whole_rows, column, lower_ascii
-from lendloom.runtime import broadcast_if_few, look_up, materialize, work_folder
+from lendloom.runtime import broadcast_if_few, look_up, materialize, session_settings, work_folder
 from lendloom.sources import files
 from lendloom.streaming.base import StreamJob
 
@@ -30,6 +30,14 @@ _LEDGER = """
 """
 _ENTRY = ("doc_id", "file", "row_no")
 
+# An executor opens a store per partition. Unless the session says otherwise, they share one budget
+# of memory and reserve no disk in advance.
+_STORE_LIMITS = {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class ExactDedup(StreamJob):
@@ -69,11 +77,13 @@ class ExactDedup(StreamJob):
             source = f"{dirname(source)}/{{{basename(source)}}}"
         reader = self.spark.readStream.schema(self.schema)
         rows = reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(source)
+        # Both uses below read one shuffle, so each text is hashed once. Spark sees them as the same
+        # only if no column keeps the name that it has in the source.
         arrivals = (
             self._located(rows)
-            .select(*_ENTRY, F.sha2("content", 256).alias("sha256"))
-            # Both uses below read this one shuffle, so each text is hashed once.
+            .selectExpr("doc_id AS arrival", "file", "row_no", "sha2(content, 256) AS sha256")
             .repartition("file", "row_no")
+            .withColumnRenamed("arrival", "doc_id")
             .withColumn("digest", self._digest(F.col("sha256")))
         )
         first = F.struct("batch_time", *_ENTRY, "sha256")
@@ -85,7 +95,9 @@ class ExactDedup(StreamJob):
         )
         hits = state.select("digest", "first.*", "n_seen").drop("batch_time")
         ledger = arrivals.unionByName(hits, allowMissingColumns=True)
-        return self._start(ledger.writeStream.outputMode("update").foreachBatch(self._record))
+        unset = {k: v for k, v in _STORE_LIMITS.items() if self.spark.conf.get(k, None) is None}
+        with session_settings(self.spark, unset):
+            return self._start(ledger.writeStream.outputMode("update").foreachBatch(self._record))
 
     def decisions(self) -> DataFrame:
         """For every row so far: who stays in its place, its group's size, its hash and locator."""
@@ -187,5 +199,6 @@ def _scanned_path(table: DataFrame) -> str | None:
     if not names or not all(name.endswith(".parquet") for name in names):
         return None
     reader = table.sparkSession.read.schema(table.schema)
-    paths = (names[0], dirname(names[0]))
+    spellings = (names[0], names[0].removeprefix("file://"))
+    paths = (*spellings, *map(dirname, spellings))
     return next((path for path in paths if reader.parquet(path).sameSemantics(table)), None)
