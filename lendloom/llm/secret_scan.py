@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -74,19 +75,22 @@ class SecretScanner:
 
     def randomness(self, token: Column) -> Column:
         """The mean log-likelihood ratio of a string's characters; null for an empty one."""
-        ratios = F.expr(sql.constant(self.ratios, "array<double>"))
-        total = F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, step: sum_ + ratios[step])
-        return F.try_divide(total, F.length(token))
+        return self._with_ratios(lambda ratios: _mean_ratio(token, ratios))
 
     def find(self, text: Column) -> Column:
         """A text's secrets as ``kind``, ``start``, ``end`` and ``value``, by start, then kind."""
+        return self._with_ratios(lambda ratios: self._find(text, ratios))
 
+    def _with_ratios(self, body: Callable[[Column], Column]) -> Column:
+        return bind(F.expr(sql.constant(self.ratios, "array<double>")), body)
+
+    def _find(self, text: Column, ratios: Column) -> Column:
         def is_long_enough(match: Column) -> Column:
             assigned = F.regexp_extract(match["value"], ASSIGNMENT, 2)
             return F.length(assigned) >= MIN_ASSIGNED_LENGTH
 
         def is_random(token: Column) -> Column:
-            return token.rlike("[A-Za-z]") & (self.randomness(token) >= self.threshold)
+            return token.rlike("[A-Za-z]") & (_mean_ratio(token, ratios) >= self.threshold)
 
         by_pattern = F.concat(
             F.filter(matches(text, ASSIGNMENT, "assign"), is_long_enough),
@@ -181,6 +185,11 @@ def _one_of(choices: Column, word: Column, turn: int) -> Column:
     return choices[F.pmod(F.hash(word, F.lit(turn)), F.size(choices))]
 
 
+def _mean_ratio(token: Column, ratios: Column) -> Column:
+    total = F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, step: sum_ + ratios[step])
+    return F.try_divide(total, F.length(token))
+
+
 def _transitions(token: Column) -> Column:
     """For each character, the number of the step from the state before it to its own."""
 

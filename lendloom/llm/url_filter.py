@@ -83,8 +83,10 @@ class UrlModel:
         return 1 / (1 + F.exp(-bind(grams, self._log_odds)))
 
     def _log_odds(self, grams: Column) -> Column:
-        weights = F.expr(sql.constant(self.weights, "array<double>"))
-        total = F.aggregate(grams, F.lit(0.0), lambda sum_, bucket: sum_ + weights[bucket])
+        def add_up(weights: Column) -> Column:
+            return F.aggregate(grams, F.lit(0.0), lambda sum_, bucket: sum_ + weights[bucket])
+
+        total = bind(F.expr(sql.constant(self.weights, "array<double>")), add_up)
         return total * _scale(grams) + float(self.weights[-1])
 
     def _loss_by_weight(self, examples: DataFrame) -> DataFrame:
