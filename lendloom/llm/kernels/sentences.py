@@ -1,4 +1,4 @@
-"""Sentences, the cue words in them, and their noisy-or scores."""
+"""Sentences, the cues in them, and their noisy-or scores. A cue is a word or a stem."""
 
 from __future__ import annotations
 
@@ -13,7 +13,18 @@ from lendloom.llm.kernels.arrays import list_array, run_starts
 from lendloom.llm.kernels.words import Words, is_space, slices, small_batches
 
 # Counting over more text at once leaves fewer rows to shuffle.
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 4 << 20
+
+STEM_LENGTHS = (5, 6, 7)
+
+
+def forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then for each length their stems, like ``idiot*``; null for short words."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        longer = pc.if_else(pc.greater(lengths, length), words, None)
+        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "", "*")
 
 
 class Sentences:
@@ -34,29 +45,38 @@ class Sentences:
         self.text = words.text_of(self.first_word)
 
     def find(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the cue of every word that is one of ``cues``."""
-        cue = pc.index_in(self.words.strings(), cues).fill_null(-1).to_numpy()
-        found = np.flatnonzero(cue >= 0)
-        return np.searchsorted(self.first_word, found, side="right") - 1, cue[found]
-
-
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word: the toxic and the clean texts that hold it, and how often it occurs."""
+        """The sentence and the cue of every occurrence of one of ``cues``, by sentence."""
+        coded, places, found = self.words.strings().dictionary_encode(), [], []
+        for form in forms(coded.dictionary):
+            cue = pc.index_in(form, cues).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+            places.append(np.flatnonzero(cue >= 0))
+            found.append(cue[places[-1]])
+        sentence = np.searchsorted(self.first_word, np.concatenate(places), side="right") - 1
+        order = np.argsort(sentence, kind="stable")
+        return sentence[order], np.concatenate(found)[order]
+
+
+def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word and stem: the toxic and the clean texts that hold it, and how often it occurs."""
     for batch in small_batches(batches, _COUNTING_BYTES):
         words = Words.without_punctuation(batch["text"])
-        coded = words.strings().dictionary_encode()
-        codes, size = coded.indices.to_numpy(), len(coded.dictionary)
-        pairs = np.sort(np.repeat(np.arange(len(batch)) * size, np.diff(words.first)) + codes)
-        text, code = np.divmod(pairs[run_starts(pairs)], max(size, 1))
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
-        yield pa.record_batch(
-            {
-                "word": coded.dictionary,
-                "toxic": np.bincount(code[is_toxic], minlength=size),
-                "clean": np.bincount(code[~is_toxic], minlength=size),
-                "occurrences": np.bincount(codes, minlength=size),
-            }
-        )
+        distinct = words.strings().dictionary_encode()
+        texts = np.repeat(np.arange(len(batch)), np.diff(words.first))
+        for form in forms(distinct.dictionary):
+            coded = form.dictionary_encode()
+            codes = coded.indices.fill_null(-1).to_numpy()[distinct.indices.to_numpy()]
+            has_form, size = codes >= 0, len(coded.dictionary)
+            pairs = np.sort((texts * size + codes)[has_form])
+            text, code = np.divmod(pairs[run_starts(pairs)], max(size, 1))
+            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
+            yield pa.record_batch(
+                {
+                    "cue": coded.dictionary,
+                    "toxic": np.bincount(code[is_toxic], minlength=size),
+                    "clean": np.bincount(code[~is_toxic], minlength=size),
+                    "occurrences": np.bincount(codes[has_form], minlength=size),
+                }
+            )
 
 
 def make_bags(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +99,7 @@ def make_bags(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """A sentence's log-odds are ``bias`` plus its words' weights. ``leak`` is a text's own."""
+    """A sentence's log-odds are ``bias`` plus its cues' weights. ``leak`` is a text's own."""
 
     weights: dict[str, float]
     bias: float

@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning.
 
 A document is a bag of sentences, and is toxic if any of them is. Each sentence has a logistic score
-from its words, and noisy-or combines them. Only documents are labelled, yet the fitted sentence
-scores say where the offence is, and one bad sentence is not diluted by a thousand clean ones.
+from its words and their stems, and noisy-or combines them. Only documents are labelled, yet the
+sentence scores say where the offence is, and one bad sentence is not diluted by many clean ones.
 
 Weights are never negative, so no word can excuse another, and most are zero.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.columns import column, id_and_text
 from lendloom.llm.kernels.arrays import offsets_of
-from lendloom.llm.kernels.sentences import NoisyOr, count_words, make_bags
+from lendloom.llm.kernels.sentences import NoisyOr, count_cues, make_bags
 from lendloom.llm.optimize import minimise
 from lendloom.runtime import materialize
 from lendloom.sources import files
@@ -81,7 +81,7 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits on at most ``max_documents`` labelled documents, chosen by the hash of their id.
 
-    Spark screens all their words for the ``max_cues`` that lean most to toxic documents, and
+    Spark screens their words and stems for the ``max_cues`` that lean most to toxic documents, and
     reduces each document to where those occur. The optimiser sees at most ``max_occurrences`` such
     places, however long the documents are. ``penalty`` is the loss that a unit of weight must save.
     """
@@ -131,20 +131,20 @@ class ToxicityTrainer:
         return materialize(labelled.distinct(), "toxicity-sample")
 
     def _cues(self, sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-        """The words whose documents are toxic more often than chance allows, strongest first."""
+        """The cues whose documents are toxic more often than chance allows, strongest first."""
         measures = ("toxic", "clean", "occurrences")
         counts = (
-            sample.mapInArrow(count_words, "word string, toxic long, clean long, occurrences long")
-            .groupBy("word")
+            sample.mapInArrow(count_cues, "cue string, toxic long, clean long, occurrences long")
+            .groupBy("cue")
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
         toxic, clean, rate = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
         excess = (toxic - rate * (toxic + clean)) / F.sqrt(toxic + clean + 1)
         leaning = counts.where((toxic > 1) & (toxic / n_toxic >= self.min_lift * clean / n_clean))
         cues, room = [], self.max_occurrences
-        for row in leaning.orderBy(excess.desc(), "word").take(self.max_cues):
+        for row in leaning.orderBy(excess.desc(), "cue").take(self.max_cues):
             if row.occurrences <= room:
-                cues.append(row.word)
+                cues.append(row.cue)
                 room -= row.occurrences
         return cues
 

@@ -43,7 +43,9 @@ def model(spark):
 
 
 def test_document_labels_teach_which_sentences_offend(spark, model):
-    assert set(model.scorer.weights) == set(INSULTS)
+    assert set(model.scorer.weights) == {*INSULTS, "grubn*", "grubni*"}
+    plural, plain = model.score(documents(spark, ["Those grubniks!", "Those grubs!"])).collect()
+    assert plural.score > 10 * plain.score
     unseen = made_up(300, seed=6)
     for doc_id, row in by_key(model.score(tables(spark, unseen)[0]), "doc_id").items():
         text, offence = unseen[doc_id]
