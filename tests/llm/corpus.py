@@ -1,4 +1,4 @@
-"""Small corpora that the tests build. Every word, name, number and credential in them is made up."""
+"""Small corpora that the tests build. Every word, number and credential in them is made up."""
 
 import random
 import string

@@ -42,7 +42,7 @@ def smallest_reached(size, pairs):
 
 
 def families(seed):
-    """Chains of edits around the threshold, a large group of near copies, and shared boilerplate."""
+    """Chains of edits around the threshold, a large group of near copies, and boilerplate."""
     rng, words, texts = random.Random(seed), vocabulary(2_000), []
     for length in (1, 2, 5, 12, 30, 60, 150, 200, 440, 900):
         text = rng.choices(words, k=length)
@@ -60,7 +60,10 @@ def families(seed):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAbéÉ\0 \n\x0b\u00a0", max_size=150), min_size=1), st.integers(1, 4))
+@given(
+    st.lists(st.none() | st.text("aAbéÉ\0 \n\x0b\u00a0", max_size=150), min_size=1),
+    st.integers(1, 4),
+)
 def test_hashed_shingles_count_and_overlap_as_real_ones(texts, n):
     hashed = [set(each) for each in shingles.shingle_sets(pa.array(texts, pa.string()), n)]
     real = [shingle_set(text, n) for text in texts]
@@ -111,7 +114,9 @@ def test_no_link_between_different_sets_is_lost(spark):
 
 def test_odd_rows(spark):
     ten, long_text = "a b c d e f g h i j", " ".join(map(str, range(200_000)))
-    rows = [(1, None), (2, None), (3, " \n"), (4, ten), (4, ten), (None, ten), (-5, ten[:-2].upper())]
+    rows = [
+        (1, None), (2, None), (3, " \n"), (4, ten), (4, ten), (None, ten), (-5, ten[:-2].upper())
+    ]
     rows += [(6, ten[4:]), (7, "É"), (8, "é"), (9, long_text), (10, f"{long_text} more")]
     table = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     join = JaccardJoin(table, n=1, threshold=0.9)

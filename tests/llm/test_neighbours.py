@@ -48,7 +48,9 @@ def test_recall_over_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(sp
     index = ProjectionIndex.load(spark, f"{tmp_path}/index")
     found = index.search(table.where("vec_id % 20 = 0"), block_values=1_500).cache()
     assert index.shards == 4 and found.count() == 1_500 and recall(found, vectors) >= 0.95
-    assert [row.vec_id for row in sorted(found.where("query_id = 0").collect())] == [*range(3, 33, 3)]
+    assert [
+        row.vec_id for row in sorted(found.where("query_id = 0").collect())
+    ] == [*range(3, 33, 3)]
 
 
 def test_the_stopping_test_never_reaches_far_clusters():

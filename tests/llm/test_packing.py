@@ -54,7 +54,9 @@ def sequence_count(placements, capacity):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
-    pieces = [*" \n\t\r.,'\x00\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000\ufeff", " ", "\n", "'s", "'ll"]
+    pieces = [
+        *" \n\t\r.,'\x00\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000\ufeff", " ", "\n", "'s", "'ll"
+    ]
     pieces += ["the", "A", "s", "42", "é", "e\u0301", "—", "«", "語", "\U0001f600", "<|endoftext|>"]
     texts = [None, "", *scraps(random.Random(9), pieces, 6_000, most=25)]
     encoder, found = tokens.Encoder(Path(tokenizer_file(name)).read_text("utf-8")), []
@@ -65,12 +67,14 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 24).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(0, c), min_size=1, max_size=8))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case
+@given(st.integers(1, 24), st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = data.draw(st.lists(st.integers(0, capacity), min_size=1, max_size=8))
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity) <= max(bins) + 1
+    assert lower_bound(
+        np.array(lengths), capacity
+    ) <= fewest_bins(lengths, capacity) <= max(bins) + 1
 
 
 def test_best_fit_takes_the_tightest_bin_and_the_bound_beats_volume():

@@ -42,7 +42,9 @@ def discovered(spark, texts, extractor):
 
 
 def test_seeds_equal_plain_regular_expressions():
-    pieces = [*"a.@-_+() \né٣0", ".", "1.2", "255", "256", "007", "+1", "x.org", "a@b", CARD, "5550"]
+    pieces = [
+        *"a.@-_+() \né٣0", ".", "1.2", "255", "256", "007", "+1", "x.org", "a@b", CARD, "5550"
+    ]
     kinds = set()
     for text in scraps(random.Random(13), pieces, 30_000, most=20):
         assert seeds(text) == by_patterns(text)
