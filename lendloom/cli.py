@@ -112,8 +112,9 @@ def train_model(context: Context) -> None:
     """Train, judge and publish a model."""
     home, stored = context.home, context.home.warehouse
     run_log = home.run_log if context.args.run_log else None
+    loans, calendar = stored.loans(), stored.calendar()
     release = train.run_training(
-        stored.loans(), context.book.contract, home.models, context.training, run_log, stored.calendar()
+        loans, context.book.contract, home.models, context.training, run_log, calendar
     )
     _announce(release, "metrics", "policies")
 
@@ -221,7 +222,9 @@ _OPTIONS = {
     "snapshot": {**_DATE, "default": CALENDAR.snapshot, "help": "terms must have ended by then"},
     "test-start": {**_DATE, "default": CALENDAR.test_start, "help": "first test vintage"},
     "max-trees": {"type": int, "default": BOOSTING.max_trees, "help": "most trees to boost"},
-    "stop-on": {"choices": STOPPING_MEASURES, "default": BOOSTING.stop_on, "help": "early stopping"},
+    "stop-on": {
+        "choices": STOPPING_MEASURES, "default": BOOSTING.stop_on, "help": "early stopping"
+    },
     "derive-payment-ratio": {"action": "store_true", "help": "relate a quoted payment to income"},
     "precision-bits": {"type": int, "help": "bin on this many binary digits; exact by default"},
     "lender-grade": {**_SWITCH, "help": "use the lender's grade, sub-grade and interest rate"},

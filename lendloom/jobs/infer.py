@@ -28,12 +28,10 @@ def load_inferred(extract: str, out: Releases) -> Release:
     if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
         raise ContractError(f"the header repeats {', '.join(repeated)}")
     fields = F.when(~F.col("is_open"), csv_fields(F.col("record")))
-    split = records.withColumn("fields", fields).selectExpr(
-        "file",
-        "fields",
-        f"IF(is_open, 'open_quote', IF(size(fields) <> {len(header)}, 'field_count', NULL)) AS reason",
-        "nvl2(reason, record, NULL) AS record",
-    )
+    misfits = F.size("fields") != len(header)
+    reason = F.when(F.col("is_open"), "open_quote").when(misfits, "field_count")
+    split = records.withColumn("fields", fields).withColumn("reason", reason)
+    split = split.selectExpr("file", "fields", "reason", "nvl2(reason, record, NULL) AS record")
     split = materialize(split, "csv-fields")
     with out.publish() as release:
         bad = release.write("bad_records", split.where("reason IS NOT NULL").drop("fields"))

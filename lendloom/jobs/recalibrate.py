@@ -42,16 +42,22 @@ def run_recalibration(
     with out.publish() as release:
         save_model(replace(model, name=name, calibration=calibration), release)
         renewed = load_model(release)
-        compared = _side_by_side(materialize(valid_requests.drop("body"), "requests"), model, renewed)
+        compared = _side_by_side(
+            materialize(valid_requests.drop("body"), "requests"), model, renewed
+        )
         release.write("decisions", compared)
-        release.write_report({"model": renewed.describe(), "from": model.name, "n_window": n_window})
+        release.write_report(
+            {"model": renewed.describe(), "from": model.name, "n_window": n_window}
+        )
     return release
 
 
 def _side_by_side(valid: DataFrame, old: Model, new: Model) -> DataFrame:
     before, after = (
         decide(valid, model).selectExpr(
-            "request_id", f"p_calibrated AS {age}_probability", f"recommendation AS {age}_recommendation"
+            "request_id",
+            f"p_calibrated AS {age}_probability",
+            f"recommendation AS {age}_recommendation",
         )
         for age, model in (("old", old), ("new", new))
     )

@@ -17,7 +17,9 @@ from lendloom.operators.metrics import performance, stack_models
 from lendloom.runtime import checkpoint, concurrently, materialize, small_frame
 
 
-def walk_forward(loans: DataFrame, contract: ColumnContract, binning: Binning = BINNING) -> DataFrame:
+def walk_forward(
+    loans: DataFrame, contract: ColumnContract, binning: Binning = BINNING
+) -> DataFrame:
     """Each vintage year judged by the scorecard of its New Year's Day, and by the very first one.
 
     A year's scorecard learns only from loans whose term had ended before that year began. Years in
@@ -50,7 +52,7 @@ def walk_forward(loans: DataFrame, contract: ColumnContract, binning: Binning =
 
 
 def _known_loans(matrix: DataFrame) -> dict[int, int]:
-    """For each vintage year that can have a scorecard, in order, how many loans had ended before."""
+    """For each vintage year that can have a scorecard, in order, the loans ended before it."""
     counts = matrix.groupBy("vintage_year", "end_year", LABEL).count().collect()
     sizes = {}
     for year in sorted({row.vintage_year for row in counts}):

@@ -156,5 +156,7 @@ class Scorecard:
 
 def probability_by(key: str, cards: Mapping[Any, Scorecard]) -> Column:
     """Each row's probability on the scorecard for its ``key``; null if there is none."""
-    own = [F.when(F.col(key).eqNullSafe(value), card.probability()) for value, card in cards.items()]
+    own = [
+        F.when(F.col(key).eqNullSafe(value), card.probability()) for value, card in cards.items()
+    ]
     return F.coalesce(*own, F.lit(None).cast("double"))

@@ -51,7 +51,7 @@ class TreeEnsemble:
         return logistic(self._batched_log_odds())
 
     def _batched_log_odds(self) -> Column:
-        """Score from numbers and level codes that are laid out to need no case for unknown values."""
+        """Score from numbers and level codes, laid out to need no case for unknown values."""
         codes: dict[str, dict[str, int]] = defaultdict(dict)
         for node in chain.from_iterable(self.trees):
             if node.left_levels is not None:

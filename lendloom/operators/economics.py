@@ -76,7 +76,9 @@ def lgd_known_over_time(loans: DataFrame) -> DataFrame:
     Recoveries have no date, so all of them are taken as known by then. The windows see one row per
     quarter.
     """
-    closed = F.greatest("scheduled_end_date", *map(parse_month, ("last_pymnt_d", "settlement_date")))
+    closed = F.greatest(
+        "scheduled_end_date", *map(parse_month, ("last_pymnt_d", "settlement_date"))
+    )
     quarters = (
         default_losses(loans)
         .groupBy(quarter_label(closed).alias("matured_by"))

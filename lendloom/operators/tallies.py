@@ -87,7 +87,9 @@ def count_near_quantiles(
     brackets = checkpoint(long.groupBy(*key).agg(*ends, *totals))
     ranked = Distribution(brackets.where("value IS NOT NULL"), ["position"])
     # At most three brackets per column and quantile, however many rows there are.
-    opened = F.broadcast(checkpoint(ranked.around_ranks(divisions).where("low < value").select(*key)))
+    opened = F.broadcast(
+        checkpoint(ranked.around_ranks(divisions).where("low < value").select(*key))
+    )
     exact = long.join(opened, key, "left_semi").groupBy("position", "value").agg(*totals)
     closed = brackets.join(opened, key, "left_anti").select(exact.columns)
     return name_positions(exact.union(closed), columns)

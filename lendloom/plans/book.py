@@ -105,7 +105,7 @@ class Book:
         return load_model(self.tables)
 
     def output(self, purpose: str, out: str | None = None) -> Releases:
-        """Where a query's job publishes: in ``out`` or a new folder, but never beside the source."""
+        """Where a query's job publishes: in ``out`` or a new folder, never beside the source."""
         return Releases(self.spark, out) if out else Releases.scratch(self.spark, purpose)
 
     def publish(self, name: str, frame: DataFrame, out: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ newest complete folder. So several tables are replaced together or not at all, a
 release it is about to replace, and a crash leaves nothing to repair. Superseded releases are left
 to the storage's retention rules.
 
-The folder ``_index`` has a tiny file per number that names its release, and must be kept. The newest
-is found there by a binary search, so no folder is listed, however many releases there have been.
+The folder ``_index`` has a tiny file per number that names its release, and must be kept. The
+newest is found there by a binary search, so no folder is listed, however many releases there are.
 """
 
 from __future__ import annotations

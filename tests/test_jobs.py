@@ -124,7 +124,9 @@ def test_the_training_reports_agree_with_the_scores(stages, finished, small_matr
 
 
 def test_every_model_says_what_it_was_fitted_on(stages, finished, small_matrix):
-    fits = by_key(stages.output("train").read("fits").union(stages.output("leakage").read("fits")), "model")
+    fits = by_key(
+        stages.output("train").read("fits").union(stages.output("leakage").read("fits")), "model"
+    )
     sizes, model, end = small_matrix.split.value_counts(), stages.home.model(), date(2014, 12, 31)
     n_features, n_selected = len(model.inputs.features.names), len(model.scorecard.characteristics)
     loans, training = (sizes["fit"], sizes["test"]), sizes["fit"] + sizes["calibrate"]
@@ -138,7 +140,9 @@ def test_every_model_says_what_it_was_fitted_on(stages, finished, small_matrix):
     assert stages.home.warehouse.calendar() == stages.calendar
 
 
-def test_recalibrating_mends_the_prices_and_nothing_else(stages, finished, small_book, out, tmp_path):
+def test_recalibrating_mends_the_prices_and_nothing_else(
+    stages, finished, small_book, out, tmp_path
+):
     model = stages.home.model()
     halved = replace(model.calibration, y=tuple(y / 2 for y in model.calibration.y))
     save_model(replace(model, calibration=halved), Tables(out.spark, f"{tmp_path}/old"))

@@ -166,7 +166,9 @@ def test_a_quoted_payment_is_related_to_income_only_on_request(spark, book):
         for derive in (False, True)
     ]
     assert ratios == [None, 0.2]
-    stated = requests_with(spark, quoted={"extra": {"installment": 750, "installment_to_income": 0.2}})
+    stated = requests_with(
+        spark, quoted={"extra": {"installment": 750, "installment_to_income": 0.2}}
+    )
     derived = applications.decide(valid, book.model, derive_payment_ratio=True)
     assert derived.collect() == applications.decide(stated, book.model).collect()
 
@@ -191,5 +193,5 @@ def test_thinned_loans_score_as_the_matching_requests_are_decided(spark, book):
     assert len(found) == 3 and len(valid) > 0.9 * len(loans)
     for row in found:
         scores = [p[f"{row.inputs} {number}"] for number in valid]
-        expected = len(valid), brute_force.auc(outcomes, scores), brute_force.brier(outcomes, scores)
-        assert (row.n_loans, row.auc, row.brier) == pytest.approx(expected)
+        skill = brute_force.auc(outcomes, scores), brute_force.brier(outcomes, scores)
+        assert row.n_loans == len(valid) and (row.auc, row.brier) == pytest.approx(skill)

@@ -111,7 +111,9 @@ def test_the_regression_refuses_a_single_outcome(spark, outcome):
 
 def test_fitted_coefficients(spark, small_book, expected, out):
     found = by_key(scorecards.scorecard_fit(spark, small_book.tables.path, out.path), "feature")
-    scored = small_book.matrix.withColumn("p", load_scorecard(out.latest()).probability()).toPandas()
+    scored = small_book.matrix.withColumn(
+        "p", load_scorecard(out.latest()).probability()
+    ).toPandas()
     assert scored.p.to_numpy() == pytest.approx(expected.probability(scored))
     names = ["(intercept)", *expected.selected]
     assert set(found) == set(names)
@@ -175,7 +177,9 @@ def test_each_term_gets_its_own_scorecard(spark, small_dir, small_book, small_ma
 
 
 def test_each_year_is_judged_by_what_had_matured_before_it(spark, small_book, small_matrix):
-    found = by_key(scorecards.walk_forward_retraining(spark, small_book.tables.path), "vintage_year")
+    found = by_key(
+        scorecards.walk_forward_retraining(spark, small_book.tables.path), "vintage_year"
+    )
     ended = small_matrix.vintage_year + small_matrix.term_months // 12
     names = small_book.features.names
     cards = {year: brute_force.Scorecard(small_matrix[ended < year], names) for year in found}

@@ -91,13 +91,17 @@ def test_the_newest_release_is_found_among_many(out):
 def test_a_few_wide_rows_are_not_broadcast(spark):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         values = ("'x'", "repeat('x', 999)", "array(repeat('x', 999))")
-        assert [fits_broadcast(spark.range(2).selectExpr(v)) for v in values] == [True, False, False]
+        assert [
+            fits_broadcast(spark.range(2).selectExpr(v)) for v in values
+        ] == [True, False, False]
 
 
 def test_a_lookup_keeps_every_row_of_a_hot_key(spark, at_any_size):
     rows = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id, 299)) AS k")
     found = look_up(rows, spark.range(250).selectExpr("id AS k", "-id AS v"), "k").select("id", "v")
-    assert sorted(found.collect()) == [(n, 0 if n < 200 else -n if n < 250 else None) for n in range(300)]
+    assert sorted(found.collect()) == [
+        (n, 0 if n < 200 else -n if n < 250 else None) for n in range(300)
+    ]
 
 
 def test_a_retried_run_is_logged_once(spark, out):
@@ -175,7 +179,11 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
         ([f"{HEADER}\n1{BLANKS}\none{BLANKS}\n"], IntegrityError, '0.csv does not fit.*"one"'),
         ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "0.csv does not fit.*number of fields"),
         ([f'{HEADER}\n1,"open{BLANKS[1:]}\n2{BLANKS}\n'], IntegrityError, "0.csv .* never closed"),
-        ([f'{HEADER}\n1,5" pipe{BLANKS[1:]}\n2,6" pipe{BLANKS[1:]}'], IntegrityError, "never closed"),
+        (
+            [f'{HEADER}\n1,5" pipe{BLANKS[1:]}\n2,6" pipe{BLANKS[1:]}'],
+            IntegrityError,
+            "never closed",
+        ),
         (
             [f"{HEADER}\n1{BLANKS}\n", f"{','.join(reversed(COLUMNS))}\n{BLANKS}2\n"],
             ContractError,
@@ -206,9 +214,13 @@ def test_files_are_hashed_byte_for_byte_under_their_relative_paths(spark, tmp_pa
     for name, data in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(data)
-    declared = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()]
+    declared = [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items()
+    ]
     manifest = small_frame(spark, declared, "file_name string, size_bytes bigint, sha256 string")
-    checked = deliveries.verify(csv_extract.measure_extract(spark, f"{tmp_path}/m*"), manifest, "file_name")
+    checked = deliveries.verify(
+        csv_extract.measure_extract(spark, f"{tmp_path}/m*"), manifest, "file_name"
+    )
     assert_same_rows(checked.collect(), [(*row, "ok") for row in declared])
 
 

@@ -42,7 +42,9 @@ def retrained(model):
 
 
 def test_every_request_is_answered_exactly_once_by_the_first_model(run_roughly, book, data_dir):
-    job = run_roughly(DecisionStream, "score_requests", book.model, restart_with=retrained(book.model))
+    job = run_roughly(
+        DecisionStream, "score_requests", book.model, restart_with=retrained(book.model)
+    )
     assert_matches_sql(
         job.decisions().drop("reason_details"), sql.statement("decision_stream"), data_dir
     )
@@ -52,7 +54,9 @@ def test_every_request_is_answered_exactly_once_by_the_first_model(run_roughly,
 
 
 def test_late_requests_count_in_their_own_hour(run_roughly, book, data_dir):
-    job = run_roughly(RequestHealthStream, "score_requests", book.model, restart_with=retrained(book.model))
+    job = run_roughly(
+        RequestHealthStream, "score_requests", book.model, restart_with=retrained(book.model)
+    )
     assert_matches_sql(job.hours(), sql.statement("request_health_stream"), data_dir)
 
 

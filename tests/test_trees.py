@@ -111,7 +111,8 @@ def greedy_steps(loans, depth, settings):
     """Each loan's Newton step in the tree that tries every split of every node."""
 
     def step(part):
-        return (part[LABEL] - part.p).sum() / ((part.p * (1 - part.p)).sum() + settings.leaf_penalty)
+        curvature = (part.p * (1 - part.p)).sum() + settings.leaf_penalty
+        return (part[LABEL] - part.p).sum() / curvature
 
     def worth(*parts):
         return sum(step(part) * (part[LABEL] - part.p).sum() for part in parts)
@@ -140,7 +141,7 @@ def test_ten_trees_equal_a_plain_booster_that_tries_every_split(spark):
 
 
 def test_every_level_has_its_own_bin_among_more_than_a_hundred_thousand(spark):
-    # Of 300 levels with 100 loans each, the odd ones default at 90%. Every other level has one loan.
+    # Of 300 levels with 100 loans each, the odd ones default at 90%. All others have one loan.
     loans = spark.range(131_000).selectExpr(
         "id",
         "double(id % 7) AS x",

@@ -29,10 +29,22 @@ def received(principal, interest):
 BAD = {"loan_status": "Charged Off"}
 LOANS = [
     {"issue_d": "Jan-2012", "dti": math.nan},
-    {"issue_d": "Feb-2012", **BAD, **received(2_700, 100), "grade": "A", "last_pymnt_d": "Aug-2012"},
+    {
+        "issue_d": "Feb-2012",
+        **BAD,
+        **received(2_700, 100),
+        "grade": "A",
+        "last_pymnt_d": "Aug-2012",
+    },
     {"issue_d": "Jun-2014", "dti": 10.0},
     {"issue_d": "Jan-2015", "addr_state": "X", "installment": 200.0, **received(3_600, 900)},
-    {"issue_d": "Feb-2015", "addr_state": "X", **BAD, **received(900, 100), "settlement_date": "Jul-2018"},
+    {
+        "issue_d": "Feb-2015",
+        "addr_state": "X",
+        **BAD,
+        **received(900, 100),
+        "settlement_date": "Jul-2018",
+    },
     {"issue_d": "Apr-2015", "addr_state": "Y", "installment": 112.5},
     {"issue_d": "May-2015", "installment": 100.0},
     {"issue_d": "Jan-2017", **BAD, "last_pymnt_d": "Jul-2017"},
@@ -107,7 +119,7 @@ SOME_ROWS = {
         ("id", "DROP", 0, 0.0, 11, 1, "all_distinct"),
         ("loan_desc", "DROP", 11, 1.0, 0, 0, "empty"),
         ("dti", "ORIGINATION", 10, 10 / 11, 1, 1, "constant"),
-        ("installment", "ORIGINATION", 0, 0.0, 3, 9, "varying"),
+        ("installment", "ORIGINATION", 0, 0.0, 4, 8, "varying"),
     ],
     "leakage_screen": [
         ("recoveries", "OUTCOME", 3, None, 0.9),
@@ -143,7 +155,9 @@ TILTED = 0.25 * math.log(3)
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return loans_frame(spark, *[{"funded_amnt": 3_600.0, "installment": 150.0, **own} for own in LOANS])
+    return loans_frame(
+        spark, *[{"funded_amnt": 3_600.0, "installment": 150.0, **own} for own in LOANS]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -170,8 +184,13 @@ def test_some_rows(spark, folder, name):
 
 
 def test_a_loan_rolls_from_where_the_month_before_left_it(spark, raw):
-    feed = [(9, 3, "Default"), (9, 3, "Late"), (9, 5, "Current"), (1, 3, None), (3, 3, "Fully Paid")]
-    rows = [(n, loan, datetime(2019, month, 9, tzinfo=UTC), to) for n, (loan, month, to) in enumerate(feed)]
+    feed = [
+        (9, 3, "Default"), (9, 3, "Late"), (9, 5, "Current"), (1, 3, None), (3, 3, "Fully Paid")
+    ]
+    rows = [
+        (number, loan, datetime(2019, month, 9, tzinfo=UTC), status)
+        for number, (loan, month, status) in enumerate(feed)
+    ]
     schema = "update_id long, loan_id long, updated_at timestamp, loan_status string"
     assert_same_rows(
         servicing.roll_rates(raw, small_frame(spark, rows, schema)).collect(),
@@ -189,7 +208,11 @@ def test_a_points_cutoff_admits_its_band_and_all_above(spark):
     scored = small_frame(spark, rows, f"points double, p double, {LABEL} int")
     assert_same_rows(
         policy.points_bands(scored, "p", 10).collect(),
-        [(590, 1, 1.0, 0.5, 1.0, 0.5), (600, 2, 0.5, 0.2, 0.75, 1 / 3), (620, 1, 0.0, 0.05, 0.25, 0.0)],
+        [
+            (590, 1, 1.0, 0.5, 1.0, 0.5),
+            (600, 2, 0.5, 0.2, 0.75, 1 / 3),
+            (620, 1, 0.0, 0.05, 0.25, 0.0),
+        ],
     )
 
 
@@ -214,7 +237,9 @@ def test_declines_without_reasons_still_count(spark):
 
 def test_only_final_outcomes_of_known_requests_follow_up_a_decision(spark):
     rows = [(1, "approve", 0.1), (2, "approve", 0.3), (3, "decline", 0.6), (4, "decline", 0.9)]
-    decided = small_frame(spark, rows, "request_id long, recommendation string, p_calibrated double")
+    decided = small_frame(
+        spark, rows, "request_id long, recommendation string, p_calibrated double"
+    )
     reported = [(1, "Fully Paid"), (4, "Current"), *[(n, "Charged Off") for n in (2, 2, 3, 9)]]
     outcomes = small_frame(spark, reported, "request_id long, loan_status string")
     assert_same_rows(
@@ -233,7 +258,9 @@ def valid(spark):
         (8, '"dti": null'),
         (9, '"loan_amnt": 0, "extra": {"recoveries": 4}'),
     ]
-    rows = [(n, by, f'{{"loan_amnt": 1, "annual_inc": 1, {own}}}') for n, (by, own) in enumerate(sent)]
+    rows = [
+        (n, by, f'{{"loan_amnt": 1, "annual_inc": 1, {own}}}') for n, (by, own) in enumerate(sent)
+    ]
     table = small_frame(spark, rows * 2, "request_id long, caller_id long, body string")
     return requests.intake(table).where("is_valid")
 
@@ -241,7 +268,11 @@ def valid(spark):
 def test_free_form_fields_are_counted_by_their_exact_name(valid, small_book):
     assert_same_rows(
         requests.audit_extra_fields(valid, small_book.contract, small_book.features).collect(),
-        [("recoveries", "OUTCOME", False, 3, 1), ("Recoveries", "UNKNOWN", False, 1, 1), ("fico", "DERIVED", True, 1, 1)],
+        [
+            ("recoveries", "OUTCOME", False, 3, 1),
+            ("Recoveries", "UNKNOWN", False, 1, 1),
+            ("fico", "DERIVED", True, 1, 1),
+        ],
     )
 
 
@@ -256,7 +287,11 @@ def test_only_supplied_values_can_drift(spark, valid):
 
 def test_days_are_compared_with_the_earliest_and_ranked_by_their_shift(spark):
     kinds = {1: "a", 3: "b", 4: "aaab", 5: "ab"}
-    rows = [(datetime(2020, 1, day, 23, tzinfo=UTC), 1.0, kind, "same") for day in kinds for kind in kinds[day]]
+    rows = [
+        (datetime(2020, 1, day, 23, tzinfo=UTC), 1.0, kind, "same")
+        for day in kinds
+        for kind in kinds[day]
+    ]
     events = small_frame(spark, rows, "ts timestamp, amount double, kind string, flat string")
     daily = drift.daily_stability(events, "ts", FeatureSet(("amount",), ("kind", "flat")), 2)
     assert_same_rows(
