@@ -25,6 +25,7 @@ from lendloom.llm.columns import beside_whole_rows, column, id_and_text
 from lendloom.llm.components import connected_components
 from lendloom.llm.kernels import shingles
 from lendloom.llm.kernels.count_tree import join_tiles
+from lendloom.llm.workers import map_batches, map_groups
 from lendloom.runtime import broadcast_if_few, checkpoint, look_up, materialize
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, signatures binary"
@@ -107,7 +108,7 @@ class JaccardJoin:
     def _sketches(self) -> DataFrame:
         """Each row's sketch, and the ``original`` row of its set if others have the same."""
         texts = id_and_text(self.documents, self.id_col, self.text_col)
-        sketches = texts.mapInArrow(partial(shingles.sketch, self.n, self._ratio), _SKETCH)
+        sketches = map_batches(texts, partial(shingles.sketch, self.n, self._ratio), _SKETCH)
         sketches = materialize(
             sketches.selectExpr(
                 "*",
@@ -152,8 +153,8 @@ class JaccardJoin:
         buckets = max(offered // _SIGNATURES_PER_BUCKET, 4 * cores)
         # In a fixed order, a repeated task forms the same batches and picks the same delegates.
         in_order = originals.sortWithinPartitions("row_no").select("doc_id", "signatures")
-        dealt = in_order.mapInArrow(partial(shingles.deal_signatures, buckets), _DEALT)
-        return dealt.groupBy("bucket").applyInArrow(shingles.shared_signatures, _SHARED)
+        dealt = map_batches(in_order, partial(shingles.deal_signatures, buckets), _DEALT)
+        return map_groups(dealt, "bucket", shingles.shared_signatures, _SHARED)
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -161,7 +162,7 @@ class JaccardJoin:
         wanted = broadcast_if_few(self._cells.select("doc_id").distinct())
         texts = id_and_text(self.documents, self.id_col, self.text_col)
         texts = texts.join(wanted, "doc_id", "left_semi")
-        sets = texts.mapInArrow(partial(shingles.whole_sets, self.n), _SETS)
+        sets = map_batches(texts, partial(shingles.whole_sets, self.n), _SETS)
         return materialize(sets.where("n_shingles > 0").distinct(), "shingle-sets")
 
     @cached_property
@@ -200,7 +201,7 @@ class JaccardJoin:
         rows = tiles.join(self._sets, "doc_id")
         rows = rows.select(*_TILE, "probes", "is_indexed", "label", "shingles")
         in_order = rows.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        return in_order.mapInArrow(partial(join_tiles, self._ratio, every_link), "a long, b long")
+        return map_batches(in_order, partial(join_tiles, self._ratio, every_link), "a long, b long")
 
 
 def _with_core(members: DataFrame, labels: DataFrame) -> DataFrame:

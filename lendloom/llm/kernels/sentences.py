@@ -13,7 +13,7 @@ from lendloom.llm.kernels.arrays import list_array, run_starts
 from lendloom.llm.kernels.words import Words, is_space, slices, small_batches
 
 # Counting over more text at once leaves fewer rows to shuffle.
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 3 << 20
 
 STEM_LENGTHS = (5, 6, 7)
 

@@ -24,7 +24,7 @@ SPARE_SHIFT = 3
 LEVEL_MASK = 31
 _LOWEST_LEVEL = 6
 
-_DEALING_BYTES = 2 << 20
+_DEALING_BYTES = 3 << 20
 _ENTRY_FIELDS = ("signature", "doc_id", "detour", "count")
 
 

@@ -8,13 +8,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lendloom.llm.kernels.arrays import byte_runs, list_array, offsets_of, ranges
 from lendloom.llm.kernels.words import is_ascii_alphanumeric, small_batches, utf8
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 _REMEMBERED_BYTES = 8 << 20
 _FRAGMENTS_PER_CALL = 1024
 
@@ -57,13 +58,23 @@ class Encoder:
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         data, bounds = utf8(texts)
-        cuts, n_known = _fragment_bounds(data, bounds), len(self._known)
-        coded = pa.concat_arrays([self._known, byte_runs(data, cuts)]).dictionary_encode()
-        self._known = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._look_up(self._known[n_known:])])
-        ids = self._known_ids.take(coded.indices[n_known:])
+        cuts = _fragment_bounds(data, bounds)
+        coded = byte_runs(data, cuts).dictionary_encode()
+        places = self._learn(coded.dictionary)
+        ids = self._known_ids.take(places[coded.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _learn(self, fragments: pa.Array) -> np.ndarray:
+        """Where each of these distinct fragments is among the known ones, once new ones are added."""
+        recurring = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._look_up(new)])
+        return places
+
     def _look_up(self, fragments: pa.Array) -> pa.Array:
         """The ids of each fragment. They come back in one run, which their lengths divide."""
         found = [np.zeros(0, np.uint32)]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from lendloom.llm.columns import id_and_text
 from lendloom.llm.kernels.alignment import TemplateIndex
+from lendloom.llm.workers import map_batches
 
 _MATCHES = "doc_id long, matches array<struct<license string, start long, end long, coverage double>>"
 
@@ -43,4 +44,4 @@ def scan_licenses(
     passed through, and an empty table gives an empty result.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage)
-    return id_and_text(documents, id_col, text_col).mapInArrow(index.scan, _MATCHES)
+    return map_batches(id_and_text(documents, id_col, text_col), index.scan, _MATCHES)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendloom.llm.columns import beside_whole_rows, column, id_and_text
 from lendloom.llm.kernels.bins import exchange, pack_partition
 from lendloom.llm.kernels.tokens import cut_pieces
+from lendloom.llm.workers import map_batches, map_groups
 from lendloom.operators.distribution import Distribution
 from lendloom.runtime import checkpoint, look_up, materialize
 
@@ -42,7 +43,7 @@ def tokenize(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     texts = id_and_text(documents, id_col, text_col)
-    return texts.mapInArrow(partial(cut_pieces, shared, max_tokens, end_id), _PIECES)
+    return map_batches(texts, partial(cut_pieces, shared, max_tokens, end_id), _PIECES)
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ def pack(
     if misfits:
         raise ValueError(f"{misfits:,} pieces have a length outside 0 to {max_tokens}")
     partition = F.pmod(F.xxhash64("row_no"), F.lit(max(-(-n // partition_size), 1)))
-    dealt = stored.select("row_no", "length", partition.alias("partition")).groupBy("partition")
-    packed = checkpoint(dealt.applyInArrow(lambda rows: pack_partition(max_tokens, rows), _PACKED))
+    dealt = stored.select("row_no", "length", partition.alias("partition"))
+    packed = checkpoint(map_groups(dealt, "partition", partial(pack_partition, max_tokens), _PACKED))
     certified = []
     for turn in range(exchanges):
         pairs = _pair_up(_certificates(packed).where("n_sequences > lower_bound"), turn)
@@ -95,8 +96,8 @@ def pack(
             break
         paired = look_up(packed, pairs, "partition")
         certified.append(paired.where("pair IS NULL").drop("pair"))
-        pooled = paired.where("pair IS NOT NULL").groupBy("pair")
-        packed = checkpoint(pooled.applyInArrow(lambda rows: exchange(max_tokens, rows), _PACKED))
+        pooled = paired.where("pair IS NOT NULL")
+        packed = checkpoint(map_groups(pooled, "pair", partial(exchange, max_tokens), _PACKED))
     packed = reduce(DataFrame.unionByName, certified, packed)
     places = packed.selectExpr("row_no", "shiftleft(partition, 32) + bin AS sequence_id", "offset")
     placed = F.col("row")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.columns import id_and_text
 from lendloom.llm.kernels.identifiers import find_mentions
+from lendloom.llm.workers import map_batches
 from lendloom.runtime import checkpoint, look_up, materialize
 
 DISCOVERED = "identifier"
@@ -62,7 +63,7 @@ class PiiExtractor:
         Texts are read whole, and a null or empty one has no spans. Repeated rows repeat, ids are
         only passed through, and an empty table gives empty results.
         """
-        found = id_and_text(documents, id_col, text_col).mapInArrow(find_mentions, _MENTIONS)
+        found = map_batches(id_and_text(documents, id_col, text_col), find_mentions, _MENTIONS)
         rows = materialize(found.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
         mentions = rows.select("row_no", F.inline("mentions"))
         graph = (

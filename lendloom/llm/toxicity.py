@@ -22,6 +22,7 @@ from lendloom.llm.columns import column, id_and_text
 from lendloom.llm.kernels.arrays import offsets_of
 from lendloom.llm.kernels.sentences import NoisyOr, count_cues, make_bags
 from lendloom.llm.optimize import minimise
+from lendloom.llm.workers import map_batches, use_small_batches
 from lendloom.runtime import materialize
 from lendloom.sources import files
 
@@ -60,12 +61,14 @@ class ToxicityModel:
         self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """Per row: ``doc_id``, ``score`` and ``offending``, whose positions count characters."""
+        use_small_batches(documents.sparkSession)
         texts = id_and_text(documents, id_col, text_col)
         assessed = texts.select("doc_id", self.assess(F.col("text")).alias("found"))
         return assessed.select("doc_id", "found.*")
 
     def keep_clean(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
+        use_small_batches(documents.sparkSession)
         return documents.where(self.assess(column(text_col, "string"))["score"] < self.threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -110,7 +113,7 @@ class ToxicityTrainer:
         if len(sizes) < 2:
             return ToxicityModel(NoisyOr({}, *_PRIOR.tolist()))
         cues = self._cues(sample, sizes[True], sizes[False])
-        bags = sample.mapInArrow(partial(make_bags, cues), _BAGS)
+        bags = map_batches(sample, partial(make_bags, cues), _BAGS)
         # Equal bags are fitted once. In a fixed order they give the same model on every run.
         counted = bags.groupBy(*bags.columns).count()
         in_order = counted.orderBy(F.xxhash64(*bags.columns)).limit(self.max_documents)
@@ -134,7 +137,7 @@ class ToxicityTrainer:
         """The cues whose documents are toxic more often than chance allows, strongest first."""
         measures = ("toxic", "clean", "occurrences")
         counts = (
-            sample.mapInArrow(count_cues, "cue string, toxic long, clean long, occurrences long")
+            map_batches(sample, count_cues, "cue string, toxic long, clean long, occurrences long")
             .groupBy("cue")
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
