@@ -39,7 +39,7 @@ _SIGNATURES_PER_BUCKET = 250_000
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Links the documents whose sets of ``n``-word shingles have a similarity of ``threshold`` or more.
+    """Links documents whose sets of ``n``-word shingles are at least ``threshold`` similar.
 
     Words lie between ASCII white space, with A-Z in lower case. Texts are read whole. One with
     fewer than ``n`` words is a single shingle. A text without words, a null text and a row with a
@@ -60,7 +60,7 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the smallest id it reaches, ``component_id``."""
-        rows = look_up(self._sketches.select("doc_id", "n_shingles"), self._labels(), "doc_id")
+        rows = self._sketches.join(broadcast_if_few(self._labels()), "doc_id", "left")
         return rows.selectExpr("doc_id", "n_shingles", "coalesce(label, doc_id) AS component_id")
 
     def survivors(self) -> DataFrame:
@@ -106,10 +106,9 @@ class JaccardJoin:
 
     @cached_property
     def _sketches(self) -> DataFrame:
-        """Each row's sketch, and the ``original`` row of its set if others have the same."""
         texts = id_and_text(self.documents, self.id_col, self.text_col)
         sketches = map_batches(texts, partial(shingles.sketch, self.n, self._ratio), _SKETCH)
-        sketches = materialize(
+        return materialize(
             sketches.selectExpr(
                 "*",
                 "monotonically_increasing_id() AS row_no",
@@ -117,17 +116,21 @@ class JaccardJoin:
             ),
             "shingle-sketches",
         )
+
+    @cached_property
+    def _traced(self) -> DataFrame:
+        """The sketches that can link, each with the ``original`` row of its set if that repeats."""
         repeated = (
-            sketches.where("can_link")
+            self._sketches.where("can_link")
             .groupBy("digest")
             .agg(F.min(F.struct("doc_id", "row_no")).alias("first"), F.count("*").alias("n"))
             .where("n > 1")
             .selectExpr("digest", "first.doc_id AS original", "first.row_no AS original_row")
         )
-        return look_up(sketches, repeated, "digest")
+        return look_up(self._sketches.where("can_link"), repeated, "digest")
 
     def _copies(self) -> DataFrame:
-        return self._sketches.where("original < doc_id").selectExpr("original AS a", "doc_id AS b")
+        return self._traced.where("original < doc_id").selectExpr("original AS a", "doc_id AS b")
 
     @cached_property
     def _cells(self) -> DataFrame:
@@ -141,13 +144,14 @@ class JaccardJoin:
         )
         # Similar sets share at least this many signatures, and the rarest of them is enough.
         guaranteed = F.expr(f"shiftleft(1, level - {shingles.SPARE_SHIFT})")
-        commonest_first = Window.partitionBy("doc_id", "level").orderBy(F.desc("sharers"), "signature")
-        ranked = shared.repartition("doc_id").withColumn("rank", F.row_number().over(commonest_first))
-        return checkpoint(ranked.where(F.col("rank") >= guaranteed).select("cell", "doc_id").distinct())
+        own = Window.partitionBy("doc_id", "level").orderBy(F.desc("sharers"), "signature")
+        ranked = shared.repartition("doc_id").withColumn("rank", F.row_number().over(own))
+        rarer = ranked.where(F.col("rank") >= guaranteed)
+        return checkpoint(rarer.select("cell", "doc_id").distinct())
 
     def _shared_signatures(self) -> DataFrame:
-        originals = self._sketches.where("can_link AND coalesce(row_no = original_row, true)")
-        [(n_shingles,)] = originals.agg(F.sum("n_shingles")).collect()
+        originals = self._traced.where("coalesce(row_no = original_row, true)")
+        [(n_shingles,)] = self._sketches.agg(F.sum("n_shingles")).collect()
         offered = int((n_shingles or 0) * (1 / self._ratio - 1))
         cores = self.documents.sparkSession.sparkContext.defaultParallelism
         buckets = max(offered // _SIGNATURES_PER_BUCKET, 4 * cores)
@@ -205,7 +209,7 @@ class JaccardJoin:
 
 
 def _with_core(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Label the members, and mark each cell's largest component, which needs no more links within."""
+    """Label the members, and mark each cell's largest component, which needs no inner links."""
     labelled = look_up(members, labels, "doc_id").withColumn("label", F.coalesce("label", "doc_id"))
     sizes = labelled.groupBy("cell", "label").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))

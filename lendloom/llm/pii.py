@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendloom.llm.columns import id_and_text
 from lendloom.llm.kernels.identifiers import find_mentions
 from lendloom.llm.workers import map_batches
-from lendloom.runtime import checkpoint, look_up, materialize
+from lendloom.runtime import broadcast_if_few, checkpoint, look_up, materialize
 
 DISCOVERED = "identifier"
 
@@ -79,9 +79,10 @@ class PiiExtractor:
             .groupBy("row_no")
             .agg(F.sort_array(F.collect_list(span)).alias("discoveries"))
         )
-        seeds = "transform(filter(mentions, m -> m.kind IS NOT NULL), m -> (m.kind, m.start, m.end))"
+        seeds = "filter(transform(mentions, m -> (m.kind, m.start, m.end)), m -> isnotnull(m.kind))"
         spans = f"concat({seeds}, coalesce(discoveries, array())) AS spans"
-        return PersonalData(look_up(rows, discoveries, "row_no").selectExpr("doc_id", spans), patterns)
+        both = rows.join(broadcast_if_few(discoveries), "row_no", "left")
+        return PersonalData(both.selectExpr("doc_id", spans), patterns)
 
     def _bootstrap(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Score patterns and entities in turn, until no further entity is discovered."""
