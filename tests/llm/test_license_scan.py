@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendloom.llm import queries
+from lendloom.llm.__main__ import main
 from lendloom.llm.kernels.alignment import GAP, MATCH, MISMATCH, WINDOW, align, winnow
 from lendloom.llm.license_scan import scan_licenses, standard_templates
 from tests.llm.corpus import documents, plan_of, vocabulary
@@ -71,10 +72,10 @@ def test_odd_rows(spark):
         scan_licenses(table, [("own", "too short")])
 
 
-def test_the_corpus_notices_are_found_without_a_shuffle(spark, data_dir):
-    scanned = queries.license_matches(spark, data_dir)
-    assert "Exchange" not in plan_of(scanned)
-    found = by_key(scanned, "doc_id")
+def test_the_corpus_notices_are_found_without_a_shuffle(spark, data_dir, tmp_path):
+    assert "Exchange" not in plan_of(queries.license_matches(spark, data_dir))
+    main(["license_matches", "--data", data_dir, "--out", f"{tmp_path}/out"])
+    found = by_key(spark.read.parquet(f"{tmp_path}/out"), "doc_id")
     notices = {"MIT": "the MIT License.", "Apache-2.0": "Apache License, Version 2.0."}
     texts = duck(data_dir).sql("SELECT doc_id, text FROM documents").fetchall()
     for name, notice in notices.items():
