@@ -38,5 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` and what it merges ``into``, which may be itself."""
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best")
+    )
     return offers.groupBy("node").agg(F.min("best")["node"].alias("into"))

@@ -25,9 +25,7 @@ from lendloom.runtime import broadcast_if_few, look_up, materialize, session_set
 from lendloom.sources import files
 from lendloom.streaming.base import StreamJob
 
-_LEDGER = """
-    digest binary, doc_id long, file string, row_no long, sha256 string, n_seen long, batch_id long
-"""
+_LEDGER = "digest binary, doc_id long, file string, row_no long, sha256 string, n_seen long"
 _ENTRY = ("doc_id", "file", "row_no")
 
 # An executor opens a store per partition. Unless the session says otherwise, they share one budget
@@ -108,7 +106,9 @@ class ExactDedup(StreamJob):
             rows.groupBy("digest", "variant")
             .agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("size"))
             .where("size > 1")
-            .selectExpr("* EXCEPT (keeper)", "keeper.doc_id AS keep_id", "keeper.place AS kept_place")
+            .selectExpr(
+                "* EXCEPT (keeper)", "keeper.doc_id AS keep_id", "keeper.place AS kept_place"
+            )
         )
         return look_up(rows, groups, "digest", "variant").selectExpr(
             "doc_id",
@@ -136,11 +136,11 @@ class ExactDedup(StreamJob):
             batch.write.format("noop").mode("append").save()
             return
         with batches.publish() as release:
-            ledger = release.write("ledger", batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-            is_hit = ledger.where("n_seen IS NOT NULL").select("digest", F.lit(True).alias("is_hit"))
+            ledger = release.write("ledger", batch)
+            is_hit = ledger.where("n_seen IS NOT NULL").selectExpr("digest", "true AS is_hit")
             texts = self._fetch(look_up(ledger, is_hit, "digest").where("is_hit"))
-            distinct = texts.select("content").distinct()
-            variants = distinct.groupBy(self._digest(F.sha2("content", 256)).alias("digest")).count()
+            digest = self._digest(F.sha2("content", 256)).alias("digest")
+            variants = texts.select("content").distinct().groupBy(digest).count()
             found = Observation()
             collisions = variants.where("count > 1").select("digest")
             release.write("collisions", collisions.observe(found, F.count("*").alias("n")))

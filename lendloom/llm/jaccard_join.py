@@ -187,7 +187,9 @@ class JaccardJoin:
         def chunks(is_core: bool) -> Column:
             return F.ceil(F.sum(F.when(F.col("is_core") == is_core, F.col("load")).otherwise(0)))
 
-        counts = members.groupBy("cell").agg(chunks(False).alias("loose"), chunks(True).alias("core"))
+        counts = members.groupBy("cell").agg(
+            chunks(False).alias("loose"), chunks(True).alias("core")
+        )
         chunked = look_up(members, counts, "cell").where("loose > 0").selectExpr(
             "*",
             "IF(is_core, loose, 0) + pmod(xxhash64(doc_id), IF(is_core, core, loose)) AS own",

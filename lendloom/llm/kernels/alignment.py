@@ -100,7 +100,9 @@ class TemplateIndex:
             }
             matches = pa.StructArray.from_arrays(list(fields.values()), list(fields))
             offsets = np.searchsorted(text, np.arange(len(batch) + 1))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "matches": list_array(matches, offsets)})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "matches": list_array(matches, offsets)}
+            )
 
     def _matches(self, words: Words, may_be_indexed: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Where matches overlap, as those of related licenses do, the best aligned one stays."""
@@ -115,7 +117,9 @@ class TemplateIndex:
         for (text, number), votes in diagonals.items():
             first, end = words.first[text : text + 2]
             for each in self._alignments(number, hashes[first:end], np.sort(votes) - first):
-                found.append((-each.score, first + each.start, first + each.end, number, each.matched))
+                found.append(
+                    (-each.score, first + each.start, first + each.end, number, each.matched)
+                )
         is_taken = np.zeros(len(hashes), bool)
         for _, start, end, number, matched in sorted(found):
             if not is_taken[start:end].any():
@@ -135,7 +139,9 @@ class TemplateIndex:
         diagonals, counts = np.unique(votes, return_counts=True)
         is_tried = np.zeros(len(votes), bool)
         for diagonal in diagonals[np.argsort(-counts, kind="stable")].tolist():
-            low, own, high = np.searchsorted(votes, [diagonal - band, diagonal, diagonal + band + 1])
+            low, own, high = np.searchsorted(
+                votes, [diagonal - band, diagonal, diagonal + band + 1]
+            )
             if high - low >= needed and not is_tried[own]:
                 is_tried[low:high] = True
                 alignment = align(template, words, diagonal, band)

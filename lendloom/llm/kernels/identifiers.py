@@ -39,7 +39,7 @@ _MENTION = pa.struct([*_SPAN, ("entity", pa.int64()), ("patterns", pa.list_(pa.s
 
 
 def find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, its seeds and then its candidates, which have no kind. Values leave only as hashes."""
+    """Per text, its seeds and then its candidates, which have no kind. Values leave hashed."""
     for batch in small_batches(batches):
         found = [_mentions(text) for text in batch["text"].to_pylist()]
         mentions = pa.array(found, pa.list_(_MENTION))

@@ -72,7 +72,7 @@ class Leaves:
     def search(
         self, own_ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, k: int, reach: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of each query's ``k`` nearest found; infinite where there are fewer.
+        """The ids and distances of each query's ``k`` nearest found; infinite if there are fewer.
 
         Each query takes the leaves in the order of their projected distance. It verifies the points
         whose squared projected distance is within ``reach`` times that of its k-th best so far, and

@@ -125,7 +125,9 @@ class NoisyOr:
         np.maximum.at(worst, text, own)
         is_blamed = (scores[text] >= threshold) & (own >= np.minimum(threshold, worst[text]))
         text = text[is_blamed]
-        limits = np.stack([words.starts[sentences.first_word[is_blamed]], sentences.ends[is_blamed]])
+        limits = np.stack(
+            [words.starts[sentences.first_word[is_blamed]], sentences.ends[is_blamed]]
+        )
         start, end = words.code_points(text, limits)
         blamed = pa.StructArray.from_arrays([start, end, own[is_blamed]], ["start", "end", "score"])
         offending = list_array(blamed, np.searchsorted(text, np.arange(len(texts) + 1)))

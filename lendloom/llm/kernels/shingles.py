@@ -103,7 +103,9 @@ def deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     count. The others are scattered, so no signature overloads a bucket. ``detour`` is an id XOR its
     delegate's, which is nearly always 0 and so compresses away.
     """
-    parts = (batch[rows] for batch in batches for rows in slices(batch["signatures"], _DEALING_BYTES))
+    parts = (
+        batch[rows] for batch in batches for rows in slices(batch["signatures"], _DEALING_BYTES)
+    )
     for part in parts:
         part = part.sort_by("doc_id")
         packed = part["signatures"].to_pylist()

@@ -15,7 +15,7 @@ Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def then_release_memory(
     kernel: Kernel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Workers are reused, and each allocator would otherwise stay at the peak of any task so far."""
+    """Workers are reused, and each allocator would otherwise stay at its highest peak."""
     yield from kernel(batches)
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -65,7 +65,7 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _learn(self, fragments: pa.Array) -> np.ndarray:
-        """Where each of these distinct fragments is among the known ones, once new ones are added."""
+        """Where each of these distinct fragments is among the known, once new ones are added."""
         recurring = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
         places = np.full(len(fragments), -1)
         places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)

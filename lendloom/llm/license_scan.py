@@ -18,12 +18,16 @@ from lendloom.llm.columns import id_and_text
 from lendloom.llm.kernels.alignment import TemplateIndex
 from lendloom.llm.workers import map_batches
 
-_MATCHES = "doc_id long, matches array<struct<license string, start long, end long, coverage double>>"
+_MATCHES = """
+    doc_id long, matches array<struct<license string, start long, end long, coverage double>>
+"""
 
 
 def standard_templates() -> list[tuple[str, str]]:
     """The names, notices and short full texts of common licenses, each with its SPDX identifier."""
-    listed = tomllib.loads(files(__package__).joinpath("resources/licenses.toml").read_text("utf-8"))
+    listed = tomllib.loads(
+        files(__package__).joinpath("resources/licenses.toml").read_text("utf-8")
+    )
     return [(name, text) for name, texts in listed.items() for text in texts]
 
 

@@ -149,7 +149,9 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         histogram = (
             inside.where(F.col("rest").isNotNull())
             .groupBy("key", "rest", F.shiftright("hash", shift).alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+            .agg(
+                F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("high")
+            )
         )
         before = F.sum("size").over(Window.partitionBy("key").orderBy("bucket")) - F.col("size")
         boundary = checkpoint(

@@ -106,7 +106,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         powers = (degrees / 2 + term for term in range(int(value) + 100))
-        return sum(math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers)
+        return sum(
+            math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers
+        )
 
     low, high = 0.0, 4.0 * degrees + 200
     while high - low > 1e-9:

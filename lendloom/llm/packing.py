@@ -37,8 +37,8 @@ def tokenize(
     """Per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian uint32.
 
     A document is its text's ids and then ``end_id``, so a null or empty text is that id alone. Only
-    one longer than ``max_tokens`` is cut, and only its first piece is short. Repeated rows each give
-    their pieces, and an empty table gives none. Executors need not have the tokenizer's file.
+    one longer than ``max_tokens`` is cut, and only its first piece is short. Repeated rows each
+    give their pieces, and an empty table gives none. Executors need not have the tokenizer's file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
@@ -58,7 +58,7 @@ class Packing:
     certificates: DataFrame
 
     def sequences(self) -> DataFrame:
-        """For pieces from ``tokenize``: each sequence's ``ids`` and the ``offsets`` of its pieces."""
+        """For pieces from ``tokenize``: each sequence's ``ids``, ``doc_ids`` and ``offsets``."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
         return self.placements.groupBy("sequence_id").agg(
             F.aggregate(parts["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
@@ -83,12 +83,16 @@ def pack(
     length = F.coalesce(column(length_col, "long"), F.lit(0))
     numbered = beside_whole_rows(pieces, length=length, row_no=F.monotonically_increasing_id())
     stored = materialize(numbered, "pieces")
-    n, misfits = stored.agg(F.count("*"), F.count_if(~F.col("length").between(0, max_tokens))).first()
+    n, misfits = stored.agg(
+        F.count("*"), F.count_if(~F.col("length").between(0, max_tokens))
+    ).first()
     if misfits:
         raise ValueError(f"{misfits:,} pieces have a length outside 0 to {max_tokens}")
     partition = F.pmod(F.xxhash64("row_no"), F.lit(max(-(-n // partition_size), 1)))
     dealt = stored.select("row_no", "length", partition.alias("partition"))
-    packed = checkpoint(map_groups(dealt, "partition", partial(pack_partition, max_tokens), _PACKED))
+    packed = checkpoint(
+        map_groups(dealt, "partition", partial(pack_partition, max_tokens), _PACKED)
+    )
     certified = []
     for turn in range(exchanges):
         pairs = _pair_up(_certificates(packed).where("n_sequences > lower_bound"), turn)

@@ -1,6 +1,6 @@
 """Each corpus operator on its whole table, with the settings that production uses.
 
-A query takes a session and a folder of tables: ``documents``, ``labels``, ``pages``, ``embeddings``.
+A query takes a session and a folder with ``documents``, ``labels``, ``pages`` or ``embeddings``.
 """
 
 from __future__ import annotations

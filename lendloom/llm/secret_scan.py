@@ -140,7 +140,9 @@ def label_samples(
     )
     word = F.col("word")
     both = [(_identifier(word), False), (_random_string(word), True)]
-    samples = [F.struct(text.alias("sample"), F.lit(label).alias("is_random")) for text, label in both]
+    samples = [
+        F.struct(text.alias("sample"), F.lit(label).alias("is_random")) for text, label in both
+    ]
     return words.select(F.inline(F.array(*samples)))
 
 

@@ -23,7 +23,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         def widen(so_far: Column, step: Column) -> Column:
             reach = F.call_function("shiftleft", F.lit(1), step)
             return F.transform(
-                so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
+                so_far, lambda own, at: combine(
+                    own, F.coalesce(F.get(so_far, at - reach), F.lit(0))
+                )
             )
 
         steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))
@@ -66,7 +68,9 @@ def overlapping_none(spans: Column, others: Column) -> Column:
 
     def marked(array: Column, is_own: bool) -> Column:
         def mark(span: Column) -> Column:
-            return F.struct(span["start"].alias("start"), F.lit(is_own).alias("is_own"), span.alias("span"))
+            return F.struct(
+                span["start"].alias("start"), F.lit(is_own).alias("is_own"), span.alias("span")
+            )
 
         return F.transform(array, mark)
 
@@ -92,7 +96,7 @@ def listing(spans: Column) -> Column:
 
 
 def summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
-    """A report that reveals no value: counts of ``kinds``, a digest of those spans, and all spans."""
+    """A report that reveals no value: counts and a digest of ``kinds``, and all spans."""
 
     def among(*wanted: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*wanted))

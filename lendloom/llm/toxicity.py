@@ -165,7 +165,9 @@ class ToxicityTrainer:
             intercepts, roots = point[:2], point[2:]
             odds = intercepts[0] + np.bincount(sentence, roots[cue] ** 2, len(bag))
             hazards, (plain, leak) = np.logaddexp(0, odds), np.logaddexp(0, intercepts)
-            total = np.maximum(leak + n_plain * plain + np.bincount(bag, hazards, len(sizes)), 1e-12)
+            total = np.maximum(
+                leak + n_plain * plain + np.bincount(bag, hazards, len(sizes)), 1e-12
+            )
             chance = -np.expm1(-total)
             value = copies @ np.where(is_toxic, -np.log(chance), total)
             by_total = copies * np.where(is_toxic, 1 - 1 / chance, 1.0)

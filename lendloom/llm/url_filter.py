@@ -103,7 +103,9 @@ class UrlModel:
         slope = (1 / (1 + F.exp(-odds)) - label) * F.when(is_intercept, 1).otherwise(F.col("scale"))
         loss = F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds))) - label * odds
         return terms.groupBy("position").agg(
-            F.sum(slope).alias("slope"), F.sum(F.when(is_intercept, loss).otherwise(0)).alias("loss")
+            F.sum(slope).alias("slope"), F.sum(
+                F.when(is_intercept, loss).otherwise(0)
+            ).alias("loss")
         )
 
 
@@ -122,9 +124,13 @@ def judge_urls(
     repeated rows repeat, and an empty table gives an empty result.
     """
     host, path = split_url(column(url_col, "string"))
-    parts = pages.select(column(id_col, "long").alias("page_id"), host.alias("host"), path.alias("path"))
+    parts = pages.select(
+        column(id_col, "long").alias("page_id"), host.alias("host"), path.alias("path")
+    )
     host, path = F.col("host"), F.col("path")
-    strongest_first = sorted(rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict != "block"))
+    strongest_first = sorted(
+        rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict != "block")
+    )
     fitting = [F.when(r.fits(host, path), F.lit([r.name, r.verdict])) for r in strongest_first]
     judged = parts.withColumns(
         {
@@ -162,7 +168,9 @@ def _gram_buckets(host: Column, path: Column, buckets: int) -> Column:
 
     def hashed(part: str, text: Column) -> Column:
         grams = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _GRAM_LENGTHS]
-        return F.transform(F.concat(*grams), lambda g: F.pmod(F.hash(F.lit(part), g), F.lit(buckets)))
+        return F.transform(
+            F.concat(*grams), lambda g: F.pmod(F.hash(F.lit(part), g), F.lit(buckets))
+        )
 
     return F.array_union(hashed("host", host), hashed("path", F.lower(path)))
 
