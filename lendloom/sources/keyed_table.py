@@ -28,6 +28,7 @@ class KeyedTable:
     Once ``merge_at`` runs of like size have gathered they are merged, and a run is rewritten only
     when the newer ones have grown as large as it. An upsert therefore costs what changed, not what
     is stored, and repeating one is harmless. The newest release's report lists the runs in use.
+    Files are sorted by key, so a filter on a few keys reads only the pages that can hold them.
     """
 
     releases: Releases
@@ -47,10 +48,10 @@ class KeyedTable:
         """Yield the unfinished release and its stored rows, for tables that change with them."""
         runs = self._runs()
         with self.releases.publish() as release:
-            stored = release.write("changes", rows)
+            stored = release.write("changes", rows.sortWithinPartitions(self.key))
             runs.append(_Run(f"{release.name}/changes.parquet", stored.count()))
             if due := self._due(runs):
-                merged = release.write("merged", self._merge(due))
+                merged = release.write("merged", self._merge(due).orderBy(self.key))
                 runs[-len(due) :] = [_Run(f"{release.name}/merged.parquet", merged.count())]
             release.write_report({"runs": runs})
             yield release, stored

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendloom.functions import sql
 from lendloom.functions.dates import quarter_label, utc_date
 from lendloom.operators.population import charged_off_label, is_resolved
 from lendloom.operators.reshape import drop_repeats, union_all
@@ -22,6 +23,9 @@ _STATUSES = """
 """
 _OUTCOMES = "loan_id bigint, score_quarter string, p double, outcome int"
 
+# A batch of up to this many loans names them to the Parquet reader, which skips all other pages.
+MAX_NAMED_LOANS = 1_000
+
 # What a resolved loan adds to its quarter. Decimal sums let a correction take it back exactly.
 _EXACT = "decimal(38, 20)"
 _CONTRIBUTION = {
@@ -58,19 +62,20 @@ class OutcomeCalibrationStream(StreamJob):
     """
 
     def start(self, updates: DataFrame, scores: DataFrame) -> StreamingQuery:
-        # Copies are dropped once, before any batch joins them.
+        # Copies are dropped once, before any batch joins them, and the rest is sorted for lookups.
         usable = usable_scores(scores.select("loan_id", "scored_at", "p_champion"), ["p_champion"])
-        usable = materialize(usable, "usable-scores")
+        usable = materialize(usable.orderBy("loan_id"), "usable-scores")
 
         def apply_batch(changed: DataFrame, _: int) -> None:
             statuses = broadcast_if_few(changed.select("loan_id", "loan_status"))
-            outcomes = usable.join(statuses, "loan_id").select(
+            is_changed = _among(statuses)
+            outcomes = usable.where(is_changed).join(statuses, "loan_id").select(
                 "loan_id",
                 quarter_label(utc_date("scored_at")).alias("score_quarter"),
                 F.col("p_champion").alias("p"),
                 F.when(is_resolved(), charged_off_label()).alias("outcome"),
             )
-            before, totals = self._table.read(), self._totals()
+            before, totals = self._table.read().where(is_changed), self._totals()
             with self._table.upserting(outcomes) as (release, stored):
                 replaced = before.join(stored, "loan_id", "left_semi")
                 entries = union_all(
@@ -102,6 +107,14 @@ class OutcomeCalibrationStream(StreamJob):
         return _contributions(small_frame(self.spark, [], _OUTCOMES), 1)
 
 
+def _among(loans: DataFrame) -> Column:
+    """A filter that keeps at least these loans, and only them if they are few."""
+    few = [row.loan_id for row in loans.take(MAX_NAMED_LOANS + 1)]
+    if len(few) > MAX_NAMED_LOANS:
+        return F.lit(True)
+    return F.expr(f"loan_id IN ({sql.literals(few or [None])})")
+
+
 def _contributions(outcomes: DataFrame, sign: int) -> DataFrame:
     terms = [
         f"CAST({sign} * {term} AS {kind}) AS {name}" for name, (term, kind) in _CONTRIBUTION.items()

@@ -10,6 +10,7 @@ import pytest
 from lendloom.errors import MissingInputError
 from lendloom.plans import sql, streams
 from lendloom.sources.tables import Tables
+from lendloom.streaming import servicing
 from lendloom.streaming.requests import DecisionStream, RequestHealthStream
 from lendloom.streaming.scores import ScoreDriftStream
 from lendloom.streaming.servicing import LoanStatusStream, OutcomeCalibrationStream
@@ -70,7 +71,11 @@ def test_an_older_update_never_replaces_a_newer_one(run_roughly, data_dir):
     assert_matches_sql(job.statuses(), sql.statement("loan_status_stream"), data_dir)
 
 
-def test_corrections_withdraw_what_a_loan_contributed(run_roughly, book, data_dir):
+@pytest.mark.parametrize("named", [0, 10_000])
+def test_corrections_withdraw_what_a_loan_contributed(
+    run_roughly, book, data_dir, monkeypatch, named
+):
+    monkeypatch.setattr(servicing, "MAX_NAMED_LOANS", named)
     job = run_roughly(OutcomeCalibrationStream, "loan_updates", book.tables.read("loan_scores"))
     assert_matches_sql(job.calibration(), sql.statement("outcome_calibration_stream"), data_dir)
 
