@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,63 @@ class Projection:
         return vectors @ random.standard_normal((vectors.shape[1], self.dimensions))
 
 
+@dataclass(frozen=True)
+class Regions:
+    """The upper levels of the kd-tree, breadth first. The cells below them are the regions."""
+
+    project: Projection
+    axes: Sequence[int]
+    cuts: Sequence[float]
+
+    @classmethod
+    def fit(cls, project: Projection, points: np.ndarray, depth: int) -> Regions:
+        """Halve sample points again and again along their widest coordinate."""
+        axes, cuts, cells = [], [], [points]
+        for node in range(2**depth - 1):
+            own = cells[node] if len(cells[node]) else np.zeros((1, project.dimensions))
+            axes.append(int(own.var(axis=0).argmax()))
+            cuts.append(float(np.median(own[:, axes[-1]])))
+            is_above = own[:, axes[-1]] > cuts[-1]
+            cells[node] = None
+            cells += [own[~is_above], own[is_above]]
+        return cls(project, axes, cuts)
+
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``region`` that each vector lies in."""
+        axes, cuts = np.array(self.axes, np.int64), np.array(self.cuts)
+        for rows, points in _with_points(self.project, batches):
+            node = np.zeros(len(rows), np.int64)
+            for _ in range(len(axes).bit_length()):
+                node = 2 * node + 1 + (points[np.arange(len(rows)), axes[node]] > cuts[node])
+            yield rows.append_column("region", pa.array(node - len(axes)))
+
+    def visit(self, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeat each query for every ``region`` that the stopping test leaves at its ``bound``."""
+        low, high = self._boxes()
+        together = max(_STEP_VALUES // low.size, 1)
+        for rows, points in _with_points(self.project, batches):
+            radius = reach * rows["bound"].to_numpy() ** 2 + _ROUNDING * _squares(points)
+            for start in range(0, len(rows), together):
+                some = slice(start, start + together)
+                query, region = np.nonzero(_to_boxes(points[some], low, high) <= radius[some, None])
+                yield rows[some].take(query).append_column("region", pa.array(region))
+
+    def _boxes(self) -> np.ndarray:
+        boxes = np.full((2, 2 * len(self.axes) + 1, self.project.dimensions), np.inf)
+        boxes[0] *= -1
+        for node, (axis, cut) in enumerate(zip(self.axes, self.cuts, strict=True)):
+            below, above = 2 * node + 1, 2 * node + 2
+            boxes[:, below] = boxes[:, above] = boxes[:, node]
+            boxes[1, below, axis] = boxes[0, above, axis] = cut
+        return boxes[:, len(self.axes) :]
+
+
+def projected(project: Projection, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's id and ``point``."""
+    for rows, points in _with_points(project, batches):
+        yield pa.record_batch({"vec_id": rows["vec_id"], "point": list(points)})
+
+
 def build_leaves(project: Projection, shard: pa.Table) -> pa.Table:
     """One row per leaf of the shard's kd-tree: its box, and its ids, points and vectors."""
     ids, vectors = _distinct_vectors(shard, project)
@@ -41,6 +99,7 @@ def build_leaves(project: Projection, shard: pa.Table) -> pa.Table:
     return pa.table(
         {
             "width": shard["width"][: len(starts)],
+            "region": shard["region"][: len(starts)],
             "shard": shard["shard"][: len(starts)],
             "leaf": starts // LEAF_SIZE,
             "low": list_array(np.minimum.reduceat(points, starts).ravel(), corners),
@@ -70,28 +129,33 @@ class Leaves:
         self.vectors = by_leaf(_values(leaves["vectors"]), 0)
 
     def search(
-        self, own_ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, k: int, reach: float
+        self,
+        own_ids: np.ndarray,
+        vectors: np.ndarray,
+        points: np.ndarray,
+        bounds: np.ndarray,
+        k: int,
+        reach: float,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of each query's ``k`` nearest found; infinite if there are fewer.
 
         Each query takes the leaves in the order of their projected distance. It verifies the points
         whose squared projected distance is within ``reach`` times that of its k-th best so far, and
-        stops at the first leaf that lies beyond.
+        stops at the first leaf that lies beyond. ``bounds`` are the k-th distances found elsewhere.
         """
-        outside = np.maximum(np.maximum(self.low - points[:, None], points[:, None] - self.high), 0)
-        to_leaf, slack = _squares(outside), _ROUNDING * _squares(vectors)
+        to_leaf, slack = _to_boxes(points, self.low, self.high), _ROUNDING * _squares(vectors)
         best_ids, best = np.zeros((len(points), k), np.int64), np.full((len(points), k), np.inf)
         active = np.arange(len(points))
         for next_leaf in np.argsort(to_leaf, axis=1, kind="stable").T:
-            radius = reach * best[:, -1] ** 2 + slack
+            radius = reach * np.minimum(best[:, -1], bounds) ** 2 + slack
             active = active[to_leaf[active, next_leaf[active]] <= radius[active]]
             if not len(active):
                 break
             leaf = next_leaf[active]
-            projected = _squares(self.points[leaf] - points[active, None])
-            is_near = (projected <= radius[active, None]) & np.isfinite(projected)
+            apart = _squares(self.points[leaf] - points[active, None])
+            is_near = (apart <= radius[active, None]) & np.isfinite(apart)
             query, slot = np.nonzero(is_near & (self.ids[leaf] != own_ids[active, None]))
-            exact = np.full(projected.shape, np.inf)
+            exact = np.full(apart.shape, np.inf)
             exact[query, slot] = _squares(self.vectors[leaf[query], slot] - vectors[active[query]])
             exact = np.sqrt(exact)
             improves = exact.min(axis=1) <= best[active, -1]
@@ -107,16 +171,18 @@ class Leaves:
 def search_shard(
     project: Projection, k: int, reach: float, shard: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    """Each query's nearest in one shard."""
+    """Each query's nearest in one shard, as far as they are within its ``bound``."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(queries):
         leaves = Leaves(shard)
-        query_ids, vectors = _distinct_vectors(queries, project)
-        together = max(_STEP_VALUES // (LEAF_SIZE * max(vectors.shape[1], project.dimensions)), 1)
-        for start in range(0, len(query_ids), together):
-            own, some = query_ids[start : start + together], vectors[start : start + together]
-            ids, distances = leaves.search(own, some, project(some), k, reach)
-            query, rank = np.nonzero(np.isfinite(distances))
+        width = max(leaves.vectors.shape[2], project.dimensions)
+        together = max(_STEP_VALUES // (LEAF_SIZE * width), 1)
+        for start in range(0, len(queries), together):
+            some = queries[start : start + together]
+            own, bounds = some["vec_id"].to_numpy(), some["bound"].to_numpy()
+            vectors = _values(some["vector"]).reshape(len(some), -1)
+            ids, distances = leaves.search(own, vectors, project(vectors), bounds, k, reach)
+            query, rank = np.nonzero(np.isfinite(distances) & (distances <= bounds[:, None]))
             found.append((own[query], ids[query, rank], distances[query, rank]))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, ["query_id", "vec_id", "distance"])
@@ -130,6 +196,22 @@ def _distinct_vectors(rows: pa.Table, project: Projection) -> tuple[np.ndarray,
     return ids[order], vectors[order]
 
 
+def _with_points(
+    project: Projection, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors have one width, and their projections."""
+    for batch in batches:
+        widths = batch["width"].to_numpy()
+        for width in np.unique(widths):
+            rows = batch.filter(widths == width)
+            yield rows, project(rows["vector"].flatten().to_numpy().reshape(-1, width))
+
+
+def _to_boxes(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to each box."""
+    return _squares(np.maximum(np.maximum(low - points[:, None], points[:, None] - high), 0))
+
+
 def _values(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 

@@ -6,32 +6,46 @@ projections and verifies what it meets on the original vectors. It stops once an
 its k-th best would, with the chosen confidence, already have been met. So each true neighbour is
 found with at least that probability, whatever the data; clustered data only makes it quicker.
 
-The index is split by id into shards of bounded size, each with its own tree, and queries meet the
-shards in blocks of bounded size. Copies of one vector are spread like any other rows.
+The upper levels of the tree divide the space into regions, and each region is split by id into
+shards of bounded size, so copies of one vector are spread like any other rows. A query searches one
+shard of its own region first, and then goes only to the regions that the stopping test leaves open.
+It meets their shards in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendloom.functions import sql
 from lendloom.llm.columns import column
-from lendloom.llm.kernels.projections import Projection, build_leaves, search_shard
-from lendloom.runtime import work_folder
+from lendloom.llm.kernels import projections as kernel
+from lendloom.llm.kernels.projections import Projection, Regions
+from lendloom.llm.workers import map_batches
+from lendloom.runtime import checkpoint, work_folder
 from lendloom.sources import files
 
+_PLACED = "vec_id long, vector array<double>, width int, region long"
+_VISITS = "vec_id long, vector array<double>, width int, home long, bound double, region long"
 _LEAVES = """
-    width int, shard long, leaf long, low array<double>, high array<double>, ids array<long>,
-    points array<double>, vectors array<double>
+    width int, region long, shard long, leaf long, low array<double>, high array<double>,
+    ids array<long>, points array<double>, vectors array<double>
 """
 _FOUND = "query_id long, vec_id long, distance double"
 
 # The vector components in one shard, and in one block of queries.
 VALUES_PER_TASK = 1 << 20
 
+# The regions are fitted on the projections of a sample. They affect the work, not the recall.
+MAX_REGION_DEPTH = 12
+SAMPLE_PER_REGION = 32
+
 
 @dataclass(frozen=True)
 class ProjectionIndex:
@@ -43,8 +57,8 @@ class ProjectionIndex:
     """
 
     leaves: DataFrame
-    projection: Projection
-    shards: int
+    regions: Regions
+    shards_by_region: Sequence[int]
 
     @classmethod
     def build(
@@ -58,20 +72,22 @@ class ProjectionIndex:
         shard_values: int = VALUES_PER_TASK,
     ) -> ProjectionIndex:
         """Write the index to the new folder ``path``, or else to the cluster's shared folder."""
-        spark, projection = table.sparkSession, Projection(dimensions, seed)
+        spark, vectors = table.sparkSession, _usable(table, id_col, vector_col)
         path = path or work_folder(spark, "projection-index")
-        vectors, shards = _in_parts(_usable(table, id_col, vector_col), "shard", shard_values)
-        trees = vectors.groupBy("width", "shard")
-        leaves = trees.applyInArrow(lambda shard: build_leaves(projection, shard), _LEAVES)
-        leaves.write.parquet(f"{path}/leaves")
-        files.write_json(spark, f"{path}/index.json", {"shards": shards, **asdict(projection)})
+        regions = _fit_regions(vectors, Projection(dimensions, seed), shard_values)
+        placed = map_batches(vectors, regions.place, _PLACED)
+        shards = _parts_by_region(placed, regions, shard_values)
+        trees = placed.withColumn("shard", _own_part(shards)).groupBy("width", "region", "shard")
+        build = partial(kernel.build_leaves, regions.project)
+        trees.applyInArrow(lambda shard: build(shard), _LEAVES).write.parquet(f"{path}/leaves")
+        files.write_json(spark, f"{path}/index.json", {"shards": shards, **asdict(regions)})
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ProjectionIndex:
         saved = files.read_json(spark, f"{path}/index.json")
-        leaves = spark.read.schema(_LEAVES).parquet(f"{path}/leaves")
-        return cls(leaves, Projection(saved["dimensions"], saved["seed"]), saved["shards"])
+        regions = Regions(Projection(**saved["project"]), saved["axes"], saved["cuts"])
+        return cls(spark.read.schema(_LEAVES).parquet(f"{path}/leaves"), regions, saved["shards"])
 
     def search(
         self,
@@ -87,13 +103,34 @@ class ProjectionIndex:
         A query gets ``k`` rows, or one for every candidate if there are fewer. The vector with its
         own id is no candidate. Ties go to the smaller id.
         """
-        projection = self.projection
-        reach = chi_square_quantile(confidence, projection.dimensions)
-        asked, blocks = _in_parts(_usable(queries, id_col, vector_col), "block", block_values)
-        tile = ("width", "shard", "block")
-        shards = self.leaves.withColumn("block", _each_of(blocks)).groupBy(*tile)
-        found = shards.cogroup(asked.withColumn("shard", _each_of(self.shards)).groupBy(*tile))
-        found = found.applyInArrow(lambda a, b: search_shard(projection, k, reach, a, b), _FOUND)
+        regions, shards = self.regions, self.shards_by_region
+        reach = chi_square_quantile(confidence, regions.project.dimensions)
+        search = partial(kernel.search_shard, regions.project, k, reach)
+
+        def probe(visits: DataFrame, sent: DataFrame) -> DataFrame:
+            """Search the shards that queries are ``sent`` to, on these ``visits`` to regions."""
+            blocks = _parts_by_region(visits, regions, block_values)
+            tile = ("width", "region", "shard", "block")
+            leaves = self.leaves.withColumn("block", _every_part(blocks)).groupBy(*tile)
+            both = leaves.cogroup(sent.withColumn("block", _own_part(blocks)).groupBy(*tile))
+            return both.applyInArrow(lambda shard, block: search(shard, block), _FOUND)
+
+        asked = _usable(queries, id_col, vector_col).groupBy("vec_id")
+        asked = asked.agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector"))
+        asked = checkpoint(map_batches(asked, regions.place, _PLACED))
+        at_home = asked.withColumns({"shard": _own_part(shards), "bound": F.lit(math.inf)})
+        near = checkpoint(probe(asked, at_home))
+        bounds = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.max("distance")).alias("bound")
+        )
+        bounded = asked.withColumnRenamed("region", "home").join(bounds, "vec_id", "left")
+        bounded = checkpoint(bounded.fillna(math.inf, "bound"))
+        visits = map_batches(bounded, partial(regions.visit, reach), _VISITS)
+        is_new = (F.col("region") != F.col("home")) | (F.col("shard") != _own_part(shards))
+        far = probe(visits, visits.withColumn("shard", _every_part(shards)).where(is_new))
+
+        found = near.union(far).groupBy("query_id", "vec_id")
+        found = found.agg(F.min("distance").alias("distance"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
         return ranked.where(F.col("rank") <= k)
@@ -127,12 +164,28 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(usable).withColumn("width", F.size("vector"))
 
 
-def _in_parts(vectors: DataFrame, name: str, values: int) -> tuple[DataFrame, int]:
-    """Deal the vectors to parts of about so many values, and say how many parts there are."""
-    [(total,)] = vectors.agg(F.sum("width")).collect()
-    parts = max(-(-(total or 0) // values), 1)
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
+def _fit_regions(vectors: DataFrame, project: Projection, shard_values: int) -> Regions:
+    """About one region per shard, as long as that is within the deepest level."""
+    n, values = vectors.agg(F.count("*"), F.zeroifnull(F.sum("width"))).first()
+    depth = min((values // shard_values).bit_length(), MAX_REGION_DEPTH)
+    wanted = SAMPLE_PER_REGION << depth
+    drawn = vectors.where(F.pmod(F.hash("vec_id"), F.lit(max(n // wanted, 1))) == 0)
+    points = map_batches(
+        drawn, partial(kernel.projected, project), "vec_id long, point array<double>"
+    )
+    sample = [row.point for row in points.orderBy(F.xxhash64("vec_id"), "point").take(wanted)]
+    return Regions.fit(project, np.array(sample), depth)
+
+
+def _parts_by_region(rows: DataFrame, regions: Regions, values: int) -> list[int]:
+    """Into how many parts of about so many values each region's vectors have to be dealt."""
+    totals = dict(rows.groupBy("region").sum("width").collect())
+    return [totals.get(region, 0) // values + 1 for region in range(len(regions.axes) + 1)]
+
+
+def _own_part(parts: Sequence[int]) -> Column:
+    return F.expr(f"pmod(xxhash64(vec_id), {sql.constant(parts, 'array<long>')}[int(region)])")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.expr(f"sequence(0L, {parts - 1})"))
+def _every_part(parts: Sequence[int]) -> Column:
+    return F.expr(f"explode(sequence(0L, {sql.constant(parts, 'array<long>')}[int(region)] - 1))")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lendloom.llm import queries
-from lendloom.llm.kernels.projections import Leaves, Projection, build_leaves
+from lendloom.llm.kernels.projections import Leaves, Projection, Regions, build_leaves
 from lendloom.llm.neighbours import ProjectionIndex, chi_square_quantile
 from lendloom.runtime import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -47,7 +47,8 @@ def test_recall_over_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(sp
     ProjectionIndex.build(table, f"{tmp_path}/index", shard_values=20_000)
     index = ProjectionIndex.load(spark, f"{tmp_path}/index")
     found = index.search(table.where("vec_id % 20 = 0"), block_values=1_500).cache()
-    assert index.shards == 4 and found.count() == 1_500 and recall(found, vectors) >= 0.95
+    assert len(index.shards_by_region) == 4 < sum(index.shards_by_region)
+    assert found.count() == 1_500 and recall(found, vectors) >= 0.95
     assert [
         row.vec_id for row in sorted(found.where("query_id = 0").collect())
     ] == [*range(3, 33, 3)]
@@ -57,11 +58,17 @@ def test_the_stopping_test_never_reaches_far_clusters():
     rng, project = np.random.default_rng(8), Projection(12, 0)
     vectors = rng.normal(size=(4_096, 32)) + np.repeat(50 * rng.normal(size=(16, 32)), 256, axis=0)
     rows = {"vec_id": range(4_096), "vector": list(vectors), "width": [32] * 4_096}
-    leaves = Leaves(build_leaves(project, pa.table({**rows, "shard": [0] * 4_096})))
+    rows |= dict.fromkeys(("region", "shard"), [0] * 4_096)
+    leaves = Leaves(build_leaves(project, pa.table(rows)))
     # Were any vector of another cluster verified, it would now be found at distance 0.
     leaves.vectors[leaves.ids >= 256] = vectors[0]
-    ids, _ = leaves.search(np.zeros(1, int), vectors[:1], project(vectors[:1]), 10, reach=23.0)
+    query = np.zeros(1, int), vectors[:1], project(vectors[:1]), np.full(1, np.inf)
+    ids, distances = leaves.search(*query, k=10, reach=23.0)
     assert 0 < ids.min() and ids.max() < 256
+    regions = Regions.fit(project, project(vectors), depth=4)
+    asked = pa.record_batch({"vector": [vectors[0]], "width": [32], "bound": [distances.max()]})
+    [visits], [home] = regions.visit(23.0, [asked]), regions.place([asked])
+    assert home["region"][0] in visits["region"] and len(visits) <= 4
 
 
 def test_odd_rows(spark):
