@@ -77,9 +77,8 @@ class Tile:
 
     def verified(self, probe: int, others: np.ndarray) -> np.ndarray:
         """Those of the others whose exact similarity reaches the threshold."""
-        own, sizes = self._codes[
-            self._offsets[probe] : self._offsets[probe + 1]
-        ], self._sizes[others]
+        own = self._codes[self._offsets[probe] : self._offsets[probe + 1]]
+        sizes = self._sizes[others]
         self._is_held[own] = True
         is_shared = self._is_held[self._codes[ranges(self._offsets[others], sizes)]]
         self._is_held[own] = False

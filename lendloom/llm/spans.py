@@ -21,12 +21,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(start: Column) -> Column:
         def widen(so_far: Column, step: Column) -> Column:
-            reach = F.call_function("shiftleft", F.lit(1), step)
-            return F.transform(
-                so_far, lambda own, at: combine(
-                    own, F.coalesce(F.get(so_far, at - reach), F.lit(0))
-                )
-            )
+            def with_earlier(own: Column, at: Column) -> Column:
+                earlier = F.get(so_far, at - F.call_function("shiftleft", F.lit(1), step))
+                return combine(own, F.coalesce(earlier, F.lit(0)))
+
+            return F.transform(so_far, with_earlier)
 
         steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))
         return F.aggregate(steps, start, widen)

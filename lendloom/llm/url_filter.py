@@ -103,9 +103,8 @@ class UrlModel:
         slope = (1 / (1 + F.exp(-odds)) - label) * F.when(is_intercept, 1).otherwise(F.col("scale"))
         loss = F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds))) - label * odds
         return terms.groupBy("position").agg(
-            F.sum(slope).alias("slope"), F.sum(
-                F.when(is_intercept, loss).otherwise(0)
-            ).alias("loss")
+            F.sum(slope).alias("slope"),
+            F.sum(F.when(is_intercept, loss).otherwise(0)).alias("loss"),
         )
 
 
