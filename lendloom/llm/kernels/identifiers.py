@@ -57,15 +57,27 @@ def seeds(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _mentions(text: str) -> list[tuple]:
+def ordinary_stretches(text: str) -> Iterator[list[str]]:
+    """The lower-case words between one seed or candidate and the next."""
+    floor = 0
+    for start, end in sorted(span[1:] for span in _spans(text)):
+        yield _WORD.findall(text[floor:start].lower())
+        floor = max(floor, end)
+    yield _WORD.findall(text[floor:].lower())
+
+
+def _spans(text: str) -> list[tuple[str | None, int, int]]:
     spans = seeds(text)
     is_taken = bytearray(len(text) if spans else 0)
     for _, start, end in spans:
         is_taken[start:end] = b"\1" * (end - start)
-    spans += [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
+    return spans + [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
+
+
+def _mentions(text: str) -> list[tuple]:
     return [
         (kind, start, end, _entity(text[start:end]), _patterns(text, start, end))
-        for kind, start, end in spans
+        for kind, start, end in _spans(text)
     ]
 
 

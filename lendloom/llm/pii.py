@@ -6,17 +6,23 @@ A pattern is as reliable as its entities are on average, and a reliable pattern
 other identifiers in it, which in turn support further patterns. So ``call me at _`` is learned from
 international numbers and then finds local ones.
 
-The graph covers the whole corpus. An entity counts once per pattern, so copies prove nothing.
+A context like ``of the _`` also holds seeds now and then, but announces nothing. So a second pass
+counts the ordinary words in each context, and those that they dominate leave the graph.
+
+Graph and counts cover the whole corpus. An entity counts once per pattern: copies prove nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.columns import id_and_text
+from lendloom.llm.kernels.contexts import BITMAP_WORDS, count_ordinary, with_keys
 from lendloom.llm.kernels.identifiers import find_mentions
 from lendloom.llm.workers import map_batches
 from lendloom.runtime import broadcast_if_few, checkpoint, look_up, materialize
@@ -48,12 +54,14 @@ class PiiExtractor:
 
     Its confidence is its entities' summed scores over their number plus one, so a few lucky seeds
     are not enough. A seed scores 1, and a discovery ``decay`` times its best pattern's confidence,
-    which keeps the search from drifting away from the seeds.
+    which keeps the search from drifting away from the seeds. Only patterns take part whose entities
+    are at least the share ``min_specificity`` of what fills them, ordinary words included.
     """
 
     min_confidence: float = 0.8
     decay: float = 0.95
     iterations: int = 3
+    min_specificity: float = 0.02
 
     def extract(
         self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -63,7 +71,8 @@ class PiiExtractor:
         Texts are read whole, and a null or empty one has no spans. Repeated rows repeat, ids are
         only passed through, and an empty table gives empty results.
         """
-        found = map_batches(id_and_text(documents, id_col, text_col), find_mentions, _MENTIONS)
+        texts = id_and_text(documents, id_col, text_col)
+        found = map_batches(texts, find_mentions, _MENTIONS)
         rows = materialize(found.withColumn("row_no", F.monotonically_increasing_id()), "mentions")
         mentions = rows.select("row_no", F.inline("mentions"))
         graph = (
@@ -71,7 +80,7 @@ class PiiExtractor:
             .groupBy("pattern", "entity")
             .agg(F.bool_or(F.col("kind").isNotNull()).alias("is_seed"))
         )
-        patterns, entities = self._bootstrap(checkpoint(graph))
+        patterns, entities = self._bootstrap(self._specific(checkpoint(graph), texts))
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
         discoveries = (
             look_up(mentions.where("kind IS NULL"), entities, "entity")
@@ -84,6 +93,19 @@ class PiiExtractor:
         both = rows.join(broadcast_if_few(discoveries), "row_no", "left")
         return PersonalData(both.selectExpr("doc_id", spans), patterns)
 
+    def _specific(self, graph: DataFrame, texts: DataFrame) -> DataFrame:
+        """The edges of the patterns with enough entities to be reliable, and few ordinary words."""
+        sizes = graph.groupBy("pattern").agg(F.count("*").alias("n"))
+        hopeful = sizes.where(F.expr("round(n / (n + 1), 9)") >= self.min_confidence)
+        keyed = checkpoint(map_batches(hopeful, with_keys, "pattern string, n long, key long"))
+        specific = (
+            keyed.join(_ordinary_words(texts, keyed), "key", "left")
+            .where(F.expr("n / (n + zeroifnull(n_ordinary))") >= self.min_specificity)
+            .selectExpr("pattern", "true AS is_specific")
+        )
+        edges = look_up(graph, specific, "pattern").where("is_specific")
+        return checkpoint(edges.drop("is_specific"))
+
     def _bootstrap(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Score patterns and entities in turn, until no further entity is discovered."""
         scored, n_discovered = graph.withColumn("score", F.lit(0.0)), 0
@@ -102,3 +124,18 @@ class PiiExtractor:
                 break
             scored = look_up(graph, entities, "entity")
         return patterns, entities
+
+
+def _ordinary_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``n_ordinary`` for the ``key`` of each of these patterns, and for a few other keys.
+
+    Tasks learn the keys from a bitmap of fixed size. The fuller it is, the more counts are
+    shuffled in vain, but none is lost.
+    """
+    word = F.expr(f"shiftrightunsigned(key, 6) % {BITMAP_WORDS} AS word")
+    marked = patterns.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits"))
+    table, bitmap = marked.toArrow(), np.zeros(BITMAP_WORDS, np.uint64)
+    bitmap[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    count = partial(count_ordinary, texts.sparkSession.sparkContext.broadcast(bitmap))
+    counts = map_batches(texts, count, "key long, n_ordinary long")
+    return counts.groupBy("key").agg(F.sum("n_ordinary").alias("n_ordinary"))

@@ -63,6 +63,18 @@ def test_contexts_of_seeds_discover_identifiers_and_those_further_contexts(spark
     assert discovered(spark, texts, PiiExtractor()) == {*local, "Desk-77/B"}
 
 
+def test_a_context_that_ordinary_words_dominate_vouches_for_nothing(spark):
+    texts = [f"One of the +44 20 7946 0{n:03} lines" for n in range(9)]
+    texts += [f"Ring me on +44 20 7946 1{n:03} soon" for n in range(9)]
+    texts += ["One of the XK-20944 lines", "Ring me on 555-0100 soon", "Ring me on Monday soon"]
+    # Copies of a seed neither excuse the ordinary words nor count among them.
+    texts += [texts[0], texts[9]] * 600
+    # Ten entities are just a fiftieth of what fills the context, until one more word does.
+    texts += ["One of the red lines. " * 490]
+    assert discovered(spark, texts, PiiExtractor()) == {"555-0100", "XK-20944"}
+    assert discovered(spark, [*texts, "OF THE red LINES"], PiiExtractor()) == {"555-0100"}
+
+
 def test_odd_rows(spark):
     hostile = " ".join(piece * 200_000 for piece in ("a", "@a", "7", "1.", "+1", "0"))
     texts = [None, "", f"\U0001f600 {CARD}", f"\U0001f600 {CARD}", f"{hostile} x@example.org"]
