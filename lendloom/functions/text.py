@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and its closing comma. Possessive quantifiers keep the match linear in the text.
-_CSV_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# A field in which all quotes pair up. Possessive quantifiers keep the match linear in the text.
+_CSV_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 
 
 def first_integer(text: Column | str) -> Column:
@@ -19,9 +19,9 @@ def has_open_quote(record: Column) -> Column:
     return (F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))) % 2 == 1
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: Column, field_pattern: str = _CSV_FIELD) -> Column:
     """A record's fields without their enclosing quotes. Backslash is an ordinary character."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field_pattern}),"))
     unquoted = F.transform(quoted, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lendloom.errors import ContractError, IntegrityError
 from lendloom.functions import sql
-from lendloom.functions.text import csv_fields
 from lendloom.operators.deliveries import narrowest_types
 from lendloom.operators.tallies import cells, name_positions
 from lendloom.runtime import collect_bounded, materialize, small_frame
 from lendloom.sources import csv_extract
+from lendloom.sources.csv_records import record_fields
 from lendloom.sources.releases import Release, Releases
 
 
@@ -27,7 +27,7 @@ def load_inferred(extract: str, out: Releases) -> Release:
     header, records = csv_extract.open_extract(out.spark, extract)
     if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
         raise ContractError(f"the header repeats {', '.join(repeated)}")
-    fields = F.when(~F.col("is_open"), csv_fields(F.col("record")))
+    fields = F.when(~F.col("is_open"), record_fields(F.col("record")))
     misfits = F.size("fields") != len(header)
     reason = F.when(F.col("is_open"), "open_quote").when(misfits, "field_count")
     split = records.withColumn("fields", fields).withColumn("reason", reason)

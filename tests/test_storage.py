@@ -1,11 +1,14 @@
 """Releases, keyed tables, the run log, stored models and CSV extracts."""
 
+import csv
 import gzip
 import hashlib
 import math
+import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.errors import ContractError, IntegrityError, MissingInputError, SizeLimitError
 from lendloom.functions.scoring import PointsScale
@@ -140,6 +143,37 @@ def test_records_are_found_wherever_the_blocks_of_a_file_end(spark, tmp_path):
         assert_same_rows(found.collect(), [(at == 0, text) for at, text in enumerate(records)])
 
 
+@pytest.mark.parametrize("block", ["211", "1g"])
+def test_quotes_within_fields_are_read_as_a_sequential_reader_does(spark, tmp_path, block):
+    # Made-up fields whose lines read differently from inside quotes than from outside.
+    fields = ["", "x", '5" pipe', 'a"b"c', 'end"', '","', '"\n"', '",\n,"', '"""\n""x"']
+    fields.append('"' + "a,b\n" * 120 + '"')
+    rng, expected = random.Random(4), []
+    for name in ("1.csv", "2.csv"):
+        rows = (rng.choices(fields, weights=[9] * 9 + [1], k=3) for _ in range(150))
+        text = "".join(",".join(row) + "\n" for row in rows)
+        (tmp_path / name).write_text(text)
+        expected += csv.reader(text.splitlines(keepends=True), strict=True)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": block,
+        "spark.sql.files.maxPartitionNum": "5",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+    }
+    with session_settings(spark, settings):
+        records = csv_records.read_records(spark, str(tmp_path)).where("NOT is_open")
+        found = records.select(csv_records.record_fields(F.col("record"))).collect()
+    assert sorted(row[0] for row in found) == sorted(expected)
+
+
+def test_inch_marks_load_with_a_schema_and_without(spark, small_book, out, tmp_path):
+    (tmp_path / "1.csv").write_text('n,item,other\n1,5" pipe,6" pipe\n2,7" pipe,"a\nb"\n')
+    inferred = infer.load_inferred(f"{tmp_path}/1.csv", out).read("records")
+    assert_same_rows(inferred.collect(), [(1, '5" pipe', '6" pipe'), (2, '7" pipe', "a\nb")])
+    (tmp_path / "2.csv").write_text(f'{HEADER}\n1,5" pipe{BLANKS[1:]}\n2,6" pipe{BLANKS[1:]}')
+    typed = csv_extract.read_extract(spark, f"{tmp_path}/2.csv", small_book.contract)
+    assert sorted(row[:2] for row in typed.collect()) == [(1, '5" pipe'), (2, '6" pipe')]
+
+
 def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path, any_file_size):
     # Made-up descriptions with every character that CSV treats specially.
     texts = [
@@ -180,7 +214,7 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
         ([f"{HEADER}\n1{BLANKS},\n"], IntegrityError, "0.csv does not fit.*number of fields"),
         ([f'{HEADER}\n1,"open{BLANKS[1:]}\n2{BLANKS}\n'], IntegrityError, "0.csv .* never closed"),
         (
-            [f'{HEADER}\n1,5" pipe{BLANKS[1:]}\n2,6" pipe{BLANKS[1:]}'],
+            [f'{HEADER}\n1,"5" pipe"{BLANKS[1:]}\n2,"6" pipe"{BLANKS[1:]}'],
             IntegrityError,
             "never closed",
         ),
