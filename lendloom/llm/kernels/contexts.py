@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 
 from lendloom.llm.kernels.arrays import scramble
-from lendloom.llm.kernels.identifiers import ordinary_stretches
-from lendloom.llm.kernels.words import small_batches
+from lendloom.llm.kernels.words import Words, is_space, small_batches
 
 # The 64-bit words of the bitmap that tells a task which contexts may be worth counting.
 BITMAP_WORDS = 1 << 18
 
-# No context reaches across two empty words.
-_GAP = ("", "")
-
 
 def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each ``pattern`` the ``key`` under which ``count_ordinary`` counts it."""
     for batch in batches:
-        words = []
+        places = []
         for pattern in batch["pattern"].to_pylist():
             left, _, right = pattern.partition("_")
-            words += [*_GAP, *left.split(), right.strip()][-3:]
-        keys = _keys(*_hashed(words).reshape(-1, 3).T)
-        yield batch.append_column("key", pa.array(keys.view(np.int64)))
+            places += ["", "", *left.split(" ")[:-1], right][-3:]
+        words = Words.between_spaces(pa.array(places, pa.string()))
+        hashes = np.zeros(len(places), np.uint64)
+        hashes[np.diff(words.first) > 0] = words.hashes()
+        far, near, after = hashes.reshape(-1, 3).T
+        yield batch.append_column("key", pa.array(_key(far, near, after).view(np.int64)))
 
 
 def count_ordinary(
@@ -36,34 +34,33 @@ def count_ordinary(
 ) -> Iterator[pa.RecordBatch]:
     """Per batch, each context's ``key`` whose bit is set, and its number of ordinary words."""
     for batch in small_batches(batches):
-        words = _hashed(_with_gaps(batch["text"].to_pylist()))
+        words = _ordinary_hashes(batch["text"])
         slot = np.flatnonzero(words)
         far, near, after = words[slot - 2], words[slot - 1], words[slot + 1]
-        absent = np.zeros_like(near)
+        absent = np.zeros(1, np.uint64)
         keys = np.concatenate(
             [
-                _keys(far, near, absent)[far != 0],
-                _keys(absent, near, absent)[near != 0],
-                _keys(absent, near, after)[after != 0],
+                _key(far, near, absent)[(far != 0) & (near != 0)],
+                _key(absent, near, absent)[near != 0],
+                _key(absent, near, after)[after != 0],
             ]
         )
-        bits = bitmap.value[(keys >> 6) % BITMAP_WORDS] >> (keys & 63)
+        bits = bitmap.value[(keys >> 6) & (BITMAP_WORDS - 1)] >> (keys & 63)
         wanted, counts = np.unique(keys[bits & 1 == 1], return_counts=True)
         yield pa.record_batch({"key": wanted.view(np.int64), "n_ordinary": counts})
 
 
-def _with_gaps(texts: Iterable[str]) -> Iterator[str]:
-    yield from _GAP
-    for text in texts:
-        for stretch in ordinary_stretches(text):
-            yield from stretch
-            yield from _GAP
-
-
-def _hashed(words: Iterable[str]) -> np.ndarray:
-    hashes = (xxhash.xxh3_64_intdigest(word.encode()) if word else 0 for word in words)
-    return np.fromiter(hashes, np.uint64)
+def _ordinary_hashes(texts: pa.Array) -> np.ndarray:
+    """The words' hashes, with 0 around each text, and for words joined to a digit or an @."""
+    words = Words.without_punctuation(texts)
+    data, hashes = words.data, words.hashes()
+    spaces = np.flatnonzero(is_space(data))
+    marked = np.searchsorted(spaces, np.flatnonzero((data - ord("0") < 10) | (data == ord("@"))))
+    is_marked = np.zeros(len(spaces), bool)
+    is_marked[marked] = True
+    hashes[is_marked[np.searchsorted(spaces, words.starts)]] = 0
+    return np.insert(hashes, words.first, 0)
 
 
-def _keys(far: np.ndarray, near: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return scramble(scramble(scramble(far) + near) + after)
+def _key(far: np.ndarray, near: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return scramble(scramble(far) + near) + after

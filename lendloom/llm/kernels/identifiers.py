@@ -31,7 +31,8 @@ _IDENTIFIER_END = re.compile(r"[0-9@](?:[\w@]|[./+-]\w|(?<=[0-9])(?:\) ?| \(?)[0
 _IDENTIFIER_START = string.ascii_letters + "_.+-"
 _MIN_IDENTIFIER_LENGTH = 6
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Lower-case letters as ``Words.without_punctuation`` has them, which counts the contexts.
+_WORD = re.compile(r"[a-z\xc0-\u1fff\u2080-\u2fff\u3040-\U0010ffff]+")
 _CONTEXT_CHARACTERS = 48
 
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
@@ -57,27 +58,15 @@ def seeds(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def ordinary_stretches(text: str) -> Iterator[list[str]]:
-    """The lower-case words between one seed or candidate and the next."""
-    floor = 0
-    for start, end in sorted(span[1:] for span in _spans(text)):
-        yield _WORD.findall(text[floor:start].lower())
-        floor = max(floor, end)
-    yield _WORD.findall(text[floor:].lower())
-
-
-def _spans(text: str) -> list[tuple[str | None, int, int]]:
+def _mentions(text: str) -> list[tuple]:
     spans = seeds(text)
     is_taken = bytearray(len(text) if spans else 0)
     for _, start, end in spans:
         is_taken[start:end] = b"\1" * (end - start)
-    return spans + [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
-
-
-def _mentions(text: str) -> list[tuple]:
+    spans += [(None, *span) for span in _candidates(text) if is_taken.find(1, *span) < 0]
     return [
         (kind, start, end, _entity(text[start:end]), _patterns(text, start, end))
-        for kind, start, end in _spans(text)
+        for kind, start, end in spans
     ]
 
 

@@ -3,8 +3,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from lendloom.llm import queries
+from lendloom.llm.kernels.contexts import BITMAP_WORDS, count_ordinary, with_keys
 from lendloom.llm.kernels.identifiers import SEED_KINDS, seeds
 from lendloom.llm.pii import PiiExtractor
 from tests.llm.corpus import documents, listed, scraps
@@ -75,6 +81,22 @@ def test_a_context_that_ordinary_words_dominate_vouches_for_nothing(spark):
     assert discovered(spark, [*texts, "OF THE red LINES"], PiiExtractor()) == {"555-0100"}
 
 
+def test_ordinary_words_are_counted_as_one_by_one():
+    pieces = ["of ", "The ", "été, ", "किताब ", "x1 ", "a.b@c ", "\n"]
+    texts, expected = scraps(random.Random(15), pieces, 500, most=8), Counter()
+    for text in texts:
+        plain = ["" if re.search("[0-9@]", w) else w.strip(",") for w in text.lower().split()]
+        words = ["", "", *plain, ""]
+        for far, near, word, after in zip(*(words[at:] for at in range(4)), strict=False):
+            contexts = {f"{near and far} {near} _", f"{near} _", f"{near} _ {after}"}
+            expected.update({each.strip() for each in contexts if word} - {"_"})
+    [keyed] = with_keys([pa.record_batch({"pattern": list(expected)})])
+    every_bit = SimpleNamespace(value=~np.zeros(BITMAP_WORDS, np.uint64))
+    [counted] = count_ordinary(every_bit, [pa.record_batch({"text": texts})])
+    found = dict(zip(*counted.to_pydict().values(), strict=True))
+    assert found == dict(zip(keyed["key"].to_pylist(), expected.values(), strict=True))
+
+
 def test_odd_rows(spark):
     hostile = " ".join(piece * 200_000 for piece in ("a", "@a", "7", "1.", "+1", "0"))
     texts = [None, "", f"\U0001f600 {CARD}", f"\U0001f600 {CARD}", f"{hostile} x@example.org"]
