@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lendloom.functions import sql
 from lendloom.llm.columns import beside_whole_rows, column, lower_ascii
 from lendloom.runtime import broadcast_if_few, look_up, materialize, session_settings, work_folder
 from lendloom.sources import files
@@ -45,6 +46,7 @@ class ExactDedup(StreamJob):
     the empty one, and texts of any length are compared whole. Of equal texts the row with the
     largest id stays; a null id is the smallest, and of rows that tie exactly one stays. An empty
     source gives empty results. Fewer ``digest_bytes`` make the state smaller and change no result.
+    Nor does ``max_listed_files``: hits in more files than that are fetched by a scan of them all.
     """
 
     source: str
@@ -54,6 +56,7 @@ class ExactDedup(StreamJob):
     fold_case: bool = True
     digest_bytes: int = 16
     bytes_per_batch: int = 1 << 40
+    max_listed_files: int = 10_000
 
     @classmethod
     def of_table(cls, documents: DataFrame, **settings: object) -> ExactDedup:
@@ -165,10 +168,13 @@ class ExactDedup(StreamJob):
         return rows.join(texts, ["file", "row_no"], "left").fillna("", "variant")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The texts at these locators, and rarely another. Only files that hold one are opened."""
-        names = [row.file for row in locators.select("file").distinct().collect()]
+        """The texts at these locators, and rarely another. Files without one are skipped."""
+        holding = locators.select("file").distinct().limit(self.max_listed_files + 1)
+        names = [row.file for row in holding.collect()]
         place = F.xxhash64("file", "row_no").alias("place")
-        rows = self._located(self._read_source()).where(F.col("file").isin(names))
+        rows = self._located(self._read_source())
+        if len(names) <= self.max_listed_files:
+            rows = rows.where(f"file IN ({sql.literals(names)})" if names else "false")
         return rows.select("*", place).join(
             broadcast_if_few(locators.select(place)), "place", "left_semi"
         )
