@@ -4,7 +4,9 @@ A document is a bag of sentences, and is toxic if any of them is. Each sentence
 from its words and their stems, and noisy-or combines them. Only documents are labelled, yet the
 sentence scores say where the offence is, and one bad sentence is not diluted by many clean ones.
 
-Weights are never negative, so no word can excuse another, and most are zero.
+Weights are never negative, so no word can excuse another, and most are zero. Labels alone would
+leave an insult at zero if it always stands beside others, and its sentences would go unblamed. So a
+second fit is also shown, each by itself, the cues that keep to toxic documents beyond all chance.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ _PRIOR = np.array([-8.0, -5.0])
 _PRIOR_STRENGTH = 0.05
 _NEGLIGIBLE_WEIGHT = 0.01
 
+# Of the documents with a telling cue, at least this share is toxic.
+_TELLING_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -87,6 +92,7 @@ class ToxicityTrainer:
     Spark screens their words and stems for the ``max_cues`` that lean most to toxic documents, and
     reduces each document to where those occur. The optimiser sees at most ``max_occurrences`` such
     places, however long the documents are. ``penalty`` is the loss that a unit of weight must save.
+    A cue is telling if a harmless word would lean as far with a chance below ``significance``.
     """
 
     max_documents: int = 50_000
@@ -94,6 +100,7 @@ class ToxicityTrainer:
     max_occurrences: int = 2_000_000
     min_lift: float = 2.0
     penalty: float = 0.5
+    significance: float = 1e-5
 
     def fit(
         self,
@@ -117,7 +124,7 @@ class ToxicityTrainer:
         # Equal bags are fitted once. In a fixed order they give the same model on every run.
         counted = bags.groupBy(*bags.columns).count()
         in_order = counted.orderBy(F.xxhash64(*bags.columns)).limit(self.max_documents)
-        return ToxicityModel(self._optimise(cues, in_order.toArrow()))
+        return ToxicityModel(self._fit_bags(cues, in_order.toArrow()))
 
     def _sample(
         self, texts: DataFrame, labels: DataFrame, id_col: str, label_col: str
@@ -151,6 +158,36 @@ class ToxicityTrainer:
                 room -= row.occurrences
         return cues
 
+    def _fit_bags(self, cues: list[str], bags: pa.Table) -> NoisyOr:
+        weights = self._optimise(cues, bags).weights
+        alone = [
+            {"is_toxic": True, "n_sentences": 1, "sentences": [0], "cues": [cue], "count": 1}
+            for cue in self._telling(bags, np.array([cue in weights for cue in cues], bool))
+        ]
+        shown = pa.concat_tables([bags, pa.Table.from_pylist(alone, bags.schema)])
+        return self._optimise(cues, shown)
+
+    def _telling(self, bags: pa.Table, has_weight: np.ndarray) -> list[int]:
+        """The cues whose lean to toxic documents is significant by the Chernoff bound.
+
+        Toxic documents that offend with the very same cues count once. Otherwise every rare word
+        of a document with many near copies would look telling.
+        """
+        holders, n_sentences, offences = np.zeros((2, len(has_weight))), np.ones(2), set()
+        for is_toxic, size, held in zip(
+            *(bags[name].to_numpy() for name in ("is_toxic", "n_sentences", "cues")), strict=True
+        ):
+            n_sentences[int(is_toxic)] += size
+            if not is_toxic:
+                holders[0, held] += 1
+            elif (offence := np.unique(held[has_weight[held]]).tobytes()) not in offences:
+                offences.add(offence)
+                holders[1, held] += 1
+        by_chance = np.outer(n_sentences / n_sentences.sum(), np.maximum(holders.sum(0), 1))
+        surprise = (holders * np.log(np.maximum(holders, 1) / by_chance)).sum(0)
+        leans = holders[1] >= np.maximum(_TELLING_SHARE * holders.sum(0), by_chance[1])
+        return np.flatnonzero(leans & (surprise > -np.log(self.significance))).tolist()
+
     def _optimise(self, cues: list[str], bags: pa.Table) -> NoisyOr:
         """Maximise the penalised likelihood of the labels. Weights are fitted as squares."""
         is_toxic, sizes, copies = (bags[c].to_numpy() for c in ("is_toxic", "n_sentences", "count"))
