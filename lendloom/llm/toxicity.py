@@ -38,6 +38,7 @@ _NEGLIGIBLE_WEIGHT = 0.01
 
 # Of the documents with a telling cue, at least this share is toxic.
 _TELLING_SHARE = 0.9
+_TIMES_SHOWN = 3
 
 
 @dataclass(frozen=True)
@@ -159,13 +160,15 @@ class ToxicityTrainer:
         return cues
 
     def _fit_bags(self, cues: list[str], bags: pa.Table) -> NoisyOr:
-        weights = self._optimise(cues, bags).weights
-        alone = [
-            {"is_toxic": True, "n_sentences": 1, "sentences": [0], "cues": [cue], "count": 1}
-            for cue in self._telling(bags, np.array([cue in weights for cue in cues], bool))
-        ]
-        shown = pa.concat_tables([bags, pa.Table.from_pylist(alone, bags.schema)])
-        return self._optimise(cues, shown)
+        first = self._optimise(cues, bags, np.ones(len(cues)))
+        weights = np.array([first.weights.get(cue, 0.0) for cue in cues])
+        if not (telling := self._telling(bags, weights > 0)):
+            return first
+        # Zero is a local optimum for the weight of any rare cue, so these start high.
+        weights[telling] = max(-first.bias, 1.0)
+        alone = {"is_toxic": True, "n_sentences": 1, "sentences": [0], "count": _TIMES_SHOWN}
+        examples = pa.Table.from_pylist([{**alone, "cues": [cue]} for cue in telling], bags.schema)
+        return self._optimise(cues, pa.concat_tables([bags, examples]), weights)
 
     def _telling(self, bags: pa.Table, has_weight: np.ndarray) -> list[int]:
         """The cues whose lean to toxic documents is significant by the Chernoff bound.
@@ -188,7 +191,7 @@ class ToxicityTrainer:
         leans = holders[1] >= np.maximum(_TELLING_SHARE * holders.sum(0), by_chance[1])
         return np.flatnonzero(leans & (surprise > -np.log(self.significance))).tolist()
 
-    def _optimise(self, cues: list[str], bags: pa.Table) -> NoisyOr:
+    def _optimise(self, cues: list[str], bags: pa.Table, first_weights: np.ndarray) -> NoisyOr:
         """Maximise the penalised likelihood of the labels. Weights are fitted as squares."""
         is_toxic, sizes, copies = (bags[c].to_numpy() for c in ("is_toxic", "n_sentences", "count"))
         cue = pc.list_flatten(bags["cues"]).to_numpy()
@@ -216,7 +219,7 @@ class ToxicityTrainer:
             value += self.penalty * (roots @ roots) + pull @ (intercepts - _PRIOR) / 2
             return value, np.concatenate([[by_bias, by_leak] + pull, 2 * roots * by_weight])
 
-        start = np.concatenate([_PRIOR, np.ones(len(cues))])
+        start = np.concatenate([_PRIOR, np.sqrt(first_weights)])
         bias, leak, *roots = minimise(loss, start, max_steps=500, tolerance=1e-9).tolist()
         weights = {word: root**2 for word, root in zip(cues, roots, strict=True)}
         return NoisyOr({w: x for w, x in weights.items() if x > _NEGLIGIBLE_WEIGHT}, bias, leak)

@@ -62,6 +62,18 @@ def test_held_out_labels_and_row_order_change_nothing(spark, model, tmp_path):
     assert ToxicityModel.load(spark, f"{tmp_path}/m.json") == model
 
 
+def test_an_insult_that_never_stands_alone_is_learned_but_no_word_of_near_copies(spark):
+    rng, rows = random.Random(7), [row for row in made_up(900, seed=5) if not row[1]]
+    insults = [*INSULTS, "zorp", "blit"]
+    rows += [(f"Take {n}, {insults[n % 5]}.", True) for n in range(40)]
+    rows += [(f"Take {n}, {' '.join(rng.sample(insults, 3))}. Wug!", True) for n in range(30)]
+    rows += [(f"Take {n}, zorp. Lark!", True) for n in range(30)]
+    rows += [(f"Take {n}.", False) for n in range(300)]
+    fitted = ToxicityTrainer().fit(*tables(spark, rows))
+    insult, bystander = fitted.score(documents(spark, ["What a wug.", "What a lark."])).collect()
+    assert insult.score > 0.5 and bystander.score < 0.01
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
     [row] = BY_HAND.score(documents(spark, ["Fine. Meh 3.5 stars?! ...\n\nwell, meh"])).collect()
     clean = math.prod(1 / (1 + math.exp(odds)) for odds in (-4.0, -5.0, -0.5, -0.5))
