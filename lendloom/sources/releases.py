@@ -7,6 +7,7 @@ to the storage's retention rules.
 
 The folder ``_index`` has a tiny file per number that names its release, and must be kept. The
 newest is found there by a binary search, so no folder is listed, however many releases there are.
+Releases from before a series had an index are found by listing, and count as the oldest.
 """
 
 from __future__ import annotations
@@ -68,8 +69,7 @@ class Releases:
 
     def complete(self) -> Iterator[Release]:
         """The finished releases, newest first."""
-        entries = map(self._entry, range(self._last_number(), 0, -1))
-        folders = (f"{self.path}/{files.read_text(self.spark, entry)}" for entry in entries)
+        folders = (f"{self.path}/{name}" for name in self._names())
         finished = (path for path in folders if files.exists(self.spark, f"{path}/{_COMPLETE}"))
         return (Release(self.spark, path) for path in finished)
 
@@ -92,6 +92,15 @@ class Releases:
         yield release
         files.write_text(self.spark, f"{release.path}/{_COMPLETE}", "")
 
+    def _names(self) -> Iterator[str]:
+        """Newest first. The folder is listed only for a reader who goes beyond the index."""
+        indexed = set()
+        for number in range(self._last_number(), 0, -1):
+            indexed.add(name := files.read_text(self.spark, self._entry(number)))
+            yield name
+        listed = files.last_first(self.spark, f"{self.path}/release-*")
+        yield from (name for name in listed if name not in indexed)
+
     def _entry(self, number: int) -> str:
         return f"{self.path}/_index/{number}"
 

@@ -25,6 +25,7 @@ from lendloom.runtime import (
     work_folder,
 )
 from lendloom.sources import csv_extract, csv_records
+from lendloom.sources.files import write_text
 from lendloom.sources.keyed_table import KeyedTable
 from lendloom.sources.model_store import load_model, save_model
 from lendloom.sources.run_log import RunLog
@@ -91,6 +92,16 @@ def test_the_newest_release_is_found_among_many(out):
         assert out.latest() == release
 
 
+def test_releases_from_before_the_index_are_still_found(out):
+    for name in ("release-000001-a/_COMPLETE", "release-000002-b/_COMPLETE", "release-000003-c/x"):
+        write_text(out.spark, f"{out.path}/{name}", "")
+    assert out.latest().name == "release-000002-b"
+    with out.publish() as new:
+        assert out.latest().name == "release-000002-b"
+    names = [release.name for release in out.complete()]
+    assert names == [new.name, "release-000002-b", "release-000001-a"]
+
+
 def test_a_few_wide_rows_are_not_broadcast(spark):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         values = ("'x'", "repeat('x', 999)", "array(repeat('x', 999))")
