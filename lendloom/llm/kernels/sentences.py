@@ -57,11 +57,12 @@ class Sentences:
 
 
 def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and stem: the toxic and the clean texts that hold it, and how often it occurs."""
+    """Per word or stem and ``family`` of texts: the toxic and the clean texts that hold it."""
     for batch in small_batches(batches, _COUNTING_BYTES):
         words = Words.without_punctuation(batch["text"])
         distinct = words.strings().dictionary_encode()
         texts = np.repeat(np.arange(len(batch)), np.diff(words.first))
+        families, family = np.unique(batch["family"].to_numpy(), return_inverse=True)
         for form in forms(distinct.dictionary):
             coded = form.dictionary_encode()
             codes = coded.indices.fill_null(-1).to_numpy()[distinct.indices.to_numpy()]
@@ -69,12 +70,14 @@ def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.sort((texts * size + codes)[has_form])
             text, code = np.divmod(pairs[run_starts(pairs)], max(size, 1))
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[text]
+            keys, key = np.unique(family[text] * size + code, return_inverse=True)
+            holder, cue = np.divmod(keys, max(size, 1))
             yield pa.record_batch(
                 {
-                    "cue": coded.dictionary,
-                    "toxic": np.bincount(code[is_toxic], minlength=size),
-                    "clean": np.bincount(code[~is_toxic], minlength=size),
-                    "occurrences": np.bincount(codes[has_form], minlength=size),
+                    "cue": coded.dictionary.take(cue),
+                    "family": families[holder],
+                    "toxic": np.bincount(key[is_toxic], minlength=len(keys)),
+                    "clean": np.bincount(key[~is_toxic], minlength=len(keys)),
                 }
             )
 
@@ -93,6 +96,7 @@ def make_bags(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "n_sentences": np.diff(first),
                 "sentences": list_array(sentence - first[sentences.text[sentence]], offsets),
                 "cues": list_array(cue, offsets),
+                "n_alike": batch["n_alike"],
             }
         )
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lendloom.llm.kernels.arrays import byte_runs, run_starts, scramble
+from lendloom.llm.kernels.arrays import byte_runs, list_array, offsets_of, run_starts, scramble
 from lendloom.llm.kernels.words import Words, gram_hashes, slices, small_batches
 
 # A set of level k has 2**k groups, and 2**(k - SPARE_SHIFT) is its e. A signature's lowest bits
@@ -96,6 +96,23 @@ def whole_sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         )
 
 
+def min_hash_bands(
+    n: int, bands: int, band_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per text with words, a hash per band. Sets share it with chance Jaccard ** ``band_size``."""
+    factors = scramble(np.arange(1, bands * band_size + 1, dtype=np.uint64)) | 1
+    for batch in small_batches(batches):
+        sets = list(shingle_sets(batch["text"], n))
+        sizes, hashes = np.array([len(each) for each in sets]), np.concatenate(sets)
+        starts = offsets_of(sizes[sizes > 0])[:-1]
+        keys = np.zeros((len(starts), bands), np.uint64)
+        for at, factor in enumerate(factors):
+            lowest = np.minimum.reduceat(hashes * factor, starts)
+            keys[:, at % bands] = scramble(keys[:, at % bands] + lowest)
+        listed = list_array(keys.ravel().view(np.int64), bands * np.arange(len(starts) + 1))
+        yield pa.record_batch({"doc_id": batch["doc_id"].filter(sizes > 0), "bands": listed})
+
+
 def deal_signatures(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack signatures into one row per bucket, which costs far less to shuffle than a row each.
 

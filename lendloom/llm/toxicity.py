@@ -16,20 +16,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.llm.columns import column, id_and_text
-from lendloom.llm.kernels.arrays import offsets_of
+from lendloom.llm.components import connected_components
+from lendloom.llm.kernels.bags import Block, block_loss, make_block, pack_block, unpack_block
 from lendloom.llm.kernels.sentences import NoisyOr, count_cues, make_bags
+from lendloom.llm.kernels.shingles import min_hash_bands
 from lendloom.llm.optimize import minimise
-from lendloom.llm.workers import map_batches, use_small_batches
-from lendloom.runtime import materialize
+from lendloom.llm.workers import map_batches, map_groups, use_small_batches
+from lendloom.runtime import checkpoint, look_up, materialize
 from lendloom.sources import files
 
 _ASSESSMENT = "struct<score double, offending array<struct<start long, end long, score double>>>"
-_BAGS = "is_toxic boolean, n_sentences long, sentences array<long>, cues array<int>"
+_BAGS = "is_toxic boolean, n_sentences long, sentences array<long>, cues array<int>, n_alike long"
+
+# On three-word shingles, 16 bands of 8 link 95% of the pairs that are 0.8 similar, and 0.1% at 0.3.
+_SHINGLE_WORDS, _BANDS, _BAND_SIZE = 3, 16, 8
+_NO_FAMILY = -1
+
+# More occurrences of cues make more blocks, each of which is one task's work in a pass.
+_OCCURRENCES_PER_BLOCK = 500_000
+_MIN_BLOCKS = 4
 
 # The log-odds of a sentence without cues, and of a text without sentences, before any label.
 _PRIOR = np.array([-8.0, -5.0])
@@ -90,15 +100,13 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits on at most ``max_documents`` labelled documents, chosen by the hash of their id.
 
-    Spark screens their words and stems for the ``max_cues`` that lean most to toxic documents, and
-    reduces each document to where those occur. The optimiser sees at most ``max_occurrences`` such
-    places, however long the documents are. ``penalty`` is the loss that a unit of weight must save.
+    Every word or stem is a cue that two toxic documents hold, and that is ``min_lift`` times as
+    common in toxic as in clean ones. Each document is reduced to where its cues occur, and Spark
+    sums the loss over these bags. ``penalty`` is the loss that a unit of weight must save.
     A cue is telling if a harmless word would lean as far with a chance below ``significance``.
     """
 
     max_documents: int = 50_000
-    max_cues: int = 4096
-    max_occurrences: int = 2_000_000
     min_lift: float = 2.0
     penalty: float = 0.5
     significance: float = 1e-5
@@ -114,18 +122,21 @@ class ToxicityTrainer:
         """Learn from ``labels``, in which 1 is toxic and 0 is clean.
 
         Other labels and null ids are ignored, and an id labelled both ways is toxic. Copies of a
-        text count once. Without both kinds of label no word has a weight, and nothing is toxic.
+        text count once, and so do near copies with one label, together. Without both kinds of label
+        no word has a weight, and nothing is toxic.
         """
         sample = self._sample(id_and_text(documents, id_col, text_col), labels, id_col, label_col)
-        sizes = dict(sample.groupBy("is_toxic").count().collect())
+        sample = _with_families(sample)
+        sizes = dict(sample.groupBy("is_toxic").agg(F.round(F.sum(1 / F.col("n_alike")))).collect())
         if len(sizes) < 2:
             return ToxicityModel(NoisyOr({}, *_PRIOR.tolist()))
         cues = self._cues(sample, sizes[True], sizes[False])
         bags = map_batches(sample, partial(make_bags, cues), _BAGS)
-        # Equal bags are fitted once. In a fixed order they give the same model on every run.
-        counted = bags.groupBy(*bags.columns).count()
-        in_order = counted.orderBy(F.xxhash64(*bags.columns)).limit(self.max_documents)
-        return ToxicityModel(self._fit_bags(cues, in_order.toArrow()))
+        # Equal bags are fitted once. Decimals add up to the same share in any order.
+        content = bags.drop("n_alike").columns
+        share = F.expr("sum(CAST(1 / n_alike AS decimal(13, 12))) AS share")
+        counted = bags.groupBy(*content).agg(share).withColumn("place", F.xxhash64(*content))
+        return ToxicityModel(self._fit_bags(cues, checkpoint(counted)))
 
     def _sample(
         self, texts: DataFrame, labels: DataFrame, id_col: str, label_col: str
@@ -139,87 +150,108 @@ class ToxicityTrainer:
             .limit(self.max_documents)
         )
         labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", "is_toxic")
-        return materialize(labelled.distinct(), "toxicity-sample")
+        numbered = labelled.distinct().withColumn("doc_id", F.monotonically_increasing_id())
+        return materialize(numbered, "toxicity-sample")
 
-    def _cues(self, sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-        """The cues whose documents are toxic more often than chance allows, strongest first."""
-        measures = ("toxic", "clean", "occurrences")
+    def _cues(self, sample: DataFrame, n_toxic: float, n_clean: float) -> list[str]:
+        """All cues that lean to toxic documents. A family holds whatever any of its texts does."""
+        held = map_batches(sample, count_cues, "cue string, family long, toxic long, clean long")
+        once = "IF(family = {0}, sum({1}), least(sum({1}), 1)) AS {1}"
         counts = (
-            map_batches(sample, count_cues, "cue string, toxic long, clean long, occurrences long")
+            held.groupBy("cue", "family")
+            .agg(*[F.expr(once.format(_NO_FAMILY, name)) for name in ("toxic", "clean")])
             .groupBy("cue")
-            .agg(*[F.sum(name).alias(name) for name in measures])
+            .agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
         )
-        toxic, clean, rate = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
-        excess = (toxic - rate * (toxic + clean)) / F.sqrt(toxic + clean + 1)
+        toxic, clean = F.col("toxic"), F.col("clean")
         leaning = counts.where((toxic > 1) & (toxic / n_toxic >= self.min_lift * clean / n_clean))
-        cues, room = [], self.max_occurrences
-        for row in leaning.orderBy(excess.desc(), "cue").take(self.max_cues):
-            if row.occurrences <= room:
-                cues.append(row.cue)
-                room -= row.occurrences
-        return cues
-
-    def _fit_bags(self, cues: list[str], bags: pa.Table) -> NoisyOr:
-        first = self._optimise(cues, bags, np.ones(len(cues)))
-        weights = np.array([first.weights.get(cue, 0.0) for cue in cues])
-        if not (telling := self._telling(bags, weights > 0)):
-            return first
-        # Zero is a local optimum for the weight of any rare cue, so these start high.
-        weights[telling] = max(-first.bias, 1.0)
-        alone = {"is_toxic": True, "n_sentences": 1, "sentences": [0], "count": _TIMES_SHOWN}
-        examples = pa.Table.from_pylist([{**alone, "cues": [cue]} for cue in telling], bags.schema)
-        return self._optimise(cues, pa.concat_tables([bags, examples]), weights)
-
-    def _telling(self, bags: pa.Table, has_weight: np.ndarray) -> list[int]:
+        return sorted(leaning.select("cue").toArrow()["cue"].to_pylist())
+
+    def _fit_bags(self, cues: list[str], bags: DataFrame) -> NoisyOr:
+        blocks = _blocks(bags).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            first = self._optimise(cues, blocks, np.ones(len(cues)))
+            weights = np.array([first.weights.get(cue, 0.0) for cue in cues])
+            if not (telling := self._telling(bags, weights > 0)):
+                return first
+            # Zero is a local optimum for the weight of any rare cue, so these start high.
+            weights[telling] = max(-first.bias, 1.0)
+            alone = {"is_toxic": True, "n_sentences": 1, "sentences": [0], "share": _TIMES_SHOWN}
+            examples = pa.Table.from_pylist([{**alone, "cues": [cue]} for cue in telling])
+            return self._optimise(cues, blocks, weights, make_block(examples))
+        finally:
+            blocks.unpersist()
+
+    def _telling(self, bags: DataFrame, has_weight: np.ndarray) -> list[int]:
         """The cues whose lean to toxic documents is significant by the Chernoff bound.
 
         Toxic documents that offend with the very same cues count once. Otherwise every rare word
         of a document with many near copies would look telling.
         """
-        holders, n_sentences, offences = np.zeros((2, len(has_weight))), np.ones(2), set()
-        for is_toxic, size, held in zip(
-            *(bags[name].to_numpy() for name in ("is_toxic", "n_sentences", "cues")), strict=True
-        ):
+        weighted = F.from_json(F.lit(str(np.flatnonzero(has_weight).tolist())), "array<int>")
+        bags = bags.withColumn("share", F.least("share", F.lit(1)))
+        offences = (
+            bags.where("is_toxic")
+            .groupBy("is_toxic", F.sort_array(F.array_intersect("cues", weighted)))
+            .agg(F.min_by("cues", "place").alias("cues"))
+            .selectExpr("is_toxic", "cues", "1 AS share")
+        )
+        held = (
+            offences.union(bags.where("NOT is_toxic").select(*offences.columns))
+            .selectExpr("int(is_toxic) AS label", "explode(array_distinct(cues)) AS cue", "share")
+            .groupBy("label", "cue")
+            .agg(F.sum("share").cast("double"))
+        )
+        holders, n_sentences = np.zeros((2, len(has_weight))), np.ones(2)
+        label, cue, count = (each.to_numpy() for each in held.toArrow().columns)
+        holders[label, cue] = count
+        sizes = bags.groupBy("is_toxic").agg(F.expr("double(sum(share * n_sentences))"))
+        for is_toxic, size in sizes.collect():
             n_sentences[int(is_toxic)] += size
-            if not is_toxic:
-                holders[0, held] += 1
-            elif (offence := np.unique(held[has_weight[held]]).tobytes()) not in offences:
-                offences.add(offence)
-                holders[1, held] += 1
         by_chance = np.outer(n_sentences / n_sentences.sum(), np.maximum(holders.sum(0), 1))
         surprise = (holders * np.log(np.maximum(holders, 1) / by_chance)).sum(0)
         leans = holders[1] >= np.maximum(_TELLING_SHARE * holders.sum(0), by_chance[1])
         return np.flatnonzero(leans & (surprise > -np.log(self.significance))).tolist()
 
-    def _optimise(self, cues: list[str], bags: pa.Table, first_weights: np.ndarray) -> NoisyOr:
+    def _optimise(
+        self, cues: list[str], blocks: RDD, first_weights: np.ndarray, shown: Block | None = None
+    ) -> NoisyOr:
         """Maximise the penalised likelihood of the labels. Weights are fitted as squares."""
-        is_toxic, sizes, copies = (bags[c].to_numpy() for c in ("is_toxic", "n_sentences", "count"))
-        cue = pc.list_flatten(bags["cues"]).to_numpy()
-        bag_of_cue = pc.list_parent_indices(bags["cues"]).to_numpy()
-        place = offsets_of(sizes)[bag_of_cue] + pc.list_flatten(bags["sentences"]).to_numpy()
-        _, first, sentence = np.unique(place, return_index=True, return_inverse=True)
-        bag = bag_of_cue[first]
-        n_plain = sizes - np.bincount(bag, minlength=len(sizes))
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             intercepts, roots = point[:2], point[2:]
-            odds = intercepts[0] + np.bincount(sentence, roots[cue] ** 2, len(bag))
-            hazards, (plain, leak) = np.logaddexp(0, odds), np.logaddexp(0, intercepts)
-            total = np.maximum(
-                leak + n_plain * plain + np.bincount(bag, hazards, len(sizes)), 1e-12
-            )
-            chance = -np.expm1(-total)
-            value = copies @ np.where(is_toxic, -np.log(chance), total)
-            by_total = copies * np.where(is_toxic, 1 - 1 / chance, 1.0)
-            by_odds = by_total[bag] * -np.expm1(-hazards)
-            by_bias = by_odds.sum() - (by_total @ n_plain) * np.expm1(-plain)
-            by_leak = -by_total.sum() * np.expm1(-leak)
-            by_weight = np.bincount(cue, by_odds[sentence], len(cues)) + self.penalty
+            of_block = partial(block_loss, intercepts, roots**2)
+            parts = blocks.mapValues(of_block).collectAsMap()
+            # In a fixed order the blocks give the same model on every run.
+            sums = sum(map(parts.get, sorted(parts)), of_block(shown) if shown else 0)
             pull = _PRIOR_STRENGTH * (intercepts - _PRIOR)
-            value += self.penalty * (roots @ roots) + pull @ (intercepts - _PRIOR) / 2
-            return value, np.concatenate([[by_bias, by_leak] + pull, 2 * roots * by_weight])
+            value = sums[0] + self.penalty * (roots @ roots) + pull @ (intercepts - _PRIOR) / 2
+            return value, np.concatenate([sums[1:3] + pull, 2 * roots * (sums[3:] + self.penalty)])
 
         start = np.concatenate([_PRIOR, np.sqrt(first_weights)])
         bias, leak, *roots = minimise(loss, start, max_steps=500, tolerance=1e-9).tolist()
         weights = {word: root**2 for word, root in zip(cues, roots, strict=True)}
         return NoisyOr({w: x for w, x in weights.items() if x > _NEGLIGIBLE_WEIGHT}, bias, leak)
+
+
+def _with_families(sample: DataFrame) -> DataFrame:
+    """Add each text's ``family`` of near copies, and ``n_alike``: how many there have its label."""
+    sketch = partial(min_hash_bands, _SHINGLE_WORDS, _BANDS, _BAND_SIZE)
+    sketches = checkpoint(map_batches(sample, sketch, "doc_id long, bands array<long>"))
+    bands = sketches.selectExpr("doc_id AS b", "explode(bands) AS band")
+    shared = bands.groupBy("band").agg(F.min("b").alias("a"), F.count("*").alias("n"))
+    links = look_up(bands, shared.where("n > 1"), "band").where("a < b").select("a", "b")
+    families = connected_components(links.distinct()).toDF("doc_id", "family")
+    members = checkpoint(families.join(sample.select("doc_id", "is_toxic"), "doc_id"))
+    sizes = members.groupBy("family", "is_toxic").agg(F.count("*").alias("n_alike"))
+    sized = look_up(members, sizes, "family", "is_toxic").drop("is_toxic")
+    return look_up(sample, sized, "doc_id").fillna({"family": _NO_FAMILY, "n_alike": 1})
+
+
+def _blocks(bags: DataFrame) -> RDD:
+    """All bags in numbered blocks. Which block a bag is in follows from the bags alone."""
+    [(occurrences,)] = bags.agg(F.sum(F.size("cues"))).collect()
+    n = max(-(-occurrences // _OCCURRENCES_PER_BLOCK), _MIN_BLOCKS)
+    dealt = bags.withColumns({"block": F.pmod("place", n), "share": F.expr("double(share)")})
+    packed = map_groups(dealt, "block", pack_block, "block long, bags binary")
+    return checkpoint(packed.repartition(n)).rdd.map(unpack_block)

@@ -74,6 +74,25 @@ def test_an_insult_that_never_stands_alone_is_learned_but_no_word_of_near_copies
     assert insult.score > 0.5 and bystander.score < 0.01
 
 
+def test_many_toxic_near_copies_crowd_out_no_insult(spark):
+    rng, rows, words = random.Random(8), made_up(600, seed=5), vocabulary(2000, seed=1)
+    for n in range(1000):
+        at = rng.randrange(len(words))
+        rows.append((f"{' '.join([*words[:at], f'copy{n}', *words[at:]])}. Snerk!", True))
+    fitted = ToxicityTrainer().fit(*tables(spark, rows))
+    assert set(fitted.scorer.weights) == {*INSULTS, "grubn*", "grubni*"}
+    texts = [*(f"What a {insult}." for insult in INSULTS), " ".join(words)]
+    assert [row.text for row in fitted.keep_clean(documents(spark, texts)).collect()] == texts[-1:]
+
+
+def test_thousands_of_stronger_cues_crowd_out_no_insult(spark):
+    rng, rows, words = random.Random(9), made_up(600, seed=5), vocabulary(2000, seed=1)
+    rows += [(f"{' '.join(rng.sample(words, len(words)))}. Snerk!", True) for _ in range(80)]
+    fitted = ToxicityTrainer().fit(*tables(spark, rows))
+    insults = documents(spark, [f"What a {insult}." for insult in INSULTS])
+    assert fitted.keep_clean(insults).count() == 0
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
     [row] = BY_HAND.score(documents(spark, ["Fine. Meh 3.5 stars?! ...\n\nwell, meh"])).collect()
     clean = math.prod(1 / (1 + math.exp(odds)) for odds in (-4.0, -5.0, -0.5, -0.5))
