@@ -1,4 +1,4 @@
-"""How often an ordinary word, and no identifier, stands in a context such as ``me at _``."""
+"""Which ordinary words, as opposed to identifiers, stand in a context such as ``me at _``."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ BITMAP_WORDS = 1 << 18
 
 
 def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each ``pattern`` the ``key`` under which ``count_ordinary`` counts it."""
+    """Add to each ``pattern`` the ``key`` under which ``ordinary_fillers`` lists it."""
     for batch in batches:
         places = []
         for pattern in batch["pattern"].to_pylist():
@@ -29,25 +29,25 @@ def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("key", pa.array(_key(far, near, after).view(np.int64)))
 
 
-def count_ordinary(
+def ordinary_fillers(
     bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, each context's ``key`` whose bit is set, and its number of ordinary words."""
+    """Per batch, each context's ``key`` whose bit is set, with each distinct ``filler``'s hash."""
     for batch in small_batches(batches):
         words = _ordinary_hashes(batch["text"])
         slot = np.flatnonzero(words)
         far, near, after = words[slot - 2], words[slot - 1], words[slot + 1]
         absent = np.zeros(1, np.uint64)
         keys = np.concatenate(
-            [
-                _key(far, near, absent)[(far != 0) & (near != 0)],
-                _key(absent, near, absent)[near != 0],
-                _key(absent, near, after)[after != 0],
-            ]
+            [_key(far, near, absent), _key(absent, near, absent), _key(absent, near, after)]
         )
+        is_context = np.concatenate([(far != 0) & (near != 0), near != 0, after != 0])
         bits = bitmap.value[(keys >> 6) & (BITMAP_WORDS - 1)] >> (keys & 63)
-        wanted, counts = np.unique(keys[bits & 1 == 1], return_counts=True)
-        yield pa.record_batch({"key": wanted.view(np.int64), "n_ordinary": counts})
+        wanted = is_context & (bits & 1 == 1)
+        pairs = [each[wanted].view(np.int64) for each in (keys, np.tile(words[slot], 3))]
+        names = ["key", "filler"]
+        distinct = pa.table(pairs, names).group_by(names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
 
 
 def _ordinary_hashes(texts: pa.Array) -> np.ndarray:

@@ -7,9 +7,10 @@ other identifiers in it, which in turn support further patterns. So ``call me at
 international numbers and then finds local ones.
 
 A context like ``of the _`` also holds seeds now and then, but announces nothing. So a second pass
-counts the ordinary words in each context, and those that they dominate leave the graph.
+counts the distinct ordinary words in each context, and those that they dominate leave the graph.
 
-Graph and counts cover the whole corpus. An entity counts once per pattern: copies prove nothing.
+Graph and counts cover the whole corpus. An entity or an ordinary word counts once per pattern:
+copies prove nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.columns import id_and_text
-from lendloom.llm.kernels.contexts import BITMAP_WORDS, count_ordinary, with_keys
+from lendloom.llm.kernels.contexts import BITMAP_WORDS, ordinary_fillers, with_keys
 from lendloom.llm.kernels.identifiers import find_mentions
 from lendloom.llm.workers import map_batches
 from lendloom.runtime import broadcast_if_few, checkpoint, look_up, materialize
@@ -55,7 +56,7 @@ class PiiExtractor:
     Its confidence is its entities' summed scores over their number plus one, so a few lucky seeds
     are not enough. A seed scores 1, and a discovery ``decay`` times its best pattern's confidence,
     which keeps the search from drifting away from the seeds. Only patterns take part whose entities
-    are at least the share ``min_specificity`` of what fills them, ordinary words included.
+    are at least the share ``min_specificity`` of their distinct fillers, ordinary words included.
     """
 
     min_confidence: float = 0.8
@@ -129,13 +130,13 @@ class PiiExtractor:
 def _ordinary_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """``n_ordinary`` for the ``key`` of each of these patterns, and for a few other keys.
 
-    Tasks learn the keys from a bitmap of fixed size. The fuller it is, the more counts are
+    Tasks learn the keys from a bitmap of fixed size. The fuller it is, the more fillers are
     shuffled in vain, but none is lost.
     """
     word = F.expr(f"shiftrightunsigned(key, 6) % {BITMAP_WORDS} AS word")
     marked = patterns.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits"))
     table, bitmap = marked.toArrow(), np.zeros(BITMAP_WORDS, np.uint64)
     bitmap[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    count = partial(count_ordinary, texts.sparkSession.sparkContext.broadcast(bitmap))
-    counts = map_batches(texts, count, "key long, n_ordinary long")
-    return counts.groupBy("key").agg(F.sum("n_ordinary").alias("n_ordinary"))
+    find = partial(ordinary_fillers, texts.sparkSession.sparkContext.broadcast(bitmap))
+    fillers = map_batches(texts, find, "key long, filler long").distinct()
+    return fillers.groupBy("key").agg(F.count("*").alias("n_ordinary"))

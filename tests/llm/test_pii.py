@@ -3,15 +3,17 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import defaultdict
+from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from lendloom.llm import queries
-from lendloom.llm.kernels.contexts import BITMAP_WORDS, count_ordinary, with_keys
+from lendloom.llm.kernels.contexts import BITMAP_WORDS, ordinary_fillers, with_keys
 from lendloom.llm.kernels.identifiers import SEED_KINDS, seeds
+from lendloom.llm.kernels.words import Words
 from lendloom.llm.pii import PiiExtractor
 from tests.llm.corpus import documents, listed, scraps
 from tests.support import by_key, duck
@@ -76,25 +78,37 @@ def test_a_context_that_ordinary_words_dominate_vouches_for_nothing(spark):
     # Copies of a seed neither excuse the ordinary words nor count among them.
     texts += [texts[0], texts[9]] * 600
     # Ten entities are just a fiftieth of what fills the context, until one more word does.
-    texts += ["One of the red lines. " * 490]
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)][:490]
+    texts += [f"One of the {word} lines." for word in words]
     assert discovered(spark, texts, PiiExtractor()) == {"555-0100", "XK-20944"}
     assert discovered(spark, [*texts, "OF THE red LINES"], PiiExtractor()) == {"555-0100"}
 
 
+def test_copies_of_one_ordinary_sentence_remove_no_context(spark):
+    texts = [f"Ring me on +44 20 7946 1{n:03} soon" for n in range(9)]
+    texts += ["Ring me on 555-0100 soon", "Ring me on Monday soon. " * 600]
+    texts += ["Ring me on Monday soon"] * 600
+    assert discovered(spark, texts, PiiExtractor()) == {"555-0100"}
+
+
 def test_ordinary_words_are_counted_as_one_by_one():
     pieces = ["of ", "The ", "été, ", "किताब ", "x1 ", "a.b@c ", "\n"]
-    texts, expected = scraps(random.Random(15), pieces, 500, most=8), Counter()
+    texts, expected = scraps(random.Random(15), pieces, 500, most=8), defaultdict(set)
     for text in texts:
         plain = ["" if re.search("[0-9@]", w) else w.strip(",") for w in text.lower().split()]
         words = ["", "", *plain, ""]
         for far, near, word, after in zip(*(words[at:] for at in range(4)), strict=False):
             contexts = {f"{near and far} {near} _", f"{near} _", f"{near} _ {after}"}
-            expected.update({each.strip() for each in contexts if word} - {"_"})
+            for context in {each.strip() for each in contexts if word} - {"_"}:
+                expected[context].add(word)
     [keyed] = with_keys([pa.record_batch({"pattern": list(expected)})])
     every_bit = SimpleNamespace(value=~np.zeros(BITMAP_WORDS, np.uint64))
-    [counted] = count_ordinary(every_bit, [pa.record_batch({"text": texts})])
-    found = dict(zip(*counted.to_pydict().values(), strict=True))
-    assert found == dict(zip(keyed["key"].to_pylist(), expected.values(), strict=True))
+    [found] = ordinary_fillers(every_bit, [pa.record_batch({"text": texts})])
+    assert sorted(zip(*found.to_pydict().values(), strict=True)) == sorted(
+        (key, filler)
+        for key, words in zip(keyed["key"].to_pylist(), expected.values(), strict=True)
+        for filler in Words.between_spaces(pa.array(words)).hashes().view(np.int64).tolist()
+    )
 
 
 def test_odd_rows(spark):
