@@ -43,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones each time, in sequences of 2,048 tokens."""
-    return queries.packing_manifest(docs)
+    """Place the pieces of every row, repeated ones each time, in sequences of 2,048 tokens.
+
+    A sequence is the token ``ids`` of the pieces with its ``sequence_id``, in order of ``offset``.
+    """
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

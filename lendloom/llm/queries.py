@@ -123,10 +123,19 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityTrainer().fit(documents, labels.where(~_is_held_out()))
 
 
+def packed_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``packing_manifest``, each with its piece's token ``ids``."""
+    return pack(_pieces(documents, tokenizer_dir)).placements
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece goes. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    return pack(_pieces(documents, tokenizer_dir).drop("ids")).placements
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     pieces = tokenize(documents, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).placements
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out() -> Column:

@@ -1,11 +1,16 @@
 """The stages of the corpus pipeline. The offensive word is made up for the test."""
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lendloom.llm.packing import Packing
+from lendloom.llm.queries import TOKENIZER
 from lendloom.runtime import materialize, small_frame
 from tests.llm.corpus import vocabulary, with_clashing_columns
 
@@ -42,6 +47,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert Counter(row.doc_id for row in packed) == kept["mixing"]
 
 
+def test_the_last_stage_holds_the_tokens_of_every_sequence(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+    expected = [(row.doc_id, [*tokenizer.encode(row.text or "").ids, 0]) for row in docs.collect()]
+    packed, found = materialize(corpus_pipeline.pack_sequences(spark, docs, folder), "packing"), []
+    for row in Packing(packed, None).sequences().collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        found += zip(row.doc_ids, map(np.ndarray.tolist, pieces), strict=True)
+    assert sorted(found) == sorted(expected)
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
