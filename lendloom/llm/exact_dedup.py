@@ -1,9 +1,10 @@
 """Exact deduplication as a stream, with built-in functions only.
 
-For every digest it has ever seen, the stream keeps on disk the first document's id and its locator:
-the file and row that hold its text. State never expires, so a copy is recognised however late it
-comes. Texts stay out of the state. When a digest is met again, the texts are fetched by their
-locators and compared byte by byte, and those that differ are kept apart.
+For every digest it has ever seen, the stream keeps on disk the count, the largest id, and the first
+document's id and locator: the file and row that hold its text. State never expires, so a copy is
+recognised however late it comes, and the state's latest row for a digest decides who stays. Texts
+stay out of the state. When a digest is met again, the texts are fetched by their locators and
+compared byte by byte. If they differ, that digest's rows are grouped again by their texts.
 
 Batches are counted per digest before they reach the state, so a text that makes up a third of the
 corpus is one row per task there.
@@ -26,8 +27,13 @@ from lendloom.runtime import broadcast_if_few, look_up, materialize, session_set
 from lendloom.sources import files
 from lendloom.streaming.base import StreamJob
 
-_LEDGER = "digest binary, doc_id long, file string, row_no long, sha256 string, n_seen long"
+_LEDGER = """
+    digest binary, doc_id long, file string, row_no long, sha256 string, n_seen long,
+    keeper struct<doc_id long, place long>
+"""
 _ENTRY = ("doc_id", "file", "row_no")
+_GROUP = ("digest", "collided", "variant")
+_OUTDATED = "the stored state names no row to keep: run the stream again in a new folder"
 
 # An executor opens a store per partition. Unless the session says otherwise, they share one budget
 # of memory and reserve no disk in advance.
@@ -91,10 +97,10 @@ class ExactDedup(StreamJob):
         state = (
             arrivals.withColumn("batch_time", F.current_timestamp())
             .groupBy("digest")
-            .agg(F.min(first).alias("first"), F.count("*").alias("n_seen"))
+            .agg(F.min(first).alias("first"), *_tally())
             .where("n_seen > 1")
         )
-        hits = state.select("digest", "first.*", "n_seen").drop("batch_time")
+        hits = state.select("digest", "first.*", "n_seen", "keeper").drop("batch_time")
         ledger = arrivals.unionByName(hits, allowMissingColumns=True)
         unset = {k: v for k, v in _STORE_LIMITS.items() if self.spark.conf.get(k, None) is None}
         with session_settings(self.spark, unset):
@@ -102,22 +108,21 @@ class ExactDedup(StreamJob):
 
     def decisions(self) -> DataFrame:
         """For every row so far: who stays in its place, its group's size, its hash and locator."""
-        rows = self._with_variants(self._arrivals())
-        # The hash of the locator decides between rows with the same id and the same text.
-        rows = rows.withColumn("place", F.xxhash64("file", "row_no"))
-        groups = (
-            rows.groupBy("digest", "variant")
-            .agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("size"))
-            .where("size > 1")
-            .selectExpr(
-                "* EXCEPT (keeper)", "keeper.doc_id AS keep_id", "keeper.place AS kept_place"
-            )
+        ledger = self._ledger()
+        arrivals = ledger.where("n_seen IS NULL").select("digest", *_ENTRY, "sha256", _place())
+        rows = self._with_variants(arrivals)
+        # A count only grows, so the highest marks the state's latest row.
+        from_state = (
+            ledger.where("n_seen IS NOT NULL")
+            .groupBy("digest", F.lit(False).alias("collided"), F.lit("").alias("variant"))
+            .agg(F.max("n_seen").alias("n_seen"), F.max_by("keeper", "n_seen").alias("keeper"))
         )
-        return look_up(rows, groups, "digest", "variant").selectExpr(
+        by_text = rows.where("collided").groupBy(*_GROUP).agg(*_tally()).where("n_seen > 1")
+        return look_up(rows, from_state.unionByName(by_text), *_GROUP).selectExpr(
             "doc_id",
-            "IF(size IS NULL, doc_id, keep_id) AS keep_id",
-            "coalesce(size, 1) AS group_size",
-            "coalesce(place = kept_place, true) AS kept",
+            "IF(n_seen IS NULL, doc_id, keeper.doc_id) AS keep_id",
+            "coalesce(n_seen, 1) AS group_size",
+            f"n_seen IS NULL OR place = coalesce(keeper.place, raise_error('{_OUTDATED}')) AS kept",
             "sha256 AS text_sha256",
             "file",
             "row_no",
@@ -149,23 +154,24 @@ class ExactDedup(StreamJob):
             release.write("collisions", collisions.observe(found, F.count("*").alias("n")))
             release.write_report({"batch_id": batch_id, "collisions": found.get["n"]})
 
-    def _arrivals(self) -> DataFrame:
+    def _ledger(self) -> DataFrame:
+        """Every arrival, and with ``n_seen`` every row that the state emitted."""
         paths = [release.location("ledger") for release in self._series("batches").complete()]
-        ledger = self.spark.read.schema(_LEDGER).parquet(*paths)
-        return ledger.where("n_seen IS NULL").select("digest", *_ENTRY, "sha256")
+        return self.spark.read.schema(_LEDGER).parquet(*paths)
 
     def _with_variants(self, rows: DataFrame) -> DataFrame:
-        """Add ``variant``: the text itself where its digest is not enough, and else nothing."""
+        """Add ``variant``: the text itself where its digest has ``collided``, and else nothing."""
         releases = self._series("batches").complete()
         paths = [each.location("collisions") for each in releases if each.report()["collisions"]]
         if not paths:
-            return rows.withColumn("variant", F.lit(""))
+            return rows.withColumns({"variant": F.lit(""), "collided": F.lit(False)})
         collided = self.spark.read.parquet(*paths).distinct().withColumn("collided", F.lit(True))
         doubtful = look_up(rows, collided, "digest").where("collided").select("file", "row_no")
         texts = self._fetch(doubtful).join(doubtful, ["file", "row_no"], "left_semi")
         texts = texts.select("file", "row_no", F.col("content").alias("variant"))
         texts = materialize(texts, "colliding-texts")
-        return rows.join(texts, ["file", "row_no"], "left").fillna("", "variant")
+        rows = rows.join(texts, ["file", "row_no"], "left")
+        return rows.withColumn("collided", F.col("variant").isNotNull()).fillna("", "variant")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The texts at these locators, and rarely another. Files without one are skipped."""
@@ -194,6 +200,16 @@ class ExactDedup(StreamJob):
         return F.unhex(F.substring(sha256, 1, 2 * self.digest_bytes))
 
 
+def _place() -> Column:
+    """The hash of the locator, which decides between rows with the same id and the same text."""
+    return F.xxhash64("file", "row_no").alias("place")
+
+
+def _tally() -> list[Column]:
+    """A group's size and the row that stays."""
+    return [F.count("*").alias("n_seen"), F.max(F.struct("doc_id", _place())).alias("keeper")]
+
+
 def _locator(scan: DataFrame) -> dict[str, Column]:
     metadata = scan.metadataColumn("_metadata")
     return {"file": metadata["file_path"], "row_no": metadata["row_index"]}
