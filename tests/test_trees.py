@@ -107,6 +107,28 @@ def test_the_model_is_the_same_for_any_number_of_tasks(spark, monkeypatch):
         assert boost(risky_loans(spark, 1), settings) == in_one_task
 
 
+def test_a_level_of_a_distributed_fit_is_one_stage_and_leaves_nothing_cached(spark):
+    context, loans = spark.sparkContext, risky_loans(spark, 1)
+    evidence, tracker = Evidence(loans, FEATURES), context.statusTracker()
+    settings = replace(QUICK, max_depth=2)
+
+    def stages(n_trees):
+        context.setLocalProperty("spark.jobGroup.id", group := f"fit of {n_trees} trees")
+        try:
+            with session_settings(spark, {TASK_ROWS_SETTING: "2999"}):
+                fitted = fit_trees(loans, FEATURES, evidence, replace(settings, max_trees=n_trees))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return fitted, sum(len(job.stageIds) for job in jobs)
+
+    cached = set(context._jsc.getPersistentRDDs())
+    (_, few), (fitted, many) = stages(1), stages(12)
+    assert many - few < 11 * (settings.max_depth + 1)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert fitted == fit_trees(loans, FEATURES, evidence, settings)
+
+
 def greedy_steps(loans, depth, settings):
     """Each loan's Newton step in the tree that tries every split of every node."""
 
