@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from itertools import combinations, product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -205,6 +206,28 @@ def test_the_learning_curve_stops_on_auc_and_keeps_the_best_trees(spark, small_b
     )
 
 
+def test_scores_travel_in_bands_whose_number_changes_no_auc(spark, monkeypatch):
+    loans, year = risky_loans(spark, 1), risky_loans(spark, 2).coalesce(2)
+    n_rows, score_counts = spark.sparkContext.accumulator(0), boosting.kernel.score_counts
+
+    def counting(*arguments):
+        for batch in score_counts(*arguments):
+            n_rows.add(len(batch))
+            yield batch
+
+    watched = SimpleNamespace(**vars(boosting.kernel) | {"score_counts": counting})
+    settings = replace(QUICK, stop_on="auc")
+    whole = boost(loans, settings, year)
+    monkeypatch.setattr(boosting, "kernel", watched)
+    with session_settings(spark, {TASK_ROWS_SETTING: "3000"}):
+        banded = boost(loans, settings, year.union(year).union(year))
+    assert 6 * settings.max_trees < n_rows.value <= 3 * 6 * settings.max_trees
+    assert [s.auc for s in banded.learning_curve] == [s.auc for s in whole.learning_curve]
+    scored = whole.score(year, "p").toPandas()
+    best = banded.learning_curve[len(banded.ensemble.trees) - 1]
+    assert best.auc == pytest.approx(brute_force.auc(scored[LABEL], scored.p), abs=1e-12)
+
+
 def test_boosted_trees_rank_later_loans_and_can_be_loaded(spark, small_book, small_matrix, out):
     scored = training.boosted_trees_fit(spark, small_book.tables.path, out.path).toPandas()
     again = dict(load_trees(out.latest()).score(small_book.matrix, "p").select("id", "p").collect())
