@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,18 @@ from pyspark.sql import functions as F
 from lendloom.errors import ContractError, IntegrityError
 from lendloom.functions import sql
 from lendloom.operators.deliveries import narrowest_types
-from lendloom.operators.tallies import cells, name_positions
-from lendloom.runtime import collect_bounded, materialize, small_frame
+from lendloom.operators.reshape import union_all
+from lendloom.runtime import collect_bounded, materialize
 from lendloom.sources import csv_extract
-from lendloom.sources.csv_records import record_fields
+from lendloom.sources.csv_records import plainly_fits, record_fields
 from lendloom.sources.releases import Release, Releases
 
+# One record in this many shows which types to expect. Every other one is held against those.
+_RECORDS_PER_PROBE = 64
+
+# Few enough columns for all their aggregates to be compiled into one loop.
+_COLUMNS_PER_SCAN = 16
+
 
 def load_inferred(extract: str, out: Releases) -> Release:
     """Publish the table ``records``, each column in the narrowest type that fits all its values.
@@ -23,53 +30,65 @@ def load_inferred(extract: str, out: Releases) -> Release:
     The report has the ``types``. Empty fields, quoted or not, are null. If any record has an open
     quote or the wrong number of fields, all such are listed in ``bad_records`` and nothing is
     published.
+
+    A record that plainly fits the types found so far is sound and can widen none of them, so only
+    the others are examined field by field.
     """
     header, records = csv_extract.open_extract(out.spark, extract)
     if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
         raise ContractError(f"the header repeats {', '.join(repeated)}")
-    fields = F.when(~F.col("is_open"), record_fields(F.col("record")))
-    misfits = F.size("fields") != len(header)
-    reason = F.when(F.col("is_open"), "open_quote").when(misfits, "field_count")
-    split = records.withColumn("fields", fields).withColumn("reason", reason)
-    split = split.selectExpr("file", "fields", "reason", "nvl2(reason, record, NULL) AS record")
-    split = materialize(split, "csv-fields")
+    is_probe = F.xxhash64("record") % _RECORDS_PER_PROBE == 0
+    probes = _examined(records.where(is_probe), len(header))
+    expected = _types(probes.where("reason IS NULL"), len(header))
+    is_plain = ~F.col("is_open") & plainly_fits(F.col("record"), expected)
+    split = probes.union(_examined(records.where(~is_probe & ~is_plain), len(header)))
     with out.publish() as release:
         bad = release.write("bad_records", split.where("reason IS NOT NULL").drop("fields"))
         if n_bad := bad.count():
             raise IntegrityError(f"{n_bad:,} bad records; see {release.location('bad_records')}")
-        values = split.selectExpr("posexplode(fields) AS (position, field)")
-        inferred = narrowest_types(values, "position").select("position", "inferred_type")
-        found = dict(collect_bounded(inferred, len(header), "inferred types"))
-        types = {name: found.get(at, "string") for at, name in enumerate(header)}
+        found = _types(split, len(header))
+        types = {name: kind or "string" for name, kind in zip(header, found, strict=True)}
         casts = [
             f"CAST(nullif(fields[{at}], '') AS {kind}) AS {sql.name(name)}"
             for at, (name, kind) in enumerate(types.items())
         ]
-        release.write("records", split.selectExpr(*casts))
+        fields = records.select(record_fields(F.col("record")).alias("fields"))
+        release.write("records", fields.selectExpr(*casts))
         release.write_report({"types": types})
     return release
 
 
+def _examined(records: DataFrame, n_columns: int) -> DataFrame:
+    """Each record's ``fields``; a bad one has its ``reason`` and keeps its text."""
+    fields = F.when(~F.col("is_open"), record_fields(F.col("record")))
+    misfits = F.size("fields") != n_columns
+    reason = F.when(F.col("is_open"), "open_quote").when(misfits, "field_count")
+    split = records.withColumn("fields", fields).withColumn("reason", reason)
+    split = split.selectExpr("file", "fields", "reason", "nvl2(reason, record, NULL) AS record")
+    return materialize(split, "csv-fields")
+
+
+def _types(split: DataFrame, n_columns: int) -> list[str | None]:
+    """Each column's narrowest type, or None if it has no value."""
+    values = split.selectExpr("posexplode(fields) AS (position, field)")
+    inferred = narrowest_types(values, "position").where("n_values > 0")
+    found = collect_bounded(inferred["position", "inferred_type"], n_columns, "inferred types")
+    return list(map(dict(found).get, range(n_columns)))
+
+
 def describe_columns(table: DataFrame) -> DataFrame:
     """Per column, its type and number of values, with their extremes or their total length."""
-    types, parts = dict(table.dtypes), []
-    measures = {
-        "double": ("min(value) AS min_number", "max(value) AS max_number"),
-        "string": ("sum(length(value)) AS n_chars",),
-    }
-    for kind, aggregates in measures.items():
-        names = [name for name in types if (types[name] == "string") == (kind == "string")]
-        columns = cells(table, names, kind).groupBy("position")
-        measured = columns.agg(F.count("value").alias("n_values"), *map(F.expr, aggregates))
-        parts.append(name_positions(measured, names))
-    listed = small_frame(table.sparkSession, types.items(), "feature string, inferred_type string")
-    measured = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return listed.join(measured, "feature", "left").selectExpr(
-        "feature AS column_name",
-        "inferred_type",
-        f"{table.count()}L AS n_rows",
-        "zeroifnull(n_values) AS n_values",
-        "min_number",
-        "max_number",
-        "IF(inferred_type = 'string', zeroifnull(n_chars), NULL) AS n_chars",
-    )
+
+    def described(name: str, kind: str) -> str:
+        value, is_text = sql.name(name), kind == "string"
+        number = "double(NULL)" if is_text else f"double({value})"
+        n_chars = f"coalesce(sum(length({value})), 0)" if is_text else "bigint(NULL)"
+        return f"""struct(
+            {sql.literal(name)} AS column_name, {sql.literal(kind)} AS inferred_type,
+            count(*) AS n_rows, count({value}) AS n_values,
+            min({number}) AS min_number, max({number}) AS max_number, {n_chars} AS n_chars
+        )"""
+
+    groups = batched((described(*column) for column in table.dtypes), _COLUMNS_PER_SCAN)
+    totals = [table.selectExpr(f"array({', '.join(group)}) AS described") for group in groups]
+    return union_all(totals).select(F.inline("described"))

@@ -294,3 +294,19 @@ def test_an_inferred_load_lists_all_bad_records_and_publishes_nothing(spark, out
     listed = spark.read.parquet(str(stop.value).split("see ")[1]).select("record", "reason")
     expected = [("1,2,3", "field_count"), ("4", "field_count"), ('5,"never closed', "open_quote")]
     assert sorted(listed.collect()) == expected and out.find_latest() is None
+
+
+def test_an_inferred_load_examines_few_records_yet_misses_no_type(out, tmp_path, monkeypatch):
+    odd = ["1.5,1,1,,1", "1,x,1,,1", f"1,1,{2**63},,1", "1,1,1,7,1", '1,1,1,," +1"']
+    lines = ["a,b,c,d,e", *(f"{n},{n}.5,{n},,-{n}" for n in range(5_000)), *odd]
+    (tmp_path / "1.csv").write_text("\n".join(lines))
+    examined, narrowest_types = [], infer.narrowest_types
+
+    def watched(fields, by):
+        examined.append(fields.count())
+        return narrowest_types(fields, by)
+
+    monkeypatch.setattr(infer, "narrowest_types", watched)
+    table = infer.load_inferred(f"{tmp_path}/1.csv", out).read("records")
+    assert [kind for _, kind in table.dtypes] == ["double", "string", "double", "bigint", "bigint"]
+    assert table.count() == 5_005 and sum(examined) < 2_500
