@@ -8,6 +8,8 @@ international numbers and then finds local ones.
 
 A context like ``of the _`` also holds seeds now and then, but announces nothing. So a second pass
 counts the distinct ordinary words in each context, and those that they dominate leave the graph.
+More texts can only add such words, so a context that a part of the corpus already rules out is not
+counted further. Every context that stays has been counted in all texts.
 
 Graph and counts cover the whole corpus. An entity or an ordinary word counts once per pattern:
 copies prove nothing.
@@ -30,6 +32,9 @@ from lendloom.runtime import broadcast_if_few, checkpoint, look_up, materialize
 
 DISCOVERED = "identifier"
 
+# Ordinary words are counted in one text out of this many, in turn. The last count reads them all.
+_ONE_TEXT_IN = (16, 4, 1)
+
 _MENTIONS = """
     doc_id long,
     mentions array<struct<kind string, start long, end long, entity long, patterns array<string>>>
@@ -99,11 +104,14 @@ class PiiExtractor:
         sizes = graph.groupBy("pattern").agg(F.count("*").alias("n"))
         hopeful = sizes.where(F.expr("round(n / (n + 1), 9)") >= self.min_confidence)
         keyed = checkpoint(map_batches(hopeful, with_keys, "pattern string, n long, key long"))
-        specific = (
-            keyed.join(_ordinary_words(texts, keyed), "key", "left")
-            .where(F.expr("n / (n + zeroifnull(n_ordinary))") >= self.min_specificity)
-            .selectExpr("pattern", "true AS is_specific")
-        )
+        specificity = F.expr("n / (n + zeroifnull(n_ordinary))")
+        for parts in _ONE_TEXT_IN:
+            if keyed.isEmpty():
+                break
+            some = texts.where(F.xxhash64("text") % parts == 0)
+            counted = keyed.join(_ordinary_words(some, keyed), "key", "left")
+            keyed = checkpoint(counted.where(specificity >= self.min_specificity)[keyed.columns])
+        specific = keyed.selectExpr("pattern", "true AS is_specific")
         edges = look_up(graph, specific, "pattern").where("is_specific")
         return checkpoint(edges.drop("is_specific"))
 

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from lendloom.llm import queries
+from lendloom.llm import pii, queries
 from lendloom.llm.kernels.contexts import BITMAP_WORDS, ordinary_fillers, with_keys
 from lendloom.llm.kernels.identifiers import SEED_KINDS, seeds
 from lendloom.llm.kernels.words import Words
@@ -84,6 +84,24 @@ def test_a_context_that_ordinary_words_dominate_vouches_for_nothing(spark):
     assert discovered(spark, [*texts, "OF THE red LINES"], PiiExtractor()) == {"555-0100"}
 
 
+def test_a_context_that_is_ruled_out_early_sends_few_of_its_ordinary_words(spark, monkeypatch):
+    texts = [f"One of the +44 20 7946 0{n:03} lines" for n in range(9)]
+    texts += [f"Ring me on +44 20 7946 1{n:03} soon" for n in range(9)]
+    texts += ["One of the XK-20944 lines", "Ring me on 555-0100 soon"]
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=4)]
+    texts += [f"One of the {word} lines." for word in words]
+    n_sent = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        for batch in ordinary_fillers(*arguments):
+            n_sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(pii, "ordinary_fillers", counting)
+    assert discovered(spark, texts, PiiExtractor()) == {"555-0100"}
+    assert 0 < n_sent.value < len(words) / 2
+
+
 def test_copies_of_one_ordinary_sentence_remove_no_context(spark):
     texts = [f"Ring me on +44 20 7946 1{n:03} soon" for n in range(9)]
     texts += ["Ring me on 555-0100 soon", "Ring me on Monday soon. " * 600]
