@@ -11,6 +11,7 @@ second fit is also shown, each by itself, the cues that keep to toxic documents
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -27,7 +28,7 @@ from lendloom.llm.kernels.sentences import NoisyOr, count_cues, make_bags
 from lendloom.llm.kernels.shingles import min_hash_bands
 from lendloom.llm.optimize import minimise
 from lendloom.llm.workers import map_batches, map_groups, use_small_batches
-from lendloom.runtime import checkpoint, look_up, materialize
+from lendloom.runtime import checkpoint, look_up, materialize, release_finished_jobs
 from lendloom.sources import files
 
 _ASSESSMENT = "struct<score double, offending array<struct<start long, end long, score double>>>"
@@ -41,6 +42,9 @@ _NO_FAMILY = -1
 _OCCURRENCES_PER_BLOCK = 500_000
 _MIN_BLOCKS = 4
 
+# Finished passes are released once they have moved this many bytes of weights and derivatives.
+_BYTES_PER_RELEASE = 16 << 20
+
 # The log-odds of a sentence without cues, and of a text without sentences, before any label.
 _PRIOR = np.array([-8.0, -5.0])
 _PRIOR_STRENGTH = 0.05
@@ -217,8 +221,12 @@ class ToxicityTrainer:
         self, cues: list[str], blocks: RDD, first_weights: np.ndarray, shown: Block | None = None
     ) -> NoisyOr:
         """Maximise the penalised likelihood of the labels. Weights are fitted as squares."""
+        bytes_per_pass = 8 * (len(cues) + 3) * (blocks.getNumPartitions() + 1)
+        passes = itertools.cycle(range(1 + _BYTES_PER_RELEASE // bytes_per_pass))
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+            if next(passes) == 0:
+                release_finished_jobs(blocks.context)
             intercepts, roots = point[:2], point[2:]
             of_block = partial(block_loss, intercepts, roots**2)
             parts = blocks.mapValues(of_block).collectAsMap()
@@ -254,4 +262,5 @@ def _blocks(bags: DataFrame) -> RDD:
     n = max(-(-occurrences // _OCCURRENCES_PER_BLOCK), _MIN_BLOCKS)
     dealt = bags.withColumns({"block": F.pmod("place", n), "share": F.expr("double(share)")})
     packed = map_groups(dealt, "block", pack_block, "block long, bags binary")
-    return checkpoint(packed.repartition(n)).rdd.map(unpack_block)
+    one_per_task = packed.repartitionById(n, F.col("block").cast("int"))
+    return checkpoint(one_per_task).rdd.map(unpack_block)

@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from lendloom.llm import queries
+from lendloom.llm import queries, toxicity
 from lendloom.llm.kernels.sentences import NoisyOr
 from lendloom.llm.toxicity import ToxicityModel, ToxicityTrainer
 from lendloom.runtime import small_frame
@@ -93,6 +93,21 @@ def test_thousands_of_stronger_cues_crowd_out_no_insult(spark):
     assert fitted.keep_clean(insults).count() == 0
 
 
+def test_a_long_fit_releases_its_passes_and_gives_each_task_one_block(spark, model, monkeypatch):
+    releases, sizes, blocks_of = [], [], toxicity._blocks
+
+    def watched(bags):
+        blocks = blocks_of(bags)
+        sizes.extend(blocks.glom().map(len).collect())
+        return blocks
+
+    monkeypatch.setattr(toxicity, "_blocks", watched)
+    monkeypatch.setattr(toxicity, "_BYTES_PER_RELEASE", 1 << 10)
+    monkeypatch.setattr(toxicity, "release_finished_jobs", releases.append)
+    assert queries.toxicity_model(*tables(spark, made_up(600, seed=5))) == model
+    assert sizes == [1] * 4 and len(releases) > 2
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
     [row] = BY_HAND.score(documents(spark, ["Fine. Meh 3.5 stars?! ...\n\nwell, meh"])).collect()
     clean = math.prod(1 / (1 + math.exp(odds)) for odds in (-4.0, -5.0, -0.5, -0.5))
