@@ -190,6 +190,29 @@ def test_dropping_the_lenders_grade_costs_skill(small_book):
         assert ungraded.auc_change == ungraded.auc - graded.auc < -0.03
 
 
+def test_both_variants_share_one_pass_and_equal_separate_runs(small_book, monkeypatch):
+    loans, contract, counted, models = small_book.loans, small_book.contract, [], {}
+    alone = train.train(loans, contract, replace(QUICK, use_lender_grade=False)).model
+
+    def counting(*arguments, count=train.Evidence):
+        counted.append(arguments)
+        return count(*arguments)
+
+    def keeping(*arguments):
+        training = train.train(*arguments)
+        models[training.model.inputs.features] = training.model
+        return training
+
+    monkeypatch.setattr(train, "Evidence", counting)
+    monkeypatch.setattr(ablation, "train", keeping)
+    ablation.lender_grade(loans, contract, QUICK)
+    shared = models[alone.inputs.features]
+    assert len(counted) == 1 and len(models) == 2
+    assert (shared.trees, shared.inputs) == (alone.trees, alone.inputs)
+    assert shared.calibration.y == pytest.approx(alone.calibration.y)
+    assert shared.scorecard.intercept == pytest.approx(alone.scorecard.intercept)
+
+
 def test_a_reloaded_model_decides_like_the_one_just_trained(spark, small_dir, small_book):
     rows = decisions.retrain_and_decide(spark, small_dir).collect()
     assert len(rows) == small_book.valid_requests.count()
