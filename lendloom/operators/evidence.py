@@ -28,7 +28,7 @@ class Binning:
     """How features are binned, and how informative one must be to enter a scorecard.
 
     Edges and medians are exact unless ``precision_bits`` is set. With 12, say, they are within
-    0.05% of their value, and a large book is read once rather than twice.
+    0.05% of their value, and no counts of a large book have to be stored.
     """
 
     max_bins: int = 10

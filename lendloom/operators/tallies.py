@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from lendloom.config import MISSING
 from lendloom.functions import sql
+from lendloom.kernels.tallies import COUNTS_SCHEMA, count_numbers
 from lendloom.operators.distribution import Distribution, equal_steps
 from lendloom.operators.reshape import union_all
-from lendloom.runtime import TASK_ROWS_SETTING, checkpoint, collect_bounded, size_limit
+from lendloom.runtime import TASK_ROWS_SETTING, checkpoint, collect_bounded, materialize, size_limit
 
 # Columns are read in groups, each a scan of its own. In a columnar file that costs no extra
 # reading, and it keeps the generated code short enough for the JVM to compile to machine code.
@@ -79,9 +81,9 @@ def count_near_quantiles(
     """
     if not columns or frame.count() <= size_limit(frame.sparkSession, TASK_ROWS_SETTING):
         return count_values(frame, columns, "double", label=label)
-    totals = [F.count("*").alias("n"), *([F.sum(label).alias("n_bad")] if label else [])]
+    totals = [F.sum(name).alias(name) for name in (("n", "n_bad") if label else ("n",))]
     key = ["position", "bracket"]
-    long = cells(frame, columns, "double", keep=[label] if label else [])
+    long = materialize(_partial_counts(frame, columns, label), "value-counts")
     long = long.withColumn("bracket", F.expr(sql.ceil_to_bits("value", BRACKET_BITS)))
     ends = [F.min("value").alias("low"), F.max("value").alias("value")]
     brackets = checkpoint(long.groupBy(*key).agg(*ends, *totals))
@@ -95,6 +97,19 @@ def count_near_quantiles(
     return name_positions(exact.union(closed), columns)
 
 
+def _partial_counts(frame: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
+    """``n`` and ``n_bad`` per ``position`` and ``value``, in a row for each block that has them."""
+    outcome = f"bigint({sql.name(label) if label else 0}) AS label"
+
+    def counted(start: int) -> DataFrame:
+        group = columns[start : start + COLUMNS_PER_SCAN]
+        numbers = [f"double({sql.name(name)}) AS _{at}" for at, name in enumerate(group)]
+        wide = frame.selectExpr(*numbers, outcome)
+        return wide.mapInArrow(partial(count_numbers, start), COUNTS_SCHEMA)
+
+    return union_all(map(counted, range(0, len(columns), COLUMNS_PER_SCAN)))
+
+
 def count_levels(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:

@@ -4,11 +4,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.operators import distribution
 from lendloom.operators.distribution import Distribution, equal_steps
-from lendloom.operators.tallies import Cuts
-from lendloom.runtime import small_frame
+from lendloom.operators.tallies import Cuts, count_near_quantiles, count_values
+from lendloom.runtime import TASK_ROWS_SETTING, session_settings, small_frame
 from tests.support import by_key
 
 RANDOM = np.random.default_rng(1)
@@ -66,3 +67,24 @@ def test_a_value_on_an_edge_goes_to_the_chosen_side(spark, upper_inclusive, on_e
         small_frame(spark, rows, "feature string, value double")
     )
     assert [row.bin_no for row in binned.collect()] == [1, *on_edges, 3, None]
+
+
+def test_many_rows_are_counted_in_one_pass_to_the_same_totals(spark):
+    odd = [None, 0.0, -0.0, np.nan, -np.nan, 2.5, 2.5, -1e300]
+    rows = [(odd[at % len(odd)], 1 + at * 1e-9, None, at % 3 // 2) for at in range(400)]
+    loans = small_frame(spark, rows, "odd double, close double, blank double, y int")
+    columns, n_read = loans.columns[:-1], spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def watched(value):
+        n_read.add(1)
+        return value
+
+    def listed(counts):
+        return sorted(map(repr, counts.select("feature", "value", "n", "n_bad").collect()))
+
+    with session_settings(spark, {TASK_ROWS_SETTING: "399"}):
+        found = count_near_quantiles(loans.withColumn("close", watched("close")), columns, [4], "y")
+        found = listed(found.withColumn("value", F.col("value") + 0.0))
+    assert found == listed(count_values(loans, columns, "double", label="y"))
+    assert n_read.value == len(rows)
