@@ -130,6 +130,23 @@ def test_a_level_of_a_distributed_fit_is_one_stage_and_leaves_nothing_cached(spa
     assert fitted == fit_trees(loans, FEATURES, evidence, settings)
 
 
+def test_a_distributed_fit_packs_its_loans_once_however_long_it_runs(spark, monkeypatch):
+    n_packed, pack = spark.sparkContext.accumulator(0), boosting.kernel.pack
+
+    def counting(batches):
+        n_packed.add(1)
+        yield from pack(batches)
+
+    loans, settings = risky_loans(spark, 1), replace(QUICK, max_trees=3, max_depth=1)
+    in_one_task = boost(loans, settings)
+    watched = SimpleNamespace(**vars(boosting.kernel) | {"pack": counting})
+    monkeypatch.setattr(boosting, "kernel", watched)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    with session_settings(spark, {TASK_ROWS_SETTING: "2999"}):
+        assert boost(loans, settings) == in_one_task
+    assert n_packed.value == 2
+
+
 def greedy_steps(loans, depth, settings):
     """Each loan's Newton step in the tree that tries every split of every node."""
 
