@@ -11,7 +11,7 @@ from lendloom.operators import applications
 from lendloom.operators.requests import NUMBER_FIELDS, TEXT_FIELDS, intake
 from lendloom.runtime import small_frame
 from tests import brute_force
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 LEAST = '"loan_amnt": 9000, "annual_inc": 45000'
 
@@ -195,3 +195,21 @@ def test_thinned_loans_score_as_the_matching_requests_are_decided(spark, book):
         scores = [p[f"{row.inputs} {number}"] for number in valid]
         skill = brute_force.auc(outcomes, scores), brute_force.brier(outcomes, scores)
         assert row.n_loans == len(valid) and (row.auc, row.brier) == pytest.approx(skill)
+
+
+def test_thinned_requests_are_shuffled_only_if_a_loan_repeats(book, monkeypatch, capsys):
+    def explained(*arguments):
+        requests = intake(*arguments)
+        requests.explain()
+        return requests
+
+    def study(loans):
+        rows = ablation.omitted_inputs(loans, book.contract, book.model).collect()
+        return rows, "hashpartitioning(request_id" in capsys.readouterr().out
+
+    monkeypatch.setattr(ablation, "intake", explained)
+    once, are_shuffled = study(book.test_loans)
+    assert not are_shuffled
+    twice, are_shuffled = study(book.test_loans.union(book.test_loans))
+    assert are_shuffled
+    assert_same_rows(twice, once)
