csv_inferred_load: find CSV records once, describe in one scan

Symptom: Loading 600,000 records read 14,963,020 rows in 32 file scans and 56 stages.
Evidence: The header, the probes, the type check and the write each scanned the stored lines three times and joined the multi-line records again. The description scanned the table ten times.
Fix: Lines in doubt and probes are stored in their own partition, and headers and multi-line records are joined once. The probes' types are reused, only records that end in a carriage return are trimmed, and one scan describes all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 1183 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 22.90 -> 8.24 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6710 -> 5602 s, shuffle 0.49 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 133.10 -> 49.61 GB, longest task 35 -> 47 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1589 -> 1220 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 8.24 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +10,13 @@ from pyspark.sql import functions as F
 from lendloom.errors import ContractError, IntegrityError
 from lendloom.functions import sql
 from lendloom.operators.deliveries import narrowest_types
-from lendloom.operators.reshape import union_all
-from lendloom.runtime import collect_bounded, materialize
+from lendloom.runtime import collect_bounded, materialize, small_frame
 from lendloom.sources import csv_extract
 from lendloom.sources.csv_records import plainly_fits, record_fields
 from lendloom.sources.releases import Release, Releases
 
-# One record in this many shows which types to expect. Every other one is held against those.
-_RECORDS_PER_PROBE = 64
-
-# Few enough columns for all their aggregates to be compiled into one loop.
-_COLUMNS_PER_SCAN = 16
+# Each type fits all values of those before it. None is the type of a column without values.
+_NARROW_TO_WIDE = (None, "bigint", "double", "string")
 
 
 def load_inferred(extract: str, out: Releases) -> Release:
@@ -31,22 +26,24 @@ def load_inferred(extract: str, out: Releases) -> Release:
     quote or the wrong number of fields, all such are listed in ``bad_records`` and nothing is
     published.
 
-    A record that plainly fits the types found so far is sound and can widen none of them, so only
-    the others are examined field by field.
+    A few probes show which types to expect. A record that plainly fits those is sound and can widen
+    none of them, so only the others are examined field by field.
     """
     header, records = csv_extract.open_extract(out.spark, extract)
     if repeated := [name for name, n in Counter(map(str.lower, header)).items() if n > 1]:
         raise ContractError(f"the header repeats {', '.join(repeated)}")
-    is_probe = F.xxhash64("record") % _RECORDS_PER_PROBE == 0
+    is_probe = F.col("is_probe")
     probes = _examined(records.where(is_probe), len(header))
     expected = _types(probes.where("reason IS NULL"), len(header))
     is_plain = ~F.col("is_open") & plainly_fits(F.col("record"), expected)
-    split = probes.union(_examined(records.where(~is_probe & ~is_plain), len(header)))
+    others = _examined(records.where(~is_probe & ~is_plain), len(header))
+    split = probes.union(others)
     with out.publish() as release:
         bad = release.write("bad_records", split.where("reason IS NOT NULL").drop("fields"))
         if n_bad := bad.count():
             raise IntegrityError(f"{n_bad:,} bad records; see {release.location('bad_records')}")
-        found = _types(split, len(header))
+        pairs = zip(expected, _types(others, len(header)), strict=True)
+        found = [max(pair, key=_NARROW_TO_WIDE.index) for pair in pairs]
         types = {name: kind or "string" for name, kind in zip(header, found, strict=True)}
         casts = [
             f"CAST(nullif(fields[{at}], '') AS {kind}) AS {sql.name(name)}"
@@ -77,18 +74,35 @@ def _types(split: DataFrame, n_columns: int) -> list[str | None]:
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
-    """Per column, its type and number of values, with their extremes or their total length."""
-
-    def described(name: str, kind: str) -> str:
-        value, is_text = sql.name(name), kind == "string"
-        number = "double(NULL)" if is_text else f"double({value})"
-        n_chars = f"coalesce(sum(length({value})), 0)" if is_text else "bigint(NULL)"
-        return f"""struct(
-            {sql.literal(name)} AS column_name, {sql.literal(kind)} AS inferred_type,
-            count(*) AS n_rows, count({value}) AS n_values,
-            min({number}) AS min_number, max({number}) AS max_number, {n_chars} AS n_chars
-        )"""
-
-    groups = batched((described(*column) for column in table.dtypes), _COLUMNS_PER_SCAN)
-    totals = [table.selectExpr(f"array({', '.join(group)}) AS described") for group in groups]
-    return union_all(totals).select(F.inline("described"))
+    """Per column, its type and number of values, with their extremes or their total length.
+
+    One scan unpivots the numbers and the texts' lengths, so a few aggregates serve all columns.
+    """
+    measures = [
+        f"double(length({sql.name(name)}))" if kind == "string" else f"double({sql.name(name)})"
+        for name, kind in table.dtypes
+    ]
+    cells = table.selectExpr(f"array({', '.join(measures)}) AS measures").selectExpr(
+        "posexplode_outer(measures) AS (position, measure)"
+    )
+    totals = cells.groupBy("position").agg(
+        F.count("*").alias("n_rows"),
+        F.count("measure").alias("n_values"),
+        F.min("measure").alias("low"),
+        F.max("measure").alias("high"),
+        F.sum("measure").alias("total"),
+    )
+    columns = small_frame(
+        table.sparkSession,
+        [(position, *column) for position, column in enumerate(table.dtypes)],
+        "position int, column_name string, inferred_type string",
+    )
+    return columns.join(F.broadcast(totals), "position", "left").selectExpr(
+        "column_name",
+        "inferred_type",
+        "zeroifnull(n_rows) AS n_rows",
+        "zeroifnull(n_values) AS n_values",
+        "IF(inferred_type = 'string', NULL, low) AS min_number",
+        "IF(inferred_type = 'string', NULL, high) AS max_number",
+        "IF(inferred_type = 'string', bigint(zeroifnull(total)), NULL) AS n_chars",
+    )

@@ -310,3 +310,36 @@ def test_an_inferred_load_examines_few_records_yet_misses_no_type(out, tmp_path,
     table = infer.load_inferred(f"{tmp_path}/1.csv", out).read("records")
     assert [kind for _, kind in table.dtypes] == ["double", "string", "double", "bigint", "bigint"]
     assert table.count() == 5_005 and sum(examined) < 2_500
+
+
+# Made-up extracts with blank and repeated records, no records, and headers of odd shapes.
+@pytest.mark.parametrize(
+    ("text", "types", "rows"),
+    [
+        ("a,b\n", {"a": "string", "b": "string"}, []),
+        ("a\n1\n\n1\r\r\n", {"a": "bigint"}, [(1,), (None,), (1,)]),
+        (
+            '"a\nb",c\n1,"x\ny"\n,\n\n1,"x\ny"\n',
+            {"a\nb": "bigint", "c": "string"},
+            [(1, "x\ny"), (None, None), (1, "x\ny")],
+        ),
+    ],
+)
+def test_an_inferred_load_keeps_blank_and_repeated_records(out, tmp_path, text, types, rows):
+    (tmp_path / "1.csv").write_text(text)
+    table = infer.load_inferred(f"{tmp_path}/1.csv", out).read("records")
+    assert dict(table.dtypes) == types
+    assert_same_rows(table.collect(), rows)
+    described = infer.describe_columns(table).collect()
+    assert [row.n_rows for row in described] == [len(rows)] * len(types)
+
+
+# Extracts that were damaged on purpose.
+@pytest.mark.parametrize(
+    ("text", "error", "message"),
+    [("", MissingInputError, "it is empty"), ('a,"b\n1,2\n', IntegrityError, "in the header")],
+)
+def test_an_extract_without_a_sound_header_is_refused(spark, tmp_path, text, error, message):
+    (tmp_path / "1.csv").write_text(text)
+    with pytest.raises(error, match=message):
+        csv_extract.open_extract(spark, f"{tmp_path}/1.csv")
