@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -215,6 +216,43 @@ def test_awkward_text_survives_the_way_through_csv(spark, small_book, tmp_path,
     assert len(list(warehouse.raw.complete())) == 1
 
 
+def reports_on(raw, contract, folder):
+    warehouse = Warehouse(raw.sparkSession, str(folder))
+    with warehouse.raw.publish() as release:
+        release.write("raw_loans", raw)
+    built = warehouse.build(None, contract)
+    names = ("funnel", "attrition", "default_rates", "splits")
+    return [built.read(name).collect() for name in names]
+
+
+def test_reports_count_blank_and_repeated_loans_without_scans_of_their_own(
+    spark, small_book, tmp_path, monkeypatch
+):
+    scanned, write_all = [], Tables.write_all
+
+    def watched(tables, frames):
+        scanned.extend(frame.inputFiles() for frame in frames.values())
+        return write_all(tables, frames)
+
+    monkeypatch.setattr(Tables, "write_all", watched)
+    paid = {"id": 1, "loan_status": "Fully Paid", "issue_d": "Jan-2012", "term": " 36 months"}
+    odd = [{"loan_status": "Charged Off"}, {"loan_status": None}, {"issue_d": None}, {"term": None}]
+    raw = loans_frame(spark, paid, paid, paid, *[paid | change for change in odd])
+    funnel, attrition, rates, splits = reports_on(raw, small_book.contract, tmp_path)
+    assert [row.n_loans for row in funnel] == [7, 6, 4, 1]
+    assert attrition == [(2012, 4, 1, 5, 80.0)]
+    assert [row[2:] for row in rates] == [(4, 1, 0.25)] * 4
+    month = date(2012, 1, 1)
+    assert sorted(splits) == [(name, 4, month, month, 0.25) for name in ("calibrate", "train")]
+    assert scanned == [[]] * 4
+
+
+def test_an_empty_warehouse_has_a_funnel_of_zeros(spark, small_book, tmp_path):
+    funnel, *others = reports_on(loans_frame(spark, {}).limit(0), small_book.contract, tmp_path)
+    assert [row[2:] for row in funnel] == [(0, None, None), *[(0, 0, None)] * 3]
+    assert others == [[], [], []]
+
+
 # Extracts that were damaged on purpose.
 @pytest.mark.parametrize(
     ("files", "error", "message"),
