request_health_stream: skip scoring work the hours never use

Symptom: The hourly health table cost 3,151 CPU seconds a GB, nearly all in the stage that parses and scores requests.
Evidence: The plan worked out scorecard points, decline reasons and rounded money for every request, then dropped them. Each named JSON number was also matched against a pattern and cast twice.
Fix: decide() takes the answers that a caller wants, and the stream asks for its three, so Spark prunes the rest. A named JSON number is cast once, and matched only if it was sent as text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 696 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2242 -> 1669 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 792 -> 738 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,3 +58,12 @@ def is_string_or_number(value: str) -> str:
 def content(value: str) -> str:
     """A string or key without its mark, and any other value as JSON text."""
     return f"IF({is_string(value)}, substr({value}, 2), {value})"
+
+
+def number(value: str) -> str:
+    """A number, or a string that spells one, as a double that may be infinite; else null.
+
+    The parser has checked the form of a number, so only a string has to be matched.
+    """
+    spelled = sql.decimal_number(f"substr({value}, 2)")
+    return f"IF({is_string(value)}, {spelled}, try_cast({value} AS DOUBLE))"

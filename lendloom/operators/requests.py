@@ -76,7 +76,8 @@ def intake(requests: DataFrame, may_repeat: bool = True) -> DataFrame:
     leaving out nulls. Bodies are shuffled to drop copies only if a ``request_id`` ``may_repeat``.
     """
     envelope = requests.columns
-    texts = {name: json_text.content(_sent(name)) for name in (*NUMBER_FIELDS, *TEXT_FIELDS)}
+    named = {name: json_text.number(_sent(name)) for name in NUMBER_FIELDS}
+    named |= {name: json_text.content(_sent(name)) for name in TEXT_FIELDS}
     broken = ", ".join(f"IF({rule}, '', '{name}')" for name, rule in sorted(_field_rules().items()))
     judged = (
         spread(drop_repeats(requests, "request_id") if may_repeat else requests, requests)
@@ -85,13 +86,13 @@ def intake(requests: DataFrame, may_repeat: bool = True) -> DataFrame:
         .selectExpr(*envelope, f"{json_text.last_of_each_key('members')} AS members")
         .selectExpr(
             "*",
-            *[f"{text} AS {name}" for name, text in texts.items()],
+            *[f"{value} AS {name}" for name, value in named.items()],
             f"{json_text.nested_members(_sent('extra'))} AS extra",
         )
         .selectExpr(
             *envelope,
             "members",
-            *[f"{sql.decimal_number(name)} AS {name}" for name in NUMBER_FIELDS],
+            *[f"{sql.finite(name)} AS {name}" for name in NUMBER_FIELDS],
             *TEXT_FIELDS,
             f"{json_text.last_of_each_key('extra')} AS extra",
         )
@@ -101,7 +102,7 @@ def intake(requests: DataFrame, may_repeat: bool = True) -> DataFrame:
     )
     entry = f"struct({json_text.content('entry.key')}, {json_text.content('entry.value')})"
     filled = "filter(map_entries(extra), entry -> entry.value IS NOT NULL)"
-    accepted = {name: name for name in texts} | {
+    accepted = {name: name for name in named} | {
         "term_months": f"coalesce(bigint(term_months), {DEFAULT_TERM_MONTHS})",
         "extra": f"coalesce(map_from_entries(transform({filled}, entry -> {entry})), map())",
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from lendloom.streaming.base import StreamJob
 
 _ENVELOPE = ("request_id", "caller_id", "received_at")
 _ANSWER = (*DECISION_COLUMNS, "reason_details")
+_WATCHED = ("recommendation", "probability_of_default", "fields_defaulted")
 
 _ANSWERS = """
     request_id bigint, caller_id bigint, received_at timestamp, probability_of_default double,
@@ -34,16 +37,16 @@ _HOURS = """
 class _DecidingStream(StreamJob):
     """A stream that keeps the model of its first start, whichever it is restarted with."""
 
-    def _answered(self, requests: DataFrame, model: Model) -> DataFrame:
-        """Every request once, with its decision if it is valid and nulls if it is not."""
+    def _answered(self, requests: DataFrame, model: Model, answers: Sequence[str]) -> DataFrame:
+        """Every request once, with these parts of its decision, which are null if it is invalid."""
         if pinned := self._series("model").find_latest():
             model = load_model(pinned)
         else:
             with self._series("model").publish() as release:
                 save_model(model, release)
         keep = [*requests.columns, "is_valid", "errors"]
-        answers = [f"IF(is_valid, {name}, NULL) AS {name}" for name in _ANSWER]
-        return decide(intake(requests), model, keep).selectExpr(*keep, *answers)
+        if_valid = [f"IF(is_valid, {name}, NULL) AS {name}" for name in answers]
+        return decide(intake(requests), model, keep, answers=answers).selectExpr(*keep, *if_valid)
 
 
 class DecisionStream(_DecidingStream):
@@ -53,7 +56,7 @@ class DecisionStream(_DecidingStream):
     """
 
     def start(self, requests: DataFrame, model: Model) -> StreamingQuery:
-        answers = self._answered(requests, model).selectExpr(
+        answers = self._answered(requests, model, _ANSWER).selectExpr(
             *_ENVELOPE,
             *_ANSWER,
             "IF(is_valid, NULL, body) AS body",
@@ -79,7 +82,7 @@ class RequestHealthStream(_DecidingStream):
 
     def start(self, requests: DataFrame, model: Model) -> StreamingQuery:
         hour = utc_hour(F.coalesce("sent_at", "received_at")).alias("hour_start")
-        hours = self._answered(requests, model).groupBy(hour).agg(
+        hours = self._answered(requests, model, _WATCHED).groupBy(hour).agg(
             F.count("*").alias("n_requests"),
             F.expr("count_if(NOT is_valid) AS n_invalid"),
             F.expr("count_if(received_at > sent_at + INTERVAL 1 HOUR) AS n_late"),

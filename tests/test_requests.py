@@ -85,6 +85,15 @@ def test_each_broken_rule_names_its_field(spark):
     assert all((row.loan_amnt is not None) == row.is_valid == (not row.errors) for row in rows)
 
 
+def test_a_number_may_be_sent_as_text_but_only_in_decimal_form(spark):
+    sound = {"12": 12, "-1.5E2": -150, "1e-999": 0, str(10**30): 1e30, '" +.5 "': 0.5, '"7."': 7}
+    unsound = ["-1e999", "9" * 400, "false", "{}", '""', '"1d"', '"0x1p3"', '"inf"', '"1e999"']
+    bodies = {sent: f'{{{LEAST}, "dti": {sent}}}' for sent in [*sound, *unsound, "null"]}
+    rows = taken_in(spark, bodies).collect()
+    assert {row.request_id: row.dti for row in rows if row.is_valid} == sound | {"null": None}
+    assert [row.errors for row in rows if not row.is_valid] == [["dti"]] * len(unsound)
+
+
 def test_inputs_are_overridden_derived_or_defaulted(spark, book):
     inputs = book.model.inputs
     valid = requests_with(

@@ -1,6 +1,7 @@
 """Streams fed out of order, in pieces, with repeats, a restart and a replayed batch."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 
 from lendloom.errors import MissingInputError
 from lendloom.plans import sql, streams
-from lendloom.sources.tables import Tables
+from lendloom.runtime import session_settings, small_frame
+from lendloom.sources.tables import SCHEMAS, Tables
 from lendloom.streaming import servicing
 from lendloom.streaming.requests import DecisionStream, RequestHealthStream
 from lendloom.streaming.scores import ScoreDriftStream
@@ -61,6 +63,26 @@ def test_late_requests_count_in_their_own_hour(run_roughly, book, data_dir):
     assert_matches_sql(job.hours(), sql.statement("request_health_stream"), data_dir)
 
 
+def test_health_counts_odd_requests_and_works_out_no_points_or_reasons(
+    spark, book, tmp_path, capsys
+):
+    # Made-up requests: a late one that comes twice, one without a body and one with an empty body.
+    sent, received = datetime(2020, 1, 1, 9, tzinfo=UTC), datetime(2020, 1, 1, 11, tzinfo=UTC)
+    late = (1, None, sent, received, '{"loan_amnt": 9000, "annual_inc": "45000"}')
+    rows = [late, late, (2, 7, None, received, None), (3, 7, received, received, "")]
+    feed, job = Tables(spark, str(tmp_path)), RequestHealthStream(spark, str(tmp_path / "job"))
+    feed.write("score_requests", small_frame(spark, rows, SCHEMAS["score_requests"]))
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        query = job.start(feed.stream("score_requests"), book.model)
+        query.awaitTermination()
+        query.explain()
+    plan = capsys.readouterr().out
+    first, second = sorted(job.hours().collect())
+    assert (*first[1:5], first.mean_fields_defaulted) == (1, 0, 1, 0, 101)
+    assert second[1:] == (2, 2, 0, 0, None, None)
+    assert "p_trees" in plan and "p_scorecard" not in plan and "reason_details" not in plan
+
+
 def test_late_scores_count_in_their_own_quarter(run_roughly, book, data_dir):
     job = run_roughly(ScoreDriftStream, "loan_scores", book.tables.read("loan_scores"))
     assert_matches_sql(job.drift(), sql.statement("score_drift_stream"), data_dir)
